@@ -1,0 +1,53 @@
+"""Reading a huge CSV file in parallel although some of its records span lines.
+
+Spark's ``multiLine`` mode gives each file to one task. Here the file is read as plain lines, which splits
+freely. A line with an odd number of quotes opens or closes a record of several lines, so a running count of
+such lines tells which lines belong together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line has an odd number of double quotes."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def split_records(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
+    """The text of every data ``record`` with its ``file_path``. Each file's header must be its first line.
+
+    A stray quote in an unquoted field would join the wrong lines, so it fails the job instead.
+    """
+    lines = spark.read.text(paths, lineSep="\n").select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        leaves_quote_open(F.col("value")).cast("int").alias("toggles"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("record"),
+    )
+    blocks = Window.partitionBy("file_path").orderBy("block")
+    earlier = lines.groupBy("file_path", "block").agg((F.sum(F.sum("toggles")).over(blocks) - F.sum("toggles")).alias("earlier"))
+    in_block = Window.partitionBy("file_path", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.join(earlier, ["file_path", "block"]).withColumns(
+        {"seen": F.col("earlier") + F.sum("toggles").over(in_block), "line": F.row_number().over(in_block)}
+    )
+    data = counted.where("block > 0 OR line > 1")
+
+    stands_alone = F.expr("toggles = 0 AND seen % 2 = 0")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(block, line, record))).record, '\n')")
+    complaint = F.format_string("Unbalanced quotes in %s; raise whole_file_bytes to read it in one piece", "file_path")
+    joined = (
+        data.where(~stands_alone)
+        .groupBy("file_path", F.expr("(seen + 1) div 2"))
+        .agg(F.when(text.rlike(WELL_QUOTED_RECORD), text).otherwise(F.raise_error(complaint)).alias("record"))
+    )
+    records = data.where(stands_alone).select("file_path", "record").union(joined.select("file_path", "record"))
+    return records.withColumn("record", F.rtrim("record", F.lit("\r"))).where("trim(record) != ''")
