@@ -7,6 +7,7 @@ log itself is that memory: a batch is checked against the months of the log that
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import reduce
 from operator import or_
 from typing import Protocol
@@ -21,7 +22,7 @@ from footfall.functions.timestamps import month_of, time_literal
 from footfall.incremental.tables import BATCH, BatchTable
 from footfall.operators.cleaning import drop_invalid
 from footfall.sources.schema import nan_to_null, require_columns
-from footfall.workspace import materialize_columnar
+from footfall.workspace import scratch_table
 
 MONTH = "event_month"
 
@@ -64,13 +65,13 @@ class EventLog:
 
         arrived = stack(self._checked(arrivals[batch], batch) for batch in pending)
         events = arrived.groupBy(*map(named, self._schema.names)).agg(F.min(BATCH).alias(BATCH))
-        if stored:
-            events = self._unseen(materialize_columnar(events))
-        if len(pending) > 1:
-            events = materialize_columnar(events.sortWithinPartitions(BATCH))
-        for batch in pending:
-            rows = events.where(F.col(BATCH) == batch).drop(BATCH).withColumn(MONTH, month_of("timestamp"))
-            self._table.write(batch, rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "timestamp"), [MONTH])
+        with ExitStack() as scratch:
+            if stored:
+                events = self._unseen(scratch.enter_context(scratch_table(events)))
+            if len(pending) > 1:
+                events = scratch.enter_context(scratch_table(events.sortWithinPartitions(BATCH)))
+            for batch in pending:
+                self._write(batch, events.where(F.col(BATCH) == batch).drop(BATCH))
 
     def feed(self, view: View) -> None:
         """Bring ``view`` up to date with every batch that it hasn't taken yet."""
@@ -82,6 +83,11 @@ class EventLog:
         for batch in reversed(behind):
             view.take(batch, self._table.read([batch]).drop(MONTH, BATCH))
 
+    def _write(self, batch: int, events: DataFrame) -> None:
+        # Rebalancing gives well-sized files, and splits a busy month over as many tasks as it needs.
+        by_month = events.withColumn(MONTH, month_of("timestamp")).hint("rebalance", MONTH)
+        self._table.write(batch, by_month.sortWithinPartitions(MONTH, "timestamp"), [MONTH])
+
     def _checked(self, events: DataFrame, batch: int) -> DataFrame:
         require_columns(events, self._schema.names, f"Batch {batch}")
         typed = events.select([named(field.name).cast(field.dataType) for field in self._schema])

@@ -80,27 +80,28 @@ class KeyedTable:
         self._snapshots = BatchTable(spark, f"{path}/snapshots")
         self._changes = BatchTable(spark, f"{path}/changes")
 
-    def last_batch(self) -> int | None:
-        return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
+    def exists(self) -> bool:
+        return bool(self._snapshots.batches())
 
     def has_taken(self, batch: int) -> bool:
-        last = self.last_batch()
-        return last is not None and batch <= last
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
+        return any(batch <= taken for table in (self._changes, self._snapshots) for taken in table.batches())
 
+    def read(self) -> DataFrame:
+        """All current rows. Only the changes are shuffled, as long as their keys are few."""
         snapshot, changes = self._current_batches()
-        rows = wanted(self._snapshots.read(snapshot)).drop(BATCH)
+        rows = self._snapshots.read(snapshot).drop(BATCH)
         if not changes:
             return rows
-        changed = wanted(self._changes.read(changes))
-        newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
-        current = changed.withColumn("_newest", newest).where("_newest").select(rows.columns)
-        return current.unionByName(rows.join(changed, self.key, "left_anti"))
+        changed = self._changes.read(changes)
+        return self._newest(changed).unionByName(rows.join(changed, self.key, "left_anti"))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``keys``."""
+        snapshot, changes = self._current_batches()
+        versions = self._snapshots.read(snapshot)
+        if changes:
+            versions = versions.unionByName(self._changes.read(changes))
+        return self._newest(versions.join(keys, self.key, "left_semi"))
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys. Does nothing for a batch that the table has taken."""
@@ -124,6 +125,10 @@ class KeyedTable:
         for table in (self._changes, self._snapshots):
             table.discard_own_batches(before=max(previous, default=batch))
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        is_newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
+        return versions.withColumn("_newest", is_newest).where("_newest").drop("_newest", BATCH)
+
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
         snapshot = self._snapshots.batches()[-1:]

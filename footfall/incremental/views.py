@@ -25,6 +25,7 @@ from footfall.operators.outliers import moments, pool_moments
 from footfall.operators.rfm import RFM_METRICS, rfm_from_totals, rfm_measures
 from footfall.operators.sessions import DEFAULT_GAP, join_pieces, session_pieces
 from footfall.operators.volume import busy_buckets, gap_free, rolling_bands
+from footfall.workspace import scratch_table
 
 
 class StoredView:
@@ -46,7 +47,7 @@ class UserRfmView(StoredView):
         self.table = KeyedTable(spark, f"{folder}/user_rfm", ["user_id"])
 
     def take(self, batch: int, events: DataFrame) -> None:
-        initial = count_of(F.lit(self.table.last_batch() is None))
+        initial = count_of(F.lit(not self.table.exists()))
         measures = {"first_seen": first_time(), **rfm_measures(events.columns), "initial_events": initial}
         _add_totals(self.table, batch, totals(events, self.table.key, measures), measures)
 
@@ -82,10 +83,10 @@ class SessionView(StoredView):
     def take(self, batch: int, events: DataFrame) -> None:
         measures = {"earlier_sessions": Measure(F.lit(0), F.sum)}
         pieces = session_pieces(events, self._gap, measures)
-        if self.table.last_batch() is None:
-            sessions = join_pieces(pieces, self._gap).withColumn("earlier_sessions", F.lit(1).cast("bigint"))
+        if self.table.exists():
+            sessions = join_pieces(stack([self.table.lookup(pieces), pieces]), self._gap, measures)
         else:
-            sessions = join_pieces(stack([self.table.read(pieces), pieces]), self._gap, measures)
+            sessions = join_pieces(pieces, self._gap).withColumn("earlier_sessions", F.lit(1).cast("bigint"))
         self.table.upsert(batch, sessions)
 
 
@@ -97,33 +98,39 @@ class RetentionView(StoredView):
         self._cells = KeyedTable(spark, f"{folder}/retention_cells")
 
     def take(self, batch: int, events: DataFrame) -> None:
-        def memberships(users: DataFrame, sign: int) -> DataFrame:
-            cohort = month_of("cohort_date").alias("cohort_month")
-            return users.select(cohort, F.explode("months").alias("month"), F.lit(sign).alias("users"))
-
         months = totals(events, ["user_id", month_of("timestamp").alias("month")], {"cohort_date": first_time()})
-        known = None if self.table.last_batch() is None else self.table.read(months)
-        if known is not None:
-            months = months.unionByName(known.select("user_id", F.explode("months").alias("month"), "cohort_date"))
-        users = months.groupBy("user_id").agg(
+        months = months.withColumn("known", F.lit(False))
+        if self.table.exists():
+            known = self.table.lookup(months).selectExpr("*", "explode(months) AS month", "true AS known")
+            months = months.unionByName(known.select(months.columns))
+        touched = months.groupBy("user_id").agg(
             F.min("cohort_date").alias("cohort_date"),
             month_label(F.min("cohort_date")).alias("cohort_period"),
-            F.sort_array(F.collect_set("month")).alias("months"),
-        )
-        if known is None:
-            moves = memberships(users, 1).withColumn("users_before", F.col("users"))
-        else:
-            moves = stack([self._cells.read(), memberships(known, -1), memberships(users, 1)])
-        cells = moves.groupBy("cohort_month", "month").agg(
-            F.expr("coalesce(sum(users_before), 0) AS users_before"), F.expr("sum(users) AS users")
+            F.expr("sort_array(collect_set(month)) AS months"),
+            F.expr("collect_set(month) FILTER (WHERE known) AS former_months"),
         )
-        self._cells.replace(batch, cells.where("users_before > 0 OR users > 0"))
-        self.table.upsert(batch, users)
+        with scratch_table(touched) as users:
+            self._cells.replace(batch, self._moved_cells(users))
+            self.table.upsert(batch, users.drop("former_months"))
 
     def read(self) -> DataFrame:
         """The cells, with their users after the first batch as ``users_before``."""
         return retention_rates(self._cells.read())
 
+    def _moved_cells(self, users: DataFrame) -> DataFrame:
+        entries, exits = (
+            users.selectExpr(f"array_min({months}) AS cohort_month", f"explode({months}) AS month", f"{sign} AS users")
+            for months, sign in [("months", 1), ("former_months", -1)]
+        )
+        if self.table.exists():
+            moves = stack([self._cells.read(), entries, exits])
+        else:
+            moves = entries.withColumn("users_before", F.col("users"))
+        cells = moves.groupBy("cohort_month", "month").agg(
+            F.expr("coalesce(sum(users_before), 0) AS users_before"), F.expr("sum(users) AS users")
+        )
+        return cells.where("users_before > 0 OR users > 0")
+
 
 class FunnelView(StoredView):
     """The funnel, adjusted by the users who advance in each batch. Repeats don't matter, so it needs no log."""
@@ -134,27 +141,27 @@ class FunnelView(StoredView):
         self._steps = steps
 
     def take(self, batch: int, events: DataFrame) -> None:
-        numbers = range(1, len(self._steps) + 1)
-
-        def arrivals(users: DataFrame, sign: int) -> DataFrame:
-            counts = users.agg(F.array(*[F.count_if(reached(number)) * sign for number in numbers]).alias("counts"))
-            return counts.select(F.posexplode("counts")).selectExpr("pos + 1 AS step_number", "col AS users")
-
-        measures = step_measures(self._steps)
-        users = totals(events.where(F.col("event_type").isin(*self._steps)), self.table.key, measures)
-        if self.table.last_batch() is None:
-            moves = arrivals(users, 1)
-        else:
-            known = self.table.read(users)
-            users = merge_totals(known.unionByName(users), self.table.key, measures)
-            moves = stack([self._funnel.read(), arrivals(known, -1), arrivals(users, 1)])
-        counts = F.array(*[F.expr(f"sum(users) FILTER (WHERE step_number = {number})") for number in numbers])
-        self._funnel.replace(batch, funnel_from_counts(moves.agg(counts.alias("counts")), self._steps))
-        self.table.upsert(batch, users)
+        relevant = events.where(F.col("event_type").isin(*self._steps))
+        parts = totals(relevant, ["user_id"], step_measures(self._steps)).withColumn("former_steps", F.lit(0))
+        if self.table.exists():
+            parts = parts.unionByName(self.table.lookup(parts).withColumn("former_steps", F.col("steps_done")))
+        touched = parts.groupBy("user_id").agg(*[F.bit_or(name).alias(name) for name in ("steps_done", "former_steps")])
+        with scratch_table(touched.where("steps_done != former_steps")) as users:
+            self._funnel.replace(batch, self._advanced_funnel(users))
+            self.table.upsert(batch, users.drop("former_steps"))
 
     def read(self) -> DataFrame:
         return self._funnel.read()
 
+    def _advanced_funnel(self, users: DataFrame) -> DataFrame:
+        numbers = range(1, len(self._steps) + 1)
+        newly_reached = F.array(*[F.when(reached(n) & ~reached(n, "former_steps"), n) for n in numbers])
+        arrivals = users.select(F.explode(newly_reached).alias("step_number"), F.lit(1).alias("users"))
+        if self.table.exists():
+            arrivals = stack([self._funnel.read(), arrivals])
+        counts = F.array(*[F.expr(f"coalesce(sum(users) FILTER (WHERE step_number = {n}), 0)") for n in numbers])
+        return funnel_from_counts(arrivals.agg(counts.alias("counts")), self._steps)
+
 
 class VolumeView(StoredView):
     """Event counts per bucket with their alert flags. Late events correct past buckets, and the flags after them."""
@@ -165,7 +172,7 @@ class VolumeView(StoredView):
 
     def take(self, batch: int, events: DataFrame) -> None:
         counts = busy_buckets(events, self._grain)
-        if self.table.last_batch() is not None:
+        if self.table.exists():
             counts = counts.unionByName(self.table.read().select(counts.columns))
         self.table.replace(batch, rolling_bands(gap_free(counts, self._grain), self._grain, include_current=False))
 
@@ -183,7 +190,7 @@ class FraudView(StoredView):
         measures = fraud_measures(events.columns)
         _add_totals(self._totals, batch, totals(events, FRAUD_KEY, measures), measures)
         prices = moments(events, "price")
-        if self._prices.last_batch() is not None:
+        if self._prices.exists():
             prices = pool_moments(self._prices.read(), prices)
         self._prices.replace(batch, prices)
         indicators = indicators_from_totals(self._totals.read(), self._prices.read(), self._limits)
@@ -192,6 +199,6 @@ class FraudView(StoredView):
 
 def _add_totals(table: KeyedTable, batch: int, new: DataFrame, measures: Measures) -> None:
     """Merge a batch's totals into the stored totals of the same keys."""
-    if table.last_batch() is not None:
-        new = merge_totals(table.read(new).unionByName(new), table.key, measures)
+    if table.exists():
+        new = merge_totals(table.lookup(new).unionByName(new), table.key, measures)
     table.upsert(batch, new)

@@ -38,10 +38,10 @@ def step_measures(steps: Sequence[str] = PURCHASE_FUNNEL) -> Measures:
     return {"steps_done": Measure(bits, F.bit_or)}
 
 
-def reached(step_number: int) -> Column:
-    """Whether ``steps_done`` holds all steps up to this one."""
+def reached(step_number: int, column: str = "steps_done") -> Column:
+    """Whether the steps done include all steps up to this one."""
     needed = (1 << step_number) - 1
-    return F.expr(f"(steps_done & {needed}) = {needed}")
+    return F.expr(f"({column} & {needed}) = {needed}")
 
 
 def step_counts(unit: str, steps: Sequence[str] = PURCHASE_FUNNEL) -> list[Column]:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.files import Store, escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +42,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_columnar(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet. For wide tables, whose readers each need only a few columns."""
-    folder = new_folder(df.sparkSession, "table")
+    return _through_parquet(df, new_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize_columnar`` for the length of a block. The folder made for it is removed afterwards."""
+    folder = new_folder(df.sparkSession, "scratch")
+    try:
+        yield _through_parquet(df, folder)
+    finally:
+        Store(df.sparkSession, folder).remove(folder)
+
+
+def _through_parquet(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
