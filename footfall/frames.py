@@ -49,6 +49,14 @@ def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataF
     return with_figures.select("*", "_figures.*").drop("_figures")
 
 
+def overall_max(df: DataFrame, column: str) -> Column:
+    """The column's largest value, for use in a plan that is built on all columns of ``df``.
+
+    Asking for the whole top row keeps this branch equal to the main one, so Spark computes ``df`` only once.
+    """
+    return df.agg(F.max_by(F.struct("*"), column)).scalar()[column]
+
+
 def explode_range(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``, given in column ``name``.
 

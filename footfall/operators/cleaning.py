@@ -14,6 +14,7 @@ from footfall.functions.columns import named
 from footfall.sources.schema import FLOAT_TYPES, REQUIRED_COLUMNS, nan_to_null
 
 DUPLICATE_RULE = "duplicate"
+COPIES = "_copies"
 
 
 def validity_rules(events: DataFrame) -> dict[str, Column]:
@@ -45,6 +46,11 @@ def drop_repeats(events: DataFrame) -> DataFrame:
     return nan_to_null(events).distinct()
 
 
+def count_copies(events: DataFrame) -> DataFrame:
+    """``drop_repeats``, with the number of rows that each remaining row stands for in the column ``COPIES``."""
+    return nan_to_null(events).groupBy(*map(named, events.columns)).agg(F.count("*").alias(COPIES))
+
+
 def clean(events: DataFrame) -> DataFrame:
     """The distinct valid events."""
     return drop_repeats(drop_invalid(events))
@@ -54,12 +60,11 @@ def removed_rows(events: DataFrame) -> DataFrame:
     """Every row that ``clean`` removes, with the first rule it breaks as ``rule_name``; repeats come first."""
     fault = F.coalesce(*[F.when(~rule.eqNullSafe(True), name) for name, rule in validity_rules(events).items()])
     causes = F.array(
-        F.struct(F.lit(DUPLICATE_RULE).alias("rule_name"), (F.col("_copies") - 1).alias("_removed")),
+        F.struct(F.lit(DUPLICATE_RULE).alias("rule_name"), (F.col(COPIES) - 1).alias("_removed")),
         F.struct(fault.alias("rule_name"), fault.isNotNull().cast("bigint").alias("_removed")),
     )
-    copies = nan_to_null(events).groupBy(*map(named, events.columns)).agg(F.count("*").alias("_copies"))
-    removed = explode_range(copies.select("*", F.inline(causes)), F.lit(1), F.col("_removed"), "_copy")
-    return removed.drop("_copies", "_removed", "_copy")
+    losses = count_copies(events).select("*", F.inline(causes))
+    return explode_range(losses, F.lit(1), F.col("_removed"), "_copy").drop(COPIES, "_removed", "_copy")
 
 
 def cleaning_balance(events: DataFrame, removed: DataFrame) -> DataFrame:

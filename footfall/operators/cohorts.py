@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import attach
+from footfall.frames import attach, overall_max
 from footfall.functions.numbers import from_cents, rounded_percent
 from footfall.functions.timestamps import month_label, month_of, months_apart, months_through
 from footfall.operators.measures import Measures, cents_of, count_of, first_time, totals
@@ -142,7 +142,7 @@ def revenue_curves(events: DataFrame) -> DataFrame:
     cohorts = cells.groupBy("cohort_month").agg(
         F.max("users").alias("cohort_size"), F.expr("map_from_entries(collect_list(struct(month, cents))) AS earned")
     )
-    months = attach(cohorts, events.agg(month_of(F.max("timestamp")).alias("last_month"))).withColumn(
+    months = cohorts.withColumn("last_month", overall_max(cells, "month")).withColumn(
         "month", F.explode(months_through(F.col("cohort_month"), F.col("last_month")))
     )
     curves = label_cells(months.withColumn("revenue", from_cents(F.try_element_at("earned", "month"))))

@@ -18,10 +18,11 @@ def moments(df: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
 
     A constant gets its own value and exactly 0; rounding errors would otherwise make outliers of it.
     """
-    value = F.col(metric).cast("double")
-    constant = (F.min(value) == F.max(value)) & (F.count("*") > 1)
-    return df.where(is_finite(value)).groupBy(*by).agg(
-        F.count("*").alias("count"),
+    # A filter here would be pushed to the scan, and keep Spark from sharing that scan with other branches.
+    value = F.when(is_finite(F.col(metric)), F.col(metric).cast("double"))
+    constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
+    return df.groupBy(*by).agg(
+        F.count(value).alias("count"),
         F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
         F.when(constant, 0.0).otherwise(F.stddev_samp(value)).alias("std"),
     )

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.frames import overall_max
 from footfall.functions.numbers import from_cents
 from footfall.functions.timestamps import month_of, time_literal, whole_days_between
 from footfall.operators.distribution import metric_values, value_distribution
@@ -52,11 +53,7 @@ def user_rfm(events: DataFrame, as_of: datetime | None = None, measures: Measure
 
 def rfm_from_totals(users: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Add ``recency`` and ``monetary`` to per-user rows that carry the ``rfm_measures``."""
-    if as_of is None:
-        # Asking for the whole latest row keeps this branch equal to the main one, so Spark scans the log once.
-        now = users.agg(F.max_by(F.struct("*"), "last_seen")).scalar()["last_seen"]
-    else:
-        now = time_literal(as_of)
+    now = overall_max(users, "last_seen") if as_of is None else time_literal(as_of)
     dated = users.withColumn("recency", whole_days_between(F.col("last_seen"), now))
     if "value_cents" in users.columns:
         return dated.withColumn("monetary", from_cents(F.col("value_cents")))

@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import named
 from footfall.functions.timestamps import time_slot
 from footfall.operators.measures import Measure, Measures, count_of, first_time, last_time, merge_totals, totals
 
@@ -34,7 +35,7 @@ def sessionize(events: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     """Set each event's ``session_id`` to ``<user_id>_<n>``, with n counting the user's sessions from 1."""
     numbers = _number_sessions(session_pieces(events, gap), gap).select("user_id", "_slot", "_session")
     numbered = events.withColumn("_slot", _slot(gap)).join(numbers, ["user_id", "_slot"], "left")
-    return numbered.withColumn("session_id", _session_id()).drop("_slot", "_session")
+    return numbered.select(*map(named, events.columns), "_session").withColumn("session_id", _session_id()).drop("_session")
 
 
 def session_table(events: DataFrame, gap: timedelta = DEFAULT_GAP, measures: Measures | None = None) -> DataFrame:

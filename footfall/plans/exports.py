@@ -6,11 +6,11 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.frames import conform, literal_frame, stack
-from footfall.operators.cleaning import add_calendar, clean
+from footfall.operators.cleaning import COPIES, add_calendar, count_copies, drop_invalid
 from footfall.operators.profiling import load_figures
 from footfall.operators.sessions import sessionize
 from footfall.reporting import log_summary, write_report
@@ -89,11 +89,15 @@ def process_exports(spark: SparkSession, exports_dir: str, output_dir: str | Non
 def clean_once(records: DataFrame, source: str) -> DataFrame:
     """Parse and clean CSV records into Parquet, so that later steps don't read the text again.
 
-    The rows before and after, the time range and the invalid times are measured on the way and logged.
+    The rows before and after, the time range and the invalid times are logged.
     """
-    loaded = Observation()
-    events = materialize_columnar(clean(records.observe(loaded, *load_figures())))
-    log.info("%s: %s; %d events after cleaning", source, loaded.get, events.count())
+    distinct = materialize_columnar(count_copies(records))
+    events = drop_invalid(distinct).drop(COPIES)
+    log.info(
+        "%(source)s: %(raw_rows)d records, %(missing_times)d without a valid time, "
+        "from %(first_time)s to %(last_time)s; %(kept)d events after cleaning",
+        {"source": source, "kept": events.count(), **distinct.agg(*load_figures(COPIES)).first().asDict()},
+    )
     return events
 
 

@@ -13,14 +13,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.frames import stack
 from footfall.functions.columns import named
 from footfall.sources.csv_lines import leaves_quote_open, split_records
-from footfall.sources.files import Store, escape_glob
+from footfall.sources.files import Store, base_name, escape_glob
 from footfall.sources.schema import FLOAT_TYPES, nan_to_null, parse_event_time, standard_names
+from footfall.workspace import new_folder
 
 SOURCE_FILE = "source_file"
 
@@ -119,6 +120,7 @@ def inspect_files(spark: SparkSession, paths: Sequence[str], options: CsvOptions
         header = _reader(spark, options, multiline=True).csv(escape_glob(path)).columns
         return CsvFile(path, _column_names(header, path, options), multiline=True)
 
+    paths = [_visible(spark, path) for path in paths]
     if not paths or '",\n'.encode(options.encoding) != b'",\n':
         return [file for file in map(ask_reader, paths) if file.columns]
 
@@ -185,7 +187,16 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> int:
     return written.get["rows"]
 
 
-def _reader(spark: SparkSession, options: CsvOptions, multiline: bool):
+def _visible(spark: SparkSession, path: str) -> str:
+    """Spark's readers silently skip names that start with an underscore or a dot, so those are read from a copy."""
+    if not base_name(path).startswith(("_", ".")):
+        return path
+    copy = f"{new_folder(spark, 'hidden')}/copy{base_name(path)}"
+    Store(spark, path).copy(path, copy)
+    return copy
+
+
+def _reader(spark: SparkSession, options: CsvOptions, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, encoding=options.encoding, multiLine=multiline, **DIALECT)
 
 

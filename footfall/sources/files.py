@@ -22,7 +22,8 @@ class Store:
     """The file system that holds ``location``. Paths come back fully qualified."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -50,5 +51,11 @@ class Store:
         for folder in folders:
             yield from self.walk(folder)
 
+    def copy(self, file: str, target: str) -> None:
+        """Copy a file to any store."""
+        settings, destination = self._files.getConf(), self._path(target)
+        target_files = destination.getFileSystem(settings)
+        self._hadoop.FileUtil.copy(self._files, self._path(file), target_files, destination, False, settings)
+
     def remove(self, folder: str) -> None:
         self._files.delete(self._path(folder), True)

@@ -33,7 +33,9 @@ def standard_names(names: Sequence[str], aliases: Mapping[str, str] | None = Non
 
 def normalize_columns(df: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Rename columns by ``standard_names``."""
-    return df.toDF(*standard_names(df.columns, aliases))
+    # Aliasing the unchanged columns too, as toDF does, can keep branches of a plan from sharing their scan.
+    renamed = zip(df.columns, standard_names(df.columns, aliases))
+    return df.select([named(old) if old == new else named(old).alias(new) for old, new in renamed])
 
 
 def parse_event_time(

@@ -55,7 +55,7 @@ class CsvIngest:
         files = inspect_files(self._spark, [row.path for row in arrivals.collect()], self._options)
         file_path = F.substr(SOURCE_FILE, F.lit(len(self._watched.rstrip("/")) + 2))
         text = read_text_fields(self._spark, files, self._options)
-        fields = F.struct(*[named(name) for name in text.columns if name != SOURCE_FILE])
+        fields = F.struct(*[named(name) for name in sorted(text.columns) if name != SOURCE_FILE])
         typed = parse_fields(text.withColumns({"file_path": file_path, "record": F.to_json(fields)}), self._options)
         usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
         records = conform(typed, f"{self._schema}, {REJECTED_SCHEMA}")
