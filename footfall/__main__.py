@@ -27,7 +27,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("input", help="a CSV file, or a folder of them")
     parser.add_argument("output", help="the folder for the results; earlier results in it are replaced")
     parser.add_argument("--encoding", default="UTF-8", help="the files' text encoding")
-    parser.add_argument("--alias", type=alias, action="append", default=[], metavar="NAME=STANDARD", help="rename a column")
+    parser.add_argument(
+        "--alias", type=alias, action="append", default=[], metavar="NAME=STANDARD", help="rename a column"
+    )
     parser.add_argument("--steps", nargs="+", default=PURCHASE_FUNNEL, help="the funnel's event types")
     parser.add_argument("--gap-minutes", type=float, default=30, help="a longer pause starts a new session")
     parser.add_argument("--max-clusters", type=int, default=MAX_REPORTED_CLUSTERS, help="the most clusters to try")
@@ -47,8 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         max_clusters=arguments.max_clusters,
         max_fitted_users=arguments.max_fitted_users,
     )
+    spark = build_session(arguments.master)
     try:
-        log_summary("Written", run_analysis(build_session(arguments.master), arguments.input, arguments.output, settings))
+        log_summary("Written", run_analysis(spark, arguments.input, arguments.output, settings))
     except (FileNotFoundError, MissingColumnsError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.columns import named
 
 EXPANSION_BLOCK = 10_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,6 +35,11 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.select(columns)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow, materialized table for broadcast if a count shows it is small; otherwise it is shuffled."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null keys match each other."""
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}

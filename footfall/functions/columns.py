@@ -1,16 +1,23 @@
-"""Column references and seeded randomness."""
+"""Column references, hashes and seeded randomness."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
 
+def quoted(name: str) -> str:
+    """A column name as it must stand in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def uniform_hash(seed: int, *keys: Column | str) -> Column:
@@ -19,3 +26,9 @@ def uniform_hash(seed: int, *keys: Column | str) -> Column:
     Unlike ``rand`` it is the same however rows are ordered, split or recomputed after a failure.
     """
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(2**52)
+
+
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of these columns. ``xxhash64`` alone skips nulls, and so confuses (null, x) with (x, null)."""
+    arguments = [str(seed), *[f"{quoted(name)}, {quoted(name)} IS NULL" for name in names]]
+    return F.expr(f"xxhash64({', '.join(arguments)})")

@@ -70,8 +70,8 @@ class EventLog:
                 events = self._unseen(scratch.enter_context(scratch_table(events)))
             if len(pending) > 1:
                 events = scratch.enter_context(scratch_table(events.sortWithinPartitions(BATCH)))
-            for batch in pending:
-                self._write(batch, events.where(F.col(BATCH) == batch).drop(BATCH))
+            batches = {batch: _by_month(events.where(F.col(BATCH) == batch).drop(BATCH)) for batch in pending}
+            self._table.write_all(batches, partition_by=[MONTH])
 
     def feed(self, view: View) -> None:
         """Bring ``view`` up to date with every batch that it hasn't taken yet."""
@@ -83,18 +83,14 @@ class EventLog:
         for batch in reversed(behind):
             view.take(batch, self._table.read([batch]).drop(MONTH, BATCH))
 
-    def _write(self, batch: int, events: DataFrame) -> None:
-        # Rebalancing gives well-sized files, and splits a busy month over as many tasks as it needs.
-        by_month = events.withColumn(MONTH, month_of("timestamp")).hint("rebalance", MONTH)
-        self._table.write(batch, by_month.sortWithinPartitions(MONTH, "timestamp"), [MONTH])
-
     def _checked(self, events: DataFrame, batch: int) -> DataFrame:
         require_columns(events, self._schema.names, f"Batch {batch}")
         typed = events.select([named(field.name).cast(field.dataType) for field in self._schema])
         return nan_to_null(drop_invalid(typed)).withColumn(BATCH, F.lit(batch).cast("bigint"))
 
     def _unseen(self, events: DataFrame) -> DataFrame:
-        spans = events.groupBy(month_of("timestamp")).agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).collect()
+        months = events.groupBy(month_of("timestamp"))
+        spans = months.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).collect()
         if not spans:
             return events
         overlaps = [
@@ -107,3 +103,9 @@ class EventLog:
             hashes = F.broadcast(events.select(digest.alias("_digest")))
             suspects = suspects.join(hashes, digest == F.col("_digest"), "left_semi")
         return join_null_safe(events, suspects, self._schema.names, "left_anti")
+
+
+def _by_month(events: DataFrame) -> DataFrame:
+    # Rebalancing gives well-sized files, and splits a busy month over as many tasks as it needs.
+    balanced = events.withColumn(MONTH, month_of("timestamp")).hint("rebalance", MONTH)
+    return balanced.sortWithinPartitions(MONTH, "timestamp")

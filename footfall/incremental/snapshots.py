@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.timestamps import months_through
-from footfall.incremental.tables import write_marked
+from footfall.incremental.tables import write_unmarked
 from footfall.operators.rfm import RFM_METRICS, monthly_running_totals, rfm_from_totals
 from footfall.session import run_together
 from footfall.sources.files import Store, escape_glob
@@ -27,11 +27,11 @@ class RfmSnapshots:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._store = Store(spark, path)
 
     def dates(self) -> list[date]:
         """The snapshots that are complete."""
-        markers = Store(self._spark, self._path).matching(f"{escape_glob(self._path)}/snapshot_date=*/_SUCCESS")
-        return sorted(date.fromisoformat(marker.rpartition("=")[2].partition("/")[0]) for marker in markers)
+        return sorted(map(date.fromisoformat, self._store.complete_partitions(self._path, "snapshot_date")))
 
     def backfill(self, events: DataFrame, redo: tuple[date, ...] = ()) -> list[date]:
         """Write the snapshots that are missing, and those in ``redo``. Returns the dates written."""
@@ -55,7 +55,8 @@ class RfmSnapshots:
     def _write(self, running: DataFrame, day: date) -> None:
         current = running.where(f"valid_from <= DATE '{day}' AND (valid_until IS NULL OR valid_until > DATE '{day}')")
         rfm = rfm_from_totals(current, as_of=datetime.combine(day, time()))
-        write_marked(rfm.select("user_id", *RFM_METRICS), self._folder(day))
+        write_unmarked(rfm.select("user_id", *RFM_METRICS), self._folder(day))
+        self._store.mark_complete(self._folder(day))
 
     def _folder(self, day: date) -> str:
         return f"{self._path}/snapshot_date={day}"

@@ -1,18 +1,20 @@
 """Parquet tables that change one numbered batch at a time and survive a stop at any point.
 
-Each batch is an ordinary Spark write into its own folder, ``batch=<number>``. It counts once Spark has left
-its ``_SUCCESS`` marker there. Readers never see a half-written batch, and writing it again replaces the
-remains. A table has one writer at a time.
+Each batch is an ordinary Spark write into its own folder, ``batch=<number>``. It counts once the folder has a
+``_SUCCESS`` marker. Readers never see a half-written batch, and writing it again replaces the remains. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from footfall.session import run_together
 from footfall.sources.files import Store, escape_glob
 
 BATCH = "batch"
@@ -25,36 +27,41 @@ class BatchTable:
     """An append-only table. ``schema`` is needed only to read a table that may have no data files."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark = spark
-        self.path = path
+        self._spark = spark
+        self._path = path
         self._schema = schema
         self._store = Store(spark, path)
         self._own_batches: set[int] = set()
 
     def batches(self) -> list[int]:
         """The complete batches, in rising order."""
-        markers = self._store.matching(f"{escape_glob(self.path)}/{BATCH}=*/_SUCCESS")
-        return sorted(int(marker.rpartition(f"/{BATCH}=")[2].partition("/")[0]) for marker in markers)
+        return sorted(map(int, self._store.complete_partitions(self._path, BATCH)))
 
-    def write(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as this batch, unless it is complete already."""
-        if self._store.exists(f"{self._folder(batch)}/_SUCCESS"):
-            return
-        write_marked(rows, self._folder(batch), partition_by)
-        self._schema = self._schema or rows.schema
-        self._own_batches.add(batch)
+        self.write_all({batch: rows})
+
+    def write_all(self, batches: Mapping[int, DataFrame], partition_by: Sequence[str] = ()) -> None:
+        """``write`` several batches side by side. They become complete in rising order."""
+        pending = sorted(set(batches) - set(self.batches()))
+        writes = [partial(write_unmarked, batches[batch], self._folder(batch), partition_by) for batch in pending]
+        run_together(self._spark, writes)
+        for batch in pending:
+            self._store.mark_complete(self._folder(batch))
+            self._schema = self._schema or batches[batch].schema
+            self._own_batches.add(batch)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of these batches (by default all), each with its ``batch``."""
         batches = self.batches() if batches is None else batches
-        reader = self.spark.read.option("basePath", self.path)
+        reader = self._spark.read.option("basePath", self._path)
         if self._schema is not None:
             schema = StructType([*self._schema, StructField(BATCH, LongType())])
             if not batches:
-                return self.spark.createDataFrame([], schema).limit(0)
+                return self._spark.createDataFrame([], schema).limit(0)
             reader = reader.schema(schema)
         elif not batches:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+            raise FileNotFoundError(f"Nothing has been stored in {self._path} yet")
         return reader.parquet(*[escape_glob(self._folder(batch)) for batch in batches])
 
     def discard_own_batches(self, before: int) -> None:
@@ -65,7 +72,7 @@ class BatchTable:
                 self._own_batches.remove(batch)
 
     def _folder(self, batch: int) -> str:
-        return f"{self.path}/{BATCH}={batch}"
+        return f"{self._path}/{BATCH}={batch}"
 
 
 class KeyedTable:
@@ -135,7 +142,7 @@ class KeyedTable:
         return snapshot, [batch for batch in self._changes.batches() if [batch] > snapshot]
 
 
-def write_marked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``folder`` by ``rows`` and leave ``_SUCCESS`` in it, whatever the session's write settings are."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+def write_unmarked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace all of ``folder`` by ``rows``, and leave marking it complete to the caller."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     rows.write.options(**options).mode("overwrite").parquet(folder, partitionBy=list(partition_by))

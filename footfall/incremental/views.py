@@ -18,7 +18,14 @@ from footfall.functions.timestamps import month_label, month_of
 from footfall.incremental.tables import KeyedTable
 from footfall.operators.cluster_model import ClusterModel, assign
 from footfall.operators.cohorts import retention_rates
-from footfall.operators.fraud import DEFAULT_LIMITS, FRAUD_KEY, FraudLimits, flag_users, fraud_measures, indicators_from_totals
+from footfall.operators.fraud import (
+    DEFAULT_LIMITS,
+    FRAUD_KEY,
+    FraudLimits,
+    flag_users,
+    fraud_measures,
+    indicators_from_totals,
+)
 from footfall.operators.funnels import PURCHASE_FUNNEL, funnel_from_counts, reached, step_measures
 from footfall.operators.measures import Measure, Measures, count_of, first_time, merge_totals, totals
 from footfall.operators.outliers import moments, pool_moments

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.frames import literal_frame
+from footfall.functions.columns import quoted
 from footfall.functions.numbers import round_half_even
 from footfall.operators.rfm import RFM_METRICS
 from footfall.operators.scaling import Scaling
@@ -40,8 +41,10 @@ def assign(users: DataFrame, model: ClusterModel | None) -> DataFrame:
     scaling = model.scaling
 
     def squared_distance(centre: Sequence[float]) -> str:
-        terms = zip(scaling.features, centre, scaling.divisors)
-        return " + ".join(f"pow((`{name}` - ({float(at)}D)) / {float(divisor)}D, 2)" for name, at, divisor in terms)
+        return " + ".join(
+            f"pow(({quoted(name)} - ({float(position)}D)) / {float(divisor)}D, 2)"
+            for name, position, divisor in zip(scaling.features, centre, scaling.divisors, strict=True)
+        )
 
     squares = F.array(*[F.expr(squared_distance(centre)) for centre in model.centres])
     nearest = {

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.frames import stack
 from footfall.functions.numbers import percent
 from footfall.functions.timestamps import month_of, months_through
 from footfall.operators.cohorts import active_users, label_cells
@@ -23,6 +22,9 @@ RETENTION_PRECISION = 19
 # (one standard error).
 MIN_COHORT_ENTRIES = 20_000
 
+# Capacity over estimated users, from which a sketch has certainly kept them all.
+SURELY_COMPLETE = 1.05
+
 # Percentiles are off by at most one part in this many rows.
 PERCENTILE_ACCURACY = 2_000
 
@@ -39,7 +41,9 @@ def estimate_active_users(events: DataFrame, precision: int = ACTIVE_USER_PRECIS
         .groupBy("day")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
-    periods = days.selectExpr("*", "explode(map('day', day, 'month', trunc(day, 'month'), 'all', NULL)) AS (grain, start)")
+    periods = days.selectExpr(
+        "*", "explode(map('day', day, 'month', trunc(day, 'month'), 'all', NULL)) AS (grain, start)"
+    )
     estimates = periods.groupBy("grain", "start").agg(
         F.coalesce("start", F.min("day")).alias("period_start"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"),
@@ -69,13 +73,11 @@ def estimate_funnels(
     )
 
 
-def estimate_retention(
-    events: DataFrame, precision: int = RETENTION_PRECISION, min_cohort_entries: int = MIN_COHORT_ENTRIES
-) -> DataFrame:
+def estimate_retention(events: DataFrame, precision: int = RETENTION_PRECISION) -> DataFrame:
     """Retention cells for every cohort and month up to the log's last, from one theta sketch per month.
 
     A cohort is its month's sketch minus those of earlier months. Sketches can neither measure nor rule out a
-    cohort that is a tiny share of a huge audience, so such cohorts are counted exactly.
+    cohort that is a tiny share of a huge audience; if there may be one, the users are counted exactly instead.
     """
     months = materialize(
         _with_merge_group(events)
@@ -84,35 +86,24 @@ def estimate_retention(
         .groupBy("month")
         .agg(F.theta_union_agg("active", precision).alias("active"))
     )
-    last_month = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
-    later_months = F.explode(months_through(F.col("month"), last_month))
-    known = (
-        months.select("active", F.col("month").alias("seen_in"), later_months.alias("month"))
-        .groupBy("month")
-        .agg(F.theta_union_agg(F.expr("IF(seen_in < month, active, NULL)"), precision).alias("known"))
-    )
-    newcomers = F.theta_difference("active", "known")
-    # A sketch keeps every user up to its capacity, and from then on an ever smaller share of them.
-    kept_share = 2**precision / F.greatest(F.theta_sketch_estimate("active"), F.theta_sketch_estimate("known"))
-    reliable = (kept_share > 1.05) | (F.theta_sketch_estimate(newcomers) * kept_share >= min_cohort_entries)
-    cohorts = materialize(months.join(known, "month").select("month", newcomers.alias("cohort"), reliable.alias("reliable")))
-
-    activity = (
-        cohorts.where("reliable")
-        .select("cohort", F.col("month").alias("cohort_month"), later_months.alias("month"))
-        .join(months, "month")
-        .select("cohort_month", "month", F.theta_sketch_estimate(F.theta_intersection("cohort", "active")).alias("users"))
-    )
-    if too_thin := cohorts.where("NOT reliable").agg(F.collect_list("month")).first()[0]:
-        activity = stack([activity, active_users(events).where(F.col("cohort_month").isin(too_thin))])
+    everyone = F.theta_union_agg("active", precision)
+    latest, audience = months.agg(F.max("month"), F.theta_sketch_estimate(everyone)).first()
+    last_month = F.lit(latest).cast("date")
+    activity = materialize(_sketched_activity(months, last_month, precision))
 
-    by_cohort = activity.groupBy("cohort_month").agg(
-        F.max("users").alias("cohort_size"), F.expr("map_from_entries(collect_list(struct(month, users))) AS active")
-    )
-    cells = by_cohort.where("cohort_size > 0").withColumn(
-        "month", F.explode(months_through(F.col("cohort_month"), last_month))
+    # A sketch keeps every user up to its capacity, and from then on an ever smaller share of them.
+    kept_share = 2**precision / max(audience, 1)
+    if kept_share < SURELY_COMPLETE:
+        smallest = activity.where("month = cohort_month").agg(F.min("users")).first()[0]
+        if smallest * kept_share < MIN_COHORT_ENTRIES:
+            activity = active_users(events)
+
+    cohorts = activity.groupBy("cohort_month").agg(
+        F.expr("max(users) FILTER (WHERE month = cohort_month) AS cohort_size"),
+        F.expr("map_from_entries(collect_list(struct(month, users))) AS active"),
     )
-    users = F.expr("coalesce(try_element_at(active, month), 0)")
+    cells = _each_month(cohorts.where("cohort_size > 0"), "cohort_month", last_month)
+    users = F.expr("least(coalesce(try_element_at(active, month), 0), cohort_size)")
     rate = percent(users, F.col("cohort_size")).alias("retention_rate")
     return label_cells(cells.select("cohort_month", "month", users.alias("users"), "cohort_size", rate))
 
@@ -132,3 +123,21 @@ def estimate_percentiles(
 
 def _with_merge_group(events: DataFrame) -> DataFrame:
     return events.withColumn("_merge_group", F.floor(F.spark_partition_id() / SPLITS_PER_MERGE))
+
+
+def _each_month(df: DataFrame, first: str, last: Column) -> DataFrame:
+    return df.withColumn("month", F.explode(months_through(F.col(first), last)))
+
+
+def _sketched_activity(months: DataFrame, last_month: Column, precision: int) -> DataFrame:
+    """An estimate of ``active_users``, from each month's sketch."""
+    known = (
+        _each_month(months.withColumnRenamed("month", "seen_in"), "seen_in", last_month)
+        .groupBy("month")
+        .agg(F.theta_union_agg(F.expr("IF(seen_in < month, active, NULL)"), precision).alias("known"))
+    )
+    cohorts = months.join(known, "month").select(
+        F.col("month").alias("cohort_month"), F.theta_difference("active", "known").alias("cohort")
+    )
+    users = F.theta_sketch_estimate(F.theta_intersection("cohort", "active")).alias("users")
+    return _each_month(cohorts, "cohort_month", last_month).join(months, "month").select("cohort_month", "month", users)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import DEFAULT_SEED
+from footfall.functions.columns import DEFAULT_SEED, quoted
 from footfall.functions.numbers import rounded_percent
 from footfall.operators.distribution import quantile, value_distribution
 from footfall.operators.sampling import draw_by_key
@@ -70,7 +70,7 @@ def isolate(
     used = tuple(name for name in features if name in users.columns)
     if not used:
         raise ValueError(f"None of the features {list(features)} is among the columns {users.columns}")
-    inputs = {f"x{i}": F.expr(f"coalesce(nanvl(double(`{name}`), 0), 0)") for i, name in enumerate(used)}
+    inputs = {f"x{i}": F.expr(f"coalesce(nanvl(double({quoted(name)}), 0), 0)") for i, name in enumerate(used)}
     names = list(inputs)
 
     def grow_trees(task: int, rows: pa.Table) -> pa.Table:

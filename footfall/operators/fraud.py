@@ -95,7 +95,9 @@ def broken_rules(limits: FraudLimits = DEFAULT_LIMITS) -> Column:
 def flag_users(indicators: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """The users who break a rule: their ``flags``, ``total_events`` and the number of flags as ``risk_score``."""
     judged = indicators.withColumn("broken", broken_rules(limits)).where("size(broken) > 0")
-    return judged.selectExpr("user_id", "array_join(broken, ', ') AS flags", "total_events", "size(broken) AS risk_score")
+    return judged.selectExpr(
+        "user_id", "array_join(broken, ', ') AS flags", "total_events", "size(broken) AS risk_score"
+    )
 
 
 def riskiest_first(flagged: DataFrame) -> DataFrame:

@@ -136,14 +136,19 @@ def end_to_end_conversion(funnel_rows: DataFrame, by: Sequence[str] = ()) -> Dat
 
 
 def ordered_funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
-    """The funnel when steps must happen in sequence. Events at the same time are in order."""
+    """The funnel when steps must happen in sequence. Events at the same time are in order.
 
-    def times_of(step: str) -> DataFrame:
-        return events.where(F.col("event_type") == step).select("user_id", "timestamp")
-
-    progress = times_of(steps[0]).groupBy("user_id").agg(F.min("timestamp").alias("since"), F.lit(1).alias("depth"))
-    for step in steps[1:]:
-        progress = _advance(progress, times_of(step))
+    A user advances to the first event of the next step at or after the last one. Its hour is found first,
+    among one row per user and hour, and then its time within that hour. That way no join has a key that
+    holds all events of a heavy user.
+    """
+    hourly = events.withColumn("hour", time_slot(F.col("timestamp"), SECONDS_PER_HOUR))
+    first, *later = (hourly.where(F.col("event_type") == step).select("user_id", "hour", "timestamp") for step in steps)
+    progress = first.groupBy("user_id").agg(F.min("timestamp").alias("since"), F.lit(1).alias("depth"))
+    for times in later:
+        progress = _find_hour(progress, times)
+        if times is not later[-1]:
+            progress = _find_time(progress, times)
     counts = F.array(*[F.count_if(F.col("depth") > position) for position in range(len(steps))])
     return funnel_from_counts(progress.agg(counts.alias("counts")), steps)
 
@@ -178,22 +183,21 @@ def _with_rates(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.select(*by, "step", "step_number", "users", kept.alias("conversion_rate"), lost.alias("drop_off_rate"))
 
 
-def _advance(progress: DataFrame, times: DataFrame) -> DataFrame:
-    """Move users to the first of their ``times`` at or after ``since``; ``since`` turns null if there is none.
-
-    The hour is found first, among one row per user and hour, and only then the event within it. That way no
-    join has a key that holds all events of a heavy user.
-    """
-    times = times.withColumn("hour", time_slot(F.col("timestamp"), SECONDS_PER_HOUR))
+def _find_hour(progress: DataFrame, times: DataFrame) -> DataFrame:
+    """Add the first ``hour`` with one of the user's ``times`` from ``since`` on. Users who have one go deeper."""
     hours = times.groupBy("user_id", "hour").agg(F.max("timestamp").alias("latest"))
-    next_hour = (
+    return (
         progress.join(hours, "user_id", "left")
         .groupBy("user_id", "depth", "since")
         .agg(F.expr("min(hour) FILTER (WHERE latest >= since) AS hour"))
+        .withColumn("depth", F.expr("depth + int(hour IS NOT NULL)"))
     )
+
+
+def _find_time(progress: DataFrame, times: DataFrame) -> DataFrame:
+    """Move ``since`` on to the first such time within ``hour``; it turns null for users who have dropped out."""
     return (
-        next_hour.join(times, ["user_id", "hour"], "left")
+        progress.join(times.distinct(), ["user_id", "hour"], "left")
         .groupBy("user_id", "depth")
         .agg(F.expr("min(timestamp) FILTER (WHERE timestamp >= since) AS since"))
-        .withColumn("depth", F.expr("depth + int(since IS NOT NULL)"))
     )

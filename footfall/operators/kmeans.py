@@ -38,6 +38,9 @@ SETTLED_SHARE = 0.005
 SEEDING_POINTS = 4096
 SEEDING_ITERATIONS = 100
 
+# The sums of up to this many tasks are collected as they are, which saves every iteration a shuffle.
+MAX_UNMERGED_TASKS = 32
+
 # Far above the rounding error of scaled distances and far below real differences: ties go to the lower centre.
 TIE_BIAS = 1e-13
 
@@ -209,9 +212,11 @@ def _cluster_sums(
         yield pa.record_batch([np.arange(len(sums)), *sums.T], ["slot", *fields])
 
     parts = scaled.mapInArrow(add_up, ", ".join(["slot bigint", *[f"{name} double" for name in fields]]))
+    if scaled.rdd.getNumPartitions() > MAX_UNMERGED_TASKS:
+        parts = parts.groupBy("slot").sum(*fields)
     sums = np.zeros((bounds[-1], len(fields)))
-    for slot, *values in parts.groupBy("slot").sum(*fields).collect():
-        sums[slot] = values
+    for slot, *values in parts.collect():
+        sums[slot] += values
     return dict(zip(running, np.split(sums, bounds[:-1])))
 
 

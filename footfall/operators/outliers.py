@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.frames import attach
+from footfall.frames import attach, broadcast_if_small
 from footfall.functions.numbers import is_finite
+from footfall.workspace import materialize
 
 OUTLIER_SIGMAS = 3.0
 
@@ -39,10 +40,22 @@ def pool_moments(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def outliers(df: DataFrame, metric: str, sigmas: float = OUTLIER_SIGMAS, by: Sequence[str] = ()) -> DataFrame:
-    """The rows that are ``beyond`` their own group's mean, which is added as ``group_mean``."""
-    figures = moments(df, metric, by).select(*by, F.col("mean").alias("group_mean"), F.col("std").alias("_std"))
-    return beyond(attach(df, figures, by), metric, F.col("group_mean"), F.col("_std"), sigmas).drop("_std")
+def outliers(
+    df: DataFrame,
+    metric: str,
+    sigmas: float = OUTLIER_SIGMAS,
+    by: Sequence[str] = (),
+    figures: DataFrame | None = None,
+) -> DataFrame:
+    """The rows that are ``beyond`` their group's mean, which is added as ``group_mean``.
+
+    ``figures`` are the ``moments`` to judge by, if not those of ``df`` itself.
+    """
+    figures = moments(df, metric, by) if figures is None else figures
+    yardsticks = figures.select(*by, F.col("mean").alias("group_mean"), F.col("std").alias("_std"))
+    if by:
+        yardsticks = broadcast_if_small(materialize(yardsticks))
+    return beyond(attach(df, yardsticks, by), metric, F.col("group_mean"), F.col("_std"), sigmas).drop("_std")
 
 
 def beyond(df: DataFrame, metric: str, mean: Column, std: Column, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
@@ -53,6 +66,6 @@ def beyond(df: DataFrame, metric: str, mean: Column, std: Column, sigmas: float
     """
     value = F.col(metric)
     distance = F.abs(value - mean)
-    return df.where(is_finite(value) & (std > 0) & (distance > std * sigmas)).withColumns(
-        {"anomaly_type": F.when(value < mean, "too_low").otherwise("too_high"), "deviation": F.try_divide(distance, std)}
-    )
+    direction = F.when(value < mean, "too_low").otherwise("too_high")
+    extreme = df.where(is_finite(value) & (std > 0) & (distance > std * sigmas))
+    return extreme.withColumns({"anomaly_type": direction, "deviation": F.try_divide(distance, std)})

@@ -156,7 +156,8 @@ def add_scores(
 
 def add_segment(scored: DataFrame) -> DataFrame:
     """Add the ``segment`` that the scores lead to."""
-    return scored.withColumn("segment", F.coalesce(*[F.when(F.expr(rule), name) for name, rule in SEGMENT_RULES.items()]))
+    matches = [F.when(F.expr(rule), name) for name, rule in SEGMENT_RULES.items()]
+    return scored.withColumn("segment", F.coalesce(*matches))
 
 
 def segment_sizes(segmented: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import attach, explode_range
-from footfall.functions.columns import DEFAULT_SEED, named, uniform_hash
+from footfall.frames import attach, broadcast_if_small, explode_range
+from footfall.functions.columns import DEFAULT_SEED, named, row_hash, uniform_hash
 from footfall.workspace import materialize
 
 # A shortlist's expected length exceeds the sample size by this many standard deviations.
@@ -37,8 +37,7 @@ def draw_by_key(df: DataFrame, n: int, key: str = "user_id", seed: int = DEFAULT
 def draw_user_histories(events: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """All events of exactly ``min(n, users)`` users, each user having the same chance."""
     drawn = draw_by_key(materialize(events.select("user_id").distinct()), n, seed=seed)
-    # Restating the size lets the planner decide whether the ids are few enough to broadcast.
-    return events.join(drawn.limit(n), "user_id", "left_semi").select(*map(named, events.columns))
+    return events.join(broadcast_if_small(drawn), "user_id", "left_semi").select(*map(named, events.columns))
 
 
 def draw_stratified(
@@ -51,11 +50,12 @@ def draw_stratified(
     sizes = df.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     quota = F.expr(f"least(stratum_size, greatest(1, CAST(stratum_size AS decimal(19)) * {int(cap)} div _rows))")
     quotas = materialize(attach(sizes, df.agg(F.count("*").alias("_rows"))).withColumn("_quota", quota).drop("_rows"))
+    rows = attach(df, broadcast_if_small(quotas), [stratum])
     ticket = uniform_hash(seed, key)
     place = F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, key))
 
     def winners(margin: float) -> DataFrame:
-        shortlist = attach(df, quotas, [stratum]).where(ticket < _cutoff(F.col("_quota"), F.col("stratum_size"), margin))
+        shortlist = rows.where(ticket < _cutoff(F.col("_quota"), F.col("stratum_size"), margin))
         return shortlist.withColumn("_place", place).where("_place <= _quota").drop("_place", "_quota")
 
     return _draw(winners, quotas.agg(F.sum("_quota")).first()[0] or 0)
@@ -73,8 +73,7 @@ def draw_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     if size <= n:
         return df
     columns = [named(name) for name in df.columns]
-    identity = F.xxhash64(*columns, *[column.isNull() for column in columns])
-    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_row", identity)
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_row", row_hash(df.columns))
 
     def wait(copy: Column) -> Column:
         return -F.log(uniform_hash(seed, "_row", copy.cast("bigint"))) / (F.col("_copies") - copy)

@@ -31,11 +31,20 @@ def session_gap(threshold: float, unit: str = "minutes") -> timedelta:
     return timedelta(**{unit: threshold})
 
 
-def sessionize(events: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """Set each event's ``session_id`` to ``<user_id>_<n>``, with n counting the user's sessions from 1."""
-    numbers = _number_sessions(session_pieces(events, gap), gap).select("user_id", "_slot", "_session")
+def sessionize(events: DataFrame, gap: timedelta = DEFAULT_GAP, numbers: DataFrame | None = None) -> DataFrame:
+    """Set each event's ``session_id`` to ``<user_id>_<n>``, with n counting the user's sessions from 1.
+
+    To label only some events of a log, pass the ``session_numbers`` of the whole log.
+    """
+    numbers = session_numbers(events, gap) if numbers is None else numbers
     numbered = events.withColumn("_slot", _slot(gap)).join(numbers, ["user_id", "_slot"], "left")
-    return numbered.select(*map(named, events.columns), "_session").withColumn("session_id", _session_id()).drop("_session")
+    columns = dict.fromkeys([*events.columns, "session_id"])
+    return numbered.withColumn("session_id", _session_id()).select(*map(named, columns))
+
+
+def session_numbers(events: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
+    """The session that each user's time slots belong to. Repeated events make no difference."""
+    return _number_sessions(session_pieces(events, gap), gap).select("user_id", "_slot", "_session")
 
 
 def session_table(events: DataFrame, gap: timedelta = DEFAULT_GAP, measures: Measures | None = None) -> DataFrame:

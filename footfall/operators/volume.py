@@ -28,7 +28,8 @@ def gap_free(counts: DataFrame, grain: str | timedelta = "day", by: Sequence[str
     buckets = grain_of(grain)
     busy = counts.where("events > 0").select(*by, buckets.number(F.col("bucket")).alias("number"), "events")
     spans = busy.groupBy(*by).agg(F.min("number").alias("first"), F.max("number").alias("last"))
-    zeros = explode_range(spans, F.col("first"), F.col("last"), "number").select(*by, "number", F.lit(0).alias("events"))
+    calendar = explode_range(spans, F.col("first"), F.col("last"), "number")
+    zeros = calendar.select(*by, "number", F.lit(0).alias("events"))
     series = busy.unionByName(zeros).groupBy(*by, "number").agg(F.sum("events").alias("events"))
     return series.select(*by, buckets.label(F.col("number")).alias("bucket"), "events")
 

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.operators.activity import ACTIVITY_FEATURES, SPENDING_FEATURES, user_features
+from footfall.operators.cleaning import clean
 from footfall.operators.forest import ForestResult, isolate
 from footfall.operators.fraud import flag_users, riskiest_first, user_indicators
-from footfall.operators.outliers import outliers
-from footfall.plans.inputs import clean_checkout_events, clean_shop_events
+from footfall.operators.outliers import moments, outliers
+from footfall.plans.inputs import clean_shop_events
 from footfall.reporting import log_summary, write_report
 from footfall.sources.schema import with_export_names
+from footfall.sources.tables import checkout_events, shop_events
 from footfall.workspace import materialize
 
 REVIEWED_SHARE = 0.05
 UNUSUAL_SPENDER_SHARE = 0.1
 
+VERDICT = ("anomaly_type", "deviation")
+
 
 def user_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events, sessions and spending."""
-    return user_features(clean_shop_events(spark, data_dir))
+    return user_features(clean_shop_events(spark, data_dir, "price"))
 
 
 def fraud_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fraud rules see of every user, flagged or not, for tuning their limits."""
-    return user_indicators(clean_shop_events(spark, data_dir))
+    return user_indicators(clean_shop_events(spark, data_dir, "event_type", "price"))
 
 
 def suspicious_users_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,23 +42,22 @@ def suspicious_users_report(spark: SparkSession, data_dir: str, output_dir: str
 
 def price_anomalies_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Events priced over three deviations from the mean, written with all their columns as ``price_anomalies``."""
-    found = materialize(with_export_names(outliers(clean_shop_events(spark, data_dir), "price")).drop("group_mean"))
+    found = materialize(_clean_outliers(shop_events(spark, data_dir), "price").drop("group_mean"))
     write_report(found, "price_anomalies", output_dir)
-    return found.select("user_id", "event_time", "event_type", "product_id", "price", "anomaly_type", "deviation")
+    return found.select("user_id", "event_time", "event_type", "product_id", "price", *VERDICT)
 
 
 def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually large payments and refunds."""
-    found = with_export_names(outliers(clean_checkout_events(spark, data_dir), "revenue"))
-    return found.select("user_id", "event_time", "event_type", "product_id", "revenue", "anomaly_type", "deviation")
+    found = _clean_outliers(checkout_events(spark, data_dir), "revenue")
+    return found.select("user_id", "event_time", "event_type", "product_id", "revenue", *VERDICT)
 
 
 def category_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that are unusual within their own category."""
-    events = clean_shop_events(spark, data_dir).where("category_id IS NOT NULL")
-    found = with_export_names(outliers(events, "price", by=["category_id"]))
-    mean = F.col("group_mean").alias("category_mean")
-    return found.select("category_id", "user_id", "event_time", "product_id", "price", mean, "anomaly_type", "deviation")
+    events = shop_events(spark, data_dir).where("category_id IS NOT NULL")
+    found = _clean_outliers(events, "price", by=["category_id"]).withColumnRenamed("group_mean", "category_mean")
+    return found.select("category_id", "user_id", "event_time", "product_id", "price", "category_mean", *VERDICT)
 
 
 def activity_forest(features: DataFrame) -> ForestResult:
@@ -88,4 +92,10 @@ def forest_spend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(user_activity_features(spark, data_dir).drop(*SPENDING_FEATURES))
+    return materialize(user_features(clean_shop_events(spark, data_dir)))
+
+
+def _clean_outliers(events: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
+    """The outliers of an uncleaned log. Whole rows are de-duplicated only after the few outliers are picked."""
+    figures = moments(clean(events, keep=[metric, *by]), metric, by)
+    return with_export_names(clean(outliers(events, metric, by=by, figures=figures)))

@@ -48,4 +48,5 @@ WITH {SHOP},
 judged AS (
   SELECT *, price AS value, avg(price) OVER w AS mean, stddev_samp(price) OVER w AS std
   FROM log WHERE category_id IS NOT NULL WINDOW w AS (PARTITION BY category_id)), {OUTLIERS}
-SELECT category_id, user_id, event_time, product_id, price, mean AS category_mean, anomaly_type, deviation FROM outliers"""
+SELECT category_id, user_id, event_time, product_id, price, mean AS category_mean, anomaly_type, deviation
+FROM outliers"""

@@ -8,11 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import literal_frame
+from footfall.frames import broadcast_if_small, literal_frame
 from footfall.functions.numbers import rounded_percent
 from footfall.operators import cluster_quality
 from footfall.operators.cleaning import clean
-from footfall.operators.cluster_model import ClusterModel, add_centres, assign, describe_clusters, load_model, save_model
+from footfall.operators.cluster_model import (
+    ClusterModel,
+    add_centres,
+    assign,
+    describe_clusters,
+    load_model,
+    save_model,
+)
 from footfall.operators.kmeans import fit_kmeans, refine_centres
 from footfall.operators.rfm import RFM_METRICS, add_scores, add_segment, user_rfm
 from footfall.operators.sampling import draw_by_key
@@ -93,7 +100,7 @@ def cluster_by_sample(users: DataFrame, cap: int = MAX_FITTED_USERS) -> DataFram
             lambda: report_comparison(compare_samples(users, sample, RFM_METRICS), "Clustering sample"),
         ],
     )
-    drawn = sample.limit(cap).select("user_id", F.lit(True).alias("in_sample"))
+    drawn = broadcast_if_small(sample.select("user_id", F.lit(True).alias("in_sample")))
     return assign(users.join(drawn, "user_id", "left").fillna(False, ["in_sample"]), fit.model).drop("distance")
 
 
@@ -105,7 +112,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, model: ClusterModel =
 
 def assign_clusters(spark: SparkSession, data_dir: str, model: ClusterModel | None = STANDING_MODEL) -> DataFrame:
     """Each user's nearest centre of a fitted model, and the distance to it."""
-    return assign(user_rfm(clean_shop_events(spark, data_dir)), model)
+    return assign(user_rfm(clean_shop_events(spark, data_dir, "price")), model)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, model: ClusterModel = STANDING_MODEL) -> DataFrame:
@@ -135,7 +142,7 @@ def place_with_stored_model(spark: SparkSession, data_dir: str, model_path: str)
     """Each user's cluster and its centre under a stored model, judged on history and deliveries together."""
     model = load_model(spark, model_path)
     events = shop_events(spark, data_dir).unionByName(delivered_events(spark, data_dir).drop("delivered_on"))
-    return add_centres(assign(user_rfm(clean(events)), model).drop("distance"), model)
+    return add_centres(assign(user_rfm(clean(events, keep=["price"])), model).drop("distance"), model)
 
 
 def segment_cluster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

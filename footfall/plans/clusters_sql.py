@@ -8,7 +8,8 @@ measured AS (
              FOR c IN [[31, 6, 44], [172, 5, 37], [333, 4, 29], [93, 52, 455], [41, 210, 1830]]] AS distances
   FROM rfm),
 assigned AS (
-  SELECT * EXCLUDE (distances), list_position(distances, list_min(distances)) - 1 AS cluster, list_min(distances) AS distance
+  SELECT * EXCLUDE (distances), list_position(distances, list_min(distances)) - 1 AS cluster,
+         list_min(distances) AS distance
   FROM measured)"""
 
 

@@ -53,9 +53,9 @@ def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, activity, session length and revenue of each cohort in the checkout log."""
-    return cohorts.behavior_by_cohort(clean_checkout_events(spark, data_dir))
+    return cohorts.behavior_by_cohort(clean_checkout_events(spark, data_dir, "revenue"))
 
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkout cohort's revenue, and cumulative revenue per user, month by month."""
-    return cohorts.revenue_curves(clean_checkout_events(spark, data_dir))
+    return cohorts.revenue_curves(clean_checkout_events(spark, data_dir, "revenue"))

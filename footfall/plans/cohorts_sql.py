@@ -13,7 +13,8 @@ placed AS (
 active AS (SELECT cohort_period, period_number, count(DISTINCT user_id) AS users FROM placed GROUP BY ALL),
 sizes AS (SELECT cohort_period, users AS cohort_size FROM active WHERE period_number = 0),
 cells AS (
-  SELECT *, {rounded_percent("users", "cohort_size")} AS retention_rate FROM active LEFT JOIN sizes USING (cohort_period))"""
+  SELECT *, {rounded_percent("users", "cohort_size")} AS retention_rate
+  FROM active LEFT JOIN sizes USING (cohort_period))"""
 
 FIRST_EVENT_CELLS = f"{_FIRST_EVENTS}, {_CELLS}"
 
@@ -23,7 +24,8 @@ def _rate(period: int) -> str:
 
 
 USER_COHORTS = f"""
-WITH {SHOP}, {_FIRST_EVENTS} SELECT user_id, start AS cohort_date, strftime(start, '%Y-%m') AS cohort_period FROM starts"""
+WITH {SHOP}, {_FIRST_EVENTS}
+SELECT user_id, start AS cohort_date, strftime(start, '%Y-%m') AS cohort_period FROM starts"""
 
 RETENTION_CELLS = f"WITH {SHOP}, {FIRST_EVENT_CELLS} SELECT * FROM cells"
 
@@ -58,7 +60,8 @@ FROM points LEFT JOIN cells USING (cohort_period, period_number)"""
 COHORT_BEHAVIOR = f"""
 WITH {CHECKOUT}, {SESSIONED}, {_FIRST_EVENTS}
 SELECT strftime(start, '%Y-%m') AS cohort, count(DISTINCT user_id) AS total_users, count(*) AS total_events,
-       total_events / total_users AS avg_events_per_user, total_events / count(DISTINCT session_id) AS avg_session_length,
+       total_events / total_users AS avg_events_per_user,
+       total_events / count(DISTINCT session_id) AS avg_session_length,
        round(sum(if(isfinite(revenue), revenue, 0)::DECIMAL(38, 6)), 2)::DOUBLE AS total_revenue,
        total_revenue / total_users AS avg_revenue_per_user
 FROM sessioned JOIN starts USING (user_id) GROUP BY cohort"""
@@ -77,5 +80,6 @@ earned AS (
   SELECT cohort_period, period_number, cohort_size,
          round(sum(if(isfinite(revenue), revenue, 0)::DECIMAL(38, 6)), 2)::DOUBLE AS revenue
   FROM all_periods LEFT JOIN placed USING (cohort_period, period_number) GROUP BY 1, 2, 3)
-SELECT *, sum(revenue) OVER (PARTITION BY cohort_period ORDER BY period_number) / cohort_size AS cumulative_revenue_per_user
+SELECT *, sum(revenue) OVER (PARTITION BY cohort_period ORDER BY period_number) / cohort_size
+         AS cumulative_revenue_per_user
 FROM earned"""

@@ -43,19 +43,19 @@ def anomalous_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five riskiest users, the five most extreme prices and the five days with the highest deviation."""
-    events = clean_shop_events(spark, data_dir)
-    days = spikes_and_dips(volume_series(events)).where("deviation IS NOT NULL").withColumnRenamed("bucket", "timestamp")
+    events = clean_shop_events(spark, data_dir, "event_type", "price")
+    days = spikes_and_dips(volume_series(events)).withColumnRenamed("bucket", "timestamp")
     kinds = {
         "user": top_ranked(flag_users(user_indicators(events)), "risk_score", ["user_id"]),
         "price": top_ranked(outliers(events, "price"), "deviation", ["user_id", "timestamp"]),
-        "day": top_ranked(days, "deviation", ["timestamp"]),
+        "day": top_ranked(days.where("deviation IS NOT NULL"), "deviation", ["timestamp"]),
     }
     tops = stack(top.withColumn("kind", F.lit(kind)) for kind, top in kinds.items())
     return tops.selectExpr("kind", "position", "user_id", "timestamp AS event_time", "score")
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(user_profiles(clean_shop_events(spark, data_dir)))
+    return materialize(user_profiles(clean_shop_events(spark, data_dir, "event_type", "price")))
 
 
 def _to_review(users: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ REPAIRED_SESSIONS = f"""
 WITH {SHOP_AND_DELIVERIES}, {SESSIONED}
 SELECT s.session_id, s.user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
        count(DISTINCT history.session_id) AS earlier_sessions
-FROM sessioned s LEFT JOIN ({SESSION_SUMMARY}) history ON s.user_id = history.user_id AND event_time = history.session_start
+FROM sessioned s LEFT JOIN ({SESSION_SUMMARY}) history ON s.user_id = history.user_id
+  AND event_time = history.session_start
 GROUP BY s.session_id, s.user_id"""
 
 REFRESHED_RETENTION = f"""

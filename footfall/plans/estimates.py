@@ -23,7 +23,7 @@ def approx_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quintile cut points of recency, frequency and monetary value, to 0.05% of the users."""
-    return estimates.estimate_percentiles(user_rfm(clean_shop_events(spark, data_dir)), RFM_METRICS, QUINTILES)
+    return estimates.estimate_percentiles(user_rfm(clean_shop_events(spark, data_dir, "price")), RFM_METRICS, QUINTILES)
 
 
 def approx_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

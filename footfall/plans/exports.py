@@ -15,7 +15,14 @@ from footfall.operators.profiling import load_figures
 from footfall.operators.sessions import sessionize
 from footfall.reporting import log_summary, write_report
 from footfall.session import run_together
-from footfall.sources.csv_files import SOURCE_FILE, CsvListing, find_csv_files, inspect_files, parse_fields, read_text_fields
+from footfall.sources.csv_files import (
+    SOURCE_FILE,
+    CsvListing,
+    find_csv_files,
+    inspect_files,
+    parse_fields,
+    read_text_fields,
+)
 from footfall.sources.files import Store, base_name
 from footfall.sources.schema import MissingColumnsError, missing_columns, schema_report
 from footfall.sources.tables import EXPORT_SCHEMA

@@ -18,7 +18,7 @@ from footfall.operators.fraud import DEFAULT_LIMITS, FraudLimits, flag_users, ri
 from footfall.operators.outliers import outliers
 from footfall.operators.rfm import RFM_METRICS, rfm_from_totals
 from footfall.operators.sampling import draw_by_key
-from footfall.operators.sessions import DEFAULT_GAP, sessionize
+from footfall.operators.sessions import DEFAULT_GAP, session_numbers, sessionize
 from footfall.operators.summary import findings, headline_figures, user_profiles, users_to_review
 from footfall.operators.validation import compare_samples, report_comparison
 from footfall.operators.volume import rolling_bands, volume_series
@@ -108,11 +108,11 @@ def run_analysis(
 
 
 def _events_and_price_outliers(events: DataFrame, settings: AnalysisSettings, output_dir: str) -> DataFrame:
-    processed = sessionize(add_calendar(events), settings.gap)
-    write_report(processed, "processed_events", output_dir)
-    if "price" not in processed.columns:
-        processed = processed.withColumn("price", F.lit(None).cast("double"))
-    found = materialize(outliers(processed, "price").drop("group_mean"))
+    numbers = materialize(session_numbers(events, settings.gap))
+    dated = add_calendar(events)
+    write_report(sessionize(dated, settings.gap, numbers), "processed_events", output_dir)
+    priced = dated if "price" in dated.columns else dated.withColumn("price", F.lit(None).cast("double"))
+    found = materialize(sessionize(outliers(priced, "price").drop("group_mean"), settings.gap, numbers))
     write_report(found, "price_anomalies", output_dir)
     return found
 

@@ -36,7 +36,8 @@ def funnel_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_drop_offs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The critical drop-off points of each product category."""
     events = valid_shop_events(spark, data_dir).where("category_id IS NOT NULL")
-    return funnels.drop_offs(funnels.funnel_by_segment(events, "category_id")).withColumnRenamed("segment", "category_id")
+    by_category = funnels.funnel_by_segment(events, "category_id").withColumnRenamed("segment", "category_id")
+    return funnels.drop_offs(by_category)
 
 
 def funnels_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:

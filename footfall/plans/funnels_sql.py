@@ -10,7 +10,8 @@ _FUNNELS = f"""
 positions AS (SELECT name, steps, unnest(range(1, len(steps) + 1))::INT AS step_number FROM specs),
 counts AS (
   SELECT p.name, steps[step_number] AS step, step_number,
-         count(*) FILTER (list_has_all(types, steps[:step_number]) AND list_count(steps[:step_number]) = step_number) AS users
+         count(*) FILTER (list_has_all(types, steps[:step_number]) AND list_count(steps[:step_number]) = step_number)
+           AS users
   FROM positions p LEFT JOIN doers d ON p.name = d.name GROUP BY 1, 2, 3),
 lagged AS (SELECT *, lag(users) OVER (PARTITION BY name ORDER BY step_number) AS previous FROM counts),
 funnels AS (
@@ -22,7 +23,8 @@ funnels AS (
 
 def _purchase_funnels(name: str) -> str:
     return f"""{SHOP},
-doers AS (SELECT name, list(DISTINCT event_type) AS types FROM (SELECT *, {name} AS name FROM log) GROUP BY name, user_id),
+doers AS (
+  SELECT name, list(DISTINCT event_type) AS types FROM (SELECT *, {name} AS name FROM log) GROUP BY name, user_id),
 specs AS (SELECT DISTINCT name, {_PURCHASE_STEPS} AS steps FROM doers), {_FUNNELS}"""
 
 
@@ -32,7 +34,8 @@ specs AS (SELECT 'all' AS name, {_PURCHASE_STEPS} AS steps), {_FUNNELS}"""
 
 _DEFINED_FUNNELS = f"""{SHOP},
 specs AS (SELECT funnel_name AS name, step_types AS steps FROM funnel_specs),
-doers AS (SELECT unnest((SELECT list(name) FROM specs)) AS name, list(DISTINCT event_type) AS types FROM log GROUP BY user_id),
+doers AS (
+  SELECT unnest((SELECT list(name) FROM specs)) AS name, list(DISTINCT event_type) AS types FROM log GROUP BY user_id),
 {_FUNNELS}"""
 
 PURCHASE_FUNNEL = f"WITH {_WHOLE_FUNNEL} SELECT * EXCLUDE (name) FROM funnels"
@@ -69,12 +72,14 @@ SELECT user_id, (epoch_us(max(event_time) FILTER (event_type = 'purchase'))
 FROM log GROUP BY user_id HAVING time_to_conversion_hours IS NOT NULL"""
 
 CONVERSION_TIME_STATS = f"""
-SELECT avg(h) AS mean_hours, median(h) AS median_hours, min(h) AS min_hours, max(h) AS max_hours, stddev_samp(h) AS std_hours
+SELECT avg(h) AS mean_hours, median(h) AS median_hours, min(h) AS min_hours, max(h) AS max_hours,
+       stddev_samp(h) AS std_hours
 FROM ({CONVERSION_TIME_PER_USER}) AS times(user_id, h) HAVING count(*) > 0"""
 
 SESSION_FUNNEL_BY_MONTH = f"""
 WITH {SHOP}, {SESSIONED},
-visits AS (SELECT strftime(min(event_time), '%Y-%m') AS month, list(event_type) AS types FROM sessioned GROUP BY session_id)
+visits AS (
+  SELECT strftime(min(event_time), '%Y-%m') AS month, list(event_type) AS types FROM sessioned GROUP BY session_id)
 SELECT month, count(*) AS sessions, count(*) FILTER (list_has_all(types, ['view'])) AS view_sessions,
        count(*) FILTER (list_has_all(types, ['view', 'cart'])) AS cart_sessions,
        count(*) FILTER (list_has_all(types, {_PURCHASE_STEPS})) AS purchase_sessions,
@@ -87,7 +92,8 @@ viewed AS (SELECT user_id, min(event_time) AS since FROM log WHERE event_type =
 carted AS (
   SELECT user_id, min(event_time) AS since FROM log JOIN viewed v USING (user_id)
   WHERE event_type = 'cart' AND event_time >= v.since GROUP BY user_id),
-bought AS (SELECT DISTINCT user_id FROM log JOIN carted USING (user_id) WHERE event_type = 'purchase' AND event_time >= since)
+bought AS (
+  SELECT DISTINCT user_id FROM log JOIN carted USING (user_id) WHERE event_type = 'purchase' AND event_time >= since)
 SELECT step, step_number, users AS users_any_order,
        [(SELECT count(*) FROM viewed), (SELECT count(*) FROM carted), (SELECT count(*) FROM bought)][step_number]
          AS users_in_order

@@ -18,9 +18,9 @@ STANDING_MODEL = ClusterModel(
 )
 
 
-def clean_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop's distinct valid events."""
-    return clean(shop_events(spark, data_dir))
+def clean_shop_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The user, the time and these further columns of the shop's distinct valid events."""
+    return clean(shop_events(spark, data_dir), keep=columns)
 
 
 def valid_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +28,11 @@ def valid_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_invalid(shop_events(spark, data_dir))
 
 
-def clean_checkout_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basket service's distinct valid events."""
-    return clean(checkout_events(spark, data_dir))
+def clean_checkout_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The user, the time and these further columns of the basket service's distinct valid events."""
+    return clean(checkout_events(spark, data_dir), keep=columns)
 
 
 def shop_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM of the shop's users, computed once for jobs that pass over it several times."""
-    return materialize(user_rfm(clean_shop_events(spark, data_dir)))
+    return materialize(user_rfm(clean_shop_events(spark, data_dir, "price")))

@@ -5,7 +5,8 @@ VALID = "user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NU
 CLEAN_SHOP_EVENTS = f"SELECT DISTINCT * FROM shop_events WHERE {VALID}"
 CLEAN_DELIVERED_EVENTS = f"SELECT DISTINCT * EXCLUDE (delivered_on) FROM event_deliveries WHERE {VALID}"
 CLEAN_CHECKOUT_EVENTS = f"""
-SELECT DISTINCT * REPLACE (if(isnan(revenue), NULL, revenue) AS revenue) FROM checkout_events WHERE {VALID} AND quantity > 0"""
+SELECT DISTINCT * REPLACE (if(isnan(revenue), NULL, revenue) AS revenue)
+FROM checkout_events WHERE {VALID} AND quantity > 0"""
 CLEAN_APP_EVENTS = """
 SELECT uid AS user_id, event_name AS event_type,
        make_timestamp((ts_nanos - (ts_nanos % 1000 + 1000) % 1000) // 1000) AS event_time
@@ -17,8 +18,9 @@ SHOP = f"log AS ({CLEAN_SHOP_EVENTS})"
 CHECKOUT = f"log AS ({CLEAN_CHECKOUT_EVENTS})"
 SHOP_AND_DELIVERIES = f"log AS ({CLEAN_SHOP_EVENTS} UNION {CLEAN_DELIVERED_EVENTS})"
 
-CALENDAR_COLUMNS = """event_time::DATE AS date, hour(event_time)::INT AS hour, isodow(event_time)::INT - 1 AS day_of_week,
-       week(event_time)::INT AS week, month(event_time)::INT AS month"""
+CALENDAR_COLUMNS = """
+  event_time::DATE AS date, hour(event_time)::INT AS hour, isodow(event_time)::INT - 1 AS day_of_week,
+  week(event_time)::INT AS week, month(event_time)::INT AS month"""
 
 SESSIONED = """
 openings AS (

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.frames import stack
-from footfall.operators.cleaning import add_calendar, cleaning_balance, drop_repeats, removed_rows
+from footfall.operators.cleaning import add_calendar, clean, cleaning_balance, drop_repeats, removed_rows
 from footfall.operators.profiling import load_figures, profile_log
-from footfall.plans.inputs import clean_checkout_events, clean_shop_events
+from footfall.plans.inputs import clean_shop_events
 from footfall.reporting import log_summary
 from footfall.session import run_together
 from footfall.sources.csv_files import CsvOptions, load_csv, write_csv
 from footfall.sources.files import escape_glob
 from footfall.sources.schema import as_events, parse_event_time, with_export_names
-from footfall.sources.tables import APP_ALIASES, read_table, shop_events
+from footfall.sources.tables import APP_ALIASES, checkout_events, read_table, shop_events
 from footfall.workspace import new_folder
 
 AUDITED_TABLES = ("shop_events", "checkout_events")
@@ -54,7 +54,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkout log without repeats, incomplete rows, bad prices and bad quantities."""
-    return with_export_names(clean_checkout_events(spark, data_dir))
+    return with_export_names(clean(checkout_events(spark, data_dir)))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,5 +73,5 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date, hour, weekday, ISO week and month of every shop event."""
-    events = clean_shop_events(spark, data_dir).select("user_id", "event_type", "timestamp")
+    events = clean_shop_events(spark, data_dir, "event_type").select("user_id", "event_type", "timestamp")
     return with_export_names(add_calendar(events))

@@ -47,7 +47,8 @@ WITH once AS (
   SELECT 'shop_events' AS source_table, * FROM ({DISTINCT_EVENTS})
   UNION ALL BY NAME
   SELECT DISTINCT 'checkout_events' AS source_table,
-         * REPLACE (if(isnan(price), NULL, price) AS price, if(isnan(revenue), NULL, revenue) AS revenue) FROM checkout_events),
+         * REPLACE (if(isnan(price), NULL, price) AS price, if(isnan(revenue), NULL, revenue) AS revenue)
+         FROM checkout_events),
 keyed AS (SELECT * FROM once WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL),
 priced AS (SELECT * FROM keyed WHERE isfinite(price) AND price >= 0),
 sources(source_table, size) AS (

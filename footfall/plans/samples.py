@@ -37,8 +37,8 @@ def sample_stratified(spark: SparkSession, data_dir: str, cap: int = 1_000) -> D
 
 def ks_two_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event type, whether delivered prices follow the same distribution as those of the history."""
-    delivered = clean(delivered_events(spark, data_dir).drop("delivered_on"))
-    tests = ks_test(clean_shop_events(spark, data_dir), delivered, "price", by=["event_type"])
+    delivered = clean(delivered_events(spark, data_dir).drop("delivered_on"), keep=["event_type", "price"])
+    tests = ks_test(clean_shop_events(spark, data_dir, "event_type", "price"), delivered, "price", by=["event_type"])
     return tests.withColumnsRenamed({"full_size": "history_size", "sample_size": "delivery_size"})
 
 
@@ -58,9 +58,11 @@ def rfm_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each panel with active members is representative enough to run anomaly detection on."""
-    users = materialize(user_features(clean_shop_events(spark, data_dir)).select("user_id", *ACTIVITY_FEATURES))
+    users = materialize(user_features(clean_shop_events(spark, data_dir)))
     comparison = _compare_panels(spark, data_dir, users, ACTIVITY_FEATURES).where("sample_size > 0")
-    return comparison.selectExpr("panel_name", "metric AS feature", "sample_size", "full_size", *TEST_COLUMNS, "verdict")
+    return comparison.selectExpr(
+        "panel_name", "metric AS feature", "sample_size", "full_size", *TEST_COLUMNS, "verdict"
+    )
 
 
 def _compare_panels(spark: SparkSession, data_dir: str, users: DataFrame, metrics: Sequence[str]) -> DataFrame:

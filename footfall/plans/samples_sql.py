@@ -34,7 +34,8 @@ members AS (SELECT DISTINCT panel_name AS name, user_id FROM panel_members WHERE
 people AS (
   SELECT *, true AS sampled FROM members LEFT JOIN users USING (user_id)
   UNION ALL BY NAME SELECT *, unnest((SELECT list(DISTINCT name) FROM members)) AS name, false AS sampled FROM users),
-sides AS (SELECT name, sampled, unnest({metrics}) AS metric, unnest([{", ".join(metrics)}]::DOUBLE[]) AS value FROM people)"""
+sides AS (
+  SELECT name, sampled, unnest({metrics}) AS metric, unnest([{", ".join(metrics)}]::DOUBLE[]) AS value FROM people)"""
 
 
 _RFM_SIDES = _panel_sides(RFM_METRICS, ["recency", "frequency", "monetary"])
@@ -43,7 +44,8 @@ PRICE_DISTRIBUTION_TESTS = f"""
 WITH sides AS (
   SELECT event_type AS name, 'price' AS metric, price AS value, false AS sampled FROM ({CLEAN_SHOP_EVENTS})
   UNION ALL SELECT event_type, 'price', price, true FROM ({CLEAN_DELIVERED_EVENTS})), {_TESTS}
-SELECT name AS event_type, full_size AS history_size, sample_size AS delivery_size, ks_statistic, p_value, is_representative
+SELECT name AS event_type, full_size AS history_size, sample_size AS delivery_size, ks_statistic, p_value,
+       is_representative
 FROM tests WHERE sample_size > 0 AND full_size > 0"""
 
 SAMPLE_DRIFT = f"""
@@ -60,7 +62,8 @@ FROM figures"""
 
 RFM_SAMPLE_REPORT = f"""
 WITH {_RFM_SIDES}, {_TESTS}
-SELECT name AS panel_name, metric, sample_size, full_size, {rounded_percent("sample_size", "full_size")} AS sample_rate_pct,
+SELECT name AS panel_name, metric, sample_size, full_size,
+       {rounded_percent("sample_size", "full_size")} AS sample_rate_pct,
        ks_statistic, p_value, is_representative, verdict,
        bool_and(is_representative) OVER (PARTITION BY name) AS all_representative
 FROM tests"""

@@ -26,12 +26,12 @@ MID_YEAR = datetime(2024, 7, 1)
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop user's recency, frequency and total of prices."""
-    return rfm.user_rfm(clean_shop_events(spark, data_dir))
+    return rfm.user_rfm(clean_shop_events(spark, data_dir, "price"))
 
 
 def rfm_revenue_at_date(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
     """Each checkout user's recency at a given date, their frequency and their revenue."""
-    return rfm.user_rfm(clean_checkout_events(spark, data_dir), as_of)
+    return rfm.user_rfm(clean_checkout_events(spark, data_dir, "revenue"), as_of)
 
 
 def rfm_quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +75,17 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_rfm_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each segment's users get in the purchase funnel."""
-    users = materialize(rfm.user_rfm(clean_shop_events(spark, data_dir), measures=step_measures()))
+    events = clean_shop_events(spark, data_dir, "event_type", "price")
+    users = materialize(rfm.user_rfm(events, measures=step_measures()))
     return _segmented(users).groupBy("segment").agg(F.count("*").alias("users"), *step_counts("users"))
 
 
 def segment_migration(spark: SparkSession, data_dir: str, split_at: datetime = MID_YEAR) -> DataFrame:
     """How many users move between each two segments from ``split_at`` to the end; newcomers start in ``none``."""
-    events = clean_shop_events(spark, data_dir).withColumn("early", F.col("timestamp") < time_literal(split_at))
+    events = clean_shop_events(spark, data_dir, "price")
+    early = (F.col("timestamp") < time_literal(split_at)).alias("early")
     measures = rfm.rfm_measures(events.columns)
-    halves = materialize(totals(events, ["user_id", "early"], measures))
+    halves = materialize(totals(events, ["user_id", early], measures))
 
     def segments(users: DataFrame, name: str) -> DataFrame:
         return _segmented(materialize(rfm.rfm_from_totals(users))).select("user_id", F.col("segment").alias(name))
@@ -102,7 +104,7 @@ def segment_migration(spark: SparkSession, data_dir: str, split_at: datetime = M
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Complete the month-end RFM history stored at ``path``, and return it."""
     snapshots = RfmSnapshots(spark, path or new_folder(spark, "rfm-snapshots"))
-    snapshots.backfill(clean_shop_events(spark, data_dir))
+    snapshots.backfill(clean_shop_events(spark, data_dir, "price"))
     return snapshots.read()
 
 

@@ -15,11 +15,13 @@ scales AS (
 graded AS (
   SELECT user_id, metric, len(list_distinct(edges)) < 6 AS tied, len([e FOR e IN edges[2:5] IF e < value]) AS passed,
          CASE WHEN levels = 1 THEN 3
-              WHEN tied THEN 1 + round_even(4 * (dense_rank() OVER (PARTITION BY metric ORDER BY value) - 1) / (levels - 1), 0)
+              WHEN tied THEN 1 + round_even(4 * (dense_rank() OVER (PARTITION BY metric ORDER BY value) - 1)
+                / (levels - 1), 0)
               WHEN metric = 'recency' THEN 5 - passed ELSE 1 + passed END::INT AS score
   FROM metrics JOIN scales USING (metric)),
 scores AS (
-  SELECT user_id, max(score) FILTER (metric = 'recency') AS r_score, max(score) FILTER (metric = 'frequency') AS f_score,
+  SELECT user_id, max(score) FILTER (metric = 'recency') AS r_score,
+         max(score) FILTER (metric = 'frequency') AS f_score,
          max(score) FILTER (metric = 'monetary') AS m_score
   FROM graded GROUP BY user_id),
 scored AS (SELECT *, concat(r_score, f_score, m_score) AS rfm_score FROM rfm JOIN scores USING (user_id))"""
@@ -46,7 +48,8 @@ FROM log GROUP BY user_id"""
 
 RFM_QUANTILE_SCORES = f"""
 WITH renamed AS (
-  SELECT o_custkey AS user_id, o_orderstatus AS event_type, o_orderdate AS event_time, o_totalprice AS price FROM orders),
+  SELECT o_custkey AS user_id, o_orderstatus AS event_type, o_orderdate AS event_time, o_totalprice AS price
+  FROM orders),
 log AS (SELECT * FROM renamed WHERE {VALID}), {RFM}, {_SCORED}
 SELECT * FROM scored"""
 
@@ -65,7 +68,8 @@ RFM_SEGMENTS = f"WITH {SHOP}, {_SEGMENTED} SELECT * FROM segmented"
 SEGMENT_DISTRIBUTION = f"SELECT segment, count(*) AS users FROM ({RFM_SEGMENTS}) GROUP BY segment"
 
 SEGMENT_PROFILE = f"""
-SELECT segment, count(*) AS users, avg(recency) AS avg_recency, avg(frequency) AS avg_frequency, avg(monetary) AS avg_monetary
+SELECT segment, count(*) AS users, avg(recency) AS avg_recency, avg(frequency) AS avg_frequency,
+       avg(monetary) AS avg_monetary
 FROM ({RFM_SEGMENTS}) GROUP BY segment"""
 
 FUNNEL_BY_RFM_SEGMENT = f"""
@@ -88,6 +92,7 @@ dates AS (
   SELECT (unnest(generate_series(date_trunc('month', min(event_time)), max(event_time), INTERVAL 1 MONTH))
           + INTERVAL 1 MONTH)::DATE AS snapshot_date
   FROM log)
-SELECT snapshot_date, user_id, (epoch_us(snapshot_date::TIMESTAMP) - epoch_us(max(event_time))) // 86400000000 AS recency,
+SELECT snapshot_date, user_id,
+       (epoch_us(snapshot_date::TIMESTAMP) - epoch_us(max(event_time))) // 86400000000 AS recency,
        count(*) AS frequency, round(sum(price::DECIMAL(38, 6)), 2)::DOUBLE AS monetary
 FROM dates JOIN log ON event_time < snapshot_date GROUP BY snapshot_date, user_id"""

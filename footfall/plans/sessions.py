@@ -20,7 +20,7 @@ COMPARED_GAPS = ((90, "seconds"), (15, "minutes"), (30, "minutes"), (2, "hours")
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop event with the id of its session."""
-    events = sessionize(clean_shop_events(spark, data_dir))
+    events = sessionize(clean_shop_events(spark, data_dir, "event_type", "product_id"))
     return events.select("user_id", F.col("timestamp").alias("event_time"), "event_type", "product_id", "session_id")
 
 
@@ -28,7 +28,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, events, purchases and purchase value of each session."""
     bought = F.col("event_type") == "purchase"
     measures = {"purchases": count_of(bought), "purchase_value": cents_of(F.when(bought, F.col("price")))}
-    sessions = session_table(clean_shop_events(spark, data_dir), measures=measures)
+    sessions = session_table(clean_shop_events(spark, data_dir, "event_type", "price"), measures=measures)
     return sessions.withColumn("purchase_value", from_cents(F.col("purchase_value")))
 
 

@@ -2,7 +2,8 @@
 
 from footfall.plans.inputs_sql import CLEAN_APP_EVENTS, CLEAN_CHECKOUT_EVENTS, CLEAN_SHOP_EVENTS, SESSIONED, SHOP
 
-SESSIONIZED_EVENTS = f"WITH {SHOP}, {SESSIONED} SELECT user_id, event_time, event_type, product_id, session_id FROM sessioned"
+SESSIONIZED_EVENTS = f"""
+WITH {SHOP}, {SESSIONED} SELECT user_id, event_time, event_type, product_id, session_id FROM sessioned"""
 
 SESSION_SUMMARY = f"""
 WITH {SHOP}, {SESSIONED}
@@ -17,7 +18,8 @@ gaps(threshold, time_unit, seconds) AS (
   VALUES (90, 'seconds', 90), (15, 'minutes', 900), (30, 'minutes', 1800), (2, 'hours', 7200)),
 tried AS (SELECT user_id, epoch_us(event_time) AS micros, unnest((SELECT list(seconds) FROM gaps)) AS seconds FROM log),
 openings AS (
-  SELECT *, coalesce(micros - lag(micros) OVER (PARTITION BY seconds, user_id ORDER BY micros) > seconds * 1e6, true) AS opens
+  SELECT *, coalesce(micros - lag(micros) OVER (PARTITION BY seconds, user_id ORDER BY micros) > seconds * 1e6, true)
+           AS opens
   FROM tried),
 numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY seconds, user_id ORDER BY micros) AS n FROM openings),
 visits AS (SELECT seconds, count(*) AS size FROM numbered GROUP BY seconds, user_id, n)

@@ -39,8 +39,10 @@ def stream_clean_events(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One alert per delivered event whose price is extreme by the history. Only alerts are stored and compared."""
-    stream = price_alerts(event_stream(spark, data_dir, "event_deliveries"), clean_shop_events(spark, data_dir))
-    alerts = with_export_names(_store(stream, store_dir or new_folder(spark, "store")).read())
+    store_dir = store_dir or new_folder(spark, "store")
+    history = clean_shop_events(spark, data_dir, "price")
+    stream = price_alerts(event_stream(spark, data_dir, "event_deliveries"), history, store_dir)
+    alerts = with_export_names(_store(stream, store_dir).read())
     return alerts.select("user_id", "event_time", "event_type", "product_id", "price", "anomaly_type", "deviation")
 
 
@@ -54,7 +56,8 @@ def stream_funnel(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 def stream_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All sessions so far, open ones included."""
-    return _catch_up(spark, data_dir, store_dir, SessionView).select("user_id", "session_start", "session_end", "events")
+    sessions = _catch_up(spark, data_dir, store_dir, SessionView)
+    return sessions.select("user_id", "session_start", "session_end", "events")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ DATED_DELIVERED_EVENTS = f"SELECT *, {CALENDAR_COLUMNS} FROM ({CLEAN_DELIVERED_E
 SESSIONS = f"SELECT user_id, session_start, session_end, events FROM ({SESSION_SUMMARY})"
 
 HOURLY_VOLUME = f"""
-WITH {SHOP}, series AS {series("hour", "'all'")}, {TRAILING} SELECT bucket AS hour_start, events, is_anomaly FROM judged"""
+WITH {SHOP}, series AS {series("hour", "'all'")}, {TRAILING}
+SELECT bucket AS hour_start, events, is_anomaly FROM judged"""
 
 PRICE_ALERTS = f"""
 WITH {SHOP},

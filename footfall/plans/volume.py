@@ -34,7 +34,7 @@ def trailing_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a brand's events stand out from its seven days before."""
-    events = clean_shop_events(spark, data_dir).where("brand IS NOT NULL")
+    events = clean_shop_events(spark, data_dir, "brand").where("brand IS NOT NULL")
     return _by_day(spikes_and_dips(volume_series(events, by=["brand"]), by=["brand"]))
 
 

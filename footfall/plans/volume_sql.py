@@ -10,7 +10,8 @@ def series(grain: str, name: str) -> str:
     SELECT {name} AS name, date_trunc('{grain}', event_time)::TIMESTAMP AS bucket, count(*) AS events
     FROM log WHERE {name} IS NOT NULL GROUP BY 1, 2),
   calendar AS (
-    SELECT name, unnest(generate_series(min(bucket), max(bucket), INTERVAL 1 {grain})) AS bucket FROM busy GROUP BY name)
+    SELECT name, unnest(generate_series(min(bucket), max(bucket), INTERVAL 1 {grain})) AS bucket
+    FROM busy GROUP BY name)
   SELECT name, bucket, coalesce(events, 0) AS events FROM calendar LEFT JOIN busy USING (name, bucket))"""
 
 

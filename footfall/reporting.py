@@ -12,12 +12,11 @@ from footfall.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
-def write_report(df: DataFrame, name: str, output_dir: str | None) -> int:
-    """Write ``df`` as headed CSV to ``output_dir/name``, replacing earlier output. Returns the row count."""
+def write_report(df: DataFrame, name: str, output_dir: str | None) -> None:
+    """Write ``df`` as headed CSV to ``output_dir/name``, replacing earlier output."""
     path = f"{output_dir or new_folder(df.sparkSession, 'reports')}/{name}"
-    rows = write_csv(df, path)
-    log.info("Wrote %d rows to %s", rows, path)
-    return rows
+    write_csv(df, path)
+    log.info("Wrote %s", path)
 
 
 def log_summary(title: str, summary: DataFrame) -> list[Row]:

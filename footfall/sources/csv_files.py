@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.frames import stack
@@ -96,7 +96,8 @@ def load_csv(spark: SparkSession, path: str, options: CsvOptions = DEFAULT_OPTIO
     listing = find_csv_files(spark, path)
     if not listing.paths:
         raise FileNotFoundError(f"No CSV files in {path}")
-    return parse_fields(read_text_fields(spark, inspect_files(spark, listing.paths, options), options), options).drop(SOURCE_FILE)
+    files = inspect_files(spark, listing.paths, options)
+    return parse_fields(read_text_fields(spark, files, options), options).drop(SOURCE_FILE)
 
 
 def find_csv_files(spark: SparkSession, path: str) -> CsvListing:
@@ -126,7 +127,8 @@ def inspect_files(spark: SparkSession, paths: Sequence[str], options: CsvOptions
 
     lines = spark.read.text([escape_glob(path) for path in paths]).where("trim(value) != ''")
     openings = (
-        lines.select("value", "_metadata.file_path", "_metadata.file_size", F.monotonically_increasing_id().alias("line"))
+        lines.select("value", "_metadata.file_path", "_metadata.file_size")
+        .withColumn("line", F.monotonically_increasing_id())
         .groupBy("file_path", "file_size")
         .agg(F.min_by("value", "line").cast("binary"), F.array_max(F.collect_set(leaves_quote_open(F.col("value")))))
     )
@@ -176,15 +178,13 @@ def parse_fields(text: DataFrame, options: CsvOptions = DEFAULT_OPTIONS) -> Data
     return parse_event_time(fields, epoch_unit=options.epoch_unit, time_formats=options.time_formats)
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> int:
-    """Write a folder of headed CSV files that load back unchanged, replacing earlier output. Returns the row count.
+def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+    """Write a folder of headed CSV files that load back unchanged, replacing earlier output.
 
     NaN is written as a missing value. If ``df`` is sorted, so are the files, taken in the order of their names.
     """
-    written = Observation()
-    counted = nan_to_null(df).observe(written, F.count("*").alias("rows"))
-    counted.write.options(header=True, encoding=encoding, **DIALECT, **TIME_FORMATS).mode("overwrite").csv(path)
-    return written.get["rows"]
+    writer = nan_to_null(df).write.options(header=True, encoding=encoding, **DIALECT, **TIME_FORMATS)
+    writer.mode("overwrite").csv(path)
 
 
 def _visible(spark: SparkSession, path: str) -> str:

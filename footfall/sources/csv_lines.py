@@ -33,8 +33,9 @@ def split_records(spark: SparkSession, paths: Sequence[str], encoding: str) -> D
         leaves_quote_open(F.col("value")).cast("int").alias("toggles"),
         F.decode(F.col("value").cast("binary"), encoding).alias("record"),
     )
-    blocks = Window.partitionBy("file_path").orderBy("block")
-    earlier = lines.groupBy("file_path", "block").agg((F.sum(F.sum("toggles")).over(blocks) - F.sum("toggles")).alias("earlier"))
+    blocks = lines.groupBy("file_path", "block").agg(F.sum("toggles").alias("toggles"))
+    so_far = F.sum("toggles").over(Window.partitionBy("file_path").orderBy("block"))
+    earlier = blocks.select("file_path", "block", (so_far - F.col("toggles")).alias("earlier"))
     in_block = Window.partitionBy("file_path", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     counted = lines.join(earlier, ["file_path", "block"]).withColumns(
         {"seen": F.col("earlier") + F.sum("toggles").over(in_block), "line": F.row_number().over(in_block)}

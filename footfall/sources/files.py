@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+COMPLETE_MARKER = "_SUCCESS"
+
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from Spark's readers, which take every path as a pattern."""
@@ -32,8 +34,13 @@ class Store:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def matching(self, pattern: str) -> list[str]:
-        return [entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or ()]
+    def mark_complete(self, folder: str) -> None:
+        self._files.create(self._path(f"{folder}/{COMPLETE_MARKER}"), True).close()
+
+    def complete_partitions(self, table: str, column: str) -> list[str]:
+        """The values of the folders ``table/column=value`` that are marked complete."""
+        markers = self._files.globStatus(self._path(f"{escape_glob(table)}/{column}=*/{COMPLETE_MARKER}")) or ()
+        return [marker.getPath().getParent().getName().removeprefix(f"{column}=") for marker in markers]
 
     def children(self, path: str) -> tuple[list[str], list[str]]:
         """The files and the folders directly in ``path``. A file lists as itself."""

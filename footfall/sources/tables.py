@@ -26,7 +26,8 @@ ORDER_ALIASES = {
     "o_totalprice": "price",
 }
 
-MAX_FILES_PER_BATCH = 10_000
+# By default a stream would skip a file that arrives with a modification time over a week old.
+FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,6 +62,6 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of shop events as a stream that takes up each of its files once."""
-    reader = spark.readStream.schema(SHOP_EVENT_SCHEMA).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(SHOP_EVENT_SCHEMA).options(**FILE_STREAM_OPTIONS)
     # A stream's path must be a folder or a pattern; as a pattern it also matches a table that is one file.
     return as_events(reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}"))

@@ -10,10 +10,17 @@ from pyspark.sql.types import StructType
 from footfall.frames import conform
 from footfall.functions.columns import named
 from footfall.incremental.tables import BatchTable
-from footfall.sources.csv_files import DEFAULT_OPTIONS, SOURCE_FILE, CsvOptions, inspect_files, parse_fields, read_text_fields
+from footfall.sources.csv_files import (
+    DEFAULT_OPTIONS,
+    SOURCE_FILE,
+    CsvOptions,
+    inspect_files,
+    parse_fields,
+    read_text_fields,
+)
 from footfall.sources.files import Store
 from footfall.sources.schema import REQUIRED_COLUMNS, missing_columns
-from footfall.sources.tables import EXPORT_SCHEMA, MAX_FILES_PER_BATCH
+from footfall.sources.tables import EXPORT_SCHEMA, FILE_STREAM_OPTIONS
 from footfall.streaming.runner import start_batches
 
 REJECTED_SCHEMA = "file_path string, record string"
@@ -28,7 +35,12 @@ class CsvIngest:
     """
 
     def __init__(
-        self, spark: SparkSession, watched: str, folder: str, schema: str = EXPORT_SCHEMA, options: CsvOptions = DEFAULT_OPTIONS
+        self,
+        spark: SparkSession,
+        watched: str,
+        folder: str,
+        schema: str = EXPORT_SCHEMA,
+        options: CsvOptions = DEFAULT_OPTIONS,
     ):
         self.events = BatchTable(spark, f"{folder}/events", StructType.fromDDL(f"{schema}, file_path string"))
         self.rejected = BatchTable(spark, f"{folder}/rejected", StructType.fromDDL(REJECTED_SCHEMA))
@@ -39,14 +51,13 @@ class CsvIngest:
         self._schema = schema
         self._options = options
 
-    def start(self, interval: str | None = None, files_per_batch: int = MAX_FILES_PER_BATCH) -> StreamingQuery:
+    def start(self, interval: str | None = None) -> StreamingQuery:
         """Start watching. Files must appear complete, for instance by being renamed into the folder."""
         # A CSV stream would force one header on all files, so the stream carries only the names of new files.
         arrivals = (
             self._spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
-            .option("maxFileAge", "36500d")
+            .options(recursiveFileLookup=True, pathGlobFilter="*.csv", **FILE_STREAM_OPTIONS)
             .load(self._watched)
         )
         return start_batches(arrivals.select("path"), self._take, self._folder, interval)

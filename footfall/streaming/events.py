@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.incremental.event_log import EventLog, View
+from footfall.incremental.tables import BatchTable
 from footfall.incremental.views import FunnelView
 from footfall.operators.cleaning import drop_invalid
 from footfall.operators.outliers import OUTLIER_SIGMAS, beyond, moments
@@ -33,7 +34,12 @@ def follow_funnel(stream: DataFrame, view: FunnelView, folder: str, interval: st
     return start_batches(drop_invalid(stream).select("user_id", "event_type"), view.take, folder, interval)
 
 
-def price_alerts(stream: DataFrame, history: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """The streamed events whose price is extreme by the mean and deviation that ``history`` has now."""
-    _, mean, std = moments(history, "price").first()
-    return beyond(stream, "price", F.lit(mean).cast("double"), F.lit(std).cast("double"), sigmas)
+def price_alerts(stream: DataFrame, history: DataFrame, folder: str, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """The streamed events whose price is extreme by the mean and deviation of ``history``.
+
+    These are stored in ``folder/baseline`` at the first start, so a restart judges by the very same figures.
+    """
+    baseline = BatchTable(stream.sparkSession, f"{folder}/baseline")
+    baseline.write(0, moments(history, "price"))
+    mean, std = (F.lit(figure).cast("double") for figure in baseline.read().select("mean", "std").first())
+    return beyond(stream, "price", mean, std, sigmas)

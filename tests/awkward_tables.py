@@ -85,7 +85,10 @@ CLOCK_TEXTS = [
 ]
 
 APP_EVENTS = [
-    *[(n % 4, "purchase" if n % 3 else "view", 1_704_103_200 * 10**9 + n, text, None) for n, text in enumerate(CLOCK_TEXTS)],
+    *[
+        (n % 4, "purchase" if n % 3 else "view", 1_704_103_200 * 10**9 + n, text, None)
+        for n, text in enumerate(CLOCK_TEXTS)
+    ],
     *[(7, "purchase", nanos, None, "watch") for nanos in (-1, -1, -2, -1000, None)],
     (8, "view", 1_704_903_200 * 10**9, None, None),
     (None, "purchase", 5, None, None),
@@ -109,7 +112,10 @@ EVENT_TABLES = {
 }
 
 OTHER_TABLES = {
-    "registrations": ([(1, at(days=45)), (2, at()), (3, None), (99, at())], "user_id bigint, registered_at timestamp_ntz"),
+    "registrations": (
+        [(1, at(days=45)), (2, at()), (3, None), (99, at())],
+        "user_id bigint, registered_at timestamp_ntz",
+    ),
     "panel_members": (
         [(1, "few"), (1, "few"), (5, "few"), (99, "few"), (99, "absent"), (None, "blank"), (2, None)],
         "user_id bigint, panel_name string",

@@ -21,7 +21,9 @@ def cluster_means(points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
 def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     clusters = None
     while not np.array_equal(clusters, clusters := nearest(points, centres)):
-        centres = np.array([points[clusters == n].mean(axis=0) if n in clusters else old for n, old in enumerate(centres)])
+        centres = np.array(
+            [points[clusters == n].mean(axis=0) if n in clusters else old for n, old in enumerate(centres)]
+        )
     return centres, clusters
 
 

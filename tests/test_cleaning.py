@@ -23,6 +23,13 @@ def test_clean_keeps_one_copy_of_each_valid_event(spark):
     assert rows_of(clean(clean(events))) == GOOD
 
 
+def test_columns_that_are_not_kept_still_tell_events_apart(spark):
+    texts = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    rows = [(1, "view", at(), 2.0, *pair) for pair in texts]
+    events = frame(spark, rows * 2, f"{PRICED_EVENTS}, brand string, `the.code` string")
+    assert rows_of(clean(events, keep=["price"])) == [(1, at(), 2.0)] * len(texts)
+
+
 def test_price_and_quantity_rules_need_their_columns(spark):
     events = frame(spark, BAD, WITH_QUANTITY)
     assert rows_of(clean(events.drop("quantity")), "user_id") == [(9,)]

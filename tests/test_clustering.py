@@ -41,7 +41,8 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     assert set(rows_of(users.select(*scaling.columns()), "frequency", "monetary")) == {(0, 0)}
 
 
-def test_planted_clusters_are_recovered_beyond_the_seeding_sample(spark, as_if_large):
+def test_planted_clusters_are_recovered_beyond_the_seeding_sample(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_UNMERGED_TASKS", 2)
     sizes = [30_000, 15_000, 4_990, 10]
     users = users_at(spark, planted(sizes))
     fit = kmeans.fit_kmeans(users, 4)
@@ -51,7 +52,9 @@ def test_planted_clusters_are_recovered_beyond_the_seeding_sample(spark, as_if_l
 
 def test_fit_on_shapeless_data_is_good_stable_and_independent_of_partitioning(spark):
     random = np.random.default_rng(4)
-    raw = np.column_stack([random.integers(0, 400, 30_000), random.geometric(0.1, 30_000), random.lognormal(3, 1, 30_000)])
+    raw = np.column_stack(
+        [random.integers(0, 400, 30_000), random.geometric(0.1, 30_000), random.lognormal(3, 1, 30_000)]
+    )
     users, points = users_at(spark, raw), brute_force.standardized(raw)
     fit = kmeans.fit_kmeans(users)
     centres = fit.model.scaled_centres()
@@ -70,7 +73,10 @@ def test_sweep_finds_the_planted_number(spark):
 
 def test_sweep_stays_below_the_number_of_distinct_points(spark):
     def counts(distinct):
-        return [each.n_clusters for each in sweep_cluster_counts(users_at(spark, [(n * n, 1, 1) for n in range(distinct)] * 4))]
+        return [
+            each.n_clusters
+            for each in sweep_cluster_counts(users_at(spark, [(n * n, 1, 1) for n in range(distinct)] * 4))
+        ]
 
     assert (counts(3), counts(5)) == ([], [3, 4])
 
@@ -86,7 +92,8 @@ def test_more_clusters_than_points_leaves_some_empty(spark):
 
 def test_assignment_breaks_ties_low_and_needs_a_model(spark):
     users = users_at(spark, [(0, 0, 0)])
-    assert rows_of(assign(users, ClusterModel(UNSCALED, ((9, 9, 9), (3, 4, 0), (-3, 0, 4)))), "cluster", "distance") == [(1, 5)]
+    model = ClusterModel(UNSCALED, ((9, 9, 9), (3, 4, 0), (-3, 0, 4)))
+    assert rows_of(assign(users, model), "cluster", "distance") == [(1, 5)]
     with pytest.raises(ValueError, match="No cluster model"):
         assign(users, None)
 

@@ -51,6 +51,11 @@ def test_supplied_cohorts_leave_other_users_out(spark, events):
 
 def test_behavior_with_carried_sessions_skips_events_without_one(spark):
     day = datetime(2024, 1, 1)
-    rows = [(1, "view", day, "a", None), (1, "view", day, "a", None), (1, "view", day, None, None), (2, "view", day, "b", None)]
+    rows = [
+        (1, "view", day, "a", None),
+        (1, "view", day, "a", None),
+        (1, "view", day, None, None),
+        (2, "view", day, "b", None),
+    ]
     events = frame(spark, rows, f"{EVENTS}, session_id string, revenue double")
     assert rows_of(cohorts.behavior_by_cohort(events, session_column="session_id")) == [("2024-01", 2, 4, 2, 1.5, 0, 0)]

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.operators import estimates
 from footfall.operators.cohorts import retention
@@ -25,30 +24,39 @@ def test_sketches_are_exact_until_they_fill_up(spark, request, tables):
 
 def test_full_funnel_sketches_stay_close_and_never_rise(spark):
     events = spark.range(900_000).selectExpr(
-        "pmod(hash(id), 400000) AS user_id", "element_at(array('view', 'view', 'cart', 'purchase'), int(id % 4) + 1) AS event_type"
+        "pmod(hash(id), 400000) AS user_id",
+        "element_at(array('view', 'view', 'cart', 'purchase'), int(id % 4) + 1) AS event_type",
+    )
+    exact, found = (
+        [n for _, n in rows_of(way(events), "step_number", "users")] for way in (funnel, estimates.estimate_funnels)
     )
-    exact, found = ([n for _, n in rows_of(way(events), "step_number", "users")] for way in (funnel, estimates.estimate_funnels))
     assert found != exact and found == pytest.approx(exact, abs=0.015 * 400_000)
     assert found == sorted(found, reverse=True)
 
 
-def test_full_retention_sketches_stay_close_and_miss_no_cohort(spark):
-    # Two large cohorts, one of a single user, and a month in which nobody is new.
-    first_month = "CASE WHEN id = 0 THEN 2 ELSE int(id % 2) END"
-    events = (
+def returning_users(spark, first_month):
+    """Far more users than a sketch holds, a fifth of whom come back in any month up to April."""
+    return (
         spark.range(1_500_000)
         .selectExpr("id AS user_id", f"{first_month} AS start", f"explode(sequence({first_month}, 3)) AS month")
         .where("month = start OR pmod(hash(user_id, month), 10) < 2")
-        .select("user_id", F.expr("make_timestamp_ntz(2024, month + 1, 9, 0, 0, 0) AS timestamp"))
+        .selectExpr("user_id", "make_timestamp_ntz(2024, month + 1, 9, 0, 0, 0) AS timestamp")
     )
-    exact = {row[:2]: row[2:4] for row in rows_of(retention(events))}
-    found = rows_of(estimates.estimate_retention(events))
-    assert [row[:2] for row in found] == [(f"2024-0{month + 1}", period) for month in range(3) for period in range(4 - month)]
-    assert found[0][2] != exact["2024-01", 0][0]
-    for cohort, period, users, size, _ in found:
-        true_size = exact[cohort, 0][1]
-        assert size == pytest.approx(true_size, rel=0.02)
-        assert users == pytest.approx(exact.get((cohort, period), [0])[0], abs=0.01 * true_size)
+
+
+def test_full_retention_sketches_stay_close(spark):
+    events = returning_users(spark, "int(id % 4)")
+    exact, found = (rows_of(way(events)) for way in (retention, estimates.estimate_retention))
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert [row[2] for row in found] != [row[2] for row in exact]
+    for (*_, users, size, _), (*_, true_users, true_size, _) in zip(found, exact):
+        assert (users, size) == pytest.approx((true_users, true_size), abs=0.01 * true_size)
+
+
+def test_a_cohort_too_small_for_the_sketches_is_not_missed(spark):
+    events = returning_users(spark, "IF(id = 0, 2, int(id % 2))")
+    sizes = estimates.estimate_retention(events).select("cohort_period", "cohort_size").distinct()
+    assert rows_of(sizes) == [("2024-01", 749_999), ("2024-02", 750_000), ("2024-03", 1)]
 
 
 def test_quintile_edges_are_close_in_rank(spark, large_dir):
@@ -61,4 +69,5 @@ def test_quintile_edges_are_close_in_rank(spark, large_dir):
 
 
 def test_without_events(spark, eventless_dir):
-    assert rows_of(jobs.approx_active_users(spark, eventless_dir)) == rows_of(jobs.approx_rfm_edges(spark, eventless_dir)) == []
+    assert rows_of(jobs.approx_active_users(spark, eventless_dir)) == []
+    assert rows_of(jobs.approx_rfm_edges(spark, eventless_dir)) == []

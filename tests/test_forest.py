@@ -23,7 +23,9 @@ def test_planted_outliers_are_found_among_more_users_than_the_trees_hold(spark,
 
 
 def test_unknown_features_are_skipped_and_missing_values_are_zero(spark):
-    users = frame(spark, [(0, None, 1.0), (1, math.nan, 2.0), *[(user, user - 2.0, 3.0) for user in range(2, 101)]], POINTS)
+    users = frame(
+        spark, [(0, None, 1.0), (1, math.nan, 2.0), *[(user, user - 2.0, 3.0) for user in range(2, 101)]], POINTS
+    )
     forest = isolate(users, ["x", "absent"])
     assert len(set(rows_of(forest.scored.where("user_id < 3"), "anomaly_score"))) == 1
     total, found, rate, used = forest.metrics().first()

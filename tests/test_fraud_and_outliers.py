@@ -38,7 +38,8 @@ def test_log_with_its_own_hours_and_no_prices(spark):
 def test_given_counts_decide_who_is_examined(spark):
     events = frame(spark, [(1, "view", at()), (2, "view", at())])
     counts = frame(spark, [(1, 4), (3, 500)], "user_id bigint, total_events bigint")
-    assert [row[:4] for row in rows_of(user_indicators(events, user_counts=counts))] == [(1, 4, 1, 0.25), (3, 500, 0, 0)]
+    indicators = user_indicators(events, user_counts=counts).drop("max_price", "price_threshold")
+    assert rows_of(indicators) == [(1, 4, 1, 0.25), (3, 500, 0, 0)]
 
 
 def test_outliers_use_the_sample_deviation(spark):
@@ -49,7 +50,8 @@ def test_outliers_use_the_sample_deviation(spark):
 
 
 def test_low_outliers(spark):
-    assert rows_of(outliers(prices(spark, [1.0] + [100.0] * 30), "price"), "user_id", "anomaly_type") == [(0, "too_low")]
+    events = prices(spark, [1.0] + [100.0] * 30)
+    assert rows_of(outliers(events, "price"), "user_id", "anomaly_type") == [(0, "too_low")]
 
 
 def test_a_constant_has_no_outliers_however_it_is_split(spark):

@@ -47,7 +47,9 @@ def test_ordered_funnel_matches_a_walk_through_each_history(spark, as_if_large):
     for user in range(120):
         since = at()
         for position, step in enumerate(steps):
-            since = min((time for who, kind, time in rows if (who, kind) == (user, step) and time >= since), default=None)
+            since = min(
+                (time for who, kind, time in rows if (who, kind) == (user, step) and time >= since), default=None
+            )
             if since is None:
                 break
             expected[position] += 1
@@ -55,7 +57,9 @@ def test_ordered_funnel_matches_a_walk_through_each_history(spark, as_if_large):
 
 
 def test_steps_must_lie_in_one_segment_and_the_null_segment_is_empty(spark):
-    events = frame(spark, [(1, "view", at(), "A"), (1, "cart", at(), "B"), (1, "view", at(), None)], f"{EVENTS}, shop string")
+    events = frame(
+        spark, [(1, "view", at(), "A"), (1, "cart", at(), "B"), (1, "view", at(), None)], f"{EVENTS}, shop string"
+    )
     by_shop = funnels.funnel_by_segment(events, "shop", ["view", "cart"])
     assert [users for *_, users in rows_of(by_shop, "segment", "step_number", "users")] == [1, 0, 0, 0, 0, 0]
 

@@ -4,14 +4,16 @@ import re
 
 import pytest
 
+from footfall import frames
 from footfall.operators.summary import user_profiles
 from footfall.plans import anomalies, cohorts, dashboard, funnels, segments, sessions, volume
+from footfall.plans.anomalies_sql import CATEGORY_PRICE_OUTLIERS
 from footfall.plans.inputs import clean_shop_events
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 
 def profiles(spark, data_dir):
-    return user_profiles(clean_shop_events(spark, data_dir))
+    return user_profiles(clean_shop_events(spark, data_dir, "event_type", "price"))
 
 
 @pytest.mark.parametrize(
@@ -23,7 +25,6 @@ def profiles(spark, data_dir):
         cohorts.cohort_revenue_curve,
         segments.rfm_metrics,
         anomalies.fraud_indicators,
-        anomalies.category_price_outliers,
         volume.brand_volume_anomalies,
         profiles,
     ],
@@ -46,3 +47,19 @@ def test_jobs_that_ignore_repeats_read_only_their_columns(spark, small_dir, conf
     plan = final_plan(job(spark, small_dir))
     assert "struct<event_time:timestamp_ntz,event_type:string,price:double,user_id:bigint>" in plan
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(price,0.0\)", plan)
+
+
+def test_unused_text_columns_are_not_shuffled(spark, small_dir):
+    shuffles = re.findall(r"Exchange hashpartitioning.*", final_plan(segments.rfm_metrics(spark, small_dir)))
+    assert shuffles and not re.search("brand|category_code|session_id", "".join(shuffles))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_category_figures_are_broadcast_only_while_they_are_few(
+    spark, small_dir, as_if_large, monkeypatch, limit, join
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", limit)
+    found = anomalies.category_price_outliers(spark, small_dir)
+    plan = final_plan(found)
+    assert join in plan and plan.count("FileScan") == 1
+    assert_matches_sql(found, CATEGORY_PRICE_OUTLIERS, small_dir)

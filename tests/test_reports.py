@@ -31,7 +31,8 @@ RESULTS = {
 
 EXPORTS = {
     "web/a.csv": "user_id,event_type,event_time,price,note\n1,view,2024-01-01 10:00:00,5,hi\n1,cart,junk,5,\n",
-    "web/b.csv": "note,price,timestamp,event_type,user_id\nhi,5.0,2024-01-01T11:00:00+01:00,view,1\n,NA,2024-01-01 10:00:00,view,\n",
+    "web/b.csv": "note,price,timestamp,event_type,user_id\n"
+    "hi,5.0,2024-01-01T11:00:00+01:00,view,1\n,NA,2024-01-01 10:00:00,view,\n",
     "web/old/c.csv": "user_id,event_type,timestamp,price\n9,view,2024-01-01 10:00:00,1\n",
     "kiosk/2024/a.csv": "user_id,event_type,timestamp\n1,огляд,2024-01-01 12:00:00\n",
     "legacy/a.csv": "visitor,event_type,timestamp\n1,view,2024-01-01 12:00:00\n",
@@ -80,12 +81,21 @@ def test_an_empty_report_still_has_its_header(spark, small_dir, tmp_path):
 
 def test_export_folders_are_listed_validated_and_loaded(spark, tmp_path, logged):
     folder = write_files(tmp_path, EXPORTS)
-    inventory = [("kiosk", 1, 1, True, 1), ("legacy", 1, 1, False, 1), ("notes", 1, 0, False, 0), ("web", 3, 2, False, 4)]
+    inventory = [
+        ("kiosk", 1, 1, True, 1),
+        ("legacy", 1, 1, False, 1),
+        ("notes", 1, 0, False, 0),
+        ("web", 3, 2, False, 4),
+    ]
     assert rows_of(exports.export_inventory(spark, folder)) == inventory
     gaps = exports.validate_exports(spark, folder).where("null_rows > 0")
     assert rows_of(gaps) == [("legacy", "user_id", False, 1, False), ("web", "user_id", True, 1, True)]
     assert "Dataset legacy lacks the columns ['user_id']; it has ['visitor', 'event_type', 'timestamp']" in logged.text
-    assert rows_of(exports.load_exports(spark, folder).groupBy("dataset").count()) == [("kiosk", 1), ("legacy", 1), ("web", 4)]
+    assert rows_of(exports.load_exports(spark, folder).groupBy("dataset").count()) == [
+        ("kiosk", 1),
+        ("legacy", 1),
+        ("web", 4),
+    ]
     assert "web/a.csv, raw_rows=2" in logged.text and "missing_times=1" in logged.text
 
 
@@ -106,9 +116,14 @@ def test_dashboard_agrees_with_the_single_analyses(spark, small_dir):
     conversion = one_value(f"SELECT 100 * min(users) / max(users) FROM ({PURCHASE_FUNNEL})", small_dir)
     retained = one_value(f"SELECT avg(month_1) FROM ({RETENTION_MATRIX})", small_dir)
     reviewed = rows_of(dashboard.anomalous_users(spark, small_dir))
-    assert [user for user, by_rules, _ in reviewed if by_rules] == sorted(row[0] for row in sql_rows(SUSPICIOUS_USERS, small_dir))
+    assert [user for user, by_rules, _ in reviewed if by_rules] == sorted(
+        row[0] for row in sql_rows(SUSPICIOUS_USERS, small_dir)
+    )
     assert 0 < sum(by_forest for *_, by_forest in reviewed) <= math.ceil(0.05 * users)
-    assert_same_rows(dashboard.kpi_summary(spark, small_dir), [(users, events, conversion, events / sessions, retained, len(reviewed))])
+    assert_same_rows(
+        dashboard.kpi_summary(spark, small_dir),
+        [(users, events, conversion, events / sessions, retained, len(reviewed))],
+    )
 
     lost = one_value(f"SELECT drop_off_rate FROM ({PURCHASE_FUNNEL}) WHERE step = 'cart'", small_dir)
     segment, size = sql_rows(f"{SEGMENT_DISTRIBUTION} ORDER BY users DESC, segment", small_dir)[0]
@@ -152,7 +167,7 @@ def test_command_line_runs_a_log_without_prices_on_a_checked_sample(spark, tmp_p
     configure({"spark.sql.session.timeZone": "UTC"})
     lines = [f"{n % 40},{'purchase' if n % 3 else 'look'},{at(hours=n * n % 2000)}" for n in range(300)]
     export = write_files(tmp_path / "in", {"a.csv": "\n".join(["Visitor,event_type,timestamp", *lines])})
-    options = ["--alias", "Visitor=user_id", "--steps", "look", "purchase", "--max-fitted-users", "25", "--max-clusters", "4"]
+    options = "--alias Visitor=user_id --steps look purchase --max-fitted-users 25 --max-clusters 4".split()
     assert main([export, str(tmp_path / "out"), *options]) == 0
     assert {folder.name for folder in (tmp_path / "out").iterdir()} == RESULTS
     assert written(tmp_path / "out" / "funnel_analysis").step.tolist() == ["look", "purchase"]

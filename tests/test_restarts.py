@@ -2,17 +2,16 @@
 
 import itertools
 import shutil
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.incremental import tables
 from footfall.incremental.event_log import EventLog
 from footfall.incremental.views import FunnelView, VolumeView
 from footfall.plans import deliveries, streams
+from footfall.sources.files import Store
 from footfall.sources.tables import event_stream
 from footfall.streaming.events import follow_events
 from tests.jobs import JOBS_WITH_SQL
@@ -32,17 +31,16 @@ STREAMED_TABLES = {
 @pytest.fixture
 def stop_in_every_write_of(monkeypatch):
     """Make the first attempt at each write of a batch stop after its files, but before its marker."""
-    stopped, write = set(), tables.write_marked
+    stopped, mark = set(), Store.mark_complete
 
     def arrange(batch):
-        def write_or_stop(rows, folder, partition_by=()):
-            write(rows, folder, partition_by)
+        def mark_or_stop(store, folder):
             if folder.endswith(f"batch={batch}") and folder not in stopped:
                 stopped.add(folder)
-                Path(folder, "_SUCCESS").unlink()
                 raise InterruptedError("stopped by the test")
+            mark(store, folder)
 
-        monkeypatch.setattr(tables, "write_marked", write_or_stop)
+        monkeypatch.setattr(Store, "mark_complete", mark_or_stop)
         return stopped
 
     return arrange
@@ -77,11 +75,21 @@ def test_stream_survives_shuffled_batches_and_stops(spark, small_dir, tmp_path,
     assert_matches_sql(result, JOBS_WITH_SQL[job], small_dir)
 
 
+def test_price_alerts_keep_their_first_baseline(spark, awkward_dir, small_dir, tmp_path):
+    data, store = tmp_path / "data", str(tmp_path / "store")
+    next(arriving_files(awkward_dir, data, "event_deliveries", files=1))
+    first = rows_of(streams.stream_price_alerts(spark, str(data), store))
+    shutil.copyfile(f"{small_dir}/shop_events.parquet", data / "shop_events.parquet")
+    shutil.copyfile(f"{awkward_dir}/event_deliveries.parquet", data / "event_deliveries.parquet" / "again.parquet")
+    assert rows_of(streams.stream_price_alerts(spark, str(data), store)) == first != []
+
+
 def test_one_running_stream_keeps_several_views_current(spark, small_dir, tmp_path):
     store, files = str(tmp_path / "store"), arriving_files(small_dir, tmp_path / "data", "shop_events", files=2)
     next(files)
     stream = event_stream(spark, str(tmp_path / "data"), "shop_events")
-    log, funnel, volume = EventLog(spark, f"{store}/events", stream.schema), FunnelView(spark, store), VolumeView(spark, store)
+    log = EventLog(spark, f"{store}/events", stream.schema)
+    funnel, volume = FunnelView(spark, store), VolumeView(spark, store)
     query = follow_events(stream, log, [funnel, volume], store, interval="1 second")
     try:
         query.processAllAvailable()
@@ -110,7 +118,9 @@ def test_deliveries_survive_stops_and_repeats_in_a_shared_store(spark, awkward_d
 
 def test_watched_folder_loads_each_file_once(spark, tmp_path, stop_in_every_write_of):
     # Made-up exports with deliberately unusable records.
-    first = {"a b.csv": 'user_id,event_type,Event_Time\n1,"vi\new",2024-01-01 00:00:00\nguest,view,2024-01-01 00:00:00\n'}
+    first = {
+        "a b.csv": 'user_id,event_type,Event_Time\n1,"vi\new",2024-01-01 00:00:00\nguest,view,2024-01-01 00:00:00\n'
+    }
     later = {
         "day=2/b.csv": "timestamp,price,event_type,user_id\n" + "2024-01-01T02:00:00+01:00,free,cart,2\n" * 2,
         "c.csv": "visitor,event_type,record\n3,view,x\n",
@@ -121,10 +131,15 @@ def test_watched_folder_loads_each_file_once(spark, tmp_path, stop_in_every_writ
     for files in (first, later, {}):
         ledger = until_done(streams.ingest_exports, spark, write_files(tmp_path / "in", files), str(store))
     assert len(stopped) == 3
-    assert rows_of(ledger) == [("a b.csv", True, 1, 1), ("c.csv", False, 0, 1), ("d.csv", True, 0, 0), ("day=2/b.csv", True, 2, 0)]
+    assert rows_of(ledger) == [
+        ("a b.csv", True, 1, 1),
+        ("c.csv", False, 0, 1),
+        ("d.csv", True, 0, 0),
+        ("day=2/b.csv", True, 2, 0),
+    ]
     events = rows_of(spark.read.parquet(str(store / "events")), "user_id", "event_type", "timestamp", "price")
     assert events == [(1, "vi\new", at(), None), *[(2, "cart", at(hours=1), None)] * 2]
     assert rows_of(spark.read.parquet(str(store / "rejected")), "file_path", "record") == [
-        ("a b.csv", '{"user_id":"guest","event_type":"view","timestamp":"2024-01-01 00:00:00"}'),
-        ("c.csv", '{"event_type":"view","visitor":"3","record":"x"}'),
+        ("a b.csv", '{"event_type":"view","timestamp":"2024-01-01 00:00:00","user_id":"guest"}'),
+        ("c.csv", '{"event_type":"view","record":"x","visitor":"3"}'),
     ]

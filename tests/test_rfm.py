@@ -27,7 +27,9 @@ def test_recency_is_floored_elapsed_days(spark):
 
 
 def test_revenue_comes_before_price(spark):
-    events = frame(spark, [(1, "view", at(), 9.0, None), (2, "refund", at(), 9.0, -4.5)], f"{PRICED_EVENTS}, revenue double")
+    events = frame(
+        spark, [(1, "view", at(), 9.0, None), (2, "refund", at(), 9.0, -4.5)], f"{PRICED_EVENTS}, revenue double"
+    )
     assert rows_of(rfm.user_rfm(events), "user_id", "monetary") == [(1, 0), (2, -4.5)]
 
 
@@ -59,7 +61,9 @@ def test_a_constant_gets_the_middle_score(spark, users):
     assert scores(spark, [7] * users) == ([3] * users,) * 2
 
 
-@pytest.mark.parametrize(("users", "spread", "levels"), [(2, 9, 5), (14, 9, 5), (33, 6, 4), (200, 7, 5), (200, 999, 8), (60, 3, 4)])
+@pytest.mark.parametrize(
+    ("users", "spread", "levels"), [(2, 9, 5), (14, 9, 5), (33, 6, 4), (200, 7, 5), (200, 999, 8), (60, 3, 4)]
+)
 def test_scores_match_pandas(spark, as_if_large, users, spread, levels):
     values = pd.Series(np.random.default_rng(users).integers(0, spread, users))
     if values.quantile(np.linspace(0, 1, levels + 1)).is_unique:

@@ -59,7 +59,9 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
 
 
 def test_tiny_and_null_strata_keep_a_row(spark):
-    table = spark.range(1000).selectExpr("id AS user_id", "CASE WHEN id > 100 THEN 'big' WHEN id > 1 THEN 'small' END AS size")
+    table = spark.range(1000).selectExpr(
+        "id AS user_id", "CASE WHEN id > 100 THEN 'big' WHEN id > 1 THEN 'small' END AS size"
+    )
     drawn = sampling.draw_stratified(table, "size", 50).groupBy("size", "stratum_size").count()
     assert rows_of(drawn) == [("big", 899, 44), ("small", 99, 4), (None, 2, 1)]
 
@@ -82,7 +84,8 @@ def test_user_sample_of_the_shop_has_whole_histories(spark, shop_dir):
 
 def test_stratified_sample_of_the_shop_fills_each_quota(spark, shop_dir):
     sizes = {row[0]: row[-1] for row in sql_rows(CLUSTER_PROFILE, shop_dir)}
-    drawn = samples.sample_stratified(spark, shop_dir).groupBy("cluster", "cluster_size").agg(F.count_distinct("user_id"))
+    sample = samples.sample_stratified(spark, shop_dir)
+    drawn = sample.groupBy("cluster", "cluster_size").agg(F.count_distinct("user_id"))
     assert_same_rows(drawn, [(cluster, n, max(1, 1000 * n // sum(sizes.values()))) for cluster, n in sizes.items()])
 
 

@@ -2,7 +2,13 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from footfall.sources.schema import MissingColumnsError, normalize_columns, parse_event_time, require_columns, schema_report
+from footfall.sources.schema import (
+    MissingColumnsError,
+    normalize_columns,
+    parse_event_time,
+    require_columns,
+    schema_report,
+)
 from tests.awkward_tables import SKIPPED_HOUR
 from tests.support import at, frame, rows_of
 
@@ -41,7 +47,9 @@ def test_a_log_without_times_is_left_alone(spark):
 
 
 def test_required_columns_are_case_sensitive(spark):
-    log = frame(spark, [(1, None, at()), (2, "view", at())], "User_ID bigint, event_type string, timestamp timestamp_ntz")
+    log = frame(
+        spark, [(1, None, at()), (2, "view", at())], "User_ID bigint, event_type string, timestamp timestamp_ntz"
+    )
     with pytest.raises(MissingColumnsError, match=r"\['user_id'\].*'User_ID'"):
         require_columns(log)
     assert rows_of(schema_report(log)) == [("event_type", True, 1), ("timestamp", True, 0), ("user_id", False, 2)]

@@ -35,11 +35,15 @@ def test_slots_give_the_same_sessions_as_a_walk_through_the_events(spark, as_if_
 
     events = frame(spark, pick.sample(rows, len(rows)))
     assert_same_rows(sessionize(events, gap), expected)
-    assert_same_rows(session_table(events, gap).select("session_id", "events"), Counter(row[3] for row in expected).items())
+    assert_same_rows(
+        session_table(events, gap).select("session_id", "events"), Counter(row[3] for row in expected).items()
+    )
 
 
 def test_a_heavy_user_collapses_to_one_piece_per_slot(spark):
-    events = spark.range(86_400).selectExpr("1 AS user_id", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '1' SECOND * id AS timestamp")
+    events = spark.range(86_400).selectExpr(
+        "1 AS user_id", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '1' SECOND * id AS timestamp"
+    )
     assert session_pieces(events).count() == 48
     assert rows_of(session_table(events), "session_id", "events") == [("1_1", 86_400)]
 
@@ -58,6 +62,14 @@ def test_gap_units():
 
 
 def test_features_can_use_the_sessions_that_events_carry(spark):
-    rows = [(1, "view", at(), 2.0, "a"), (1, "view", at(), 4.0, "b"), (1, "view", at(), None, None), (2, "view", at(), None, None)]
+    rows = [
+        (1, "view", at(), 2.0, "a"),
+        (1, "view", at(), 4.0, "b"),
+        (1, "view", at(), None, None),
+        (2, "view", at(), None, None),
+    ]
     events = frame(spark, rows, f"{PRICED_EVENTS}, visit string")
-    assert rows_of(user_features(events, session_column="visit")) == [(1, 3, 2, 1.5, 6, 3, 4), (2, 1, 0, None, 0, None, None)]
+    assert rows_of(user_features(events, session_column="visit")) == [
+        (1, 3, 2, 1.5, 6, 3, 4),
+        (2, 1, 0, None, 0, None, None),
+    ]

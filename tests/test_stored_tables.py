@@ -1,14 +1,14 @@
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from footfall.incremental import event_log, snapshots, tables
+from footfall.incremental import event_log, tables
 from footfall.incremental.event_log import EventLog
 from footfall.incremental.snapshots import RfmSnapshots
 from footfall.incremental.tables import BatchTable, KeyedTable
+from footfall.sources.files import Store
 from footfall.sources.schema import MissingColumnsError
 from tests.support import PRICED_EVENTS, at, frame, rows_of
 
@@ -57,7 +57,9 @@ def test_changes_are_compacted_and_only_own_old_versions_are_removed(spark, tmp_
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_log_stores_each_event_under_its_first_batch(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(event_log, "MAX_BROADCAST_HASHES", broadcast_limit)
-    old, late, twin, bad = [(1, "view", at(days=days), price) for days, price in [(0, 1.0), (-90, 1.0), (0, 2.0), (0, None)]]
+    old, late, twin, bad = [
+        (1, "view", at(days=days), price) for days, price in [(0, 1.0), (-90, 1.0), (0, 2.0), (0, None)]
+    ]
     batches = [frame(spark, rows, PRICED_EVENTS) for rows in ([old, old], [old, late, bad], [late, twin], [old])]
     log = EventLog(spark, str(tmp_path), batches[0].schema)
     log.append({0: batches[0]})
@@ -82,14 +84,13 @@ def test_backfill_resumes_after_a_stop_and_can_redo_one_snapshot(spark, tmp_path
     events, history = frame(spark, rows, PRICED_EVENTS), RfmSnapshots(spark, str(tmp_path))
     february, march, april = (date(2024, month, 1) for month in (2, 3, 4))
 
-    def stop_in_march(rows, folder):
-        tables.write_marked(rows, folder)
+    def stop_in_march(store, folder, mark=Store.mark_complete):
         if folder.endswith(str(march)):
-            Path(folder, "_SUCCESS").unlink()
             raise InterruptedError
+        mark(store, folder)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(snapshots, "write_marked", stop_in_march)
+        patch.setattr(Store, "mark_complete", stop_in_march)
         history.backfill(events)
     assert history.dates() == [february, april]
     assert history.backfill(events) == [march]

@@ -18,7 +18,15 @@ def flagged(bands):
 
 @pytest.mark.parametrize(
     ("grain", "frequency"),
-    [("hour", "h"), ("day", "D"), ("week", "W"), ("month", "ME"), ("quarter", "QE"), ("year", "YE"), (timedelta(hours=6), "6h")],
+    [
+        ("hour", "h"),
+        ("day", "D"),
+        ("week", "W"),
+        ("month", "ME"),
+        ("quarter", "QE"),
+        ("year", "YE"),
+        (timedelta(hours=6), "6h"),
+    ],
 )
 def test_buckets_match_pandas(spark, grain, frequency):
     pick = random.Random(1)
@@ -37,7 +45,9 @@ def test_unknown_grain_is_an_error(spark):
 def test_bands_match_pandas(spark, include_current):
     counts = pd.Series(random.Random(2).choices(range(50), k=30))
     window = counts.shift(0 if include_current else 1).rolling(4)
-    expected = pd.DataFrame({"events": counts, "low": window.mean() - 1.5 * window.std(), "high": window.mean() + 1.5 * window.std()})
+    expected = pd.DataFrame(
+        {"events": counts, "low": window.mean() - 1.5 * window.std(), "high": window.mean() + 1.5 * window.std()}
+    )
     expected["outside"] = (counts < expected.low) | (counts > expected.high)
     bands = rolling_bands(daily(spark, counts), size=4, sigmas=1.5, include_current=include_current)
     assert_same_rows(
