@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(arguments.master)
     try:
         log_summary("Written", run_analysis(spark, arguments.input, arguments.output, settings))
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, FileExistsError, MissingColumnsError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1
     return 0

@@ -107,5 +107,4 @@ class EventLog:
 
 def _by_month(events: DataFrame) -> DataFrame:
     # Rebalancing gives well-sized files, and splits a busy month over as many tasks as it needs.
-    balanced = events.withColumn(MONTH, month_of("timestamp")).hint("rebalance", MONTH)
-    return balanced.sortWithinPartitions(MONTH, "timestamp")
+    return events.withColumn(MONTH, month_of("timestamp")).hint("rebalance", MONTH)

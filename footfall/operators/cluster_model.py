@@ -72,6 +72,7 @@ def save_model(spark: SparkSession, model: ClusterModel, path: str) -> None:
     """Store the model as a one-row Parquet table, replacing an earlier one."""
     scaling = model.scaling
     row = [list(scaling.features), list(scaling.means), list(scaling.divisors), list(map(list, model.centres))]
+    Store(spark, path).check_replaceable(path)
     literal_frame(spark, [row], STORED_SCHEMA).write.mode("overwrite").parquet(path)
 
 

@@ -37,6 +37,7 @@ def value_distribution(df: DataFrame, by: Sequence[str] = (), weight: str | None
     # Range bounds come from sampling, so they must be fixed before two branches of the plan rely on them.
     ranged = materialize(counts.repartitionByRange(*by, "value").withColumn("_range", F.spark_partition_id()))
 
+    # This window sees one row per range, however many values there are.
     ranges = Window.partitionBy(*by).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -74,3 +75,8 @@ def quantile(share: float) -> Column:
     lower = f"max(value) FILTER (WHERE n > 0 AND n_below <= {position} div {whole})"
     upper = f"max(value) FILTER (WHERE n > 0 AND n_below <= {position} div {whole} + 1)"
     return F.expr(f"{lower} + ({upper} - {lower}) * (max({position} % {whole}) / {whole})")
+
+
+def exact_quantile(df: DataFrame, column: str, share: float) -> float | None:
+    """The linearly interpolated quantile of one column; None without values."""
+    return value_distribution(metric_values(df, [column]), ["metric"]).agg(quantile(share)).first()[0]

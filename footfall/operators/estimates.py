@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import percent
 from footfall.functions.timestamps import month_of, months_through
 from footfall.operators.cohorts import active_users, label_cells
-from footfall.operators.funnels import PURCHASE_FUNNEL
+from footfall.operators.funnels import PURCHASE_FUNNEL, per_step
 from footfall.workspace import materialize
 
 # Sketch sizes as powers of two. The standard error is about 2 ** (-precision / 2) of the users sketched.
@@ -68,9 +68,8 @@ def estimate_funnels(
     for name in names[1:]:
         survivors.append(F.theta_intersection(survivors[-1], name))
     counts = sketches.select(*by, F.array(*map(F.theta_sketch_estimate, survivors)).alias("counts"))
-    return counts.select("*", F.posexplode(F.lit(list(steps))).alias("position", "step")).select(
-        *by, "step", F.expr("position + 1 AS step_number"), F.expr("array_min(slice(counts, 1, position + 1)) AS users")
-    )
+    users = "array_min(slice(counts, 1, step_number)) AS users"
+    return per_step(counts, steps).select(*by, "step", "step_number", F.expr(users))
 
 
 def estimate_retention(events: DataFrame, precision: int = RETENTION_PRECISION) -> DataFrame:

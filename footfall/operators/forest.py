@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import DEFAULT_SEED, quoted
 from footfall.functions.numbers import rounded_percent
-from footfall.operators.distribution import quantile, value_distribution
+from footfall.operators.distribution import exact_quantile
 from footfall.operators.sampling import draw_by_key
 from footfall.tasks import as_matrix, fan_out, ship_with_tasks
 from footfall.workspace import materialize
@@ -94,7 +94,7 @@ def isolate(
 
     point = F.struct(*[column.alias(name) for name, column in inputs.items()])
     scored = materialize(users.withColumn("anomaly_score", score(point)))
-    limit = value_distribution(scored.selectExpr("anomaly_score AS value")).agg(quantile(contamination)).first()[0]
+    limit = exact_quantile(scored, "anomaly_score", contamination)
     mark = F.when(F.col("anomaly_score") < limit, OUTLIER).otherwise(INLIER)
     return ForestResult(scored.withColumn("anomaly", mark), used)
 

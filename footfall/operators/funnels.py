@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import attach, stack
+from footfall.frames import stack
 from footfall.functions.numbers import percent, rounded_percent
 from footfall.functions.timestamps import seconds_between, time_slot
-from footfall.operators.distribution import quantile, value_distribution
+from footfall.operators.distribution import exact_quantile
 from footfall.operators.measures import Measure, Measures, totals
 from footfall.workspace import materialize
 
@@ -76,16 +76,16 @@ def funnel_from_totals(users: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL,
 
 def funnel_from_counts(groups: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL, by: Sequence[str] = ()) -> DataFrame:
     """The funnel of each group, from its array ``counts`` of users per step."""
-    rows = groups.select("*", F.posexplode(F.lit(list(steps))).alias("position", "step")).withColumns(
-        {
-            "step_number": F.expr("position + 1"),
-            "users": F.expr("counts[position]"),
-            "previous": F.expr("get(counts, position - 1)"),
-        }
-    )
+    rows = per_step(groups, steps).selectExpr("*", "counts[position] AS users", "get(counts, position - 1) AS previous")
     return _with_rates(rows, by)
 
 
+def per_step(df: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Repeat each row for every ``step``, with its ``position`` from 0 and its ``step_number`` from 1."""
+    repeated = df.select("*", F.posexplode(F.lit(list(steps))).alias("position", "step"))
+    return repeated.withColumn("step_number", F.col("position") + 1)
+
+
 def many_funnels(events: DataFrame, specs: DataFrame) -> DataFrame:
     """The funnel of every row of ``specs`` (``funnel_name``, ``step_types``), from one pass over the events.
 
@@ -136,21 +136,39 @@ def end_to_end_conversion(funnel_rows: DataFrame, by: Sequence[str] = ()) -> Dat
 
 
 def ordered_funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
-    """The funnel when steps must happen in sequence. Events at the same time are in order.
+    """Per step, the funnel's ``users_any_order``, and the ``users_in_order`` who took the steps in sequence.
 
     A user advances to the first event of the next step at or after the last one. Its hour is found first,
-    among one row per user and hour, and then its time within that hour. That way no join has a key that
-    holds all events of a heavy user.
+    among the user's last times of each hour, and then its time within that hour. That way no group or join
+    key holds all events of a heavy user.
     """
-    hourly = events.withColumn("hour", time_slot(F.col("timestamp"), SECONDS_PER_HOUR))
-    first, *later = (hourly.where(F.col("event_type") == step).select("user_id", "hour", "timestamp") for step in steps)
-    progress = first.groupBy("user_id").agg(F.min("timestamp").alias("since"), F.lit(1).alias("depth"))
-    for times in later:
-        progress = _find_hour(progress, times)
-        if times is not later[-1]:
-            progress = _find_time(progress, times)
-    counts = F.array(*[F.count_if(F.col("depth") > position) for position in range(len(steps))])
-    return funnel_from_counts(progress.agg(counts.alias("counts")), steps)
+    hourly = events.where(F.col("event_type").isin(*steps)).withColumn("hour", _hour(F.col("timestamp")))
+    first, *later = (F.when(F.col("event_type") == step, F.col("timestamp")) for step in steps)
+    ends = {f"ends_{position}": Measure(time, F.max) for position, time in enumerate(later, start=1)}
+    users = (
+        totals(hourly, ["user_id", "hour"], {**step_measures(steps), "since": Measure(first, F.min), **ends})
+        .groupBy("user_id")
+        .agg(
+            F.bit_or("steps_done").alias("steps_done"),
+            F.min("since").alias("since"),
+            *[F.collect_list(name).alias(name) for name in ends],
+        )
+        .withColumn("depth", F.expr("int(since IS NOT NULL)"))
+    )
+    for position, name in enumerate(ends, start=1):
+        next_end = F.expr(f"array_min(filter({name}, hour_end -> hour_end >= since))")
+        advanced = {"hour": _hour(next_end), "depth": F.col("depth") + next_end.isNotNull().cast("int")}
+        users = users.withColumns(advanced).drop(name)
+        if position < len(ends):
+            users = _first_time_in_hour(materialize(users), hourly.where(F.col("event_type") == steps[position]))
+
+    counts = users.agg(
+        F.array(*step_counts("users", steps)).alias("any_order"),
+        F.array(*[F.count_if(F.col("depth") > position) for position in range(len(steps))]).alias("in_order"),
+    )
+    return per_step(counts, steps).selectExpr(
+        "step", "step_number", "any_order[position] AS users_any_order", "in_order[position] AS users_in_order"
+    )
 
 
 def conversion_times(events: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
@@ -167,13 +185,15 @@ def conversion_times(events: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL)
 
 def conversion_time_summary(times: DataFrame) -> DataFrame:
     """Mean, exact median, extremes and sample deviation of ``conversion_times``; no row if nobody converts."""
-    hours = materialize(times.select(F.col("time_to_conversion_hours").alias("value")))
-    median = value_distribution(hours).agg(quantile(0.5).alias("median_hours"))
-    others = hours.selectExpr(
-        "avg(value) AS mean_hours", "min(value) AS min_hours", "max(value) AS max_hours", "std(value) AS std_hours"
+    times, hours = materialize(times), "time_to_conversion_hours"
+    summary = times.agg(
+        F.avg(hours).alias("mean_hours"),
+        F.lit(exact_quantile(times, hours, 0.5)).cast("double").alias("median_hours"),
+        F.min(hours).alias("min_hours"),
+        F.max(hours).alias("max_hours"),
+        F.stddev_samp(hours).alias("std_hours"),
     )
-    summary = attach(median, others).select("mean_hours", "median_hours", "min_hours", "max_hours", "std_hours")
-    return summary.where("median_hours IS NOT NULL")
+    return summary.where("mean_hours IS NOT NULL")
 
 
 def _with_rates(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -183,21 +203,13 @@ def _with_rates(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.select(*by, "step", "step_number", "users", kept.alias("conversion_rate"), lost.alias("drop_off_rate"))
 
 
-def _find_hour(progress: DataFrame, times: DataFrame) -> DataFrame:
-    """Add the first ``hour`` with one of the user's ``times`` from ``since`` on. Users who have one go deeper."""
-    hours = times.groupBy("user_id", "hour").agg(F.max("timestamp").alias("latest"))
-    return (
-        progress.join(hours, "user_id", "left")
-        .groupBy("user_id", "depth", "since")
-        .agg(F.expr("min(hour) FILTER (WHERE latest >= since) AS hour"))
-        .withColumn("depth", F.expr("depth + int(hour IS NOT NULL)"))
-    )
+def _hour(time: Column) -> Column:
+    return time_slot(time, SECONDS_PER_HOUR)
 
 
-def _find_time(progress: DataFrame, times: DataFrame) -> DataFrame:
-    """Move ``since`` on to the first such time within ``hour``; it turns null for users who have dropped out."""
-    return (
-        progress.join(times.distinct(), ["user_id", "hour"], "left")
-        .groupBy("user_id", "depth")
-        .agg(F.expr("min(timestamp) FILTER (WHERE timestamp >= since) AS since"))
-    )
+def _first_time_in_hour(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Move ``since`` on to the user's next event within ``hour``; it turns null for users who have dropped out."""
+    times = events.select("user_id", "hour", "timestamp").distinct()
+    candidates = times.join(users, ["user_id", "hour"]).where("timestamp >= since")
+    earliest = candidates.groupBy("user_id").agg(F.min("timestamp").alias("since"))
+    return users.drop("since").join(earliest, "user_id", "left")

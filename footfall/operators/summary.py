@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.frames import stack
 from footfall.functions.numbers import round_half_even
-from footfall.operators.activity import user_features
+from footfall.operators.activity import SPENDING_FEATURES, user_features
 from footfall.operators.cohorts import next_month_retention
 from footfall.operators.fraud import DEFAULT_LIMITS, FraudLimits, user_indicators
 from footfall.operators.funnels import PURCHASE_FUNNEL, drop_offs, end_to_end_conversion, step_measures
@@ -26,7 +26,7 @@ def user_profiles(
 ) -> DataFrame:
     """Everything the per-user analyses need, from one scan: features, fraud indicators, funnel and RFM measures."""
     features = user_features(events, gap, measures={**step_measures(steps), **rfm_measures(events.columns)})
-    return features.join(user_indicators(events, limits).drop("total_events"), "user_id")
+    return features.drop(*SPENDING_FEATURES).join(user_indicators(events, limits).drop("total_events"), "user_id")
 
 
 def users_to_review(flagged: DataFrame, forest_outliers: DataFrame) -> DataFrame:

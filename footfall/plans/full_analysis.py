@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from footfall.operators import cohorts, funnels
 from footfall.operators.cleaning import add_calendar
-from footfall.operators.cluster_quality import EXACT_USERS_IN_SWEEP, silhouette_users
+from footfall.operators.cluster_quality import EXACT_USERS_IN_SWEEP, MIN_CLUSTERS, silhouette_users
 from footfall.operators.fraud import DEFAULT_LIMITS, FraudLimits, flag_users, riskiest_first
 from footfall.operators.outliers import outliers
 from footfall.operators.rfm import RFM_METRICS, rfm_from_totals
 from footfall.operators.sampling import draw_by_key
 from footfall.operators.sessions import DEFAULT_GAP, session_numbers, sessionize
-from footfall.operators.summary import findings, headline_figures, user_profiles, users_to_review
+from footfall.operators.summary import findings, headline_figures, top_ranked, user_profiles, users_to_review
 from footfall.operators.validation import compare_samples, report_comparison
 from footfall.operators.volume import rolling_bands, volume_series
 from footfall.plans.anomalies import activity_forest, publish_forest
@@ -89,7 +89,7 @@ def run_analysis(
             "cohorts": _rows(cells.where("period_number = 0")),
             "segmented_users": _rows(segmented),
             "clustered_users": _rows(clustered),
-            "n_clusters": clustered.agg(F.max("n_clusters")).scalar(),
+            "n_clusters": F.coalesce(clustered.agg(F.max("n_clusters")).scalar(), F.lit(MIN_CLUSTERS)),
             "suspicious_users": _rows(flagged),
             "price_anomalies": _rows(price_outliers),
             "forest_anomalies": _rows(forest_outliers),
@@ -114,6 +114,7 @@ def _events_and_price_outliers(events: DataFrame, settings: AnalysisSettings, ou
     priced = dated if "price" in dated.columns else dated.withColumn("price", F.lit(None).cast("double"))
     found = materialize(sessionize(outliers(priced, "price").drop("group_mean"), settings.gap, numbers))
     write_report(found, "price_anomalies", output_dir)
+    log_summary("Most extreme prices", top_ranked(found, "deviation", ["user_id", "timestamp", "price"]))
     return found
 
 
@@ -145,6 +146,7 @@ def _clusters(rfm: DataFrame, settings: AnalysisSettings, output_dir: str) -> Da
 def _suspicious_users(users: DataFrame, settings: AnalysisSettings, output_dir: str) -> DataFrame:
     flagged = flag_users(users, settings.fraud_limits)
     write_report(riskiest_first(flagged), "suspicious_users", output_dir)
+    log_summary("Riskiest users", top_ranked(flagged, "risk_score", ["user_id", "flags"]))
     return flagged
 
 

@@ -77,7 +77,4 @@ def funnel_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users at each step when order doesn't matter, beside those who took the steps in sequence."""
-    events = valid_shop_events(spark, data_dir)
-    any_order = funnels.funnel(events).selectExpr("step", "step_number", "users AS users_any_order")
-    in_order = funnels.ordered_funnel(events).selectExpr("step", "step_number", "users AS users_in_order")
-    return any_order.join(in_order, ["step", "step_number"])
+    return funnels.ordered_funnel(valid_shop_events(spark, data_dir))

@@ -35,6 +35,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one job's last tasks don't leave the cluster idle."""
+    jobs = list(jobs)
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.frames import stack
-from footfall.functions.columns import named
+from footfall.frames import literal_frame, stack
+from footfall.functions.columns import named, quoted
 from footfall.sources.csv_lines import leaves_quote_open, split_records
 from footfall.sources.files import Store, base_name, escape_glob
 from footfall.sources.schema import FLOAT_TYPES, nan_to_null, parse_event_time, standard_names
@@ -53,14 +53,16 @@ TIME_FORMATS = {
 class CsvOptions:
     """How to read an export.
 
-    ``aliases`` and ``column_types`` add to the defaults, and ``time_formats`` are further datetime patterns.
-    Give ``timestamp`` a numeric type to read it in ``epoch_unit``. Files with line breaks inside quotes are
-    read by one task each up to ``whole_file_bytes``, and by many beyond that.
+    ``aliases`` and ``column_types`` add to the defaults. ``infer_types`` spends another pass on finding out
+    which of the other columns hold only numbers. A numeric ``timestamp`` is read in ``epoch_unit``, and
+    ``time_formats`` are further patterns for one in text. Files with line breaks inside quotes are read by one
+    task each up to ``whole_file_bytes``, and by many beyond that.
     """
 
     encoding: str = "UTF-8"
     aliases: Mapping[str, str] = field(default_factory=dict)
     column_types: Mapping[str, str] = field(default_factory=dict)
+    infer_types: bool = False
     time_formats: Sequence[str] = ()
     epoch_unit: str = "ns"
     whole_file_bytes: int = 256 * 2**20
@@ -79,16 +81,16 @@ class CsvListing:
 
 
 @dataclass(frozen=True)
-class CsvFile:
-    """A file's columns under their standard names, and what decides how it can be read.
+class CsvLayout:
+    """What files must have in common to be read by one scan. ``columns`` is the header under the standard names.
 
     A ``multiline`` file may have line breaks inside quotes; if also ``oversized``, it is split all the same.
     """
 
-    path: str
+    header: tuple[str, ...]
     columns: tuple[str, ...]
     multiline: bool
-    oversized: bool = False
+    oversized: bool
 
 
 def load_csv(spark: SparkSession, path: str, options: CsvOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -111,70 +113,44 @@ def find_csv_files(spark: SparkSession, path: str) -> CsvListing:
     return CsvListing(direct_csv or nested_csv, bool(nested_csv and not direct_csv), len(direct) + len(nested))
 
 
-def inspect_files(spark: SparkSession, paths: Sequence[str], options: CsvOptions = DEFAULT_OPTIONS) -> list[CsvFile]:
-    """Find every file's header, and whether its records can span lines, in one parallel scan.
-
-    Files without any text are left out.
-    """
-
-    def ask_reader(path: str) -> CsvFile:
-        header = _reader(spark, options, multiline=True).csv(escape_glob(path)).columns
-        return CsvFile(path, _column_names(header, path, options), multiline=True)
-
-    paths = [_visible(spark, path) for path in paths]
-    if not paths or '",\n'.encode(options.encoding) != b'",\n':
-        return [file for file in map(ask_reader, paths) if file.columns]
-
-    lines = spark.read.text([escape_glob(path) for path in paths]).where("trim(value) != ''")
-    openings = (
-        lines.select("value", "_metadata.file_path", "_metadata.file_size")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "line").cast("binary"), F.array_max(F.collect_set(leaves_quote_open(F.col("value")))))
-    )
-    files = []
-    for uri, size, first_line, multiline in sorted(openings.collect()):
-        path = unquote(uri)
-        if first_line.count(b'"') % 2:
-            files.append(ask_reader(path))
-        else:
-            columns = _column_names(next(csv.reader([first_line.decode(options.encoding)])), path, options)
-            files.append(CsvFile(path, columns, multiline, multiline and size > options.whole_file_bytes))
-    return files
-
-
-def read_text_fields(spark: SparkSession, files: Sequence[CsvFile], options: CsvOptions = DEFAULT_OPTIONS) -> DataFrame:
+def inspect_files(
+    spark: SparkSession, paths: Sequence[str], options: CsvOptions = DEFAULT_OPTIONS
+) -> dict[str, CsvLayout]:
+    """The layout of each file that has any text, by path."""
+    layouts = {}
+    for path, header, multiline, size in _headers(spark, [_visible(spark, path) for path in paths], options):
+        names = tuple(name or f"_c{position}" for position, name in enumerate(header))
+        columns = tuple(standard_names(names, options.aliases))
+        if len(set(columns)) < len(columns):
+            raise ValueError(f"The header of {path} names a column twice: {header}")
+        if columns:
+            layouts[path] = CsvLayout(names, columns, multiline, multiline and size > options.whole_file_bytes)
+    return layouts
+
+
+def read_text_fields(
+    spark: SparkSession, files: Mapping[str, CsvLayout], options: CsvOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """The records of the files with all fields as text, missing ones as null, and each record's ``source_file``."""
-    spellings = _distinct_spellings(name for file in files for name in file.columns)
-    layouts = defaultdict(list)
-    for file in files:
-        layouts[file.columns, file.multiline, file.oversized].append(escape_glob(file.path))
-
-    parts = []
-    for (columns, multiline, oversized), paths in layouts.items():
-        schema = ", ".join(f"c{position} string" for position in range(len(columns)))
-        if oversized:
-            records = split_records(spark, paths, options.encoding)
-            raw = records.withColumn("fields", F.from_csv("record", schema, DIALECT)).select("fields.*", "file_path")
-        else:
-            raw = _reader(spark, options, multiline).schema(schema).csv(paths).select("*", "_metadata.file_path")
-        values = [f"IF(c{position} IN {MISSING_TEXTS}, NULL, c{position})" for position in range(len(columns))]
-        part = raw.selectExpr(*values, "url_decode(replace(file_path, '+', '%2B'))")
-        parts.append(part.toDF(*[spellings[name] for name in columns], SOURCE_FILE))
-    if not parts:
-        return spark.range(0).select(F.lit("").alias(SOURCE_FILE))
+    if not files:
+        return literal_frame(spark, [], f"{SOURCE_FILE} string")
+    paths_by_layout = defaultdict(list)
+    for path, layout in files.items():
+        paths_by_layout[layout].append(escape_glob(path))
+    spellings = _distinct_spellings(name for layout in paths_by_layout for name in layout.columns)
+    parts = [
+        _scan(spark, paths, layout, options).toDF(*map(spellings.get, layout.columns), SOURCE_FILE)
+        for layout, paths in paths_by_layout.items()
+    ]
     return stack(parts).select(*map(named, spellings.values()), SOURCE_FILE)
 
 
 def parse_fields(text: DataFrame, options: CsvOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Give the numeric columns and the time their types. Fields that don't read as such become null."""
-
-    def typed(name: str, kind: str) -> Column:
-        value = named(name)
-        return (F.when(value.rlike(NUMBER_TEXT), value) if kind in FLOAT_TYPES else value).try_cast(kind)
-
     types = {**COLUMN_TYPES, **options.column_types}
-    fields = text.withColumns({name: typed(name, kind) for name, kind in types.items() if name in text.columns})
+    if options.infer_types:
+        types |= _inferred_types(text, [name for name in text.columns if name not in types])
+    fields = text.withColumns({name: _typed(name, kind) for name, kind in types.items() if name in text.columns})
     return parse_event_time(fields, epoch_unit=options.epoch_unit, time_formats=options.time_formats)
 
 
@@ -183,10 +159,69 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
 
     NaN is written as a missing value. If ``df`` is sorted, so are the files, taken in the order of their names.
     """
+    Store(df.sparkSession, path).check_replaceable(path)
     writer = nan_to_null(df).write.options(header=True, encoding=encoding, **DIALECT, **TIME_FORMATS)
     writer.mode("overwrite").csv(path)
 
 
+def _headers(
+    spark: SparkSession, paths: Sequence[str], options: CsvOptions
+) -> Iterator[tuple[str, list[str], bool, int]]:
+    """Each file's path, header, whether its records can span lines, and size, from one parallel scan of its lines."""
+
+    def read_header(path: str) -> list[str]:
+        return _reader(spark, options, multiline=True).csv(escape_glob(path)).columns
+
+    if not paths or '",\n'.encode(options.encoding) != b'",\n':
+        # Lines of UTF-16 or UTF-32 can't be scanned as bytes, so such files are never split.
+        yield from ((path, read_header(path), True, 0) for path in paths)
+        return
+
+    openings = (
+        spark.read.text([escape_glob(path) for path in paths])
+        .where("trim(value) != ''")
+        .select("value", "_metadata.file_path", "_metadata.file_size")
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("file_path", "file_size")
+        # With collect_set among them, Spark aggregates these by hashing instead of sorting every line.
+        .agg(F.min_by("value", "line").cast("binary"), F.collect_set(leaves_quote_open(F.col("value"))))
+    )
+    for uri, size, first_line, open_quotes in sorted(openings.collect()):
+        path, spans_lines = unquote(uri), first_line.count(b'"') % 2
+        header = read_header(path) if spans_lines else next(csv.reader([first_line.decode(options.encoding)]))
+        yield path, header, any(open_quotes), size
+
+
+def _scan(spark: SparkSession, paths: list[str], layout: CsvLayout, options: CsvOptions) -> DataFrame:
+    """The fields of files with one layout, in the header's order, and then the file's path."""
+    fields = [quoted(name) for name in _distinct_spellings(layout.header).values()]
+    schema = ", ".join(f"{name} string" for name in fields)
+    if layout.oversized:
+        records = split_records(spark, paths, options.encoding)
+        raw = records.select(F.from_csv("record", schema, DIALECT).alias("fields"), "file_path")
+    else:
+        rows = _reader(spark, options, layout.multiline).schema(schema).csv(paths)
+        raw = rows.select(F.struct("*").alias("fields"), "_metadata.file_path")
+    values = [f"IF(fields.{name} IN {MISSING_TEXTS}, NULL, fields.{name})" for name in fields]
+    return raw.selectExpr(*values, "url_decode(replace(file_path, '+', '%2B'))")
+
+
+def _typed(name: str, kind: str) -> Column:
+    value = named(name)
+    return (F.when(value.rlike(NUMBER_TEXT), value) if kind in FLOAT_TYPES else value).try_cast(kind)
+
+
+def _inferred_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For each column, the narrowest type that loses none of its values."""
+
+    def narrowest(name: str) -> Column:
+        values = F.nullifzero(F.count(named(name)))
+        fitting = [F.when(F.count(_typed(name, kind)) == values, kind) for kind in ("bigint", "double")]
+        return F.coalesce(*fitting, F.lit("string"))
+
+    return dict(zip(names, text.agg(*map(narrowest, names)).first())) if names else {}
+
+
 def _visible(spark: SparkSession, path: str) -> str:
     """Spark's readers silently skip names that start with an underscore or a dot, so those are read from a copy."""
     if not base_name(path).startswith(("_", ".")):
@@ -200,13 +235,6 @@ def _reader(spark: SparkSession, options: CsvOptions, multiline: bool) -> DataFr
     return spark.read.options(header=True, encoding=options.encoding, multiLine=multiline, **DIALECT)
 
 
-def _column_names(header: Sequence[str], path: str, options: CsvOptions) -> tuple[str, ...]:
-    names = standard_names([name or f"_c{position}" for position, name in enumerate(header)], options.aliases)
-    if len(set(names)) < len(names):
-        raise ValueError(f"The header of {path} names a column twice: {list(header)}")
-    return tuple(names)
-
-
 def _distinct_spellings(names: Iterable[str]) -> dict[str, str]:
     """Spark ignores case in names, so ``Price`` gets a suffix where there is a ``price`` too."""
     spellings = dict.fromkeys(names)

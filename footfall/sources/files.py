@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
+SPARK_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging")
 
 
 def escape_glob(path: str) -> str:
@@ -58,6 +59,12 @@ class Store:
         for folder in folders:
             yield from self.walk(folder)
 
+    def check_replaceable(self, folder: str) -> None:
+        """Raise unless all that Spark's overwrite mode would remove from ``folder`` is an earlier Spark output."""
+        files, folders = self.children(folder) if self.exists(folder) else ([], [])
+        if foreign := [path for path in files + folders if not base_name(path).startswith(SPARK_OUTPUT_PREFIXES)]:
+            raise FileExistsError(f"Not replacing {folder}: {foreign[0]} is not an earlier output")
+
     def copy(self, file: str, target: str) -> None:
         """Copy a file to any store."""
         settings, destination = self._files.getConf(), self._path(target)

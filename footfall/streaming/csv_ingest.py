@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -52,7 +52,10 @@ class CsvIngest:
         self._options = options
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start watching. Files must appear complete, for instance by being renamed into the folder."""
+        """Start watching. Files must appear complete, for instance by being renamed into the folder.
+
+        As everywhere in Spark's streams, a name that starts with an underscore or a dot means "not yet".
+        """
         # A CSV stream would force one header on all files, so the stream carries only the names of new files.
         arrivals = (
             self._spark.readStream.format("binaryFile")
@@ -63,22 +66,27 @@ class CsvIngest:
         return start_batches(arrivals.select("path"), self._take, self._folder, interval)
 
     def _take(self, batch: int, arrivals: DataFrame) -> None:
-        files = inspect_files(self._spark, [row.path for row in arrivals.collect()], self._options)
-        file_path = F.substr(SOURCE_FILE, F.lit(len(self._watched.rstrip("/")) + 2))
-        text = read_text_fields(self._spark, files, self._options)
-        fields = F.struct(*[named(name) for name in sorted(text.columns) if name != SOURCE_FILE])
-        typed = parse_fields(text.withColumns({"file_path": file_path, "record": F.to_json(fields)}), self._options)
-        usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
-        records = conform(typed, f"{self._schema}, {REJECTED_SCHEMA}")
-        records = records.withColumn("record", F.when(~usable, F.col("record"))).persist()
+        layouts = inspect_files(self._spark, [row.path for row in arrivals.collect()], self._options)
+        complete = [path for path, layout in layouts.items() if not missing_columns(layout.columns)]
+        files = arrivals.select(self._relative("path"), F.col("path").isin(complete).alias("schema_valid"))
+        records = self._judged(read_text_fields(self._spark, layouts, self._options)).persist()
         try:
-            self.events.write(batch, records.where(usable).drop("record"))
-            self.rejected.write(batch, records.where(~usable).select("file_path", "record"))
+            self.events.write(batch, records.where("record IS NULL").drop("record"))
+            self.rejected.write(batch, records.where("record IS NOT NULL").select("file_path", "record"))
             counts = records.groupBy("file_path").agg(
-                F.count_if(usable).alias("accepted"), F.count_if(~usable).alias("rejected")
+                F.expr("count_if(record IS NULL) AS accepted"), F.expr("count(record) AS rejected")
             )
-            valid = F.col(SOURCE_FILE).isin([file.path for file in files if not missing_columns(file.columns)])
-            headers = arrivals.toDF(SOURCE_FILE).select(file_path.alias("file_path"), valid.alias("schema_valid"))
-            self.files.write(batch, counts.join(headers, "file_path", "right").fillna(0))
+            self.files.write(batch, files.join(counts, "file_path", "left").fillna(0))
         finally:
             records.unpersist()
+
+    def _judged(self, text: DataFrame) -> DataFrame:
+        """The typed records with their ``file_path``. Only unusable ones have a ``record``."""
+        fields = F.struct(*[named(name) for name in sorted(text.columns) if name != SOURCE_FILE])
+        described = text.withColumns({"file_path": self._relative(SOURCE_FILE), "record": F.to_json(fields)})
+        records = conform(parse_fields(described, self._options), f"{self._schema}, {REJECTED_SCHEMA}")
+        unusable = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS))
+        return records.withColumn("record", F.when(unusable, F.col("record")))
+
+    def _relative(self, path: str) -> Column:
+        return F.substr(path, F.lit(len(self._watched.rstrip("/")) + 2)).alias("file_path")

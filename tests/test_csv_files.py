@@ -105,6 +105,20 @@ def test_options_add_aliases_types_and_time_forms(spark, tmp_path):
     assert rows_of(dotted) == [(datetime(2024, 3, 10, 2, 30),)]
 
 
+def test_types_of_other_columns_can_be_inferred_from_all_files(spark, tmp_path):
+    files = {"a.csv": "stars,weight,code,unused\n4,1,7,NA\n", "b.csv": "stars,weight,code\nNA,1.5,7f\n"}
+    events = load_csv(spark, write_files(tmp_path, files), CsvOptions(infer_types=True))
+    assert [kind for _, kind in events.dtypes] == ["bigint", "double", "string", "string"]
+    assert rows_of(events) == [(4, 1.0, "7", None), (None, 1.5, "7f", None)]
+
+
+def test_writing_refuses_to_replace_other_peoples_files(spark, tmp_path):
+    write_files(tmp_path, {"export.csv": HEADER})
+    with pytest.raises(FileExistsError, match="export.csv"):
+        write_csv(frame(spark, []), str(tmp_path))
+    assert (tmp_path / "export.csv").exists()
+
+
 @pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16", "ISO-8859-1"])
 def test_written_values_load_back_unchanged(spark, tmp_path, encoding):
     texts = [text for text in [*ODD_TEXTS, "x" * 50_000] if text.encode(encoding, "ignore").decode(encoding) == text]
@@ -118,7 +132,7 @@ def test_written_values_load_back_unchanged(spark, tmp_path, encoding):
 
 def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
     write_files(tmp_path, {"flat.csv": 'a,b\n1,"x, ""y"""\n', "tall.csv": 'a,b\n1,"x\ny"\n'})
-    files = inspect_files(spark, find_csv_files(spark, str(tmp_path)).paths)
+    files = inspect_files(spark, find_csv_files(spark, str(tmp_path)).paths).values()
     assert [(file.columns, file.multiline) for file in files] == [(("a", "b"), False), (("a", "b"), True)]
 
 

@@ -36,7 +36,7 @@ def test_rates_round_half_to_even(spark):
 def test_time_order_matters_only_to_the_ordered_funnel(spark):
     events, steps = journeys(spark, "purchase view"), ["view", "purchase"]
     assert rates(funnels.funnel(events, steps))[1] == (1, 100, 0)
-    assert rates(funnels.ordered_funnel(events, steps))[1] == (0, 0, 100)
+    assert rows_of(funnels.ordered_funnel(events, steps)) == [("purchase", 2, 1, 0), ("view", 1, 1, 1)]
     assert rows_of(funnels.conversion_times(events, steps)) == [(0, -1.0)]
 
 
@@ -53,7 +53,8 @@ def test_ordered_funnel_matches_a_walk_through_each_history(spark, as_if_large):
             if since is None:
                 break
             expected[position] += 1
-    assert [users for users, *_ in rates(funnels.ordered_funnel(frame(spark, rows), steps))] == expected
+    found = rows_of(funnels.ordered_funnel(frame(spark, rows), steps), "step_number", "users_in_order")
+    assert found == list(enumerate(expected, start=1))
 
 
 def test_steps_must_lie_in_one_segment_and_the_null_segment_is_empty(spark):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from footfall import frames
+from footfall.operators.sessions import sessionize
 from footfall.operators.summary import user_profiles
 from footfall.plans import anomalies, cohorts, dashboard, funnels, segments, sessions, volume
 from footfall.plans.anomalies_sql import CATEGORY_PRICE_OUTLIERS
@@ -63,3 +64,17 @@ def test_category_figures_are_broadcast_only_while_they_are_few(
     plan = final_plan(found)
     assert join in plan and plan.count("FileScan") == 1
     assert_matches_sql(found, CATEGORY_PRICE_OUTLIERS, small_dir)
+
+
+def test_a_burst_within_one_time_slot_is_split_over_tasks(spark, as_if_large, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    events = spark.range(20_000, numPartitions=8).selectExpr(
+        "IF(id % 20 = 0, id, 1) AS user_id", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '0.001' SECOND * id AS timestamp"
+    )
+    assert "SortMergeJoin(skew=true)" in final_plan(sessionize(events))

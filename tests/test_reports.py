@@ -60,7 +60,7 @@ def one_value(sql, data_dir):
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_report_replaces_earlier_output(spark, small_dir, tmp_path, job, name):
-    write_files(tmp_path, {f"{name}/stale.csv": "stale\n1\n"})
+    write_files(tmp_path, {f"{name}/part-stale.csv": "stale\n1\n"})
     result = job(spark, small_dir, str(tmp_path))
     report = written(tmp_path / name)
     assert len(report) == result.count() > 0
@@ -143,7 +143,7 @@ def test_dashboard_without_events(spark, eventless_dir):
 def test_whole_analysis_describes_what_it_wrote(spark, small_dir, tmp_path, logged):
     reloaded, results = str(tmp_path / "reloaded"), tmp_path / "results"
     csv_round_trip(spark, small_dir, str(tmp_path / "export")).write.parquet(f"{reloaded}/shop_events.parquet")
-    write_files(results, {"rfm_segments/stale.csv": "user_id\n1\n"})
+    write_files(results, {"rfm_segments/part-stale.csv": "user_id\n1\n"})
     row = run_analysis(spark, str(tmp_path / "export"), str(results)).first()
 
     reports = {folder.name: written(folder) for folder in results.iterdir()}
