@@ -1,8 +1,9 @@
 """Stored analyses that fold in batches of new events without going back to the older ones.
 
-Each reads and rewrites only the users or hours that a batch touches. Where a view has several tables, each
-is computed from tables that the batch has either not changed yet or changed completely, and the last one
-written tells whether the batch was taken. A batch can therefore be repeated after a stop at any point.
+Per-user tables are rewritten only for the users that a batch touches; results that depend on everyone are then
+derived from those. Where a view has several tables, each is computed from tables that the batch has either not
+changed yet or changed completely, and the last one written tells whether the batch was taken. A batch can
+therefore be repeated after a stop at any point.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ from footfall.operators.cluster_model import ClusterModel, assign
 from footfall.operators.cohorts import retention_rates
 from footfall.operators.fraud import (
     DEFAULT_LIMITS,
-    FRAUD_KEY,
     FraudLimits,
+    add_indicators,
     flag_users,
     fraud_measures,
-    indicators_from_totals,
+    price_moments,
 )
 from footfall.operators.funnels import PURCHASE_FUNNEL, funnel_from_counts, reached, step_measures
 from footfall.operators.measures import Measure, Measures, count_of, first_time, merge_totals, totals
-from footfall.operators.outliers import moments, pool_moments
+from footfall.operators.outliers import pool_moments
 from footfall.operators.rfm import RFM_METRICS, rfm_from_totals, rfm_measures
 from footfall.operators.sessions import DEFAULT_GAP, join_pieces, session_pieces
 from footfall.operators.volume import busy_buckets, gap_free, rolling_bands
@@ -56,7 +57,7 @@ class UserRfmView(StoredView):
     def take(self, batch: int, events: DataFrame) -> None:
         initial = count_of(F.lit(not self.table.exists()))
         measures = {"first_seen": first_time(), **rfm_measures(events.columns), "initial_events": initial}
-        _add_totals(self.table, batch, totals(events, self.table.key, measures), measures)
+        _add_totals(self.table, batch, events, measures)
 
     def read(self) -> DataFrame:
         """``status`` compares a user with the first batch: new, updated or unchanged."""
@@ -189,23 +190,23 @@ class FraudView(StoredView):
 
     def __init__(self, spark: SparkSession, folder: str, limits: FraudLimits = DEFAULT_LIMITS):
         self.table = KeyedTable(spark, f"{folder}/suspicious_users")
-        self._totals = KeyedTable(spark, f"{folder}/fraud_totals", FRAUD_KEY)
+        self._totals = KeyedTable(spark, f"{folder}/fraud_totals", ["user_id"])
         self._prices = KeyedTable(spark, f"{folder}/price_moments")
         self._limits = limits
 
     def take(self, batch: int, events: DataFrame) -> None:
-        measures = fraud_measures(events.columns)
-        _add_totals(self._totals, batch, totals(events, FRAUD_KEY, measures), measures)
-        prices = moments(events, "price")
+        _add_totals(self._totals, batch, events, fraud_measures(events.columns))
+        prices = price_moments(events)
         if self._prices.exists():
             prices = pool_moments(self._prices.read(), prices)
         self._prices.replace(batch, prices)
-        indicators = indicators_from_totals(self._totals.read(), self._prices.read(), self._limits)
+        indicators = add_indicators(self._totals.read(), self._prices.read(), self._limits)
         self.table.replace(batch, flag_users(indicators, self._limits))
 
 
-def _add_totals(table: KeyedTable, batch: int, new: DataFrame, measures: Measures) -> None:
+def _add_totals(table: KeyedTable, batch: int, events: DataFrame, measures: Measures) -> None:
     """Merge a batch's totals into the stored totals of the same keys."""
+    new = totals(events, table.key, measures)
     if table.exists():
         new = merge_totals(table.lookup(new).unionByName(new), table.key, measures)
     table.upsert(batch, new)

@@ -36,4 +36,4 @@ def user_features(
             "double(_top) AS max_spending",
         ]
     users = user_session_totals(events, gap, {**spending, **measures}, session_column)
-    return users.selectExpr("user_id", *features, *measures)
+    return users.selectExpr("user_id", *features, *[name for name in measures if name not in ACTIVITY_FEATURES])

@@ -5,18 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.frames import attach
-from footfall.operators.measures import Measure, Measures, count_of, totals
+from footfall.operators.measures import Measure, Measures, count_of, merge_totals, totals
 from footfall.operators.outliers import moments
+from footfall.sources.schema import with_price
 
 NIGHT_ENDS_AT = 6
 
-# Totals are kept per user and type. That makes the number of a user's types a plain count, even across batches.
-FRAUD_KEY = ("user_id", "event_type")
-
 
 @dataclass(frozen=True)
 class FraudLimits:
@@ -31,75 +29,71 @@ class FraudLimits:
 DEFAULT_LIMITS = FraudLimits()
 
 
+def suspicious_users(
+    events: DataFrame, limits: FraudLimits = DEFAULT_LIMITS, user_counts: DataFrame | None = None
+) -> DataFrame:
+    """The users who break a rule: their ``flags``, ``total_events`` and the number of flags as ``risk_score``.
+
+    ``user_counts`` (``user_id``, ``total_events``), if given, decides who is examined and supplies their counts.
+    """
+    users = totals(events, ["user_id"], fraud_measures(events.columns))
+    if user_counts is not None:
+        users = user_counts.select("user_id", "total_events").join(users.drop("total_events"), "user_id", "left")
+    return flag_users(add_indicators(users, price_moments(events), limits), limits)
+
+
+def user_indicators(events: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
+    """What the rules see of every user, with the exact number of their ``event_types``."""
+    measures = fraud_measures(events.columns)
+    by_type = totals(events, ["user_id", "event_type"], measures).withColumn("event_types", F.lit(1))
+    users = merge_totals(by_type, ["user_id"], {**measures, "event_types": count_of()})
+    indicators = add_indicators(users, price_moments(events), limits)
+    return indicators.select("user_id", "total_events", "event_types", "night_ratio", "max_price", "price_threshold")
+
+
 def fraud_measures(columns: Sequence[str]) -> Measures:
     """What the rules are judged on. The hour is the log's ``hour`` column, or else that of ``timestamp``."""
     hour = F.col("hour") if "hour" in columns else F.hour("timestamp")
+    price = F.col("price") if "price" in columns else F.lit(None)
+    # Equal extremes mean a single type. Unlike a distinct count they need no shuffle of their own, and unlike
+    # extremes of text, no sort.
+    kind = F.xxhash64("event_type")
     return {
         "total_events": count_of(),
         "night_events": count_of(hour < NIGHT_ENDS_AT),
-        "max_price": Measure(F.col("price"), F.max),
+        "max_price": Measure(price.cast("double"), F.max),
+        "lowest_type": Measure(kind, F.min),
+        "highest_type": Measure(kind, F.max),
     }
 
 
-def user_indicators(
-    events: DataFrame, limits: FraudLimits = DEFAULT_LIMITS, user_counts: DataFrame | None = None
-) -> DataFrame:
-    """Per user: ``total_events``, ``event_types``, ``night_ratio``, ``max_price`` and the ``price_threshold``.
+def price_moments(events: DataFrame) -> DataFrame:
+    """The ``moments`` of all prices, from which the price limit follows."""
+    return moments(with_price(events), "price")
 
-    The last two are null for a log without prices. ``user_counts`` (``user_id``, ``total_events``), if given,
-    decides who is examined and supplies their event counts.
-    """
-    if "price" not in events.columns:
-        events = events.withColumn("price", F.lit(None).cast("double"))
-    by_type = totals(events, FRAUD_KEY, fraud_measures(events.columns))
-    return indicators_from_totals(by_type, moments(events, "price"), limits, user_counts)
 
+def add_indicators(users: DataFrame, prices: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Add ``night_ratio`` and ``price_threshold`` to per-user ``fraud_measures``, given the ``price_moments``."""
+    threshold = (F.col("mean") + F.col("std") * limits.price_sigmas).alias("price_threshold")
+    rated = users.withColumn("night_ratio", F.try_divide("night_events", "total_events"))
+    return attach(rated, prices.select(threshold))
 
-def indicators_from_totals(
-    by_type: DataFrame,
-    price_moments: DataFrame,
-    limits: FraudLimits = DEFAULT_LIMITS,
-    user_counts: DataFrame | None = None,
-) -> DataFrame:
-    """``user_indicators`` from the ``fraud_measures`` per user and type, and the ``moments`` of all prices."""
-    users = by_type.groupBy("user_id").agg(
-        F.sum("total_events").alias("total_events"),
-        F.count("event_type").alias("event_types"),
-        F.sum("night_events").alias("night_events"),
-        F.max("max_price").alias("max_price"),
-    )
-    if user_counts is not None:
-        users = user_counts.select("user_id", "total_events").join(users.drop("total_events"), "user_id", "left")
-    indicators = users.selectExpr(
-        "user_id",
-        "total_events",
-        "coalesce(event_types, 0) AS event_types",
-        "coalesce(try_divide(night_events, total_events), 0) AS night_ratio",
-        "double(max_price) AS max_price",
-    )
-    threshold = F.col("mean") + F.col("std") * limits.price_sigmas
-    return attach(indicators, price_moments.select(threshold.alias("price_threshold")))
-
-
-def broken_rules(limits: FraudLimits = DEFAULT_LIMITS) -> Column:
-    """The names of the rules that a row of ``user_indicators`` breaks, as an array."""
+
+def flag_users(users: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
+    """``suspicious_users`` from the result of ``add_indicators``."""
+    events = F.col("total_events")
     rules = {
-        "high_frequency": F.col("total_events") > limits.events,
-        "low_diversity": (F.col("event_types") == 1) & (F.col("total_events") > limits.events_of_one_type),
+        "high_frequency": events > limits.events,
+        "low_diversity": (F.col("lowest_type") == F.col("highest_type")) & (events > limits.events_of_one_type),
         "night_activity": F.col("night_ratio") > limits.night_ratio,
         "high_value_transaction": F.col("max_price") > F.col("price_threshold"),
     }
-    return F.array_remove(F.array(*[F.when(broken, name).otherwise("") for name, broken in rules.items()]), "")
-
-
-def flag_users(indicators: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
-    """The users who break a rule: their ``flags``, ``total_events`` and the number of flags as ``risk_score``."""
-    judged = indicators.withColumn("broken", broken_rules(limits)).where("size(broken) > 0")
-    return judged.selectExpr(
-        "user_id", "array_join(broken, ', ') AS flags", "total_events", "size(broken) AS risk_score"
-    )
+    flags = F.concat_ws(", ", *[F.when(broken, name) for name, broken in rules.items()])
+    risk = sum(F.when(broken, 1).otherwise(0) for broken in rules.values())
+    judged = users.select("user_id", flags.alias("flags"), "total_events", risk.alias("risk_score"))
+    return judged.where("risk_score > 0")
 
 
 def riskiest_first(flagged: DataFrame) -> DataFrame:
-    """Order ``flag_users`` for review."""
+    """Order flagged users for review."""
     return flagged.orderBy(F.desc("risk_score"), "user_id")

@@ -12,7 +12,7 @@ from footfall.frames import stack
 from footfall.functions.numbers import round_half_even
 from footfall.operators.activity import SPENDING_FEATURES, user_features
 from footfall.operators.cohorts import next_month_retention
-from footfall.operators.fraud import DEFAULT_LIMITS, FraudLimits, user_indicators
+from footfall.operators.fraud import DEFAULT_LIMITS, FraudLimits, add_indicators, fraud_measures, price_moments
 from footfall.operators.funnels import PURCHASE_FUNNEL, drop_offs, end_to_end_conversion, step_measures
 from footfall.operators.rfm import rfm_measures, segment_sizes
 from footfall.operators.sessions import DEFAULT_GAP
@@ -25,8 +25,9 @@ def user_profiles(
     limits: FraudLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Everything the per-user analyses need, from one scan: features, fraud indicators, funnel and RFM measures."""
-    features = user_features(events, gap, measures={**step_measures(steps), **rfm_measures(events.columns)})
-    return features.drop(*SPENDING_FEATURES).join(user_indicators(events, limits).drop("total_events"), "user_id")
+    measures = {**step_measures(steps), **rfm_measures(events.columns), **fraud_measures(events.columns)}
+    users = user_features(events, gap, measures=measures).drop(*SPENDING_FEATURES)
+    return add_indicators(users, price_moments(events), limits)
 
 
 def users_to_review(flagged: DataFrame, forest_outliers: DataFrame) -> DataFrame:

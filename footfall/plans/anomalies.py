@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.activity import ACTIVITY_FEATURES, SPENDING_FEATURES, user_features
 from footfall.operators.cleaning import clean
 from footfall.operators.forest import ForestResult, isolate
-from footfall.operators.fraud import flag_users, riskiest_first, user_indicators
+from footfall.operators.fraud import riskiest_first, suspicious_users, user_indicators
 from footfall.operators.outliers import moments, outliers
 from footfall.plans.inputs import clean_shop_events
 from footfall.reporting import log_summary, write_report
@@ -35,7 +35,7 @@ def fraud_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_users_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The users who break a fraud rule, also written as ``suspicious_users`` with the highest risk first."""
-    flagged = materialize(flag_users(fraud_indicators(spark, data_dir)))
+    flagged = materialize(suspicious_users(clean_shop_events(spark, data_dir, "event_type", "price")))
     write_report(riskiest_first(flagged), "suspicious_users", output_dir)
     return flagged
 

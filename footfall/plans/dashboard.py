@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.frames import stack
 from footfall.operators.cohorts import retention
-from footfall.operators.fraud import flag_users, user_indicators
+from footfall.operators.fraud import flag_users, suspicious_users
 from footfall.operators.funnels import funnel_from_totals
 from footfall.operators.outliers import outliers
 from footfall.operators.rfm import add_scores, add_segment, rfm_from_totals
@@ -46,7 +46,7 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     events = clean_shop_events(spark, data_dir, "event_type", "price")
     days = spikes_and_dips(volume_series(events)).withColumnRenamed("bucket", "timestamp")
     kinds = {
-        "user": top_ranked(flag_users(user_indicators(events)), "risk_score", ["user_id"]),
+        "user": top_ranked(suspicious_users(events), "risk_score", ["user_id"]),
         "price": top_ranked(outliers(events, "price"), "deviation", ["user_id", "timestamp"]),
         "day": top_ranked(days.where("deviation IS NOT NULL"), "deviation", ["timestamp"]),
     }

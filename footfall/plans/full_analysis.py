@@ -29,7 +29,7 @@ from footfall.plans.segments import publish_segments
 from footfall.reporting import log_summary, write_report
 from footfall.session import run_together
 from footfall.sources.csv_files import DEFAULT_OPTIONS, CsvOptions, load_csv
-from footfall.sources.schema import require_columns
+from footfall.sources.schema import require_columns, with_price
 from footfall.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -111,8 +111,7 @@ def _events_and_price_outliers(events: DataFrame, settings: AnalysisSettings, ou
     numbers = materialize(session_numbers(events, settings.gap))
     dated = add_calendar(events)
     write_report(sessionize(dated, settings.gap, numbers), "processed_events", output_dir)
-    priced = dated if "price" in dated.columns else dated.withColumn("price", F.lit(None).cast("double"))
-    found = materialize(sessionize(outliers(priced, "price").drop("group_mean"), settings.gap, numbers))
+    found = materialize(sessionize(outliers(with_price(dated), "price").drop("group_mean"), settings.gap, numbers))
     write_report(found, "price_anomalies", output_dir)
     log_summary("Most extreme prices", top_ranked(found, "deviation", ["user_id", "timestamp", "price"]))
     return found

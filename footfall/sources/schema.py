@@ -98,6 +98,11 @@ def as_events(df: DataFrame, aliases: Mapping[str, str] | None = None, epoch_uni
     return parse_event_time(require_columns(normalize_columns(df, aliases)), epoch_unit=epoch_unit)
 
 
+def with_price(events: DataFrame) -> DataFrame:
+    """The log with a ``price`` column, which is all null if it had none."""
+    return events if "price" in events.columns else events.withColumn("price", F.lit(None).cast("double"))
+
+
 def with_export_names(events: DataFrame) -> DataFrame:
     """Give the standard columns the names that they have in shop exports again."""
     return events.withColumnsRenamed({name: alias for alias, name in COLUMN_ALIASES.items()})

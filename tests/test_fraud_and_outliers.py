@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from footfall.operators.fraud import FraudLimits, flag_users, user_indicators
+from footfall.operators.fraud import FraudLimits, suspicious_users, user_indicators
 from footfall.operators.outliers import moments, outliers, pool_moments
 from tests.support import EVENTS, PRICED_EVENTS, assert_same_rows, at, frame, rows_of
 
@@ -18,7 +18,7 @@ def test_each_rule_is_strict(spark):
 
     rows = [*events(1, 100), *events(2, 101), *events(3, 20, kinds=["view"]), *events(4, 21, kinds=["view"])]
     rows += [*events(5, 1, 4), *events(6, 1, 5), *events(7, 1, price=500.0), *events(8, 0, 101, [""])]
-    assert rows_of(flag_users(user_indicators(frame(spark, rows, PRICED_EVENTS)))) == [
+    assert rows_of(suspicious_users(frame(spark, rows, PRICED_EVENTS))) == [
         (2, "high_frequency", 101, 1),
         (4, "low_diversity", 21, 1),
         (6, "night_activity", 6, 1),
@@ -29,17 +29,16 @@ def test_each_rule_is_strict(spark):
 
 def test_log_with_its_own_hours_and_no_prices(spark):
     events = frame(spark, [(1, "view", at(minutes=n), n % 24) for n in range(200)], f"{EVENTS}, hour int")
-    indicators = user_indicators(events)
-    assert rows_of(indicators) == [(1, 200, 1, 0.27, None, None)]
-    assert rows_of(flag_users(indicators), "flags") == [("high_frequency, low_diversity",)]
-    assert rows_of(flag_users(indicators, FraudLimits(200, 200, 0.25)), "flags") == [("night_activity",)]
+    assert rows_of(user_indicators(events)) == [(1, 200, 1, 0.27, None, None)]
+    assert rows_of(suspicious_users(events), "flags") == [("high_frequency, low_diversity",)]
+    assert rows_of(suspicious_users(events, FraudLimits(200, 200, 0.25)), "flags") == [("night_activity",)]
 
 
 def test_given_counts_decide_who_is_examined(spark):
-    events = frame(spark, [(1, "view", at()), (2, "view", at())])
-    counts = frame(spark, [(1, 4), (3, 500)], "user_id bigint, total_events bigint")
-    indicators = user_indicators(events, user_counts=counts).drop("max_price", "price_threshold")
-    assert rows_of(indicators) == [(1, 4, 1, 0.25), (3, 500, 0, 0)]
+    at_night = frame(spark, [(user, "view", at()) for user in (1, 2, 4)])
+    counts = frame(spark, [(1, 4), (3, 500), (4, 1)], "user_id bigint, total_events bigint")
+    flagged = suspicious_users(at_night, user_counts=counts)
+    assert rows_of(flagged) == [(3, "high_frequency", 500, 1), (4, "night_activity", 1, 1)]
 
 
 def test_outliers_use_the_sample_deviation(spark):
@@ -58,7 +57,7 @@ def test_a_constant_has_no_outliers_however_it_is_split(spark):
     events = prices(spark, [0.1] * 1003).repartition(7)
     assert rows_of(moments(events, "price")) == [(1003, 0.1, 0)]
     assert rows_of(outliers(events, "price", sigmas=0)) == []
-    assert rows_of(flag_users(user_indicators(events))) == []
+    assert rows_of(suspicious_users(events)) == []
 
 
 @pytest.mark.parametrize(

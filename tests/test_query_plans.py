@@ -37,6 +37,11 @@ def test_the_log_is_scanned_once_without_python_or_cross_joins(spark, small_dir,
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
 
 
+def test_all_per_user_analyses_share_their_shuffles(spark, small_dir):
+    plan = final_plan(profiles(spark, small_dir))
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 3 and "Join" not in plan
+
+
 def test_three_kinds_of_anomaly_share_one_deduplication(spark, small_dir):
     # The second scan passes only extreme prices on.
     assert final_plan(dashboard.top_anomalies(spark, small_dir)).count("FileScan") == 2
