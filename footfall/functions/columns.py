@@ -1,4 +1,4 @@
-"""Column references, hashes and seeded randomness."""
+"""Column names, hashes and seeded randomness."""
 
 from __future__ import annotations
 
@@ -32,3 +32,8 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of these columns. ``xxhash64`` alone skips nulls, and so confuses (null, x) with (x, null)."""
     arguments = [str(seed), *[f"{quoted(name)}, {quoted(name)} IS NULL" for name in names]]
     return F.expr(f"xxhash64({', '.join(arguments)})")
+
+
+def fingerprint(names: Sequence[str]) -> dict[str, Column]:
+    """Two columns that stand in for these when rows are compared: 128 bits, too many to collide by chance."""
+    return {f"_hash_{seed}": row_hash(names, seed) for seed in (0, 1)}

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from footfall.frames import join_null_safe, stack
-from footfall.functions.columns import named
+from footfall.frames import MAX_BROADCAST_ROWS, stack
+from footfall.functions.columns import fingerprint, named
 from footfall.functions.timestamps import month_of, time_literal
 from footfall.incremental.tables import BATCH, BatchTable
 from footfall.operators.cleaning import drop_invalid
@@ -26,9 +26,6 @@ from footfall.workspace import scratch_table
 
 MONTH = "event_month"
 
-# Up to this many arriving events, their 8-byte hashes are broadcast so that the log needn't be shuffled.
-MAX_BROADCAST_HASHES = 2_000_000
-
 
 class View(Protocol):
     """A stored table that is derived from the events."""
@@ -89,6 +86,7 @@ class EventLog:
         return nan_to_null(drop_invalid(typed)).withColumn(BATCH, F.lit(batch).cast("bigint"))
 
     def _unseen(self, events: DataFrame) -> DataFrame:
+        """The events that aren't stored yet. Only the stretch of each month that they span is read."""
         months = events.groupBy(month_of("timestamp"))
         spans = months.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).collect()
         if not spans:
@@ -97,12 +95,13 @@ class EventLog:
             (F.col(MONTH) == month) & F.col("timestamp").between(time_literal(first), time_literal(last))
             for month, first, last, _ in spans
         ]
-        suspects = self._table.read().where(reduce(or_, overlaps)).drop(MONTH, BATCH)
-        if sum(count for *_, count in spans) <= MAX_BROADCAST_HASHES:
-            digest = F.xxhash64("user_id", "timestamp")
-            hashes = F.broadcast(events.select(digest.alias("_digest")))
-            suspects = suspects.join(hashes, digest == F.col("_digest"), "left_semi")
-        return join_null_safe(events, suspects, self._schema.names, "left_anti")
+        hashes = fingerprint(self._schema.names)
+        arrived = events.withColumns(hashes)
+        stored = self._table.read().where(reduce(or_, overlaps)).withColumns(hashes)
+        if sum(count for *_, count in spans) <= MAX_BROADCAST_ROWS:
+            # An anti join can't broadcast its left side, but this spares the log its shuffle just as well.
+            stored = stored.join(F.broadcast(arrived.select(*hashes)), list(hashes), "left_semi")
+        return arrived.join(stored, ["user_id", *hashes], "left_anti").select(*map(named, events.columns))
 
 
 def _by_month(events: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ class KeyedTable:
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
         snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._changes.batches() if [batch] > snapshot]
+        return snapshot, [batch for batch in self._changes.batches() if snapshot and batch > snapshot[0]]
 
 
 def write_unmarked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

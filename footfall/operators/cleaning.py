@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.frames import explode_range
-from footfall.functions.columns import named, row_hash
+from footfall.functions.columns import fingerprint, named
 from footfall.sources.schema import FLOAT_TYPES, REQUIRED_COLUMNS, nan_to_null
 
 DUPLICATE_RULE = "duplicate"
@@ -56,14 +56,14 @@ def clean(events: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The distinct valid events.
 
     This shuffle is the main cost of most analyses. One that needs only ``user_id``, ``timestamp`` and the
-    columns in ``keep`` can say so: the others are then compared by 128 bits of hash, and never shuffled.
+    columns in ``keep`` can say so: the others are then compared by their fingerprint, and never shuffled.
     """
     valid = nan_to_null(drop_invalid(events))
     if keep is None:
         return valid.distinct()
     kept = ["user_id", "timestamp", *keep]
     others = [name for name in events.columns if name not in kept]
-    hashes = {f"_hash_{seed}": row_hash(others, seed) for seed in (0, 1)}
+    hashes = fingerprint(others)
     return valid.withColumns(hashes).drop(*others).distinct().drop(*hashes)
 
 

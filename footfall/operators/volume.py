@@ -72,11 +72,14 @@ def rolling_bands(
         F.expr(f"IF(count(*) {in_window} = {size}, sum(n) {in_window}, NULL) AS total"),
         F.expr(f"sum(n * n) {in_window} AS squares"),
     )
-    # The verdict is reached in whole numbers, so a count exactly on the limit is never taken for an anomaly.
-    above, below = (Fraction(sigmas).limit_denominator(1000) ** 2).as_integer_ratio()
+    # The squared deviation is a ratio of whole numbers. Working with those keeps equal deviations equal, and a
+    # count exactly on the limit from being taken for an anomaly.
     excess, spread = f"({size} * events - total)", f"({size} * squares - total * total)"
-    outside = f"{excess} * {excess} * {(size - 1) * below} > {spread} * {size * above}"
-    mean, std = F.expr(f"double(total) / {size}"), F.expr(f"sqrt(double{spread} / {size * (size - 1)})")
+    numerator, denominator = f"({excess} * {excess} * {size - 1})", f"({spread} * {size})"
+    limit = Fraction(sigmas).limit_denominator(1000) ** 2
+    outside = f"{numerator} * {limit.denominator} > {denominator} * {limit.numerator}"
+    deviation = f"sign({excess}) * sqrt(try_divide(double({numerator}), double({denominator})))"
+    mean, std = F.expr(f"double(total) / {size}"), F.expr(f"sqrt(double({spread}) / {size * (size - 1)})")
     return windows.where("events IS NOT NULL").select(
         *by,
         buckets.label(F.col("number")).alias("bucket"),
@@ -86,7 +89,7 @@ def rolling_bands(
         (mean - std * sigmas).alias("lower_bound"),
         (mean + std * sigmas).alias("upper_bound"),
         F.expr(f"coalesce({outside}, false)").alias("is_anomaly"),
-        F.try_divide(F.col("events") - mean, std).alias("deviation"),
+        F.expr(deviation).alias("deviation"),
     )
 
 

@@ -60,7 +60,7 @@ def run_analysis(
     shared table with a row per user.
     """
     records = require_columns(load_csv(spark, input_path, settings.csv), source=input_path)
-    events = clean_once(records, input_path)
+    events = add_calendar(clean_once(records, input_path))
     users = materialize(user_profiles(events, settings.steps, settings.gap, settings.fraud_limits))
     rfm = materialize(rfm_from_totals(users).select("user_id", *RFM_METRICS))
 
@@ -109,9 +109,8 @@ def run_analysis(
 
 def _events_and_price_outliers(events: DataFrame, settings: AnalysisSettings, output_dir: str) -> DataFrame:
     numbers = materialize(session_numbers(events, settings.gap))
-    dated = add_calendar(events)
-    write_report(sessionize(dated, settings.gap, numbers), "processed_events", output_dir)
-    found = materialize(sessionize(outliers(with_price(dated), "price").drop("group_mean"), settings.gap, numbers))
+    write_report(sessionize(events, settings.gap, numbers), "processed_events", output_dir)
+    found = materialize(sessionize(outliers(with_price(events), "price").drop("group_mean"), settings.gap, numbers))
     write_report(found, "price_anomalies", output_dir)
     log_summary("Most extreme prices", top_ranked(found, "deviation", ["user_id", "timestamp", "price"]))
     return found
@@ -133,10 +132,10 @@ def _retention(events: DataFrame, output_dir: str) -> DataFrame:
 
 def _clusters(rfm: DataFrame, settings: AnalysisSettings, output_dir: str) -> DataFrame:
     fitted = draw_by_key(rfm, settings.max_fitted_users) if settings.max_fitted_users else rfm
-    rated = silhouette_users(fitted, EXACT_USERS_IN_SWEEP)
-    for title, sample, drawn_from in [("Clustering sample", fitted, rfm), ("Silhouette sample", rated, fitted)]:
-        if sample is drawn_from:
-            log.info("%s: not needed", title)
+    samples = {"Clustering sample": fitted, "Silhouette sample": silhouette_users(fitted, EXACT_USERS_IN_SWEEP)}
+    for title, sample in samples.items():
+        if sample is rfm:
+            log.info("%s: all users", title)
         else:
             report_comparison(compare_samples(rfm, sample, RFM_METRICS), title)
     return publish_clusters(rfm, choose_model(fitted, settings.max_clusters), output_dir)

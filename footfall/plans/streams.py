@@ -6,9 +6,6 @@ Run one again with the same ``store_dir`` to take up files that have arrived sin
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.incremental.event_log import EventLog
@@ -26,7 +23,7 @@ from footfall.workspace import new_folder
 
 def ingest_exports(spark: SparkSession, exports_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the CSV files that have arrived in a folder, and return each one's accepted and rejected records."""
-    ingest = CsvIngest(spark, exports_dir, store_dir or new_folder(spark, "store"))
+    ingest = CsvIngest(spark, exports_dir, _own_folder(spark, store_dir, "exports"))
     ingest.start().awaitTermination()
     return ingest.files.read().drop(BATCH)
 
@@ -34,59 +31,66 @@ def ingest_exports(spark: SparkSession, exports_dir: str, store_dir: str | None
 def stream_clean_events(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The distinct valid delivered events, with calendar columns."""
     stream = add_calendar(event_stream(spark, data_dir, "event_deliveries"))
-    return with_export_names(_store(stream, store_dir or new_folder(spark, "store")).read().drop(BATCH))
+    log = _store(stream, _own_folder(spark, store_dir, "clean_events"))
+    return with_export_names(log.read().drop(BATCH))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One alert per delivered event whose price is extreme by the history. Only alerts are stored and compared."""
-    store_dir = store_dir or new_folder(spark, "store")
+    folder = _own_folder(spark, store_dir, "price_alerts")
     history = clean_shop_events(spark, data_dir, "price")
-    stream = price_alerts(event_stream(spark, data_dir, "event_deliveries"), history, store_dir)
-    alerts = with_export_names(_store(stream, store_dir).read())
+    stream = price_alerts(event_stream(spark, data_dir, "event_deliveries"), history, folder)
+    alerts = with_export_names(_store(stream, folder).read())
     return alerts.select("user_id", "event_time", "event_type", "product_id", "price", "anomaly_type", "deviation")
 
 
 def stream_funnel(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The purchase funnel over all events so far."""
-    store_dir = store_dir or new_folder(spark, "store")
-    view = FunnelView(spark, store_dir)
-    follow_funnel(event_stream(spark, data_dir, "shop_events"), view, store_dir).awaitTermination()
+    folder = _own_folder(spark, store_dir, "funnel")
+    view = FunnelView(spark, folder)
+    follow_funnel(event_stream(spark, data_dir, "shop_events"), view, folder).awaitTermination()
     return view.read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All sessions so far, open ones included."""
-    sessions = _catch_up(spark, data_dir, store_dir, SessionView)
+    folder = _own_folder(spark, store_dir, "sessions")
+    sessions = _catch_up(spark, data_dir, folder, SessionView(spark, folder))
     return sessions.select("user_id", "session_start", "session_end", "events")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Events per hour, and whether each hour stands out from the seven before it."""
-    return _catch_up(spark, data_dir, store_dir, VolumeView).selectExpr("bucket AS hour_start", "events", "is_anomaly")
+    folder = _own_folder(spark, store_dir, "hourly_volume")
+    hours = _catch_up(spark, data_dir, folder, VolumeView(spark, folder))
+    return hours.selectExpr("bucket AS hour_start", "events", "is_anomaly")
 
 
 def stream_fraud_flags(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The users who break a fraud rule, judged on all events so far."""
-    return _catch_up(spark, data_dir, store_dir, FraudView)
+    folder = _own_folder(spark, store_dir, "fraud_flags")
+    return _catch_up(spark, data_dir, folder, FraudView(spark, folder))
 
 
 def stream_cluster_assignment(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model: ClusterModel = STANDING_MODEL
 ) -> DataFrame:
     """Every user's RFM and cluster under a fitted model, judged on all events so far."""
-    return _catch_up(spark, data_dir, store_dir, partial(ClusterView, model=model))
+    folder = _own_folder(spark, store_dir, "clusters")
+    return _catch_up(spark, data_dir, folder, ClusterView(spark, folder, model))
+
 
+def _own_folder(spark: SparkSession, store_dir: str | None, name: str) -> str:
+    """Batch numbers mean nothing outside their stream, so no two streams may share tables or progress."""
+    return f"{store_dir or new_folder(spark, 'store')}/{name}_stream"
 
-def _store(stream: DataFrame, store_dir: str, *views: StoredView) -> EventLog:
-    log = EventLog(stream.sparkSession, f"{store_dir}/events", stream.schema)
-    follow_events(stream, log, views, store_dir).awaitTermination()
+
+def _store(stream: DataFrame, folder: str, *views: StoredView) -> EventLog:
+    log = EventLog(stream.sparkSession, f"{folder}/events", stream.schema)
+    follow_events(stream, log, views, folder).awaitTermination()
     return log
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, store_dir: str | None, open_view: Callable[[SparkSession, str], StoredView]
-) -> DataFrame:
-    store_dir = store_dir or new_folder(spark, "store")
-    view = open_view(spark, store_dir)
-    _store(event_stream(spark, data_dir, "shop_events"), store_dir, view)
+def _catch_up(spark: SparkSession, data_dir: str, folder: str, view: StoredView) -> DataFrame:
+    _store(event_stream(spark, data_dir, "shop_events"), folder, view)
     return view.read()

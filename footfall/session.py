@@ -13,13 +13,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Results depend on none of these; they are about speed and housekeeping.
+# No result depends on these. They add speed, housekeeping, and CSV encodings beyond Unicode and Latin-1.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.legacy.javaCharsets": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -60,8 +60,10 @@ class Store:
             yield from self.walk(folder)
 
     def check_replaceable(self, folder: str) -> None:
-        """Raise unless all that Spark's overwrite mode would remove from ``folder`` is an earlier Spark output."""
-        files, folders = self.children(folder) if self.exists(folder) else ([], [])
+        """Raise unless ``folder`` is absent, empty, or the finished or unfinished output of a Spark job."""
+        if not self.exists(folder) or self.exists(f"{folder}/{COMPLETE_MARKER}"):
+            return
+        files, folders = self.children(folder)
         if foreign := [path for path in files + folders if not base_name(path).startswith(SPARK_OUTPUT_PREFIXES)]:
             raise FileExistsError(f"Not replacing {folder}: {foreign[0]} is not an earlier output")
 

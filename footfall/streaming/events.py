@@ -19,13 +19,20 @@ from footfall.streaming.runner import start_batches
 def follow_events(
     stream: DataFrame, log: EventLog, views: Sequence[View], folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add the stream's unseen valid events to ``log``, and keep the ``views`` current with them."""
+    """Add the stream's unseen valid events to ``log``, and keep the ``views`` current with them.
 
-    def take(batch: int, events: DataFrame) -> None:
-        log.append({batch: events})
+    A view that is added later first catches up with the log.
+    """
+
+    def feed_views() -> None:
         for view in views:
             log.feed(view)
 
+    def take(batch: int, events: DataFrame) -> None:
+        log.append({batch: events})
+        feed_views()
+
+    feed_views()
     return start_batches(drop_invalid(stream), take, folder, interval)
 
 

@@ -119,9 +119,10 @@ def test_writing_refuses_to_replace_other_peoples_files(spark, tmp_path):
     assert (tmp_path / "export.csv").exists()
 
 
-@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16", "ISO-8859-1"])
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16", "ISO-8859-1", "windows-1251"])
 def test_written_values_load_back_unchanged(spark, tmp_path, encoding):
-    texts = [text for text in [*ODD_TEXTS, "x" * 50_000] if text.encode(encoding, "ignore").decode(encoding) == text]
+    candidates = [*ODD_TEXTS, "кошик", "x" * 50_000]
+    texts = [text for text in candidates if text.encode(encoding, "ignore").decode(encoding) == text]
     rows = [(n, text, at(microseconds=179_575), 0.1 + n * 1e-15) for n, text in enumerate(texts)]
     events = frame(spark, rows, "user_id bigint, brand string, timestamp timestamp_ntz, price double")
     write_csv(events.limit(2), str(tmp_path / "new" / "out"), encoding)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.incremental.event_log import EventLog
-from footfall.incremental.views import FunnelView, VolumeView
+from footfall.incremental.views import FraudView, FunnelView, VolumeView
 from footfall.plans import deliveries, streams
 from footfall.sources.files import Store
 from footfall.sources.tables import event_stream
@@ -102,6 +102,10 @@ def test_one_running_stream_keeps_several_views_current(spark, small_dir, tmp_pa
     assert_matches_sql(funnel.read(), JOBS_WITH_SQL[streams.stream_funnel], small_dir)
     assert volume.read().groupBy().sum("events").first()[0] == log.read().count()
 
+    added_later = FraudView(spark, store)
+    follow_events(stream, log, [added_later], store).awaitTermination()
+    assert_matches_sql(added_later.read(), JOBS_WITH_SQL[streams.stream_fraud_flags], small_dir)
+
 
 def test_deliveries_survive_stops_and_repeats_in_a_shared_store(spark, awkward_dir, tmp_path, stop_in_every_write_of):
     stopped = stop_in_every_write_of(20250122)
@@ -137,9 +141,10 @@ def test_watched_folder_loads_each_file_once(spark, tmp_path, stop_in_every_writ
         ("d.csv", True, 0, 0),
         ("day=2/b.csv", True, 2, 0),
     ]
-    events = rows_of(spark.read.parquet(str(store / "events")), "user_id", "event_type", "timestamp", "price")
+    tables = store / "exports_stream"
+    events = rows_of(spark.read.parquet(str(tables / "events")), "user_id", "event_type", "timestamp", "price")
     assert events == [(1, "vi\new", at(), None), *[(2, "cart", at(hours=1), None)] * 2]
-    assert rows_of(spark.read.parquet(str(store / "rejected")), "file_path", "record") == [
+    assert rows_of(spark.read.parquet(str(tables / "rejected")), "file_path", "record") == [
         ("a b.csv", '{"event_type":"view","timestamp":"2024-01-01 00:00:00","user_id":"guest"}'),
         ("c.csv", '{"event_type":"view","record":"x","visitor":"3"}'),
     ]

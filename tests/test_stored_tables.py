@@ -56,7 +56,7 @@ def test_changes_are_compacted_and_only_own_old_versions_are_removed(spark, tmp_
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_log_stores_each_event_under_its_first_batch(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(event_log, "MAX_BROADCAST_HASHES", broadcast_limit)
+    monkeypatch.setattr(event_log, "MAX_BROADCAST_ROWS", broadcast_limit)
     old, late, twin, bad = [
         (1, "view", at(days=days), price) for days, price in [(0, 1.0), (-90, 1.0), (0, 2.0), (0, None)]
     ]
