@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from footfall.operators.rfm import RFM_METRICS
 from footfall.operators.scaling import Scaling
 from footfall.sources.files import Store, escape_glob
 
+# Decimals that a fitted centre keeps, for a feature whose deviation is between 1 and 10.
+CENTRE_DIGITS = 11
+
 STORED_SCHEMA = "features array<string>, means array<double>, divisors array<double>, centres array<array<double>>"
 
 
@@ -28,7 +32,10 @@ class ClusterModel:
 
     @classmethod
     def from_scaled(cls, scaling: Scaling, centres: np.ndarray) -> ClusterModel:
-        return cls(scaling, tuple(map(tuple, (centres * scaling.divisors + scaling.means).tolist())))
+        """The model with these scaled centres, less the last digits, which vary with the order of summing."""
+        digits = [CENTRE_DIGITS - math.floor(math.log10(divisor)) for divisor in scaling.divisors]
+        unscaled = (centres * scaling.divisors + scaling.means).tolist()
+        return cls(scaling, tuple(tuple(map(round, centre, digits)) for centre in unscaled))
 
     def scaled_centres(self) -> np.ndarray:
         return (np.array(self.centres) - self.scaling.means) / self.scaling.divisors

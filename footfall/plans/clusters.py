@@ -48,7 +48,7 @@ def kmeans_rfm(spark: SparkSession, data_dir: str, model_path: str | None = None
     users = shop_rfm(spark, data_dir)
     model = fit_kmeans(users).model
     save_model(spark, model, model_path or new_folder(spark, "cluster-model"))
-    _log_silhouette(users, model)
+    _log_silhouette(model, *cluster_quality.silhouettes(users, [model]))
     return assign(users, model).drop("distance")
 
 
@@ -70,10 +70,11 @@ def choose_model(users: DataFrame, max_clusters: int = MAX_REPORTED_CLUSTERS) ->
     best = cluster_quality.best_candidate(candidates)
     if best and best.fit.settled:
         # All starts stopped within the sweep's iterations, so a refit with more would repeat them exactly.
-        model = best.fit.model
+        model, silhouette = best.fit.model, best.silhouette
     else:
         model = fit_kmeans(users, best.n_clusters if best else cluster_quality.MIN_CLUSTERS).model
-    _log_silhouette(users, model)
+        (silhouette,) = cluster_quality.silhouettes(users, [model])
+    _log_silhouette(model, silhouette)
     return model
 
 
@@ -157,5 +158,5 @@ def segment_cluster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_centres(overlap.withColumns(shares), fit.model)
 
 
-def _log_silhouette(users: DataFrame, model: ClusterModel) -> None:
-    log.info("Silhouette of %d clusters: %s", len(model.centres), *cluster_quality.silhouettes(users, [model]))
+def _log_silhouette(model: ClusterModel, silhouette: float | None) -> None:
+    log.info("Silhouette of %d clusters: %s", len(model.centres), silhouette)

@@ -72,3 +72,9 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def eventless_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("eventless"), with_events=False)
+
+
+@pytest.fixture(params=["shop_dir", "awkward_dir"])
+def data_dir(request):
+    """The realistic tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -29,9 +29,9 @@ def planted(sizes):
     return centres + np.random.default_rng(1).normal(size=centres.shape) * [8, 12, 90]
 
 
-@pytest.fixture(scope="module")
-def shop_points(spark, shop_dir):
-    return points_and(shop_rfm(spark, shop_dir))[0]
+@pytest.fixture
+def shop_points(spark, data_dir):
+    return points_and(shop_rfm(spark, data_dir))[0]
 
 
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
@@ -62,7 +62,7 @@ def test_fit_on_shapeless_data_is_good_stable_and_independent_of_partitioning(sp
     assert fit.inertia == pytest.approx(((points - centres[found]) ** 2).sum())
     assert fit.inertia <= 1.02 * brute_force.lowest_inertia(points, 5, tries=6)
     assert (brute_force.nearest(points, brute_force.cluster_means(points, found)) == found).mean() >= 0.99
-    assert kmeans.fit_kmeans(users.repartition(3)).sizes == fit.sizes
+    assert kmeans.fit_kmeans(users.repartition(3)).model.centres == fit.model.centres
 
 
 def test_sweep_finds_the_planted_number(spark):
@@ -113,17 +113,22 @@ def test_silhouette_uses_plain_distances_and_scores_sole_members_zero(spark):
     assert silhouettes(users, models) == [pytest.approx(0.746032, abs=1e-6), pytest.approx((3 / 4 + 2 / 3) / 4), None]
 
 
-def test_silhouette_job_is_exact_and_a_sample_is_close(spark, shop_dir, shop_points):
+def test_silhouette_job_is_exact(spark, data_dir, shop_points):
     points = shop_points / STANDING_MODEL.scaling.divisors
     found = brute_force.nearest(points, STANDING_MODEL.scaled_centres())
-    exact = brute_force.silhouette(points, found)
-    assert rows_of(clusters.cluster_silhouette(spark, shop_dir)) == [(len(points), 5, pytest.approx(exact, abs=1e-7))]
-    (sampled,) = silhouettes(shop_rfm(spark, shop_dir), [STANDING_MODEL], exact_users=1500, sampled_users=1000)
+    exact = pytest.approx(brute_force.silhouette(points, found), abs=1e-7)
+    assert rows_of(clusters.cluster_silhouette(spark, data_dir)) == [(len(points), len(set(found)), exact)]
+
+
+def test_silhouette_of_a_sample_is_close(spark, shop_dir):
+    users = shop_rfm(spark, shop_dir)
+    (exact,) = silhouettes(users, [STANDING_MODEL])
+    (sampled,) = silhouettes(users, [STANDING_MODEL], exact_users=1500, sampled_users=1000)
     assert 0 < abs(sampled - exact) < 0.02
 
 
-def test_five_clusters_of_the_shop_are_near_the_best(spark, shop_dir, tmp_path, logged):
-    raw, found = points_and(clusters.kmeans_rfm(spark, shop_dir, str(tmp_path)), "cluster")
+def test_five_clusters_of_the_shop_are_near_the_best(spark, data_dir, tmp_path, logged):
+    raw, found = points_and(clusters.kmeans_rfm(spark, data_dir, str(tmp_path)), "cluster")
     points = brute_force.standardized(raw)
     means = brute_force.cluster_means(points, found)
     assert set(found) == set(range(5))
@@ -133,36 +138,37 @@ def test_five_clusters_of_the_shop_are_near_the_best(spark, shop_dir, tmp_path,
     assert "Silhouette of 5 clusters: 0." in logged.text
 
 
-def test_sweep_of_the_shop_is_near_the_best_for_every_count(spark, shop_dir, shop_points):
-    rows = rows_of(clusters.kmeans_sweep(spark, shop_dir))
+def test_sweep_of_the_shop_is_near_the_best_for_every_count(spark, data_dir, shop_points):
+    rows = rows_of(clusters.kmeans_sweep(spark, data_dir))
     assert [k for k, *_ in rows] == list(range(3, 11))
     for k, _, inertia, _ in rows:
-        assert inertia <= 1.05 * brute_force.lowest_inertia(brute_force.standardized(shop_points), k, tries=15)
+        lowest = brute_force.lowest_inertia(brute_force.standardized(shop_points), k, tries=15)
+        assert inertia <= round(1.05 * lowest, 2)
     assert [row for row in rows if row[3]] == [max(rows, key=lambda row: row[1])]
 
 
-def test_cluster_report_is_repeatable_and_written(spark, small_dir, tmp_path, logged):
-    first, second = (rows_of(clusters.user_clusters_report(spark, small_dir, str(tmp_path))) for _ in range(2))
+def test_cluster_report_is_repeatable_and_written(spark, data_dir, tmp_path, logged):
+    first, second = (rows_of(clusters.user_clusters_report(spark, data_dir, str(tmp_path))) for _ in range(2))
     assert first == second
     assert {row[4] for row in first} == set(range(first[0][5]))
     assert spark.read.csv(str(tmp_path / "user_clusters"), header=True).count() == len(first)
     assert all(figure in logged.text for figure in ("inertia=", "Silhouette of", "user_count="))
 
 
-def test_sampled_fit_assigns_everyone_under_the_samples_scaling(spark, shop_dir, shop_points, logged):
-    raw, drawn, found = points_and(clusters.kmeans_sampled_fit(spark, shop_dir), "in_sample", "cluster")
+def test_sampled_fit_assigns_everyone_under_the_samples_scaling(spark, data_dir, shop_points, logged):
+    raw, drawn, found = points_and(clusters.kmeans_sampled_fit(spark, data_dir), "in_sample", "cluster")
     drawn = drawn.astype(bool)
     points = brute_force.standardized(raw, by=raw[drawn])
-    assert (drawn.sum(), len(raw)) == (1000, len(shop_points))
+    assert (drawn.sum(), len(raw)) == (min(1000, len(raw)), len(shop_points))
     assert (brute_force.nearest(points, brute_force.cluster_means(points[drawn], found[drawn])) == found).mean() >= 0.98
     assert "median_diff_pct=" in logged.text
 
 
-def test_warm_start_follows_lloyds_algorithm(spark, shop_dir, shop_points):
+def test_warm_start_follows_lloyds_algorithm(spark, data_dir, shop_points):
     deviations = shop_points.std(axis=0)
     centres, found = brute_force.lloyd(shop_points / deviations, np.array(STANDING_MODEL.centres) / deviations)
     expected = [(n, (found == n).sum(), *centre) for n, centre in enumerate(centres * deviations)]
-    assert_same_rows(clusters.kmeans_warm_start(spark, shop_dir), expected)
+    assert_same_rows(clusters.kmeans_warm_start(spark, data_dir), expected)
 
 
 def test_warm_start_keeps_idle_centres_and_obeys_the_iteration_limit(spark):
@@ -172,19 +178,19 @@ def test_warm_start_keeps_idle_centres_and_obeys_the_iteration_limit(spark):
     assert not fit.settled
 
 
-def test_stored_model_places_users_after_the_deliveries(spark, small_dir, tmp_path):
-    placed = clusters.cluster_model_reuse(spark, small_dir, str(tmp_path))
-    history, model = points_and(shop_rfm(spark, small_dir))[0], load_model(spark, str(tmp_path))
+def test_stored_model_places_users_after_the_deliveries(spark, data_dir, tmp_path):
+    placed = clusters.cluster_model_reuse(spark, data_dir, str(tmp_path))
+    history, model = points_and(shop_rfm(spark, data_dir))[0], load_model(spark, str(tmp_path))
     raw, found = points_and(placed, "cluster")
-    metrics = sql_rows(f"SELECT user_id, recency, frequency, monetary FROM ({UPDATED_USER_RFM})", small_dir)
+    metrics = sql_rows(f"SELECT user_id, recency, frequency, monetary FROM ({UPDATED_USER_RFM})", data_dir)
     assert_same_rows(placed.select("user_id", *RFM_METRICS), metrics)
     assert (brute_force.nearest(brute_force.standardized(raw, by=history), model.scaled_centres()) == found).all()
     assert all(row[5:] == model.centres[row[4]] for row in rows_of(placed))
 
 
-def test_overlap_accounts_for_every_user(spark, small_dir):
-    overlap = clusters.segment_cluster_overlap(spark, small_dir).toPandas()
-    assert overlap.users.sum() == shop_rfm(spark, small_dir).count()
+def test_overlap_accounts_for_every_user(spark, data_dir):
+    overlap = clusters.segment_cluster_overlap(spark, data_dir).toPandas()
+    assert overlap.users.sum() == shop_rfm(spark, data_dir).count()
     for group in ("cluster", "segment"):
         assert np.allclose(overlap.groupby(group)[f"pct_of_{group}"].sum(), 100, atol=0.05)
 

@@ -9,10 +9,12 @@ from footfall.plans import estimates_sql, segments_sql
 from tests.support import assert_matches_sql, rows_of, sql_rows
 
 
-def test_active_users_are_close(spark, large_dir):
-    exact = sorted(sql_rows(estimates_sql.EXACT_ACTIVE_USERS, large_dir))
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+def test_active_users_are_close(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = sorted(sql_rows(estimates_sql.EXACT_ACTIVE_USERS, data_dir))
     expected = [(grain, start, pytest.approx(users, rel=0.03, abs=1)) for grain, start, users in exact]
-    assert rows_of(jobs.approx_active_users(spark, large_dir)) == expected
+    assert rows_of(jobs.approx_active_users(spark, data_dir)) == expected
 
 
 @pytest.mark.parametrize("tables", ["shop_dir", "awkward_dir", "eventless_dir"])
@@ -59,10 +61,12 @@ def test_a_cohort_too_small_for_the_sketches_is_not_missed(spark):
     assert rows_of(sizes) == [("2024-01", 749_999), ("2024-02", 750_000), ("2024-03", 1)]
 
 
-def test_quintile_edges_are_close_in_rank(spark, large_dir):
-    _, *columns = np.array(sql_rows(segments_sql.RFM_METRICS, large_dir)).T
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+def test_quintile_edges_are_close_in_rank(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    _, *columns = np.array(sql_rows(segments_sql.RFM_METRICS, data_dir)).T
     metrics = dict(zip(["recency", "frequency", "monetary"], columns))
-    edges = rows_of(jobs.approx_rfm_edges(spark, large_dir))
+    edges = rows_of(jobs.approx_rfm_edges(spark, data_dir))
     assert len(edges) == 12
     for metric, percentile, edge in edges:
         assert (metrics[metric] < edge).mean() - 0.002 <= percentile / 100 <= (metrics[metric] <= edge).mean() + 0.002

@@ -40,9 +40,9 @@ def test_identical_users_are_never_outliers(spark, users):
     assert rows_of(scored, "anomaly_score", "anomaly") == [(pytest.approx(-0.5), 1)] * users
 
 
-def test_spend_scores_are_near_their_expectation(spark, shop_dir, logged):
-    scored = anomalies.forest_spend_scores(spark, shop_dir)
-    assert_matches_sql(scored.drop("anomaly_score", "anomaly"), USER_ACTIVITY_FEATURES, shop_dir)
+def test_spend_scores_are_near_their_expectation(spark, data_dir, logged):
+    scored = anomalies.forest_spend_scores(spark, data_dir)
+    assert_matches_sql(scored.drop("anomaly_score", "anomaly"), USER_ACTIVITY_FEATURES, data_dir)
     table = np.array(rows_of(scored))
     features, scores, marks = table[:, 1:7], table[:, 7], table[:, 8]
     assert np.abs(scores - brute_force.expected_forest_scores(features)).max() < 0.07
@@ -50,9 +50,9 @@ def test_spend_scores_are_near_their_expectation(spark, shop_dir, logged):
     assert f"total_users={len(table)}" in logged.text
 
 
-def test_report_lists_the_most_unusual_first(spark, shop_dir, tmp_path):
-    found = rows_of(anomalies.forest_anomalies_report(spark, shop_dir, str(tmp_path)), "anomaly_score", "user_id")
-    total, marked, _, used = anomalies.isolation_forest_metrics(spark, shop_dir).first()
+def test_report_lists_the_most_unusual_first(spark, data_dir, tmp_path):
+    found = rows_of(anomalies.forest_anomalies_report(spark, data_dir, str(tmp_path)), "anomaly_score", "user_id")
+    total, marked, _, used = anomalies.isolation_forest_metrics(spark, data_dir).first()
     assert 0 < len(found) == marked <= math.ceil(0.05 * total)
     assert used == ", ".join(ACTIVITY_FEATURES)
     files = sorted((tmp_path / "anomalies_isolation_forest").glob("*.csv"))

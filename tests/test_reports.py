@@ -111,23 +111,23 @@ def test_usable_datasets_are_processed_and_others_skipped(spark, tmp_path, logge
     assert "Dataset web: 4 records, 1 without a valid time" in logged.text
 
 
-def test_dashboard_agrees_with_the_single_analyses(spark, small_dir):
-    *_, events, users, sessions = sql_rows(INGEST_PROFILE, small_dir)[0]
-    conversion = one_value(f"SELECT 100 * min(users) / max(users) FROM ({PURCHASE_FUNNEL})", small_dir)
-    retained = one_value(f"SELECT avg(month_1) FROM ({RETENTION_MATRIX})", small_dir)
-    reviewed = rows_of(dashboard.anomalous_users(spark, small_dir))
+def test_dashboard_agrees_with_the_single_analyses(spark, data_dir):
+    *_, events, users, sessions = sql_rows(INGEST_PROFILE, data_dir)[0]
+    conversion = one_value(f"SELECT 100 * min(users) / max(users) FROM ({PURCHASE_FUNNEL})", data_dir)
+    retained = one_value(f"SELECT avg(month_1) FROM ({RETENTION_MATRIX})", data_dir)
+    reviewed = rows_of(dashboard.anomalous_users(spark, data_dir))
     assert [user for user, by_rules, _ in reviewed if by_rules] == sorted(
-        row[0] for row in sql_rows(SUSPICIOUS_USERS, small_dir)
+        row[0] for row in sql_rows(SUSPICIOUS_USERS, data_dir)
     )
     assert 0 < sum(by_forest for *_, by_forest in reviewed) <= math.ceil(0.05 * users)
     assert_same_rows(
-        dashboard.kpi_summary(spark, small_dir),
+        dashboard.kpi_summary(spark, data_dir),
         [(users, events, conversion, events / sessions, retained, len(reviewed))],
     )
 
-    lost = one_value(f"SELECT drop_off_rate FROM ({PURCHASE_FUNNEL}) WHERE step = 'cart'", small_dir)
-    segment, size = sql_rows(f"{SEGMENT_DISTRIBUTION} ORDER BY users DESC, segment", small_dir)[0]
-    assert [finding for _, finding in rows_of(dashboard.key_insights(spark, small_dir), "position", "finding")] == [
+    lost = one_value(f"SELECT drop_off_rate FROM ({PURCHASE_FUNNEL}) WHERE step = 'cart'", data_dir)
+    segment, size = sql_rows(f"{SEGMENT_DISTRIBUTION} ORDER BY users DESC, segment", data_dir)[0]
+    assert [finding for _, finding in rows_of(dashboard.key_insights(spark, data_dir), "position", "finding")] == [
         f"The first critical drop-off is at cart ({lost:.1f}%)",
         f"The largest segment is {segment} ({size} users)",
         f"Mean retention after one month is {retained:.1f}%",
@@ -140,9 +140,9 @@ def test_dashboard_without_events(spark, eventless_dir):
     assert ("There is no retention data",) in rows_of(dashboard.key_insights(spark, eventless_dir), "finding")
 
 
-def test_whole_analysis_describes_what_it_wrote(spark, small_dir, tmp_path, logged):
+def test_whole_analysis_describes_what_it_wrote(spark, data_dir, tmp_path, logged):
     reloaded, results = str(tmp_path / "reloaded"), tmp_path / "results"
-    csv_round_trip(spark, small_dir, str(tmp_path / "export")).write.parquet(f"{reloaded}/shop_events.parquet")
+    csv_round_trip(spark, data_dir, str(tmp_path / "export")).write.parquet(f"{reloaded}/shop_events.parquet")
     write_files(results, {"rfm_segments/part-stale.csv": "user_id\n1\n"})
     row = run_analysis(spark, str(tmp_path / "export"), str(results)).first()
 

@@ -66,27 +66,34 @@ def test_tiny_and_null_strata_keep_a_row(spark):
     assert rows_of(drawn) == [("big", 899, 44), ("small", 99, 4), (None, 2, 1)]
 
 
-def test_row_sample_of_the_shop_keeps_its_shares(spark, shop_dir):
-    table, drawn = sql_rows("FROM shop_events", shop_dir), rows_of(samples.sample_rows(spark, shop_dir))
-    assert len(drawn) == 10_000 and not Counter(map(repr, drawn)) - Counter(map(repr, table))
+def test_row_sample_of_the_shop_keeps_its_shares(spark, data_dir):
+    table, drawn = sql_rows("FROM shop_events", data_dir), rows_of(samples.sample_rows(spark, data_dir))
+    assert len(drawn) == min(10_000, len(table)) and not Counter(map(repr, drawn)) - Counter(map(repr, table))
     for trait in (lambda row: row[0] and row[0].month, lambda row: row[1], lambda row: row[7]):
         in_table, in_sample = Counter(map(trait, table)), Counter(map(trait, drawn))
         assert all(abs(in_sample[key] / len(drawn) - n / len(table)) <= 0.02 for key, n in in_table.items())
 
 
-def test_user_sample_of_the_shop_has_whole_histories(spark, shop_dir):
-    events, drawn = sql_rows(CLEAN_SHOP_EVENTS, shop_dir), rows_of(samples.sample_users(spark, shop_dir))
+def test_awkward_rows_are_drawn_unchanged(spark, awkward_dir):
+    table = Counter(map(repr, sql_rows("FROM shop_events", awkward_dir)))
+    drawn = Counter(map(repr, rows_of(samples.sample_rows(spark, awkward_dir, table.total() - 3))))
+    assert (table - drawn).total() == 3 and not drawn - table
+
+
+def test_user_sample_of_the_shop_has_whole_histories(spark, data_dir):
+    events, drawn = sql_rows(CLEAN_SHOP_EVENTS, data_dir), rows_of(samples.sample_users(spark, data_dir))
     everyone, chosen = (Counter(row[7] for row in rows) for rows in (events, drawn))
-    assert len(chosen) == 1000
+    assert len(chosen) == min(1000, len(everyone))
     assert_same_rows(drawn, [row for row in events if row[7] in chosen])
     assert brute_force.ks_statistic(list(everyone.values()), list(chosen.values())) < 0.05
 
 
-def test_stratified_sample_of_the_shop_fills_each_quota(spark, shop_dir):
-    sizes = {row[0]: row[-1] for row in sql_rows(CLUSTER_PROFILE, shop_dir)}
-    sample = samples.sample_stratified(spark, shop_dir)
+def test_stratified_sample_of_the_shop_fills_each_quota(spark, data_dir):
+    sizes = {row[0]: row[-1] for row in sql_rows(CLUSTER_PROFILE, data_dir)}
+    cap = sum(sizes.values()) // 2
+    sample = samples.sample_stratified(spark, data_dir, cap)
     drawn = sample.groupBy("cluster", "cluster_size").agg(F.count_distinct("user_id"))
-    assert_same_rows(drawn, [(cluster, n, max(1, 1000 * n // sum(sizes.values()))) for cluster, n in sizes.items()])
+    assert_same_rows(drawn, [(cluster, n, max(1, cap * n // sum(sizes.values()))) for cluster, n in sizes.items()])
 
 
 @pytest.mark.parametrize(

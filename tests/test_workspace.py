@@ -1,10 +1,16 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
+from footfall.operators.forest import average_path
+from footfall.operators.kmeans import nearest_centre
 from footfall.session import run_together
+from footfall.tasks import as_matrix
 from footfall.workspace import materialize, scratch_table, shared_folder
 
 
@@ -41,3 +47,9 @@ def test_concurrent_jobs_keep_their_order_and_errors(spark):
     assert run_together(spark, [spark.range(n).count for n in range(10)]) == list(range(10))
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0])
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([nearest_centre, average_path, as_matrix])
+    load = "import pickle, sys; sys.modules['footfall'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)
