@@ -41,8 +41,13 @@ COLUMN_TYPES = {
 # Narrower than a cast to double, which would also take Java literals such as "5f" and "0x1p3".
 NUMBER_TEXT = r"\A\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*\z"
 
-# Quotes are escaped by doubling. Spark's defaults would trim text and cut times to milliseconds.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes are escaped by doubling. Spark's defaults would trim text, drop NULs and cut times to milliseconds.
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",

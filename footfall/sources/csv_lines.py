@@ -44,11 +44,17 @@ def split_records(spark: SparkSession, paths: Sequence[str], encoding: str) -> D
 
     stands_alone = F.expr("toggles = 0 AND seen % 2 = 0")
     text = F.expr(r"array_join(sort_array(collect_list(struct(block, line, record))).record, '\n')")
-    complaint = F.format_string("Unbalanced quotes in %s; raise whole_file_bytes to read it in one piece", "file_path")
     joined = (
         data.where(~stands_alone)
         .groupBy("file_path", F.expr("(seen + 1) div 2"))
-        .agg(F.when(text.rlike(WELL_QUOTED_RECORD), text).otherwise(F.raise_error(complaint)).alias("record"))
+        .agg(F.when(text.rlike(WELL_QUOTED_RECORD), text).otherwise(_refuse("Unbalanced quotes")).alias("record"))
     )
     records = data.where(stands_alone).select("file_path", "record").union(joined.select("file_path", "record"))
-    return records.withColumn("record", F.rtrim("record", F.lit("\r"))).where("trim(record) != ''")
+    # from_csv would take this non-character for the end of the record.
+    checked = F.when(F.col("record").contains("\uffff"), _refuse("U+FFFF")).otherwise(F.rtrim("record", F.lit("\r")))
+    return records.withColumn("record", checked).where("trim(record) != ''")
+
+
+def _refuse(problem: str) -> Column:
+    advice = f"{problem} in %s; raise whole_file_bytes to read it in one piece"
+    return F.raise_error(F.format_string(advice, "file_path"))

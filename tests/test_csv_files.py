@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -131,6 +132,14 @@ def test_written_values_load_back_unchanged(spark, tmp_path, encoding):
     assert rows_of(load_csv(spark, str(tmp_path / "new" / "out"), CsvOptions(encoding))) == expected
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1, 2**30])
+def test_every_short_mix_of_special_characters_loads_back(spark, tmp_path, whole_file_bytes):
+    texts = ["".join(mix) for length in (1, 2, 3) for mix in product('a ,"\\\r\n\t#\0', repeat=length)]
+    rows = list(zip(texts, reversed(texts)))
+    write_csv(frame(spark, rows, "x string, y string"), str(tmp_path))
+    assert_same_rows(load_csv(spark, str(tmp_path), CsvOptions(whole_file_bytes=whole_file_bytes)), rows)
+
+
 def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
     write_files(tmp_path, {"flat.csv": 'a,b\n1,"x, ""y"""\n', "tall.csv": 'a,b\n1,"x\ny"\n'})
     files = inspect_files(spark, find_csv_files(spark, str(tmp_path)).paths).values()
