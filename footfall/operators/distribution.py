@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import join_null_safe
+from footfall.frames import stack
 from footfall.workspace import materialize
 
 
@@ -41,28 +41,27 @@ def value_distribution(df: DataFrame, by: Sequence[str] = (), weight: str | None
     ranges = Window.partitionBy(*by).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("values"))
-        .select(
-            *by,
-            "_range",
-            F.sum("n").over(earlier).alias("_n_before"),
-            F.sum("values").over(earlier).alias("_values_before"),
-            F.sum("n").over(every).alias("n_total"),
-            F.sum("values").over(every).alias("distinct_values"),
-        )
+    sizes = ranged.groupBy(*by, "_range").agg(F.sum("n").alias("n"), F.count("*").alias("values"))
+    carried_over = sizes.withColumns(
+        {
+            "n": F.sum("n").over(earlier),
+            "values": F.sum("values").over(earlier),
+            "n_total": F.sum("n").over(every),
+            "distinct_values": F.sum("values").over(every),
+        }
     )
-    within = Window.partitionBy(*by, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return join_null_safe(ranged, offsets, [*by, "_range"]).select(
+    # Having no value, a range's carry-over sorts first and starts its running totals.
+    so_far = Window.partitionBy(*by, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = stack([carried_over, ranged.withColumn("values", F.lit(1))]).select(
         *by,
         "value",
         "n",
-        (F.expr("coalesce(_n_before, 0) - n") + F.sum("n").over(within)).alias("n_below"),
-        "n_total",
-        (F.expr("coalesce(_values_before, 0)") + F.row_number().over(within)).alias("value_rank"),
-        "distinct_values",
+        (F.sum("n").over(so_far) - F.col("n")).alias("n_below"),
+        F.max("n_total").over(so_far).alias("n_total"),
+        F.sum("values").over(so_far).alias("value_rank"),
+        F.max("distinct_values").over(so_far).alias("distinct_values"),
     )
+    return running.where("value IS NOT NULL")
 
 
 def quantile(share: float) -> Column:

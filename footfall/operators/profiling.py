@@ -30,7 +30,7 @@ def profile_log(events: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     """One row: the size, users and time range of an uncleaned log, and its size once cleaned."""
     rows, *times = load_figures()
     raw = events.agg(rows, F.count_distinct("user_id").alias("raw_users"), *times)
-    cleaned = user_session_totals(clean(events), gap).selectExpr(
+    cleaned = user_session_totals(clean(events, keep=()), gap).selectExpr(
         "coalesce(sum(total_events), 0) AS clean_rows",
         "count(*) AS clean_users",
         "coalesce(sum(total_sessions), 0) AS sessions",
