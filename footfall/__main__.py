@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import logging
 import sys
 from collections.abc import Sequence
 
@@ -11,7 +10,7 @@ from footfall.operators.funnels import PURCHASE_FUNNEL
 from footfall.operators.sessions import session_gap
 from footfall.plans.clusters import MAX_REPORTED_CLUSTERS
 from footfall.plans.full_analysis import AnalysisSettings, run_analysis
-from footfall.reporting import log_summary
+from footfall.reporting import log_summary, log_to_console
 from footfall.session import build_session
 from footfall.sources.csv_files import CsvOptions
 from footfall.sources.schema import MissingColumnsError
@@ -40,8 +39,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("footfall").setLevel(logging.INFO)
+    log_to_console()
     settings = AnalysisSettings(
         csv=CsvOptions(arguments.encoding, dict(arguments.alias)),
         steps=arguments.steps,

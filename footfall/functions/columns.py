@@ -34,6 +34,6 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({', '.join(arguments)})")
 
 
-def fingerprint(names: Sequence[str]) -> dict[str, Column]:
+def fingerprint(names: Sequence[str], prefix: str = "_hash") -> dict[str, Column]:
     """Two columns that stand in for these when rows are compared: 128 bits, too many to collide by chance."""
-    return {f"_hash_{seed}": row_hash(names, seed) for seed in (0, 1)}
+    return {f"{prefix}_{seed}": row_hash(names, seed) for seed in (0, 1)}

@@ -95,7 +95,7 @@ class EventLog:
             (F.col(MONTH) == month) & F.col("timestamp").between(time_literal(first), time_literal(last))
             for month, first, last, _ in spans
         ]
-        hashes = fingerprint(self._schema.names)
+        hashes = fingerprint(self._schema.names, "_event")
         arrived = events.withColumns(hashes)
         stored = self._table.read().where(reduce(or_, overlaps)).withColumns(hashes)
         if sum(count for *_, count in spans) <= MAX_BROADCAST_ROWS:

@@ -58,13 +58,19 @@ def clean(events: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     This shuffle is the main cost of most analyses. One that needs only ``user_id``, ``timestamp`` and the
     columns in ``keep`` can say so: the others are then compared by their fingerprint, and never shuffled.
     """
-    valid = nan_to_null(drop_invalid(events))
     if keep is None:
-        return valid.distinct()
-    kept = ["user_id", "timestamp", *keep]
-    others = [name for name in events.columns if name not in kept]
-    hashes = fingerprint(others)
-    return valid.withColumns(hashes).drop(*others).distinct().drop(*hashes)
+        return drop_repeats(drop_invalid(events))
+    condensed = condense(events, keep)
+    return condensed.distinct().select([named(name) for name in condensed.columns if name in events.columns])
+
+
+def condense(events: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The valid events, with a fingerprint in place of all columns but the user, the time and those in ``keep``.
+
+    Rows are repeats afterwards if they were before. This needs no shuffle, so it works on streams too.
+    """
+    others = [name for name in events.columns if name not in ("user_id", "timestamp", *keep)]
+    return nan_to_null(drop_invalid(events)).withColumns(fingerprint(others)).drop(*others)
 
 
 def removed_rows(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.incremental.event_log import EventLog
 from footfall.incremental.tables import BATCH
 from footfall.incremental.views import ClusterView, FraudView, FunnelView, SessionView, StoredView, VolumeView
-from footfall.operators.cleaning import add_calendar
+from footfall.operators.cleaning import add_calendar, condense
 from footfall.operators.cluster_model import ClusterModel
 from footfall.plans.inputs import STANDING_MODEL, clean_shop_events
 from footfall.sources.schema import with_export_names
@@ -92,5 +92,6 @@ def _store(stream: DataFrame, folder: str, *views: StoredView) -> EventLog:
 
 
 def _catch_up(spark: SparkSession, data_dir: str, folder: str, view: StoredView) -> DataFrame:
-    _store(event_stream(spark, data_dir, "shop_events"), folder, view)
+    """This log only has to recognize repeats and feed the view, so it holds the events condensed."""
+    _store(condense(event_stream(spark, data_dir, "shop_events"), ["event_type", "price"]), folder, view)
     return view.read()

@@ -12,6 +12,12 @@ from footfall.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
+def log_to_console() -> None:
+    """Show this package's progress messages, without those of the libraries under it."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+
+
 def write_report(df: DataFrame, name: str, output_dir: str | None) -> None:
     """Write ``df`` as headed CSV to ``output_dir/name``, replacing earlier output."""
     path = f"{output_dir or new_folder(df.sparkSession, 'reports')}/{name}"

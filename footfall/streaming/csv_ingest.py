@@ -66,9 +66,10 @@ class CsvIngest:
         return start_batches(arrivals.select("path"), self._take, self._folder, interval)
 
     def _take(self, batch: int, arrivals: DataFrame) -> None:
-        layouts = inspect_files(self._spark, [row.path for row in arrivals.collect()], self._options)
-        complete = [path for path, layout in layouts.items() if not missing_columns(layout.columns)]
-        files = arrivals.select(self._relative("path"), F.col("path").isin(complete).alias("schema_valid"))
+        paths = [row.path for row in arrivals.collect()]
+        layouts = inspect_files(self._spark, paths, self._options)
+        lacking = [path for path in paths if path not in layouts or missing_columns(layouts[path].columns)]
+        files = arrivals.select(self._relative("path"), (~F.col("path").isin(lacking)).alias("schema_valid"))
         records = self._judged(read_text_fields(self._spark, layouts, self._options)).persist()
         try:
             self.events.write(batch, records.where("record IS NULL").drop("record"))

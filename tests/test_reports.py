@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from footfall.__main__ import main
+from footfall.plans import __main__ as single_jobs
 from footfall.plans import anomalies, cohorts, dashboard, exports, funnels, segments, volume
 from footfall.plans.anomalies_sql import PRICE_ANOMALIES, SUSPICIOUS_USERS
 from footfall.plans.cohorts_sql import RETENTION_MATRIX
@@ -15,6 +16,7 @@ from footfall.plans.funnels_sql import PURCHASE_FUNNEL
 from footfall.plans.preparation import csv_round_trip
 from footfall.plans.preparation_sql import INGEST_PROFILE
 from footfall.plans.segments_sql import SEGMENT_DISTRIBUTION
+from tests.jobs import JOBS_WITH_SQL
 from tests.support import assert_same_rows, at, rows_of, sql_rows, write_files
 
 RESULTS = {
@@ -187,3 +189,14 @@ def test_command_line_explains_unusable_input(spark, tmp_path, capsys, configure
         assert main([str(tmp_path / folder), str(tmp_path / "out")]) == 1
         assert complaint in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
+
+
+def test_command_line_lists_and_runs_single_jobs(spark, small_dir, tmp_path, capsys, configure):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    assert set(JOBS_WITH_SQL) < set(single_jobs.find_jobs().values())
+    with pytest.raises(SystemExit):
+        single_jobs.main(["--help"])
+    assert "Users per segment, largest first." in " ".join(capsys.readouterr().out.split())
+
+    assert single_jobs.main(["funnel_report", small_dir, "--to", str(tmp_path), "--save", str(tmp_path / "saved")]) == 0
+    assert len(written(tmp_path / "funnel_analysis")) == spark.read.parquet(str(tmp_path / "saved")).count() == 3
