@@ -5,11 +5,12 @@ import pytest
 
 from footfall.session import build_session
 from tests.awkward_tables import write_tables
+from tests.support import AS_IF_LARGE
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
     # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "America/New_York",
 }
@@ -39,8 +40,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Keep Spark from merging partitions and broadcasting, as it would for inputs this small."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

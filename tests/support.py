@@ -17,6 +17,9 @@ EVENTS = "user_id bigint, event_type string, timestamp timestamp_ntz"
 PRICED_EVENTS = f"{EVENTS}, price double"
 RFM = "user_id bigint, recency bigint, frequency bigint, monetary double"
 
+# Keeps Spark from merging partitions and broadcasting, as it would for inputs this small.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 NEW_YEAR = datetime(2024, 1, 1)
 
 

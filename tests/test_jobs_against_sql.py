@@ -1,26 +1,34 @@
 """Each job against an independent statement of its result, on realistic, awkward and empty logs."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.jobs import JOBS_WITH_SQL
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
-
-each_job = pytest.mark.parametrize("job", JOBS_WITH_SQL, ids=lambda job: job.__name__)
+from tests.support import AS_IF_LARGE, assert_same_rows, sql_rows, table_rows
 
 
-@each_job
-def test_on_the_shop_tables(spark, shop_dir, job):
-    result = job(spark, shop_dir)
-    expected = sql_rows(JOBS_WITH_SQL[job], shop_dir, result.columns)
-    assert expected
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module", params=["shop_dir", "awkward_dir", "eventless_dir"])
+def runs(request, spark):
+    """The selected jobs, run side by side on one set of tables. The awkward rows are spread over partitions."""
+    tables, session = request.param, spark.newSession()
+    folder = request.getfixturevalue(tables)
+    if tables == "awkward_dir":
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
 
+    def run(job):
+        return job(session, folder).toArrow()
 
-@each_job
-def test_on_awkward_rows_spread_over_partitions(spark, awkward_dir, as_if_large, job):
-    assert_matches_sql(job(spark, awkward_dir), JOBS_WITH_SQL[job], awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return tables, folder, {case["job"]: pool.submit(run, case["job"]) for case in cases if case["runs"] == tables}
 
 
-@each_job
-def test_without_events(spark, eventless_dir, job):
-    assert_matches_sql(job(spark, eventless_dir), JOBS_WITH_SQL[job], eventless_dir)
+@pytest.mark.parametrize("job", JOBS_WITH_SQL, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(runs, job):
+    tables, folder, results = runs
+    result = results[job].result()
+    expected = sql_rows(JOBS_WITH_SQL[job], folder, result.column_names)
+    assert expected or tables != "shop_dir"
+    assert_same_rows(table_rows(result), expected)
