@@ -206,8 +206,6 @@ def _cluster_sums(
         sums = np.zeros((bounds[-1], len(fields)))
         for batch in batches:
             points, weights = as_matrix(batch, features), batch["weight"].to_numpy()
-            if not np.isfinite(points).all():
-                raise ValueError(f"K-means needs finite values in {', '.join(features)}")
             sums += np.vstack([_measure(points, weights, *candidate) for candidate in candidates])
         yield pa.record_batch([np.arange(len(sums)), *sums.T], ["slot", *fields])
 

@@ -19,7 +19,10 @@ def ship_with_tasks(module_name: str) -> None:
 
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Arrow columns as a float matrix with one row per record."""
-    return np.column_stack([np.asarray(rows.column(name), dtype=np.float64) for name in columns])
+    matrix = np.column_stack([np.asarray(rows.column(name), dtype=np.float64) for name in columns])
+    if not np.isfinite(matrix).all():
+        raise ValueError(f"Missing or infinite values in {', '.join(columns)}")
+    return matrix
 
 
 def fan_out(sample: DataFrame, tasks: int, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from footfall.operators import kmeans
 from footfall.operators.cluster_model import ClusterModel, assign, load_model, save_model
@@ -65,6 +66,26 @@ def test_fit_on_shapeless_data_is_good_stable_and_independent_of_partitioning(sp
     assert kmeans.fit_kmeans(users.repartition(3)).model.centres == fit.model.centres
 
 
+def test_losing_the_cached_points_between_iterations_changes_nothing(spark, monkeypatch):
+    users, start = users_at(spark, planted([50] * 4)), [(0, 0, 0), (1, 1, 1), (2, 2, 2)]
+    undisturbed, one_pass = kmeans.refine_centres(users, start), kmeans._cluster_sums
+
+    def pass_after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(kmeans, "_cluster_sums", pass_after_a_loss)
+    assert kmeans.refine_centres(users, start).model == undisturbed.model
+
+
+def test_unusable_input_is_explained(spark):
+    users = frame(spark, [(1, 1, 1, 1.0), (2, 2, None, 2.0)], RFM)
+    with pytest.raises(PythonException, match="Missing or infinite values"):
+        kmeans.fit_kmeans(users)
+    with pytest.raises(ValueError, match="starts at 3"):
+        sweep_cluster_counts(users, max_clusters=2)
+
+
 def test_sweep_finds_the_planted_number(spark):
     candidates = sweep_cluster_counts(users_at(spark, planted([50] * 4)), max_clusters=6)
     assert [each.n_clusters for each in candidates] == [3, 4, 5, 6]
