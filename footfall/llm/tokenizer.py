@@ -79,7 +79,7 @@ class Encoder:
         cut[text_offsets] = True
         if self._by_word:
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            gaps = gaps[self._starts_word[data[gaps + 1]]]
+            gaps = gaps[self._starts_word[data[gaps + 1]] & ~cut[gaps + 1]]
             cut[gaps] = True
             cut[gaps[data[gaps] == ord("\n")] + 1] = True
         return np.flatnonzero(cut)
