@@ -7,16 +7,30 @@ checksums, by which two runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, line_dedup, packing, token_store
+from footfall.llm import (
+    chat_template,
+    decontamination,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    packing,
+    quality,
+    reply_trees,
+    search,
+    token_store,
+    warc,
+)
 from footfall.llm.tokenizer import vocabulary_file
+from footfall.sources.files import Store
 from footfall.sources.tables import read_table
 from footfall.workspace import new_folder
 
 STORE_VOCABULARY, STORE_END_ID = "word_bpe_49k.json", 1
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
+FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +47,39 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group it belongs to through links of 75% similarity in five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document whose id is divisible by 100, the ten best BM25 matches of its whole text in the corpus."""
+    docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "index")
+    try:
+        search.write_index(docs, folder)
+        return search.search(folder, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+    finally:
+        Store(spark, folder).remove(folder)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out of training."""
+    score = quality.quality_score(spark, quality_model(spark, data_dir))
+    scored = read_table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier, fitted on the labels that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def held_out() -> Column:
+    """Whether ``doc_id`` falls into the quarter that is kept for measuring the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones within two edits, and how many those were."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -57,12 +104,59 @@ def stored_tokens(
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece of a document lies."""
-    return pack_and_list(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_and_list(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def pack_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packed_pieces`` for any documents."""
+    """``packed_pieces`` for any documents, with each piece's ``ids``."""
     sequences = packing.pack_sequences(docs, vocabulary_file(PACKING_VOCABULARY, tokenizer_dir), PACKING_END_ID)
     return packing.sequence_pieces(sequences).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
+def check_formatting(turns: DataFrame) -> DataFrame:
+    """Format flat conversations for training, parse the result again, and sum up each one's turns and loss mask."""
+    template = chat_template.ChatTemplate()
+    formatted = chat_template.format_paths(reply_trees.best_paths(reply_trees.as_reply_chains(turns)), template)
+    read_back = formatted.select(
+        "conv_id",
+        template.parse(F.col("text")).alias("turns"),
+        F.array_join(template.loss_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives that store each payload once, and read back what each record holds."""
+    folder = archive_dir or new_folder(spark, "archives")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = warc.record_summaries(warc.read_warc(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its license phrases (``base``), all its labels, and its best containment of a notice."""
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
     )
