@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +28,10 @@ from footfall.llm.batches import (
     split_words,
     translate_bytes,
 )
-from footfall.llm.shared_files import locate, unused_folder
+from footfall.llm.shared_files import unused_folder
 from footfall.llm.text import ids_and_texts, text_or_empty
 from footfall.llm.wand import Postings, Searcher
+from footfall.sources.arrow_files import file_sizes, open_input
 from footfall.sources.files import Store, escape_glob
 from footfall.tasks import ship_with_tasks
 from footfall.workspace import materialize, new_folder
@@ -200,11 +200,10 @@ def _open_shard(shard: dict[str, pa.Scalar], bm25: Bm25, mean_length: float) ->
 
 
 def _query_blocks(folder: str) -> Iterator[pa.RecordBatch]:
-    files, path = locate(folder)
-    for entry in files.get_file_info(FileSelector(path)):
-        if entry.extension == "parquet":
-            with pq.ParquetFile(entry.path, filesystem=files) as file:
-                yield from file.iter_batches(QUERIES_PER_BLOCK, use_threads=False)
+    for address in file_sizes(folder):
+        if address.endswith(".parquet"):
+            with open_input(address) as file:
+                yield from pq.ParquetFile(file).iter_batches(QUERIES_PER_BLOCK, use_threads=False)
 
 
 def _answer_block(searcher: Searcher, doc_ids: pa.Array, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:

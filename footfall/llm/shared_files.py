@@ -1,17 +1,15 @@
-"""Files that tasks read and write themselves, in any store that both Spark and PyArrow can reach."""
+"""Files that tasks write themselves, in any store that both Spark and PyArrow can reach."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from footfall.sources.arrow_files import locate
 from footfall.sources.files import Store
 from footfall.tasks import ship_with_tasks
 
@@ -26,11 +24,6 @@ def unused_folder(spark: SparkSession, folder: str) -> str:
     return store.qualified(folder)
 
 
-def locate(address: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a full address as Hadoop writes it."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", address), safe="/:@"))
-
-
 @contextmanager
 def atomic_output(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when complete, so a repeated task replaces it and a lost one leaves none."""
@@ -43,10 +36,4 @@ def atomic_output(address: str) -> Iterator[pa.NativeFile]:
     files.move(unfinished, path)
 
 
-def open_input(address: str) -> pa.NativeFile:
-    """Open a file for reading at any position."""
-    files, path = locate(address)
-    return files.open_input_file(path)
-
-
 ship_with_tasks(__name__)

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import BATCH_ROWS, bounded_batches, cut_bytes, offsets_of, run_starts
 from footfall.llm.elias_fano import EliasFano
-from footfall.llm.shared_files import atomic_output, open_input, unused_folder
+from footfall.llm.shared_files import atomic_output, unused_folder
 from footfall.llm.text import ids_and_texts
 from footfall.llm.tokenizer import Encoder
+from footfall.sources.arrow_files import open_input
 from footfall.sources.files import Store, escape_glob
 from footfall.tasks import ship_with_tasks
 

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.frames import broadcast_if_small
-from footfall.llm.shared_files import BUFFER_BYTES, atomic_output, open_input, unused_folder
+from footfall.llm.shared_files import BUFFER_BYTES, atomic_output, unused_folder
 from footfall.llm.text import text_or_empty
 from footfall.llm.warc_format import Chunk, base32, header_block, read_chunks, write_record
+from footfall.sources.arrow_files import open_input
 from footfall.sources.files import Store, escape_glob
 from footfall.tasks import ship_with_tasks
 from footfall.workspace import materialize

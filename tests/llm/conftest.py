@@ -1,24 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
-
-
-@pytest.fixture
-def stored_plans(spark, monkeypatch):
-    """The plans of all tables that a test checkpoints or writes as Parquet."""
-    plans, frame_type = [], type(spark.range(0))
-
-    def recording(action, table_of):
-        def run(self, *arguments, **options):
-            plans.append(table_of(self)._jdf.queryExecution().executedPlan().toString())
-            return action(self, *arguments, **options)
-
-        return run
-
-    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda df: df))
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
-    return plans
 
 
 @pytest.fixture
