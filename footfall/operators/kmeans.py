@@ -3,9 +3,9 @@
 Choosing among eight cluster counts with ten starts each takes eighty fits. MLlib would run them one after
 another, with a Spark job per iteration of each. Here a fit has two phases:
 
-1. Every start is seeded in its own task, on a small weighted sample that favours far-out points
-   (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018), by greedy
-   k-means++ (Arthur and Vassilvitskii, 2007).
+1. K-means|| (Bahmani and others, "Scalable K-Means++", 2012) draws candidate centres from all users, in rounds
+   that favour those far from the candidates so far, and weighs each by the users nearest to it. Every start
+   picks its seeds among the candidates, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
 2. Lloyd iterations then run on all users. One Spark job advances every unsettled start: tasks add up their
    points per cluster, Spark adds up the tasks, and only those sums leave the cluster.
 """
@@ -25,18 +25,18 @@ from footfall.functions.columns import DEFAULT_SEED, uniform_hash
 from footfall.operators.cluster_model import ClusterModel
 from footfall.operators.rfm import RFM_METRICS
 from footfall.operators.scaling import Scaling, fit_scaling
-from footfall.tasks import as_matrix, fan_out, ship_with_tasks
+from footfall.tasks import as_matrix, ship_with_tasks
 from footfall.workspace import materialize
 
 STARTS = 10
 MAX_ITERATIONS = 300
 
-# A start has settled once an iteration moves at most this share of the users to another cluster.
-SETTLED_SHARE = 0.005
+# A start has settled once the squares of its centres' next moves add up to no more than this, in scaled units.
+TOLERANCE = 1e-4
+ROUNDING_NOISE = 1e-24
 
-# The seeding sample is expected to hold between one and three times this many points.
-SEEDING_POINTS = 4096
-SEEDING_ITERATIONS = 100
+SEEDING_ROUNDS = 4
+CANDIDATES_PER_ROUND = 256
 
 # The sums of up to this many tasks are collected as they are, which saves every iteration a shuffle.
 MAX_UNMERGED_TASKS = 32
@@ -62,9 +62,10 @@ def fit_kmeans(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = DEFAULT_SEED,
+    tolerance: float = TOLERANCE,
 ) -> KMeansFit:
     """The best of ``starts`` fits on the standardized features. Clusters are numbered in order of their centres."""
-    return fit_many(users, [n_clusters], features, starts, max_iterations, seed)[n_clusters]
+    return fit_many(users, [n_clusters], features, starts, max_iterations, seed, tolerance)[n_clusters]
 
 
 def fit_many(
@@ -74,6 +75,7 @@ def fit_many(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = DEFAULT_SEED,
+    tolerance: float = TOLERANCE,
 ) -> dict[int, KMeansFit]:
     """``fit_kmeans`` for several cluster counts at once. ``users`` is read twice and is best materialized."""
     cluster_counts = list(cluster_counts)
@@ -82,7 +84,7 @@ def fit_many(
     scaling = fit_scaling(users, features)
     with _weighted_points(users, scaling) as points:
         seeded = _seed_starts(points, scaling, cluster_counts, starts, seed)
-        fits = _iterate(points, scaling, seeded, max_iterations, SETTLED_SHARE)
+        fits = _iterate(points, scaling, seeded, max_iterations, tolerance)
     return {k: _best([fit for fit in fits if len(fit.sizes) == k]) for k in cluster_counts}
 
 
@@ -99,7 +101,7 @@ def refine_centres(
     scaling = fit_scaling(users, features)
     start = ClusterModel(scaling, tuple(map(tuple, centres))).scaled_centres()
     with _weighted_points(users, scaling) as points:
-        return _iterate(points, scaling, [start], max_iterations, settled_share=0.0)[0]
+        return _iterate(points, scaling, [start], max_iterations, ROUNDING_NOISE)[0]
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -128,29 +130,46 @@ def _seed_starts(
     points: DataFrame, scaling: Scaling, cluster_counts: Sequence[int], starts: int, seed: int
 ) -> list[np.ndarray]:
     """Scaled starting centres for every cluster count; starts that arrive at the same centres count once."""
+    candidates = np.zeros((1, len(scaling.features)))
+    for draw in range(SEEDING_ROUNDS):
+        drawn = _draw_far_points(points, scaling, candidates, max(CANDIDATES_PER_ROUND, *cluster_counts), seed + draw)
+        candidates = np.vstack([candidates, drawn])
+    sums = _cluster_sums(_scaled(points, scaling), scaling.features, {0: candidates})[0]
+    if not len(sums := sums[sums[:, 0] > 0]):
+        return [np.zeros((k, len(scaling.features))) for k in cluster_counts]
+
+    # Each candidate stands for its users at their mean, less the last digits, which vary with the order of summing.
+    means, weights = (sums[:, 2:] / sums[:, :1]).round(9), sums[:, 0]
+    found = [_seed(means, weights, k, np.random.default_rng([seed, start, k])) for k in cluster_counts for start in range(starts)]
+    return [np.array(centres) for centres in sorted({tuple(sorted(map(tuple, each.round(12)))) for each in found})]
+
+
+def _draw_far_points(points: DataFrame, scaling: Scaling, candidates: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Draw ``count`` scaled points, with odds in proportion to their users' squared distance from the candidates.
+
+    Every point runs an exponential race at that rate, which needs no total and is the same on any partitioning.
+    """
     features = scaling.features
-    distinct, users = points.agg(F.count("*"), F.sum("weight")).first()
-    if not distinct:
-        return [np.zeros((k, len(features))) for k in cluster_counts]
 
-    remoteness = sum(column * column for column in scaling.columns()) / len(features)
-    importance = F.greatest(F.col("weight") * F.greatest(remoteness, F.lit(1.0)) / users, F.lit(1 / distinct))
-    chance = F.least(importance * SEEDING_POINTS, F.lit(1.0))
-    sample = points.where(uniform_hash(seed, *features) < chance).select(
-        *scaling.columns(), (F.col("weight") / chance).alias("weight")
-    )
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = as_matrix(batch, features)
+            speed = ((rows - candidates[nearest_centre(rows, candidates)]) ** 2).sum(axis=1) * batch["luck"].to_numpy()
+            fastest = np.argsort(-speed)[:count]
+            yield batch.select(features).append_column("speed", pa.array(speed)).take(fastest[speed[fastest] > 0])
+
+    luck = (F.col("weight") / -F.log(uniform_hash(seed, *features))).alias("luck")
+    scaled = points.select(*scaling.columns(), luck)
+    winners = scaled.mapInArrow(race, scaled.withColumnRenamed("luck", "speed").schema)
+    return np.array(winners.orderBy(F.desc("speed"), *features).limit(count).collect()).reshape(-1, len(features) + 1)[:, :-1]
 
-    def seed_start(start: int, rows: pa.Table) -> pa.Table:
-        sampled, weights = as_matrix(rows, features), rows["weight"].to_numpy()
-        found = [_seed(sampled, weights, k, np.random.default_rng([seed, start, k])) for k in cluster_counts]
-        return pa.table({"centres": [sorted(centres.round(12).tolist()) for centres in found]})
 
-    found = fan_out(sample, starts, seed_start, "centres array<array<double>>").collect()
-    return [np.array(centres) for centres in sorted({tuple(map(tuple, row.centres)) for row in found})]
+def _scaled(points: DataFrame, scaling: Scaling) -> DataFrame:
+    return points.select(*scaling.columns(), F.col("weight").cast("double"))
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ on a weighted sample, followed by Lloyd iterations on that sample."""
+    """Greedy k-means++ on the weighted candidates, followed by Lloyd iterations on them."""
     chosen, gaps = [], np.full(len(points), np.inf)
     for _ in range(k):
         odds = weights * gaps if chosen and gaps.any() else weights
@@ -161,7 +180,7 @@ def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
         gaps = outcomes[best]
 
     centres = np.array(chosen)
-    for _ in range(SEEDING_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         sums = _sum_by_cluster(nearest_centre(points, centres), k, [weights, *(points.T * weights)])
         centres, before = _cluster_means(centres, sums[:, 0], sums[:, 1:]), centres
         if np.array_equal(centres, before):
@@ -170,43 +189,36 @@ def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
 
 
 def _iterate(
-    points: DataFrame, scaling: Scaling, starts: Sequence[np.ndarray], max_iterations: int, settled_share: float
+    points: DataFrame, scaling: Scaling, starts: Sequence[np.ndarray], max_iterations: int, tolerance: float
 ) -> list[KMeansFit]:
     """Lloyd's algorithm on all points, for all starts side by side."""
-    scaled = points.select(*scaling.columns(), F.col("weight").cast("double"))
-    running = {start: (centres, None) for start, centres in enumerate(starts)}
-    fits = {}
+    scaled, running, fits = _scaled(points, scaling), dict(enumerate(starts)), {}
     for iteration in range(max_iterations + 1):
         for start, sums in _cluster_sums(scaled, scaling.features, running).items():
-            centres, _ = running.pop(start)
-            sizes, moved, inertia = sums[:, 0], sums[:, 1].sum(), sums[:, 2].sum()
-            settled = bool(moved <= settled_share * sizes.sum())
+            centres, sizes = running.pop(start), sums[:, 0]
+            moved = _cluster_means(centres, sizes, sums[:, 2:])
+            settled = bool(((moved - centres) ** 2).sum() <= tolerance)
             if settled or iteration == max_iterations:
                 model = ClusterModel.from_scaled(scaling, centres)
-                fits[start] = KMeansFit(model, tuple(map(int, sizes)), float(inertia), settled)
+                fits[start] = KMeansFit(model, tuple(map(int, sizes)), float(sums[:, 1].sum()), settled)
             else:
-                running[start] = (_cluster_means(centres, sizes, sums[:, 3:]), centres)
+                running[start] = moved
         if not running:
             break
     return [fits[start] for start in sorted(fits)]
 
 
-def _cluster_sums(
-    scaled: DataFrame, features: Sequence[str], running: dict[int, tuple[np.ndarray, np.ndarray | None]]
-) -> dict[int, np.ndarray]:
-    """One pass over the points for each start's ``(centres, previous centres)``.
-
-    Returns a row per cluster: its users, those new to it, their squared distance, and their feature sums.
-    """
-    fields = ["users", "moved", "inertia", *[f"sum_{position}" for position in range(len(features))]]
+def _cluster_sums(scaled: DataFrame, features: Sequence[str], running: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """One pass for each start's centres. A cluster's row has its users, their squared distance and feature sums."""
+    fields = ["users", "inertia", *[f"sum_{position}" for position in range(len(features))]]
     candidates = list(running.values())
-    bounds = np.cumsum([len(centres) for centres, _ in candidates])
+    bounds = np.cumsum(list(map(len, candidates)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((bounds[-1], len(fields)))
         for batch in batches:
             points, weights = as_matrix(batch, features), batch["weight"].to_numpy()
-            sums += np.vstack([_measure(points, weights, *candidate) for candidate in candidates])
+            sums += np.vstack([_measure(points, weights, centres) for centres in candidates])
         yield pa.record_batch([np.arange(len(sums)), *sums.T], ["slot", *fields])
 
     parts = scaled.mapInArrow(add_up, ", ".join(["slot bigint", *[f"{name} double" for name in fields]]))
@@ -218,12 +230,11 @@ def _cluster_sums(
     return dict(zip(running, np.split(sums, bounds[:-1])))
 
 
-def _measure(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, before: np.ndarray | None) -> np.ndarray:
+def _measure(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     clusters = nearest_centre(points, centres)
-    moved = weights if before is None else weights * (clusters != nearest_centre(points, before))
     offsets = points - centres.take(clusters, axis=0)
     squares = np.einsum("ij,ij->i", offsets, offsets)
-    return _sum_by_cluster(clusters, len(centres), [weights, moved, weights * squares, *(points.T * weights)])
+    return _sum_by_cluster(clusters, len(centres), [weights, weights * squares, *(points.T * weights)])
 
 
 def _sum_by_cluster(clusters: np.ndarray, k: int, columns: Sequence[np.ndarray]) -> np.ndarray:

@@ -4,7 +4,13 @@ from pyspark.errors import PythonException
 
 from footfall.operators import kmeans
 from footfall.operators.cluster_model import ClusterModel, assign, load_model, save_model
-from footfall.operators.cluster_quality import Candidate, best_candidate, silhouettes, sweep_cluster_counts
+from footfall.operators.cluster_quality import (
+    Candidate,
+    best_candidate,
+    silhouette_users,
+    silhouettes,
+    sweep_cluster_counts,
+)
 from footfall.operators.rfm import RFM_METRICS
 from footfall.operators.scaling import Scaling, fit_scaling
 from footfall.plans import clusters
@@ -42,7 +48,7 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     assert set(rows_of(users.select(*scaling.columns()), "frequency", "monetary")) == {(0, 0)}
 
 
-def test_planted_clusters_are_recovered_beyond_the_seeding_sample(spark, as_if_large, monkeypatch):
+def test_planted_clusters_are_recovered_even_a_tiny_one(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_UNMERGED_TASKS", 2)
     sizes = [30_000, 15_000, 4_990, 10]
     users = users_at(spark, planted(sizes))
@@ -63,6 +69,7 @@ def test_fit_on_shapeless_data_is_good_stable_and_independent_of_partitioning(sp
     assert fit.inertia == pytest.approx(((points - centres[found]) ** 2).sum())
     assert fit.inertia <= 1.02 * brute_force.lowest_inertia(points, 5, tries=6)
     assert (brute_force.nearest(points, brute_force.cluster_means(points, found)) == found).mean() >= 0.99
+    assert ((brute_force.cluster_means(points, found) - centres) ** 2).sum() <= kmeans.TOLERANCE
     assert kmeans.fit_kmeans(users.repartition(3)).model.centres == fit.model.centres
 
 
@@ -148,6 +155,24 @@ def test_silhouette_of_a_sample_is_close(spark, shop_dir):
     assert 0 < abs(sampled - exact) < 0.02
 
 
+def test_silhouette_of_a_sample_sees_a_cluster_that_the_sample_misses(spark):
+    ids = spark.range(100_003).toDF("user_id")
+    missed = tuple(sorted(set(range(9)) - {user for (user,) in rows_of(silhouette_users(ids))})[:3])
+    recency = f"IF(user_id IN {missed}, 1000, user_id % 20) AS recency"
+    users = ids.selectExpr("user_id", recency, "1 AS frequency", "1D AS monetary")
+    model = ClusterModel(UNSCALED, ((0, 1, 1), (1000, 1, 1)))
+    assert silhouette_users(users).where("recency = 1000").isEmpty()
+    assert silhouettes(users, [model]) == pytest.approx(silhouettes(users, [model], exact_users=200_000), abs=0.001)
+
+
+def test_the_sweeps_silhouettes_match_brute_force(spark):
+    raw = planted([60, 50, 40, 3]).round()
+    points = brute_force.standardized(raw)
+    for candidate in sweep_cluster_counts(users_at(spark, raw), max_clusters=6):
+        found = brute_force.nearest(points, candidate.fit.model.scaled_centres())
+        assert candidate.silhouette == round(brute_force.silhouette(points, found), 3)
+
+
 def test_five_clusters_of_the_shop_are_near_the_best(spark, data_dir, tmp_path, logged):
     raw, found = points_and(clusters.kmeans_rfm(spark, data_dir, str(tmp_path)), "cluster")
     points = brute_force.standardized(raw)
