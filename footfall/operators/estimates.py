@@ -1,29 +1,22 @@
-"""Cheap estimates for very large logs. Tasks summarize users in mergeable sketches instead of shuffling them."""
+"""Cheap estimates for very large logs. Tasks summarize users in mergeable sketches and bit masks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.frames import overall_max
 from footfall.functions.numbers import percent
-from footfall.functions.timestamps import month_of, months_through
-from footfall.operators.cohorts import active_users, label_cells
+from footfall.operators.cohorts import label_cells
 from footfall.operators.funnels import PURCHASE_FUNNEL, per_step
-from footfall.workspace import materialize
 
 # Sketch sizes as powers of two. The standard error is about 2 ** (-precision / 2) of the users sketched.
 ACTIVE_USER_PRECISION = 14
 FUNNEL_PRECISION = 15
-RETENTION_PRECISION = 19
 
-# With this many sketch entries behind it, a cohort's size is within 0.7% and its rates within 0.35 points
-# (one standard error).
-MIN_COHORT_ENTRIES = 20_000
-
-# Capacity over estimated users, from which a sketch has certainly kept them all.
-SURELY_COMPLETE = 1.05
+MONTHS_PER_MASK = 64
 
 # Percentiles are off by at most one part in this many rows.
 PERCENTILE_ACCURACY = 2_000
@@ -72,39 +65,31 @@ def estimate_funnels(
     return per_step(counts, steps).select(*by, "step", "step_number", F.expr(users))
 
 
-def estimate_retention(events: DataFrame, precision: int = RETENTION_PRECISION) -> DataFrame:
-    """Retention cells for every cohort and month up to the log's last, from one theta sketch per month.
+def estimate_retention(events: DataFrame) -> DataFrame:
+    """Retention cells for every cohort and month up to the log's last, from one scan of users and times.
 
-    A cohort is its month's sketch minus those of earlier months. Sketches can neither measure nor rule out a
-    cohort that is a tiny share of a huge audience; if there may be one, the users are counted exactly instead.
+    No sketch can measure, or even rule out, a tiny cohort in a huge audience. So tasks reduce each user to a bit mask
+    of their active months, which is as cheap to merge, and the figures come out exact at every size.
     """
-    months = materialize(
-        _with_merge_group(events)
-        .groupBy(month_of("timestamp").alias("month"), "_merge_group")
-        .agg(F.theta_sketch_agg("user_id", precision).alias("active"))
-        .groupBy("month")
-        .agg(F.theta_union_agg("active", precision).alias("active"))
+    number = F.year("timestamp") * 12 + F.month("timestamp") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % MONTHS_PER_MASK)
+    masks = events.groupBy("user_id", (number - number % MONTHS_PER_MASK).alias("base")).agg(
+        F.bit_or(bit).alias("mask"), F.min(number).alias("first")
     )
-    everyone = F.theta_union_agg("active", precision)
-    latest, audience = months.agg(F.max("month"), F.theta_sketch_estimate(everyone)).first()
-    last_month = F.lit(latest).cast("date")
-    activity = materialize(_sketched_activity(months, last_month, precision))
-
-    # A sketch keeps every user up to its capacity, and from then on an ever smaller share of them.
-    kept_share = 2**precision / max(audience, 1)
-    if kept_share < SURELY_COMPLETE:
-        smallest = activity.where("month = cohort_month").agg(F.min("users")).first()[0]
-        if smallest * kept_share < MIN_COHORT_ENTRIES:
-            activity = active_users(events)
-
-    cohorts = activity.groupBy("cohort_month").agg(
-        F.expr("max(users) FILTER (WHERE month = cohort_month) AS cohort_size"),
+    patterns = masks.withColumn("first", F.min("first").over(Window.partitionBy("user_id"))).groupBy("first", "base", "mask")
+    months = F.expr(f"filter(sequence(base, base + {MONTHS_PER_MASK - 1}), month -> getbit(mask, month - base) = 1)")
+    activity = patterns.count().withColumn("month", F.explode(months)).groupBy("first", "month").agg(F.sum("count").alias("users"))
+    cohorts = activity.groupBy("first").agg(
+        F.max("users").alias("cohort_size"),
+        F.max("month").alias("last"),
         F.expr("map_from_entries(collect_list(struct(month, users))) AS active"),
     )
-    cells = _each_month(cohorts.where("cohort_size > 0"), "cohort_month", last_month)
-    users = F.expr("least(coalesce(try_element_at(active, month), 0), cohort_size)")
-    rate = percent(users, F.col("cohort_size")).alias("retention_rate")
-    return label_cells(cells.select("cohort_month", "month", users.alias("users"), "cohort_size", rate))
+    cells = cohorts.withColumn("last", F.greatest("last", overall_max(cohorts, "last")))
+    cells = cells.withColumn("month", F.explode(F.sequence("first", "last")))
+    users = F.expr("coalesce(try_element_at(active, month), 0)")
+    dates = [F.expr(f"make_date({name} div 12, {name} % 12 + 1, 1)") for name in ("first", "month")]
+    rates = cells.select(*dates, users, "cohort_size", percent(users, F.col("cohort_size")))
+    return label_cells(rates.toDF("cohort_month", "month", "users", "cohort_size", "retention_rate"))
 
 
 def estimate_percentiles(
@@ -122,21 +107,3 @@ def estimate_percentiles(
 
 def _with_merge_group(events: DataFrame) -> DataFrame:
     return events.withColumn("_merge_group", F.floor(F.spark_partition_id() / SPLITS_PER_MERGE))
-
-
-def _each_month(df: DataFrame, first: str, last: Column) -> DataFrame:
-    return df.withColumn("month", F.explode(months_through(F.col(first), last)))
-
-
-def _sketched_activity(months: DataFrame, last_month: Column, precision: int) -> DataFrame:
-    """An estimate of ``active_users``, from each month's sketch."""
-    known = (
-        _each_month(months.withColumnRenamed("month", "seen_in"), "seen_in", last_month)
-        .groupBy("month")
-        .agg(F.theta_union_agg(F.expr("IF(seen_in < month, active, NULL)"), precision).alias("known"))
-    )
-    cohorts = months.join(known, "month").select(
-        F.col("month").alias("cohort_month"), F.theta_difference("active", "known").alias("cohort")
-    )
-    users = F.theta_sketch_estimate(F.theta_intersection("cohort", "active")).alias("users")
-    return _each_month(cohorts, "cohort_month", last_month).join(months, "month").select("cohort_month", "month", users)

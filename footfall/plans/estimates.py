@@ -17,7 +17,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort retention, to about a third of a percentage point."""
+    """Cohort retention with its empty cells, from a bit mask of months per user."""
     return estimates.estimate_retention(valid_shop_events(spark, data_dir))
 
 

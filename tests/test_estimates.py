@@ -36,29 +36,17 @@ def test_full_funnel_sketches_stay_close_and_never_rise(spark):
     assert found == sorted(found, reverse=True)
 
 
-def returning_users(spark, first_month):
-    """Far more users than a sketch holds, a fifth of whom come back in any month up to April."""
-    return (
-        spark.range(1_500_000)
-        .selectExpr("id AS user_id", f"{first_month} AS start", f"explode(sequence({first_month}, 3)) AS month")
-        .where("month = start OR pmod(hash(user_id, month), 10) < 2")
-        .selectExpr("user_id", "make_timestamp_ntz(2024, month + 1, 9, 0, 0, 0) AS timestamp")
+def test_retention_of_many_cohorts_misses_not_even_one_of_a_single_user(spark):
+    events = (
+        spark.range(600_000)
+        .selectExpr("id AS user_id", "IF(id = 0, 28, int(id % 28)) AS start")
+        .selectExpr("*", "explode(array(start, start + pmod(hash(user_id), 70))) AS month")
+        .selectExpr("user_id", "TIMESTAMP_NTZ '2020-01-09' + make_ym_interval(0, month) AS timestamp")
     )
-
-
-def test_full_retention_sketches_stay_close(spark):
-    events = returning_users(spark, "int(id % 4)")
-    exact, found = (rows_of(way(events)) for way in (retention, estimates.estimate_retention))
-    assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert [row[2] for row in found] != [row[2] for row in exact]
-    for (*_, users, size, _), (*_, true_users, true_size, _) in zip(found, exact):
-        assert (users, size) == pytest.approx((true_users, true_size), abs=0.01 * true_size)
-
-
-def test_a_cohort_too_small_for_the_sketches_is_not_missed(spark):
-    events = returning_users(spark, "IF(id = 0, 2, int(id % 2))")
-    sizes = estimates.estimate_retention(events).select("cohort_period", "cohort_size").distinct()
-    assert rows_of(sizes) == [("2024-01", 749_999), ("2024-02", 750_000), ("2024-03", 1)]
+    found = estimates.estimate_retention(events).drop("retention_rate").cache()
+    assert rows_of(found.where("users > 0")) == rows_of(retention(events).drop("retention_rate"))
+    assert found.where("cohort_size = 1").count() == 69 and found.count() == sum(range(69, 98))
+    found.unpersist()
 
 
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
