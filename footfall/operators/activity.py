@@ -7,25 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.measures import Measure, Measures, cents_of, count_of
+from footfall.operators.measures import Measure, cents_of, count_of
 from footfall.operators.sessions import DEFAULT_GAP, user_session_totals
 
 ACTIVITY_FEATURES = ("total_events", "total_sessions", "events_per_session")
 SPENDING_FEATURES = ("total_spending", "avg_spending", "max_spending")
 
+EVENTS_PER_SESSION = "try_divide(total_events, total_sessions) AS events_per_session"
 
-def user_features(
-    events: DataFrame,
-    gap: timedelta = DEFAULT_GAP,
-    session_column: str | None = None,
-    measures: Measures | None = None,
-) -> DataFrame:
-    """One row per user: the activity features, the spending features if the log has prices, and ``measures``.
+
+def user_features(events: DataFrame, gap: timedelta = DEFAULT_GAP, session_column: str | None = None) -> DataFrame:
+    """One row per user: the activity features, and the spending features if the log has prices.
 
     Spending covers events of every type. Sessions follow the gap rule unless ``session_column`` names ids.
     """
-    measures = measures or {}
-    features = ["total_events", "total_sessions", "try_divide(total_events, total_sessions) AS events_per_session"]
+    features = ["total_events", "total_sessions", EVENTS_PER_SESSION]
     spending = {}
     if "price" in events.columns:
         price = F.col("price")
@@ -35,5 +31,4 @@ def user_features(
             "try_divide(_cents, _priced * 100) AS avg_spending",
             "double(_top) AS max_spending",
         ]
-    users = user_session_totals(events, gap, {**spending, **measures}, session_column)
-    return users.selectExpr("user_id", *features, *[name for name in measures if name not in ACTIVITY_FEATURES])
+    return user_session_totals(events, gap, spending, session_column).selectExpr("user_id", *features)

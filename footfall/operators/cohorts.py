@@ -44,6 +44,12 @@ def retention(events: DataFrame, cohorts: DataFrame | None = None) -> DataFrame:
     return retention_rates(active_users(events, cohorts))
 
 
+def retention_of_users(users: DataFrame) -> DataFrame:
+    """``retention`` by first event, from one row per user with their ``active_months``."""
+    months = users.select(F.array_min("active_months").alias("cohort_month"), F.explode("active_months").alias("month"))
+    return retention_rates(months.groupBy("cohort_month", "month").agg(F.count("*").alias("users")))
+
+
 def retention_rates(activity: DataFrame) -> DataFrame:
     """Turn ``active_users`` into cells."""
     size = F.expr("max(IF(period_number = 0, users, NULL)) OVER (PARTITION BY cohort_period)")

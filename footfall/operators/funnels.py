@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import stack
+from footfall.frames import broadcast_if_small, stack
 from footfall.functions.numbers import percent, rounded_percent
 from footfall.functions.timestamps import seconds_between, time_slot
 from footfall.operators.distribution import exact_quantile
@@ -95,7 +95,9 @@ def many_funnels(events: DataFrame, specs: DataFrame) -> DataFrame:
     steps = specs.select("*", F.posexplode("step_types").alias("position", "step")).selectExpr(
         "funnel_name", "step", "position + 1 AS step_number", "slice(step_types, 1, position + 1) AS needed"
     )
-    done = events.select("user_id", F.col("event_type").alias("step")).join(steps, "step", "left_semi").distinct()
+    # Should there be too many types to broadcast, it is each user's distinct types that are joined, not their events.
+    wanted = broadcast_if_small(materialize(steps.select("step").distinct()))
+    done = events.select("user_id", F.col("event_type").alias("step")).distinct().join(wanted, "step", "left_semi")
     audiences = (
         done.groupBy("user_id")
         .agg(F.sort_array(F.collect_list("step")).alias("done"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.frames import attach, broadcast_if_small, explode_range
-from footfall.functions.columns import DEFAULT_SEED, named, row_hash, uniform_hash
+from footfall.functions.columns import DEFAULT_SEED, fingerprint, named, uniform_hash
 from footfall.workspace import materialize
 
 # A shortlist's expected length exceeds the sample size by this many standard deviations.
@@ -67,28 +67,30 @@ def draw_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     Copies can't be told apart by a hash, and numbering them would send them all to one task. Instead they
     are counted, and their tickets are generated in rising order: among c exponential tickets the wait for
     the next is exponential with rate c, then c - 1, and so on (Renyi, 1953). Only rows whose first ticket
-    wins need any more.
+    wins need any more. All this is done on fingerprints, and only the winners are fetched as rows.
     """
     size = df.count()
     if size <= n:
         return df
-    columns = [named(name) for name in df.columns]
-    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_row", row_hash(df.columns))
+    hashes = fingerprint(df.columns, "_row")
+    counted = df.withColumns(hashes).groupBy(*hashes).agg(F.count("*").alias("_copies"))
 
     def wait(copy: Column) -> Column:
-        return -F.log(uniform_hash(seed, "_row", copy.cast("bigint"))) / (F.col("_copies") - copy)
+        return -F.log(uniform_hash(seed, *hashes, copy.cast("bigint"))) / (F.col("_copies") - copy)
 
     first_ticket = -F.expm1(-wait(F.lit(0)))
-    ticket = -F.expm1(-F.sum(wait(F.col("_copy"))).over(Window.partitionBy("_row").orderBy("_copy")))
+    ticket = -F.expm1(-F.sum(wait(F.col("_copy"))).over(Window.partitionBy(*hashes).orderBy("_copy")))
 
     def winners(margin: float) -> DataFrame:
         cutoff = _cutoff(F.lit(n), F.lit(size), margin)
         leaders = counted.where(first_ticket < cutoff)
         copies = explode_range(leaders, F.lit(0), F.least("_copies", F.lit(n)) - 1, "_copy")
         shortlist = copies.withColumn("_ticket", ticket).where(F.col("_ticket") < cutoff)
-        return shortlist.orderBy("_ticket", *columns).limit(n).select(*columns)
+        return shortlist.orderBy("_ticket", *hashes).limit(n).select(*hashes)
 
-    return _draw(winners, n)
+    drawn = broadcast_if_small(_draw(winners, n))
+    rows = df.withColumns(hashes).join(drawn, list(hashes), "left_semi").dropDuplicates(list(hashes))
+    return rows.join(drawn, list(hashes)).select(*map(named, df.columns))
 
 
 def _cutoff(quota: Column, size: Column, margin: float) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.functions.timestamps import time_slot
+from footfall.functions.timestamps import SECONDS_PER_DAY, month_of, time_slot
 from footfall.operators.measures import Measure, Measures, count_of, first_time, last_time, merge_totals, totals
 
 DEFAULT_GAP = timedelta(minutes=30)
@@ -73,17 +73,18 @@ def user_session_totals(
 ) -> DataFrame:
     """One row per user: ``total_events``, ``total_sessions`` and the further ``measures``.
 
-    Sessions follow the gap rule, unless ``session_column`` names ids that the events already carry.
+    Sessions follow the gap rule, which also yields the user's ``active_months``, unless ``session_column`` names ids
+    that the events already carry.
     """
     measures = {"total_events": count_of(), **(measures or {})}
     if session_column:
         parts = totals(events, ["user_id", session_column], measures)
-        opens = F.col(session_column).isNotNull().cast("int")
+        figures = [F.count(session_column).alias("total_sessions")]
     else:
-        parts = session_pieces(events, gap, measures)
-        opens = _opens_session(gap)
-    counted = parts.withColumn("total_sessions", opens)
-    return merge_totals(counted, ["user_id"], {**measures, "total_sessions": Measure(opens, F.sum)})
+        parts = session_pieces(events, gap, measures).withColumn("_opens", _opens_session(gap))
+        months = [F.collect_set(month_of(edge)) for edge in ("session_start", "session_end")]
+        figures = [F.sum("_opens").alias("total_sessions"), F.array_union(*months).alias("active_months")]
+    return parts.groupBy("user_id").agg(*[each.combine(name).alias(name) for name, each in measures.items()], *figures)
 
 
 def compare_gaps(events: DataFrame, thresholds: Sequence[tuple[int, str]]) -> DataFrame:
@@ -115,7 +116,7 @@ def _with_span(measures: Measures | None) -> Measures:
 
 
 def _slot(gap: timedelta) -> Column:
-    seconds = int(gap.total_seconds())
+    seconds = min(int(gap.total_seconds()), SECONDS_PER_DAY)
     return time_slot(F.col("timestamp"), seconds) if seconds else F.col("timestamp")
 
 

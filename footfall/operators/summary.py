@@ -8,14 +8,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.frames import stack
+from footfall.frames import overall_max, stack
 from footfall.functions.numbers import round_half_even
-from footfall.operators.activity import SPENDING_FEATURES, user_features
+from footfall.functions.timestamps import whole_days_between
+from footfall.operators.activity import EVENTS_PER_SESSION
 from footfall.operators.cohorts import next_month_retention
 from footfall.operators.fraud import DEFAULT_LIMITS, FraudLimits, add_indicators, fraud_measures, price_moments
-from footfall.operators.funnels import PURCHASE_FUNNEL, drop_offs, end_to_end_conversion, step_measures
+from footfall.operators.funnels import PURCHASE_FUNNEL, drop_offs, end_to_end_conversion, reached, step_measures
+from footfall.operators.measures import count_of, first_time
 from footfall.operators.rfm import rfm_measures, segment_sizes
-from footfall.operators.sessions import DEFAULT_GAP
+from footfall.operators.sessions import DEFAULT_GAP, user_session_totals
 
 
 def user_profiles(
@@ -24,12 +26,27 @@ def user_profiles(
     gap: timedelta = DEFAULT_GAP,
     limits: FraudLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Everything the per-user analyses need, from one scan: features, fraud indicators, funnel and RFM measures."""
+    """What the per-user analyses need, from one scan: activity, active months, fraud indicators, funnel and RFM."""
     measures = {**step_measures(steps), **rfm_measures(events.columns), **fraud_measures(events.columns)}
-    users = user_features(events, gap, measures=measures).drop(*SPENDING_FEATURES)
+    measures |= {"first_seen": first_time(), "purchases": count_of(F.col("event_type") == "purchase")}
+    users = user_session_totals(events, gap, measures).selectExpr("*", EVENTS_PER_SESSION)
     return add_indicators(users, price_moments(events), limits)
 
 
+def user_overview(profiles: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
+    """From ``user_profiles``: each user's time span, counts, the last ``funnel_step`` reached, and ``recency`` in days."""
+    return profiles.select(
+        "user_id",
+        "first_seen",
+        "last_seen",
+        "total_events",
+        "total_sessions",
+        "purchases",
+        sum(reached(number).cast("int") for number in range(1, len(steps) + 1)).alias("funnel_step"),
+        whole_days_between(F.col("last_seen"), overall_max(profiles, "last_seen")).alias("recency"),
+    )
+
+
 def users_to_review(flagged: DataFrame, forest_outliers: DataFrame) -> DataFrame:
     """One row per user whom the fraud rules (``by_rules``) or the isolation forest (``by_forest``) picked."""
     picks = [flagged.selectExpr("user_id", "true AS ruled"), forest_outliers.selectExpr("user_id", "false AS ruled")]

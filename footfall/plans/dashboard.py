@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.frames import stack
-from footfall.operators.cohorts import retention
+from footfall.operators.cohorts import retention_of_users
 from footfall.operators.fraud import flag_users, suspicious_users
 from footfall.operators.funnels import funnel_from_totals
 from footfall.operators.outliers import outliers
@@ -16,7 +16,7 @@ from footfall.operators.rfm import add_scores, add_segment, rfm_from_totals
 from footfall.operators.summary import findings, headline_figures, top_ranked, user_profiles, users_to_review
 from footfall.operators.volume import spikes_and_dips, volume_series
 from footfall.plans.anomalies import activity_forest
-from footfall.plans.inputs import clean_shop_events, valid_shop_events
+from footfall.plans.inputs import clean_shop_events
 from footfall.session import run_together
 from footfall.workspace import materialize
 
@@ -24,16 +24,14 @@ from footfall.workspace import materialize
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, events, conversion, session length, next-month retention and the number of users to review."""
     users = _profiles(spark, data_dir)
-    cells = retention(valid_shop_events(spark, data_dir))
-    return headline_figures(users, funnel_from_totals(users), cells, _to_review(users))
+    return headline_figures(users, funnel_from_totals(users), retention_of_users(users), _to_review(users))
 
 
 def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first critical drop-off, the largest segment, next-month retention and anomalous users, in words."""
     users = _profiles(spark, data_dir)
     scored, to_review = run_together(spark, [partial(add_scores, rfm_from_totals(users)), partial(_to_review, users)])
-    cells = retention(valid_shop_events(spark, data_dir))
-    return findings(funnel_from_totals(users), add_segment(scored), cells, to_review)
+    return findings(funnel_from_totals(users), add_segment(scored), retention_of_users(users), to_review)
 
 
 def anomalous_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from footfall.operators.forest import isolate
 from footfall.plans import anomalies
 from footfall.plans.anomalies_sql import USER_ACTIVITY_FEATURES
 from tests import brute_force
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, sql_rows
 
 POINTS = "user_id bigint, x double, y double"
 
@@ -50,6 +50,14 @@ def test_spend_scores_are_near_their_expectation(spark, data_dir, logged):
     assert f"total_users={len(table)}" in logged.text
 
 
+def test_reported_scores_are_near_their_expectation(spark, data_dir):
+    table = np.array(sorted(sql_rows(USER_ACTIVITY_FEATURES, data_dir)))
+    expected = dict(zip(table[:, 0], brute_force.expected_forest_scores(table[:, 1:4])))
+    found = dict(rows_of(anomalies.forest_anomalies_report(spark, data_dir), "user_id", "anomaly_score"))
+    assert found == pytest.approx({user: expected[user] for user in found}, abs=0.07)
+    assert all(score > max(found.values()) - 0.07 for user, score in expected.items() if user not in found)
+
+
 def test_report_lists_the_most_unusual_first(spark, data_dir, tmp_path):
     found = rows_of(anomalies.forest_anomalies_report(spark, data_dir, str(tmp_path)), "anomaly_score", "user_id")
     total, marked, _, used = anomalies.isolation_forest_metrics(spark, data_dir).first()

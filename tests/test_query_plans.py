@@ -7,7 +7,7 @@ import pytest
 from footfall import frames
 from footfall.operators.sessions import sessionize
 from footfall.operators.summary import user_profiles
-from footfall.plans import anomalies, cohorts, dashboard, funnels, segments, sessions, volume
+from footfall.plans import anomalies, cohorts, dashboard, estimates, funnels, samples, segments, sessions, volume
 from footfall.plans.anomalies_sql import CATEGORY_PRICE_OUTLIERS
 from footfall.plans.inputs import clean_shop_events
 from tests.support import assert_matches_sql, final_plan
@@ -27,6 +27,7 @@ def profiles(spark, data_dir):
         segments.rfm_metrics,
         anomalies.fraud_indicators,
         volume.brand_volume_anomalies,
+        estimates.approx_retention,
         profiles,
     ],
     ids=lambda job: job.__name__,
@@ -42,6 +43,24 @@ def test_all_per_user_analyses_share_their_shuffles(spark, small_dir):
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 3 and "Join" not in plan
 
 
+def test_the_dashboard_scans_the_log_once(spark, small_dir, stored_plans):
+    final = final_plan(dashboard.kpi_summary(spark, small_dir))
+    assert sum("FileScan" in plan for plan in [*stored_plans, final]) == 1
+
+
+def test_a_row_sample_is_drawn_on_fingerprints_and_fetches_only_its_winners(spark, shop_dir, as_if_large, stored_plans):
+    fetch = final_plan(samples.sample_rows(spark, shop_dir))
+    assert not re.search(r"(Exchange|Aggregate).*(brand|category_code|user_session)", "".join(stored_plans))
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi.*FileScan", fetch, re.DOTALL)
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_many_funnels_never_shuffle_raw_events_by_type(spark, small_dir, as_if_large, monkeypatch, limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", limit)
+    above_the_log = re.split(r"FileScan parquet \[event_time", final_plan(funnels.funnels_from_specs(spark, small_dir)))[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_log)[-1] == "user_id"
+
+
 def test_three_kinds_of_anomaly_share_one_deduplication(spark, small_dir):
     # The second scan passes only extreme prices on.
     assert final_plan(dashboard.top_anomalies(spark, small_dir)).count("FileScan") == 2

@@ -11,7 +11,8 @@ from tests.support import EVENTS, PRICED_EVENTS, RFM, at, frame, rows_of
 def scores(spark, values, levels=5, **options):
     users = frame(spark, [(user, value, value, float(value)) for user, value in enumerate(values)], RFM)
     scored = rfm.add_scores(users, rfm.fit_score_scales(users, levels), **options)
-    _, recency, frequency = zip(*rows_of(scored, "user_id", "r_score", "f_score"))
+    _, recency, frequency, monetary = zip(*rows_of(scored, "user_id", "r_score", "f_score", "m_score"))
+    assert monetary == frequency
     return list(recency), list(frequency)
 
 
@@ -68,9 +69,12 @@ def test_scores_match_pandas(spark, as_if_large, users, spread, levels):
     values = pd.Series(np.random.default_rng(users).integers(0, spread, users))
     if values.quantile(np.linspace(0, 1, levels + 1)).is_unique:
         expected = pd.qcut(values, levels, labels=False) + 1
+        recency = levels + 1 - expected
     else:
         expected = ((values.rank(method="dense") - 1) * (levels - 1) / (values.nunique() - 1)).round() + 1
-    assert scores(spark, values.tolist(), levels)[1] == expected.tolist()
+        staleness = (values.rank(method="dense", ascending=False) - 1) * (levels - 1) / (values.nunique() - 1)
+        recency = levels - staleness.round()
+    assert scores(spark, values.tolist(), levels) == (recency.tolist(), expected.tolist())
 
 
 def test_every_combination_of_scores_has_a_segment(spark):
