@@ -12,7 +12,7 @@ from footfall.plans.clusters import MAX_REPORTED_CLUSTERS
 from footfall.plans.full_analysis import AnalysisSettings, run_analysis
 from footfall.reporting import log_summary, log_to_console
 from footfall.session import build_session
-from footfall.sources.csv_files import CsvOptions
+from footfall.sources.csv_fields import CsvOptions
 from footfall.sources.schema import MissingColumnsError
 
 
@@ -29,6 +29,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument(
         "--alias", type=alias, action="append", default=[], metavar="NAME=STANDARD", help="rename a column"
     )
+    parser.add_argument("--text-ids", action="store_true", help="take any text as a user id, and 17.0 as user 17")
+    parser.add_argument("--epoch-unit", choices=["s", "ms", "us", "ns"], help="read numeric times as counts since 1970")
+    parser.add_argument(
+        "--time-format", action="append", default=[], metavar="PATTERN", help="a further time form, such as yyyy-MM-dd"
+    )
     parser.add_argument("--steps", nargs="+", default=PURCHASE_FUNNEL, help="the funnel's event types")
     parser.add_argument("--gap-minutes", type=float, default=30, help="a longer pause starts a new session")
     parser.add_argument("--max-clusters", type=int, default=MAX_REPORTED_CLUSTERS, help="the most clusters to try")
@@ -41,7 +46,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parse_arguments(argv)
     log_to_console()
     settings = AnalysisSettings(
-        csv=CsvOptions(arguments.encoding, dict(arguments.alias)),
+        csv=CsvOptions(
+            arguments.encoding,
+            dict(arguments.alias),
+            text_ids=arguments.text_ids,
+            time_formats=arguments.time_format,
+            epoch_unit=arguments.epoch_unit,
+        ),
         steps=arguments.steps,
         gap=session_gap(arguments.gap_minutes),
         max_clusters=arguments.max_clusters,
@@ -49,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     spark = build_session(arguments.master)
     try:
-        log_summary("Written", run_analysis(spark, arguments.input, arguments.output, settings))
+        log_summary("Written", run_analysis(spark, arguments.input, arguments.output, settings).description)
     except (FileNotFoundError, FileExistsError, MissingColumnsError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1

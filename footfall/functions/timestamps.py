@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, a space or T, HH:mm:ss, an optional fraction, and an optional zone.
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z| UTC|[+-]\d\d:\d\d)?\z"
+EPOCH_TEXT = r"\A[+-]?\d+(\.\d+)?\z"
 
 MICROS_PER_UNIT = {"s": 1_000_000, "ms": 1_000, "us": 1}
 SECONDS_PER_DAY = 86_400
@@ -47,10 +48,11 @@ def from_instant(instant: Column) -> Column:
     return from_epoch(F.unix_micros(instant), "us")
 
 
-def parse_time(text: Column, extra_formats: Sequence[str] = ()) -> Column:
+def parse_time(text: Column, extra_formats: Sequence[str] = (), epoch_unit: str | None = None) -> Column:
     """Text as an event time, or null. Offsets are applied, and text without a zone is UTC.
 
     ``extra_formats`` are zone-less Spark datetime patterns, tried on text that isn't in the standard form.
+    With ``epoch_unit``, plain numbers are read as by ``from_epoch``, if that gives a year from 1 to 9999.
     """
     offset = F.make_dt_interval(
         hours=F.substring(text, -5, 2).try_cast("int"), mins=F.substring(text, -2, 2).try_cast("int")
@@ -62,7 +64,12 @@ def parse_time(text: Column, extra_formats: Sequence[str] = ()) -> Column:
         from_instant(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
         for pattern in extra_formats
     ]
-    return F.coalesce(F.when(text.rlike(TIME_TEXT), utc), *others)
+    written = F.coalesce(F.when(text.rlike(TIME_TEXT), utc), *others)
+    if epoch_unit is None:
+        return written
+    counted = from_epoch(text.try_cast("decimal(26,6)"), epoch_unit)
+    in_calendar = counted.between(time_literal(datetime.min), time_literal(datetime.max))
+    return F.when(text.rlike(EPOCH_TEXT), F.when(in_calendar, counted)).otherwise(written)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -34,12 +34,17 @@ def validity_rules(events: DataFrame) -> dict[str, Column]:
     return rules
 
 
+def is_valid(events: DataFrame) -> Column:
+    """Whether an event meets all ``validity_rules``."""
+    return reduce(and_, validity_rules(events).values())
+
+
 def drop_invalid(events: DataFrame) -> DataFrame:
     """Keep the events that meet ``validity_rules``. This filter reaches the scan and shuffles nothing.
 
     It is all the cleaning needed where repeats can't change the answer, as in funnels and retention.
     """
-    return events.where(reduce(and_, validity_rules(events).values()))
+    return events.where(is_valid(events))
 
 
 def drop_repeats(events: DataFrame) -> DataFrame:

@@ -3,51 +3,76 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.frames import conform, literal_frame, stack
-from footfall.operators.cleaning import COPIES, add_calendar, count_copies, drop_invalid
+from footfall.functions.columns import named
+from footfall.operators.cleaning import COPIES, add_calendar, drop_invalid, is_valid
 from footfall.operators.profiling import load_figures
 from footfall.operators.sessions import sessionize
 from footfall.reporting import log_summary, write_report
 from footfall.session import run_together
+from footfall.sources.csv_fields import UNREADABLE, parse_fields, unreadable_counts, warn_of_unreadable
 from footfall.sources.csv_files import (
     SOURCE_FILE,
+    SOURCE_ORDER,
+    CsvLayout,
     CsvListing,
     find_csv_files,
     inspect_files,
-    parse_fields,
     read_text_fields,
 )
 from footfall.sources.files import Store, base_name
 from footfall.sources.schema import MissingColumnsError, missing_columns, schema_report
 from footfall.sources.tables import EXPORT_SCHEMA
-from footfall.workspace import materialize_columnar, new_folder
+from footfall.workspace import materialize, new_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
 INVENTORY_SCHEMA = "files_found bigint, files_loaded bigint, from_subfolders boolean, records bigint"
 VALIDATION_SCHEMA = "column_name string, present boolean, null_rows bigint, dataset_valid boolean"
+AUDIT_SCHEMA = (
+    "file_path string, column_name string, missing bigint, readable bigint, unreadable bigint, first_unreadable string"
+)
 PROCESSED_SCHEMA = (
     "user_id bigint, event_type string, timestamp timestamp_ntz, price double, quantity bigint, "
     "session_id string, date date, hour int, day_of_week int, week int, month int"
 )
+AUDITED_COLUMNS = ("user_id", "product_id", "category_id", "quantity", "price", "timestamp")
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """One subfolder, with the files that the loader takes from it."""
+
+    name: str
+    folder: str
+    listing: CsvListing
+    files: Mapping[str, CsvLayout]
 
-DatasetJob = Callable[[str, CsvListing, DataFrame], DataFrame | None]
+    def has_required_columns(self) -> bool:
+        """Whether every required column is in some file. If not, a warning says which are."""
+        columns = list(dict.fromkeys(name for layout in self.files.values() for name in layout.columns))
+        if missing := missing_columns(columns):
+            log.warning("%s", MissingColumnsError(f"Dataset {self.name}", missing, columns))
+        return not missing
 
 
 def export_inventory(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per dataset: the files it has, those that the loader takes, and their data records."""
 
-    def count(dataset: str, listing: CsvListing, text: DataFrame) -> DataFrame:
-        return text.agg(
-            F.lit(listing.files_found).alias("files_found"),
-            F.lit(len(listing.paths)).alias("files_loaded"),
-            F.lit(listing.from_subfolders).alias("from_subfolders"),
+    def count(dataset: Dataset) -> DataFrame:
+        return read_text_fields(spark, dataset.files).agg(
+            F.lit(dataset.listing.files_found).alias("files_found"),
+            F.lit(len(dataset.listing.sizes)).alias("files_loaded"),
+            F.lit(dataset.listing.from_subfolders).alias("from_subfolders"),
             F.count("*").alias("records"),
         )
 
@@ -57,73 +82,116 @@ def export_inventory(spark: SparkSession, exports_dir: str) -> DataFrame:
 def validate_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per dataset and required column: whether any file has it, and how many records lack a value."""
 
-    def validate(dataset: str, listing: CsvListing, text: DataFrame) -> DataFrame | None:
-        if not listing.paths:
+    def validate(dataset: Dataset) -> DataFrame | None:
+        if not dataset.listing.sizes:
             return None
-        return schema_report(text).withColumn("dataset_valid", F.lit(_has_required_columns(dataset, text)))
+        report = schema_report(read_text_fields(spark, dataset.files))
+        return report.withColumn("dataset_valid", F.lit(dataset.has_required_columns()))
 
     return _each_dataset(spark, exports_dir, validate, VALIDATION_SCHEMA)
 
 
 def load_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """Every record of every dataset in one typed table, uncleaned."""
+    """Every record of every dataset in one typed table, uncleaned. Each file's records and invalid times are logged."""
 
-    def load(dataset: str, listing: CsvListing, text: DataFrame) -> DataFrame | None:
-        if not listing.paths:
+    def load(dataset: Dataset) -> DataFrame | None:
+        if not dataset.files:
             return None
-        records = conform(parse_fields(text), f"{EXPORT_SCHEMA}, {SOURCE_FILE} string")
-        log_summary(f"Files of dataset {dataset}", records.groupBy(SOURCE_FILE).agg(*load_figures()))
+        records = parse_fields(read_text_fields(spark, dataset.files, sources=True))
+        records = materialize(conform(records, f"{EXPORT_SCHEMA}, {SOURCE_FILE} string"))
+        log_summary(f"Files of dataset {dataset.name}", records.groupBy(SOURCE_FILE).agg(*load_figures()))
         return records
 
     return _each_dataset(spark, exports_dir, load, EXPORT_SCHEMA)
 
 
+def audit_export_fields(spark: SparkSession, exports_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per file and typed column: its missing, readable and unreadable fields, and the first of the unreadable ones.
+
+    Records with an unreadable field go to ``output_dir/<dataset>/unreadable_records``, with the columns at fault.
+    """
+    output_dir = output_dir or new_folder(spark, "audit")
+
+    def audit(dataset: Dataset) -> DataFrame | None:
+        present = [(path, name) for path, file in dataset.files.items() for name in AUDITED_COLUMNS if name in file.columns]
+        if not present:
+            return None
+        names = list(dict.fromkeys(name for _, name in present))
+        relative = F.substr(SOURCE_FILE, F.lit(len(dataset.folder) - len(dataset.name) + 1))
+        text = read_text_fields(spark, dataset.files, sources=True)
+        with scratch_table(parse_fields(text, keep_text=True)) as records:
+            at_fault = F.concat_ws(", ", *[F.when(F.col(UNREADABLE)[name].isNotNull(), name) for name in names])
+            faulty = records.withColumns({UNREADABLE: at_fault, SOURCE_FILE: relative}).where(F.col(UNREADABLE) != "")
+            write_report(faulty.drop(SOURCE_ORDER), "unreadable_records", f"{output_dir}/{dataset.name}")
+            tallies = records.groupBy(SOURCE_FILE).agg(F.array(*map(_tally, names)).alias("tallies"))
+            tallies = materialize(tallies.select(SOURCE_FILE, F.inline("tallies")))
+        warn_of_unreadable(f"Dataset {dataset.name}", dict(tallies.groupBy("column_name").sum("unreadable").collect()))
+        headers = spark.createDataFrame(pa.table(list(zip(*present)), [SOURCE_FILE, "column_name"]))
+        return headers.join(tallies, headers.columns, "left").fillna(0).withColumn("file_path", relative)
+
+    return _each_dataset(spark, exports_dir, audit, AUDIT_SCHEMA)
+
+
 def process_exports(spark: SparkSession, exports_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and sessionize each usable dataset, and write it to ``output_dir/<dataset>/processed_events``."""
     output_dir = output_dir or new_folder(spark, "processed")
 
-    def process(dataset: str, listing: CsvListing, text: DataFrame) -> DataFrame | None:
-        if not listing.paths or not _has_required_columns(dataset, text):
+    def process(dataset: Dataset) -> DataFrame | None:
+        if not dataset.listing.sizes or not dataset.has_required_columns():
             return None
-        events = clean_once(parse_fields(text).drop(SOURCE_FILE), f"Dataset {dataset}")
-        processed = sessionize(add_calendar(events))
-        write_report(processed, "processed_events", f"{output_dir}/{dataset}")
+        with cleaned_once(parse_fields(read_text_fields(spark, dataset.files)), f"Dataset {dataset.name}") as events:
+            processed = materialize(sessionize(add_calendar(events)))
+        write_report(processed, "processed_events", f"{output_dir}/{dataset.name}")
         return processed
 
     return _each_dataset(spark, exports_dir, process, PROCESSED_SCHEMA)
 
 
-def clean_once(records: DataFrame, source: str) -> DataFrame:
-    """Parse and clean CSV records into Parquet, so that later steps don't read the text again.
+@contextmanager
+def cleaned_once(records: DataFrame, source: str) -> Iterator[DataFrame]:
+    """The clean events among ``parse_fields`` records, kept in Parquet for a block so that the text is read only once.
 
-    The rows before and after, the time range and the invalid times are logged.
+    The rows before and after, the time range and each column's unreadable fields are logged.
     """
-    distinct = materialize_columnar(count_copies(records))
-    events = drop_invalid(distinct).drop(COPIES)
-    log.info(
-        "%(source)s: %(raw_rows)d records, %(missing_times)d without a valid time, "
-        "from %(first_time)s to %(last_time)s; %(kept)d events after cleaning",
-        {"source": source, "kept": events.count(), **distinct.agg(*load_figures(COPIES)).first().asDict()},
+    counts = unreadable_counts(records)
+    tallies = F.count("*").alias(COPIES), F.array(*counts.values()).alias(UNREADABLE)
+    with scratch_table(records.groupBy(*map(named, records.drop(UNREADABLE).columns)).agg(*tallies)) as distinct:
+        unreadable = F.array(*[F.sum(F.col(UNREADABLE)[place]) for place in range(len(counts))]).alias("unreadable")
+        figures = distinct.agg(*load_figures(COPIES), F.count_if(is_valid(distinct)).alias("kept"), unreadable).first()
+        log.info(
+            "%(source)s: %(raw_rows)d records, %(missing_times)d without a valid time, "
+            "from %(first_time)s to %(last_time)s; %(kept)d events after cleaning",
+            {"source": source, **figures.asDict()},
+        )
+        warn_of_unreadable(source, dict(zip(counts, figures.unreadable)))
+        if figures.raw_rows and not figures.kept:
+            log.warning("%s: none of its %d records is usable; check the forms of ids and times", source, figures.raw_rows)
+        yield drop_invalid(distinct).drop(COPIES, UNREADABLE)
+
+
+def _tally(name: str) -> Column:
+    unreadable = F.col(UNREADABLE)[name]
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count_if(F.col(name).isNull()).alias("missing"),
+        (F.count(name) - F.count(unreadable)).alias("readable"),
+        F.count(unreadable).alias("unreadable"),
+        F.min_by(unreadable, F.when(unreadable.isNotNull(), F.col(SOURCE_ORDER))).alias("first_unreadable"),
     )
-    return events
-
-
-def _has_required_columns(dataset: str, records: DataFrame) -> bool:
-    if missing := missing_columns(records.columns):
-        log.warning("%s", MissingColumnsError(f"Dataset {dataset}", missing, records.drop(SOURCE_FILE).columns))
-    return not missing
 
 
-def _each_dataset(spark: SparkSession, exports_dir: str, job: DatasetJob, schema: str) -> DataFrame:
-    """Run ``job`` on every dataset's name, listing and text fields, and stack what it returns."""
+def _each_dataset(
+    spark: SparkSession, exports_dir: str, job: Callable[[Dataset], DataFrame | None], schema: str
+) -> DataFrame:
+    """Run ``job`` on every dataset, and stack what it returns."""
     schema = f"dataset string, {schema}"
 
     def run(folder: str) -> DataFrame | None:
-        dataset, listing = base_name(folder), find_csv_files(spark, folder)
-        if not listing.paths:
-            log.warning("Dataset %s has no CSV files", dataset)
-        result = job(dataset, listing, read_text_fields(spark, inspect_files(spark, listing.paths)))
-        return None if result is None else conform(result.withColumn("dataset", F.lit(dataset)), schema)
+        name, listing = base_name(folder), find_csv_files(spark, folder)
+        if not listing.sizes:
+            log.warning("Dataset %s has no CSV files", name)
+        result = job(Dataset(name, folder, listing, inspect_files(spark, listing.sizes)))
+        return None if result is None else conform(result.withColumn("dataset", F.lit(name)), schema)
 
     _, folders = Store(spark, exports_dir).children(exports_dir)
     results = run_together(spark, [partial(run, folder) for folder in folders])

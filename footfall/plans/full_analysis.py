@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,25 @@ from footfall.operators.outliers import outliers
 from footfall.operators.rfm import RFM_METRICS, rfm_from_totals
 from footfall.operators.sampling import draw_by_key
 from footfall.operators.sessions import DEFAULT_GAP, session_numbers, sessionize
-from footfall.operators.summary import findings, headline_figures, top_ranked, user_profiles, users_to_review
+from footfall.operators.summary import (
+    findings,
+    headline_figures,
+    top_ranked,
+    user_overview,
+    user_profiles,
+    users_to_review,
+)
 from footfall.operators.validation import compare_samples, report_comparison
 from footfall.operators.volume import rolling_bands, volume_series
 from footfall.plans.anomalies import activity_forest, publish_forest
 from footfall.plans.clusters import MAX_REPORTED_CLUSTERS, choose_model, publish_clusters
-from footfall.plans.exports import clean_once
+from footfall.plans.exports import cleaned_once
 from footfall.plans.segments import publish_segments
 from footfall.reporting import log_summary, write_report
 from footfall.session import run_together
-from footfall.sources.csv_files import DEFAULT_OPTIONS, CsvOptions, load_csv
+from footfall.sources.csv_fields import DEFAULT_OPTIONS, CsvOptions, parse_fields
+from footfall.sources.csv_files import load_text
+from footfall.sources.files import Store
 from footfall.sources.schema import require_columns, with_price
 from footfall.workspace import materialize
 
@@ -50,17 +60,29 @@ class AnalysisSettings:
 DEFAULT_SETTINGS = AnalysisSettings()
 
 
+class Analysis(NamedTuple):
+    """One row that describes what was written, and the ``user_overview`` of everyone in the export."""
+
+    description: DataFrame
+    users: DataFrame
+
+
 def run_analysis(
     spark: SparkSession, input_path: str, output_dir: str, settings: AnalysisSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+) -> Analysis:
     """Analyse the CSV export at ``input_path`` and write each result to its own folder in ``output_dir``.
 
-    Earlier results are replaced. Headline figures and findings are logged, and the returned row describes
-    what was written. The text is parsed once; the analyses then run side by side, most of them on one
-    shared table with a row per user.
+    Earlier results are replaced. Headline figures, findings and unreadable fields are logged. Without prices, purchases
+    stand for monetary value and price anomalies are skipped. The text is parsed once; the analyses then run side by
+    side, most of them on one shared table with a row per user.
     """
-    records = require_columns(load_csv(spark, input_path, settings.csv), source=input_path)
-    events = add_calendar(clean_once(records, input_path))
+    text = require_columns(load_text(spark, input_path, settings.csv), source=input_path)
+    with cleaned_once(parse_fields(text, settings.csv), input_path) as events:
+        return _analyse(add_calendar(events), output_dir, settings)
+
+
+def _analyse(events: DataFrame, output_dir: str, settings: AnalysisSettings) -> Analysis:
+    spark = events.sparkSession
     users = materialize(user_profiles(events, settings.steps, settings.gap, settings.fraud_limits))
     rfm = materialize(rfm_from_totals(users).select("user_id", *RFM_METRICS))
 
@@ -71,7 +93,7 @@ def run_analysis(
             lambda: publish_forest(activity_forest(users), output_dir),
             partial(_events_and_price_outliers, events, settings, output_dir),
             partial(publish_segments, rfm, output_dir),
-            partial(_retention, events, output_dir),
+            partial(_retention, users, output_dir),
             partial(_suspicious_users, users, settings, output_dir),
             partial(_funnel, users, settings, output_dir),
             partial(_unusual_days, events, output_dir),
@@ -104,12 +126,16 @@ def run_analysis(
             partial(materialize, description),
         ],
     )
-    return description
+    return Analysis(description, user_overview(users, settings.steps))
 
 
 def _events_and_price_outliers(events: DataFrame, settings: AnalysisSettings, output_dir: str) -> DataFrame:
     numbers = materialize(session_numbers(events, settings.gap))
     write_report(sessionize(events, settings.gap, numbers), "processed_events", output_dir)
+    earlier = f"{output_dir}/price_anomalies"
+    if "price" not in events.columns and not Store(events.sparkSession, earlier).exists(earlier):
+        log.info("Skipping price anomalies: the export has no prices")
+        return events.limit(0)
     found = materialize(sessionize(outliers(with_price(events), "price").drop("group_mean"), settings.gap, numbers))
     write_report(found, "price_anomalies", output_dir)
     log_summary("Most extreme prices", top_ranked(found, "deviation", ["user_id", "timestamp", "price"]))
@@ -123,8 +149,8 @@ def _funnel(users: DataFrame, settings: AnalysisSettings, output_dir: str) -> Da
     return funnel
 
 
-def _retention(events: DataFrame, output_dir: str) -> DataFrame:
-    cells = materialize(cohorts.retention(events))
+def _retention(users: DataFrame, output_dir: str) -> DataFrame:
+    cells = materialize(cohorts.retention_of_users(users))
     write_report(cohorts.retention_matrix(cells).orderBy("cohort_period"), "retention_matrix", output_dir)
     log_summary("Cohorts after one month", cohorts.best_and_worst(cells))
     return cells

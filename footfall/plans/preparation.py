@@ -13,7 +13,8 @@ from footfall.operators.profiling import load_figures, profile_log
 from footfall.plans.inputs import clean_shop_events
 from footfall.reporting import log_summary
 from footfall.session import run_together
-from footfall.sources.csv_files import CsvOptions, load_csv, write_csv
+from footfall.sources.csv_fields import CsvOptions
+from footfall.sources.csv_files import load_csv, write_csv
 from footfall.sources.files import escape_glob
 from footfall.sources.schema import as_events, parse_event_time, with_export_names
 from footfall.sources.tables import APP_ALIASES, checkout_events, read_table, shop_events

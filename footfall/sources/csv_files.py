@@ -1,162 +1,167 @@
 """Finding, loading and writing headed CSV exports.
 
-Spark matches the columns of several CSV files by position. Exports differ in the order, case and choice of
-their columns, so files are grouped by header, each group is scanned with its own schema, and the groups are
-stacked by name.
+Exports differ in the order, case and choice of their columns, so each file is read by its own header and the fields
+are stacked by name. Files of any size are read in the same way: in blocks, each parsed once by the task that reads it.
 """
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from urllib.parse import unquote
+from dataclasses import dataclass
+from itertools import accumulate, chain, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.frames import literal_frame, stack
-from footfall.functions.columns import named, quoted
-from footfall.sources.csv_lines import leaves_quote_open, split_records
-from footfall.sources.files import Store, base_name, escape_glob
-from footfall.sources.schema import FLOAT_TYPES, nan_to_null, parse_event_time, standard_names
-from footfall.workspace import new_folder
+from footfall.functions.columns import named
+from footfall.sources.arrow_files import file_sizes, open_input
+from footfall.sources.csv_blocks import CsvText, parse_records
+from footfall.sources.csv_fields import DEFAULT_OPTIONS, UNREADABLE, CsvOptions, parse_fields
+from footfall.sources.files import Store
+from footfall.sources.schema import nan_to_null, standard_names
 
 SOURCE_FILE = "source_file"
+SOURCE_ORDER = "source_order"
 
 # Field texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null")
 
-# Types of the standard numeric columns. All other columns but the time stay text.
-COLUMN_TYPES = {
-    "user_id": "bigint",
-    "product_id": "bigint",
-    "category_id": "bigint",
-    "quantity": "bigint",
-    "price": "double",
-    "revenue": "double",
-}
-
-# Narrower than a cast to double, which would also take Java literals such as "5f" and "0x1p3".
-NUMBER_TEXT = r"\A\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*\z"
+# Less than this isn't worth a task, and opening a file costs about as much as reading a quarter of it.
+MIN_BLOCK_BYTES = 2**21
+BATCH_ROWS = 20_000
 
 # Quotes are escaped by doubling. Spark's defaults would trim text, drop NULs and cut times to milliseconds.
-DIALECT = {
+WRITE_OPTIONS = {
+    "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-}
-TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
 
-@dataclass(frozen=True)
-class CsvOptions:
-    """How to read an export.
-
-    ``aliases`` and ``column_types`` add to the defaults. ``infer_types`` spends another pass on finding out
-    which of the other columns hold only numbers. A numeric ``timestamp`` is read in ``epoch_unit``, and
-    ``time_formats`` are further patterns for one in text. Files with line breaks inside quotes are read by one
-    task each up to ``whole_file_bytes``, and by many beyond that.
-    """
-
-    encoding: str = "UTF-8"
-    aliases: Mapping[str, str] = field(default_factory=dict)
-    column_types: Mapping[str, str] = field(default_factory=dict)
-    infer_types: bool = False
-    time_formats: Sequence[str] = ()
-    epoch_unit: str = "ns"
-    whole_file_bytes: int = 256 * 2**20
-
-
-DEFAULT_OPTIONS = CsvOptions()
-
-
 @dataclass(frozen=True)
 class CsvListing:
-    """The CSV files to load from a folder, and how many files of any kind it holds."""
+    """The ``sizes`` of the CSV files to load from a folder, by path, and how many files of any kind it holds."""
 
-    paths: Sequence[str]
+    sizes: Mapping[str, int]
     from_subfolders: bool
     files_found: int
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """What files must have in common to be read by one scan. ``columns`` is the header under the standard names.
-
-    A ``multiline`` file may have line breaks inside quotes; if also ``oversized``, it is split all the same.
-    """
+    """A file's header under the standard names, where its data starts, its blocks' edges, and which are in quotes."""
 
-    header: tuple[str, ...]
     columns: tuple[str, ...]
-    multiline: bool
-    oversized: bool
+    data_start: int
+    edges: tuple[int, ...]
+    quoted: tuple[bool, ...]
 
 
 def load_csv(spark: SparkSession, path: str, options: CsvOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The typed records of one file, or of the files that ``find_csv_files`` takes from a folder."""
+    return parse_fields(load_text(spark, path, options), options).drop(UNREADABLE)
+
+
+def load_text(spark: SparkSession, path: str, options: CsvOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The records of ``load_csv`` with all fields as text."""
     listing = find_csv_files(spark, path)
-    if not listing.paths:
+    if not listing.sizes:
         raise FileNotFoundError(f"No CSV files in {path}")
-    files = inspect_files(spark, listing.paths, options)
-    return parse_fields(read_text_fields(spark, files, options), options).drop(SOURCE_FILE)
+    return read_text_fields(spark, inspect_files(spark, listing.sizes, options), options)
 
 
 def find_csv_files(spark: SparkSession, path: str) -> CsvListing:
     """A folder's own ``*.csv`` files or, if it has none, all nested ones. A file's path gives just that file."""
-    store = Store(spark, path)
-    direct, folders = store.children(path)
-    if direct == [store.qualified(path)]:
-        return CsvListing(direct, from_subfolders=False, files_found=1)
-    nested = [file for folder in folders for file in store.walk(folder)]
-    direct_csv, nested_csv = ([file for file in files if file.endswith(".csv")] for files in (direct, nested))
-    return CsvListing(direct_csv or nested_csv, bool(nested_csv and not direct_csv), len(direct) + len(nested))
+    path = Store(spark, path).qualified(path)
+    found = file_sizes(path)
+    csv = {file: size for file, size in found.items() if file.endswith(".csv") or file == path}
+    direct = {file: size for file, size in csv.items() if "/" not in file[len(path) + 1 :]}
+    return CsvListing(direct or csv, bool(csv and not direct), len(found))
 
 
 def inspect_files(
-    spark: SparkSession, paths: Sequence[str], options: CsvOptions = DEFAULT_OPTIONS
+    spark: SparkSession, sizes: Mapping[str, int], options: CsvOptions = DEFAULT_OPTIONS
 ) -> dict[str, CsvLayout]:
-    """The layout of each file that has any text, by path."""
+    """The layout of each file that has any text, by path. Tasks read each header, and how each block but the last ends."""
+    encoding, block_bytes = options.encoding, _block_bytes(spark, sizes.values(), options)
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with open_input(block["path"]) as file:
+                text = CsvText(file, encoding)
+                if block["start"] == 0:
+                    block["header"], block["data_start"] = text.header()
+                last = block["stop"] >= file.size()
+                block["quoting"] = [False, False] if last else text.quoting_after(block["start"], block["stop"])
+            yield pa.RecordBatch.from_pylist([block], findings)
+
+    offsets = dict.fromkeys(["stop", "data_start"], pa.int64())
+    findings = pa.schema({"path": pa.string(), **offsets, "header": pa.list_(pa.string()), "quoting": pa.list_(pa.bool_())})
+    blocks = [
+        {"path": path, "start": start, "stop": min(start + block_bytes, size)}
+        for path, size in sizes.items()
+        for start in range(0, size, block_bytes)
+    ]
+    surveyed = _in_tasks(spark, blocks, block_bytes).mapInArrow(survey, from_arrow_schema(findings)).collect()
+
     layouts = {}
-    for path, header, multiline, size in _headers(spark, [_visible(spark, path) for path in paths], options):
-        names = tuple(name or f"_c{position}" for position, name in enumerate(header))
+    for path, (first, *others) in groupby(sorted(surveyed), itemgetter("path")):
+        names = [name or f"_c{position}" for position, name in enumerate(first.header)]
         columns = tuple(standard_names(names, options.aliases))
         if len(set(columns)) < len(columns):
-            raise ValueError(f"The header of {path} names a column twice: {header}")
+            raise ValueError(f"The header of {path} names a column twice: {first.header}")
         if columns:
-            layouts[path] = CsvLayout(names, columns, multiline, multiline and size > options.whole_file_bytes)
+            quoted = accumulate([first, *others], lambda inside, block: block.quoting[inside], initial=False)
+            edges = 0, first.stop, *[block.stop for block in others]
+            layouts[path] = CsvLayout(columns, first.data_start, edges, tuple(quoted))
     return layouts
 
 
 def read_text_fields(
-    spark: SparkSession, files: Mapping[str, CsvLayout], options: CsvOptions = DEFAULT_OPTIONS
+    spark: SparkSession, files: Mapping[str, CsvLayout], options: CsvOptions = DEFAULT_OPTIONS, sources: bool = False
 ) -> DataFrame:
-    """The records of the files with all fields as text, missing ones as null, and each record's ``source_file``."""
-    if not files:
-        return literal_frame(spark, [], f"{SOURCE_FILE} string")
-    paths_by_layout = defaultdict(list)
-    for path, layout in files.items():
-        paths_by_layout[layout].append(escape_glob(path))
-    spellings = _distinct_spellings(name for layout in paths_by_layout for name in layout.columns)
-    parts = [
-        _scan(spark, paths, layout, options).toDF(*map(spellings.get, layout.columns), SOURCE_FILE)
-        for layout, paths in paths_by_layout.items()
-    ]
-    return stack(parts).select(*map(named, spellings.values()), SOURCE_FILE)
-
+    """The records of the files with all fields as text, and missing ones as null.
 
-def parse_fields(text: DataFrame, options: CsvOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Give the numeric columns and the time their types. Fields that don't read as such become null."""
-    types = {**COLUMN_TYPES, **options.column_types}
-    if options.infer_types:
-        types |= _inferred_types(text, [name for name in text.columns if name not in types])
-    fields = text.withColumns({name: _typed(name, kind) for name, kind in types.items() if name in text.columns})
-    return parse_event_time(fields, epoch_unit=options.epoch_unit, time_formats=options.time_formats)
+    With ``sources``, each has its ``source_file`` and a ``source_order`` that rises through that file.
+    """
+    spellings = _distinct_spellings(name for layout in files.values() for name in layout.columns)
+    provenance = {SOURCE_FILE: pa.string(), SOURCE_ORDER: pa.int64()} if sources or not files else {}
+    encoding, schema = options.encoding, pa.schema({**dict.fromkeys(spellings.values(), pa.string()), **provenance})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with open_input(block["path"]) as file:
+                offset, text = CsvText(file, encoding).block(*itemgetter("start", "stop", "quoted", "data_start")(block))
+            fields = dict(zip(block["columns"], parse_records(text, len(block["columns"]))))
+            count = len(fields[block["columns"][0]])
+            if sources:
+                fields |= {SOURCE_FILE: pa.repeat(block["path"], count), SOURCE_ORDER: range(offset, offset + count)}
+            absent = pa.nulls(count, pa.string())
+            yield from pa.table([fields.get(name, absent) for name in schema.names], schema=schema).to_batches(BATCH_ROWS)
+
+    blocks = [
+        {
+            "path": path,
+            "start": layout.edges[block],
+            "stop": layout.edges[block + 1],
+            "quoted": layout.quoted[block : block + 2],
+            "data_start": layout.data_start,
+            "columns": [spellings[name] for name in layout.columns],
+        }
+        for path, layout in files.items()
+        for block in range(len(layout.edges) - 1)
+    ]
+    block_bytes = _block_bytes(spark, [layout.edges[-1] for layout in files.values()], options)
+    raw = _in_tasks(spark, blocks, block_bytes).mapInArrow(read, from_arrow_schema(schema))
+    texts = [F.when(~named(name).isin(*MISSING_TEXTS), named(name)).alias(name) for name in spellings.values()]
+    return raw.select(*texts, *provenance)
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
@@ -165,85 +170,28 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     NaN is written as a missing value. If ``df`` is sorted, so are the files, taken in the order of their names.
     """
     Store(df.sparkSession, path).check_replaceable(path)
-    writer = nan_to_null(df).write.options(header=True, encoding=encoding, **DIALECT, **TIME_FORMATS)
-    writer.mode("overwrite").csv(path)
-
-
-def _headers(
-    spark: SparkSession, paths: Sequence[str], options: CsvOptions
-) -> Iterator[tuple[str, list[str], bool, int]]:
-    """Each file's path, header, whether its records can span lines, and size, from one parallel scan of its lines."""
-
-    def read_header(path: str) -> list[str]:
-        return _reader(spark, options, multiline=True).csv(escape_glob(path)).columns
-
-    if not paths or '",\n'.encode(options.encoding) != b'",\n':
-        # Lines of UTF-16 or UTF-32 can't be scanned as bytes, so such files are never split.
-        yield from ((path, read_header(path), True, 0) for path in paths)
-        return
-
-    openings = (
-        spark.read.text([escape_glob(path) for path in paths])
-        .where("trim(value) != ''")
-        .select("value", "_metadata.file_path", "_metadata.file_size")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_size")
-        # With collect_set among them, Spark aggregates these by hashing instead of sorting every line.
-        .agg(F.min_by("value", "line").cast("binary"), F.collect_set(leaves_quote_open(F.col("value"))))
-    )
-    for uri, size, first_line, open_quotes in sorted(openings.collect()):
-        path, spans_lines = unquote(uri), first_line.count(b'"') % 2
-        header = read_header(path) if spans_lines else next(csv.reader([first_line.decode(options.encoding)]))
-        yield path, header, any(open_quotes), size
-
-
-def _scan(spark: SparkSession, paths: list[str], layout: CsvLayout, options: CsvOptions) -> DataFrame:
-    """The fields of files with one layout, in the header's order, and then the file's path."""
-    fields = [quoted(name) for name in _distinct_spellings(layout.header).values()]
-    schema = ", ".join(f"{name} string" for name in fields)
-    if layout.oversized:
-        records = split_records(spark, paths, options.encoding)
-        raw = records.select(F.from_csv("record", schema, DIALECT).alias("fields"), "file_path")
-    else:
-        rows = _reader(spark, options, layout.multiline).schema(schema).csv(paths)
-        raw = rows.select(F.struct("*").alias("fields"), "_metadata.file_path")
-    values = [f"IF(fields.{name} IN {MISSING_TEXTS}, NULL, fields.{name})" for name in fields]
-    return raw.selectExpr(*values, "url_decode(replace(file_path, '+', '%2B'))")
-
-
-def _typed(name: str, kind: str) -> Column:
-    value = named(name)
-    return (F.when(value.rlike(NUMBER_TEXT), value) if kind in FLOAT_TYPES else value).try_cast(kind)
-
-
-def _inferred_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """For each column, the narrowest type that loses none of its values."""
-
-    def narrowest(name: str) -> Column:
-        values = F.nullifzero(F.count(named(name)))
-        fitting = [F.when(F.count(_typed(name, kind)) == values, kind) for kind in ("bigint", "double")]
-        return F.coalesce(*fitting, F.lit("string"))
-
-    return dict(zip(names, text.agg(*map(narrowest, names)).first())) if names else {}
+    nan_to_null(df).write.options(encoding=encoding, **WRITE_OPTIONS).mode("overwrite").csv(path)
 
 
-def _visible(spark: SparkSession, path: str) -> str:
-    """Spark's readers silently skip names that start with an underscore or a dot, so those are read from a copy."""
-    if not base_name(path).startswith(("_", ".")):
-        return path
-    copy = f"{new_folder(spark, 'hidden')}/copy{base_name(path)}"
-    Store(spark, path).copy(path, copy)
-    return copy
+def _block_bytes(spark: SparkSession, sizes: Iterable[int], options: CsvOptions) -> int:
+    """Blocks small enough to give every core some, if there is that much to read."""
+    return min(options.block_bytes, max(MIN_BLOCK_BYTES, sum(sizes) // spark.sparkContext.defaultParallelism + 1))
 
 
-def _reader(spark: SparkSession, options: CsvOptions, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, encoding=options.encoding, multiLine=multiline, **DIALECT)
+def _in_tasks(spark: SparkSession, blocks: Sequence[dict], block_bytes: int) -> DataFrame:
+    """The blocks as rows, in partitions of about one full block each."""
+    if not blocks:
+        return spark.range(0)
+    costs = [max(block["stop"] - block["start"], min(block_bytes, MIN_BLOCK_BYTES) // 4) for block in blocks]
+    tasks = [before // block_bytes for before in accumulate(costs[:-1], initial=0)]
+    rows = pa.Table.from_pylist(blocks).append_column("task", pa.array(tasks, pa.int32()))
+    return spark.createDataFrame(rows).repartitionById(tasks[-1] + 1, "task")
 
 
 def _distinct_spellings(names: Iterable[str]) -> dict[str, str]:
     """Spark ignores case in names, so ``Price`` gets a suffix where there is a ``price`` too."""
     spellings = dict.fromkeys(names)
-    taken = {SOURCE_FILE}
+    taken = {SOURCE_FILE, SOURCE_ORDER, UNREADABLE}
     for name in sorted(spellings, key=lambda name: name != name.lower()):
         spelling = name
         while spelling.lower() in taken:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +24,7 @@ class Store:
     """The file system that holds ``location``. Paths come back fully qualified."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -35,13 +33,21 @@ class Store:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._files.isDirectory(self._path(path))
+
     def mark_complete(self, folder: str) -> None:
         self._files.create(self._path(f"{folder}/{COMPLETE_MARKER}"), True).close()
 
     def complete_partitions(self, table: str, column: str) -> list[str]:
         """The values of the folders ``table/column=value`` that are marked complete."""
-        markers = self._files.globStatus(self._path(f"{escape_glob(table)}/{column}=*/{COMPLETE_MARKER}")) or ()
-        return [marker.getPath().getParent().getName().removeprefix(f"{column}=") for marker in markers]
+        markers = self.matching(table, f"{column}=*/{COMPLETE_MARKER}")
+        return [marker.split("/")[-2].removeprefix(f"{column}=") for marker in markers]
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths under ``folder`` that match a relative pattern."""
+        found = self._files.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ()
+        return [entry.getPath().toString() for entry in found]
 
     def children(self, path: str) -> tuple[list[str], list[str]]:
         """The files and the folders directly in ``path``. A file lists as itself."""
@@ -52,13 +58,6 @@ class Store:
             (folders if entry.isDirectory() else files).append(entry.getPath().toString())
         return sorted(files), sorted(folders)
 
-    def walk(self, path: str) -> Iterator[str]:
-        """The files under ``path``, at any depth."""
-        files, folders = self.children(path)
-        yield from files
-        for folder in folders:
-            yield from self.walk(folder)
-
     def check_replaceable(self, folder: str) -> None:
         """Raise unless ``folder`` is absent, empty, or the finished or unfinished output of a Spark job."""
         if not self.exists(folder) or self.exists(f"{folder}/{COMPLETE_MARKER}"):
@@ -67,11 +66,5 @@ class Store:
         if foreign := [path for path in files + folders if not base_name(path).startswith(SPARK_OUTPUT_PREFIXES)]:
             raise FileExistsError(f"Not replacing {folder}: {foreign[0]} is not an earlier output")
 
-    def copy(self, file: str, target: str) -> None:
-        """Copy a file to any store."""
-        settings, destination = self._files.getConf(), self._path(target)
-        target_files = destination.getFileSystem(settings)
-        self._hadoop.FileUtil.copy(self._files, self._path(file), target_files, destination, False, settings)
-
     def remove(self, folder: str) -> None:
         self._files.delete(self._path(folder), True)

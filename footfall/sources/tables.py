@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from footfall.sources.files import escape_glob
+from footfall.sources.files import Store, escape_glob
 from footfall.sources.schema import as_events
 
 SHOP_EVENT_SCHEMA = (
@@ -61,7 +62,9 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of shop events as a stream that takes up each of its files once."""
-    reader = spark.readStream.schema(SHOP_EVENT_SCHEMA).options(**FILE_STREAM_OPTIONS)
-    # A stream's path must be a folder or a pattern; as a pattern it also matches a table that is one file.
-    return as_events(reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}"))
+    """A table of shop events, partitioned or not, as a stream that takes up each of its files once."""
+    table = f"{data_dir}/{name}.parquet"
+    # A stream's path must be a folder or a pattern, so a table that is one file is given as a pattern.
+    path = escape_glob(table) if Store(spark, table).is_folder(table) else f"{escape_glob(data_dir)}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(f"{SHOP_EVENT_SCHEMA}, delivered_on date").options(**FILE_STREAM_OPTIONS)
+    return as_events(reader.parquet(path).select(StructType.fromDDL(SHOP_EVENT_SCHEMA).names))

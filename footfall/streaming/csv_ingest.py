@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,19 +11,18 @@ from pyspark.sql.types import StructType
 from footfall.frames import conform
 from footfall.functions.columns import named
 from footfall.incremental.tables import BatchTable
-from footfall.sources.csv_files import (
-    DEFAULT_OPTIONS,
-    SOURCE_FILE,
-    CsvOptions,
-    inspect_files,
-    parse_fields,
-    read_text_fields,
-)
+from footfall.sources.arrow_files import file_sizes
+from footfall.sources.csv_fields import DEFAULT_OPTIONS, CsvOptions, parse_fields
+from footfall.sources.csv_files import SOURCE_FILE, SOURCE_ORDER, inspect_files, read_text_fields
 from footfall.sources.files import Store
 from footfall.sources.schema import REQUIRED_COLUMNS, missing_columns
-from footfall.sources.tables import EXPORT_SCHEMA, FILE_STREAM_OPTIONS
+from footfall.sources.tables import EXPORT_SCHEMA
 from footfall.streaming.runner import start_batches
+from footfall.workspace import new_folder, scratch_table
 
+FILES_PER_BATCH = 10_000
+
+CLAIM_SCHEMA = "file_path string, size bigint"
 REJECTED_SCHEMA = "file_path string, record string"
 FILE_SCHEMA = "file_path string, schema_valid boolean, accepted bigint, rejected bigint"
 
@@ -45,49 +45,54 @@ class CsvIngest:
         self.events = BatchTable(spark, f"{folder}/events", StructType.fromDDL(f"{schema}, file_path string"))
         self.rejected = BatchTable(spark, f"{folder}/rejected", StructType.fromDDL(REJECTED_SCHEMA))
         self.files = BatchTable(spark, f"{folder}/files", StructType.fromDDL(FILE_SCHEMA))
+        self._claims = BatchTable(spark, f"{folder}/claims", StructType.fromDDL(CLAIM_SCHEMA))
         self._spark = spark
-        self._watched = Store(spark, watched).qualified(watched)
-        self._folder = folder
+        self._watched = Store(spark, watched).qualified(watched).rstrip("/") + "/"
         self._schema = schema
         self._options = options
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start watching. Files must appear complete, for instance by being renamed into the folder.
+        """Start watching. Files must appear complete, for instance by being renamed to ``*.csv``.
 
-        As everywhere in Spark's streams, a name that starts with an underscore or a dot means "not yet".
+        Spark's file streams would pass over every name that starts with an underscore or a dot. So the stream only
+        keeps time, each trigger lists the folder, and the stored tables hold all progress.
         """
-        # A CSV stream would force one header on all files, so the stream carries only the names of new files.
-        arrivals = (
-            self._spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.csv", **FILE_STREAM_OPTIONS)
-            .load(self._watched)
-        )
-        return start_batches(arrivals.select("path"), self._take, self._folder, interval)
+        ticks = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return start_batches(ticks, lambda *_: self.catch_up(), new_folder(self._spark, "watch"), interval)
+
+    def catch_up(self) -> None:
+        """Load the files that no batch has yet. A batch first claims its files, so a restart gives it the same ones."""
+        claimed = self._claims.batches()
+        for batch in sorted(set(claimed) - set(self.files.batches())):
+            self._take(batch)
+        found = {path[len(self._watched) :]: size for path, size in file_sizes(self._watched).items()}
+        listing = pa.table({"file_path": pa.array(found, pa.string()), "size": pa.array(found.values(), pa.int64())})
+        new = self._spark.createDataFrame(listing).where(F.col("file_path").endswith(".csv"))
+        new = new.join(self._claims.read(claimed), "file_path", "left_anti").toArrow()
+        for batch, first in enumerate(range(0, len(new), FILES_PER_BATCH), len(claimed)):
+            self._claims.write(batch, self._spark.createDataFrame(new.slice(first, FILES_PER_BATCH)).coalesce(1))
+            self._take(batch)
 
-    def _take(self, batch: int, arrivals: DataFrame) -> None:
-        paths = [row.path for row in arrivals.collect()]
-        layouts = inspect_files(self._spark, paths, self._options)
-        lacking = [path for path in paths if path not in layouts or missing_columns(layouts[path].columns)]
-        files = arrivals.select(self._relative("path"), (~F.col("path").isin(lacking)).alias("schema_valid"))
-        records = self._judged(read_text_fields(self._spark, layouts, self._options)).persist()
-        try:
+    def _take(self, batch: int) -> None:
+        claims = self._claims.read([batch])
+        sizes = {self._watched + claim.file_path: claim.size for claim in claims.collect()}
+        layouts = inspect_files(self._spark, sizes, self._options)
+        lacking = [path for path in sizes if path not in layouts or missing_columns(layouts[path].columns)]
+        valid = ~F.concat(F.lit(self._watched), "file_path").isin(lacking)
+        with scratch_table(self._judged(read_text_fields(self._spark, layouts, self._options, sources=True))) as records:
             self.events.write(batch, records.where("record IS NULL").drop("record"))
             self.rejected.write(batch, records.where("record IS NOT NULL").select("file_path", "record"))
             counts = records.groupBy("file_path").agg(
                 F.expr("count_if(record IS NULL) AS accepted"), F.expr("count(record) AS rejected")
             )
+            files = claims.select("file_path", valid.alias("schema_valid"))
             self.files.write(batch, files.join(counts, "file_path", "left").fillna(0))
-        finally:
-            records.unpersist()
 
     def _judged(self, text: DataFrame) -> DataFrame:
         """The typed records with their ``file_path``. Only unusable ones have a ``record``."""
-        fields = F.struct(*[named(name) for name in sorted(text.columns) if name != SOURCE_FILE])
-        described = text.withColumns({"file_path": self._relative(SOURCE_FILE), "record": F.to_json(fields)})
+        fields = F.struct(*map(named, sorted(text.drop(SOURCE_FILE, SOURCE_ORDER).columns)))
+        relative = F.substr(SOURCE_FILE, F.lit(len(self._watched) + 1))
+        described = text.withColumns({"file_path": relative, "record": F.to_json(fields)})
         records = conform(parse_fields(described, self._options), f"{self._schema}, {REJECTED_SCHEMA}")
         unusable = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS))
         return records.withColumn("record", F.when(unusable, F.col("record")))
-
-    def _relative(self, path: str) -> Column:
-        return F.substr(path, F.lit(len(self._watched.rstrip("/")) + 2)).alias("file_path")

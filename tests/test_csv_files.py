@@ -6,12 +6,17 @@ import random
 from datetime import datetime
 from itertools import product
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from footfall.sources.csv_files import CsvOptions, find_csv_files, inspect_files, load_csv, write_csv
+from footfall.sources import csv_blocks
+from footfall.sources.csv_blocks import CsvText, parse_records
+from footfall.sources.csv_fields import CsvOptions
+from footfall.sources.csv_files import find_csv_files, load_csv, write_csv
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import assert_same_rows, at, frame, rows_of, write_files
+from tests.support import assert_same_rows, at, final_plan, frame, rows_of, write_files
 
 HEADER = "user_id,event_type,timestamp\n"
 
@@ -55,9 +60,9 @@ def test_missing_marks_and_unreadable_numbers_are_null(spark, tmp_path):
 def test_subfolders_count_only_without_direct_files(spark, tmp_path):
     write_files(tmp_path, {"old/deep/a.csv": HEADER, "b.CSV": HEADER, "c.csv.tmp": HEADER, "d.csv/e.txt": ""})
     nested = find_csv_files(spark, str(tmp_path))
-    assert ([path[-5:] for path in nested.paths], nested.from_subfolders, nested.files_found) == (["a.csv"], True, 4)
+    assert ([path[-5:] for path in nested.sizes], nested.from_subfolders, nested.files_found) == (["a.csv"], True, 4)
     direct = find_csv_files(spark, write_files(tmp_path, {"f.csv": HEADER}))
-    assert ([path[-5:] for path in direct.paths], direct.from_subfolders, direct.files_found) == (["f.csv"], False, 5)
+    assert ([path[-5:] for path in direct.sizes], direct.from_subfolders, direct.files_found) == (["f.csv"], False, 5)
 
 
 def test_missing_path_and_folder_without_csv_are_errors(spark, tmp_path):
@@ -98,7 +103,7 @@ def test_options_add_aliases_types_and_time_forms(spark, tmp_path):
     )
     options = CsvOptions(
         aliases={"uid": "user_id", "ts": "timestamp"},
-        column_types={"timestamp": "bigint", "stars": "int"},
+        column_types={"stars": "int"},
         epoch_unit="s",
     )
     assert rows_of(load_csv(spark, str(tmp_path / "epoch.csv"), options)) == [(1, at(), 4)]
@@ -132,34 +137,57 @@ def test_written_values_load_back_unchanged(spark, tmp_path, encoding):
     assert rows_of(load_csv(spark, str(tmp_path / "new" / "out"), CsvOptions(encoding))) == expected
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1, 2**30])
-def test_every_short_mix_of_special_characters_loads_back(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", [999, 2**30])
+def test_every_short_mix_of_special_characters_loads_back(spark, tmp_path, block_bytes):
     texts = ["".join(mix) for length in (1, 2, 3) for mix in product('a ,"\\\r\n\t#\0', repeat=length)]
     rows = list(zip(texts, reversed(texts)))
     write_csv(frame(spark, rows, "x string, y string"), str(tmp_path))
-    assert_same_rows(load_csv(spark, str(tmp_path), CsvOptions(whole_file_bytes=whole_file_bytes)), rows)
+    assert_same_rows(load_csv(spark, str(tmp_path), CsvOptions(block_bytes=block_bytes)), rows)
 
 
-def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
-    write_files(tmp_path, {"flat.csv": 'a,b\n1,"x, ""y"""\n', "tall.csv": 'a,b\n1,"x\ny"\n'})
-    files = inspect_files(spark, find_csv_files(spark, str(tmp_path)).paths).values()
-    assert [(file.columns, file.multiline) for file in files] == [(("a", "b"), False), (("a", "b"), True)]
+@settings(deadline=None, max_examples=1500)
+@given(
+    st.lists(st.sampled_from([*'a,,"""\n\n\r\0\ufeffĊ😀', "a long enough field"]), max_size=40).map("".join),
+    st.sampled_from(["utf-8", "utf-8-sig", "utf-16", "utf-32-be"]),
+    st.integers(1, 60),
+)
+def test_blocks_of_any_size_give_the_records_of_a_plain_csv_reader(body, encoding, block_bytes):
+    data = f"x,y,z\n{body}".encode(encoding)
+    text, found, inside = CsvText(pa.BufferReader(data), encoding), [], False
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_blocks, "TAIL_BYTES", 20)
+        for start in range(0, len(data), block_bytes):
+            stop = min(start + block_bytes, len(data))
+            _, records = text.block(start, stop, (inside, inside := text.quoting_after(start, stop)[inside]), text.header()[1])
+            found += zip(*[column.to_pylist() for column in parse_records(records, 3)])
+    assert found == [(*row, "", "")[:3] for row in csv.reader(io.StringIO(body.rstrip("\r\n"), newline="")) if row]
+
+
+def test_nul_characters_and_ragged_records_in_a_long_file():
+    rows = [[f"a long field\0{n}", "x" * (n % 30) + "\0", "y" * 20][: 2 + bool(n % 7)] for n in range(120_000)]
+    columns = parse_records("\n\n".join(map(",".join, rows)).encode(), 3)
+    assert list(zip(*[column.to_pylist() for column in columns])) == [(*row, "")[:3] for row in rows]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_huge_file_with_line_breaks_is_split_without_tearing_records(spark, tmp_path, configure, line_end):
+def test_huge_file_with_line_breaks_is_split_without_tearing_records(spark, tmp_path, line_end):
     pick = random.Random(5)
     rows = [(n, *("".join(pick.choices('ab ,"\n\n\\é', k=pick.randint(1, 40))) for _ in "xy")) for n in range(600)]
     rows.append((600, "a field longer than a block\n" * 200, "end"))
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([("user_id", "x", "y"), *rows])
     write_files(tmp_path, {"a.csv": text.getvalue(), "b.csv": text.getvalue()})
-    configure({"spark.sql.files.maxPartitionBytes": 2000})
-    assert_same_rows(load_csv(spark, str(tmp_path), CsvOptions(whole_file_bytes=1000)), rows * 2)
+    assert_same_rows(load_csv(spark, str(tmp_path), CsvOptions(block_bytes=2500)), rows * 2)
 
 
-def test_stray_quote_in_a_split_file_fails_instead_of_merging_records(spark, tmp_path):
-    write_files(tmp_path, {"a.csv": 'user_id,item\n1,5" disk\n2,cable\n3,8" disk\n'})
-    assert load_csv(spark, str(tmp_path)).count() == 3
-    with pytest.raises(PySparkException, match="Unbalanced quotes"):
-        load_csv(spark, str(tmp_path), CsvOptions(whole_file_bytes=10)).count()
+@pytest.mark.parametrize("block_bytes", [16, 2**30])
+def test_odd_files_load_alike_in_one_block_or_many(spark, tmp_path, block_bytes):
+    files = {
+        "a.csv": 'user_id,item\n1,5" disk\n2,cable\n  \n3,8" disk,surplus\n',
+        "b.csv": "\n \nuser_id,item\n4,non\uffffcharacter",
+        ".c.csv": '"a name on\ntwo lines",user_id,item\r,5,"x\ry"\r',
+    }
+    events = load_csv(spark, write_files(tmp_path, files), CsvOptions(block_bytes=block_bytes))
+    items = ['5" disk', "cable", '8" disk', "non\uffffcharacter", "x\ry"]
+    assert rows_of(events, "user_id", "item") == list(enumerate(items, 1))
+    assert "Exchange" not in final_plan(events).partition("MapInArrow")[0]

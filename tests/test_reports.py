@@ -146,7 +146,7 @@ def test_whole_analysis_describes_what_it_wrote(spark, data_dir, tmp_path, logge
     reloaded, results = str(tmp_path / "reloaded"), tmp_path / "results"
     csv_round_trip(spark, data_dir, str(tmp_path / "export")).write.parquet(f"{reloaded}/shop_events.parquet")
     write_files(results, {"rfm_segments/part-stale.csv": "user_id\n1\n"})
-    row = run_analysis(spark, str(tmp_path / "export"), str(results)).first()
+    row = run_analysis(spark, str(tmp_path / "export"), str(results)).description.first()
 
     reports = {folder.name: written(folder) for folder in results.iterdir()}
     assert set(reports) == RESULTS
@@ -171,15 +171,47 @@ def test_command_line_runs_a_log_without_prices_on_a_checked_sample(spark, tmp_p
     export = write_files(tmp_path / "in", {"a.csv": "\n".join(["Visitor,event_type,timestamp", *lines])})
     options = "--alias Visitor=user_id --steps look purchase --max-fitted-users 25 --max-clusters 4".split()
     assert main([export, str(tmp_path / "out"), *options]) == 0
-    assert {folder.name for folder in (tmp_path / "out").iterdir()} == RESULTS
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == RESULTS - {"price_anomalies"}
     assert written(tmp_path / "out" / "funnel_analysis").step.tolist() == ["look", "purchase"]
     assert len(written(tmp_path / "out" / "user_clusters")) == 40
     assert "Clustering sample:\n  metric=" in logged.text
 
 
+def test_foreign_ids_and_times_are_reported_until_options_admit_them(spark, tmp_path, logged, configure):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    lines = ["90071992547409931.0,view,2024-01-01", "90071992547409931,purchase,2024-01-01 00:10", "a-7,view,1704067200.5"]
+    export = write_files(tmp_path / "in", {"a.csv": "\n".join(["user_id,event_type,timestamp", *lines, "8,view,1e99"])})
+    assert main([export, str(tmp_path / "out")]) == 0
+    assert "column user_id has 2 unreadable" in logged.text and "none of its 4 records is usable" in logged.text
+
+    options = ["--text-ids", "--epoch-unit", "s", "--time-format", "yyyy-MM-dd", "--time-format", "yyyy-MM-dd HH:mm"]
+    assert main([export, str(tmp_path / "out"), *options]) == 0
+    assert "column timestamp has 1 unreadable" in logged.text
+    assert sorted(written(tmp_path / "out" / "processed_events")[["session_id", "timestamp"]].values.tolist()) == [
+        ["90071992547409931_1", "2024-01-01 00:00:00.000000"],
+        ["90071992547409931_1", "2024-01-01 00:10:00.000000"],
+        ["a-7_1", "2024-01-01 00:00:00.500000"],
+    ]
+    assert written(tmp_path / "out" / "user_clusters").user_id.tolist() == ["90071992547409931"]
+
+
+def test_unreadable_fields_are_counted_and_their_records_kept(spark, tmp_path, logged):
+    files = {"web/a.csv": "user_id,price,note\n 1 ,inf,a\nguest,free,b\n2\n3,1e2,d\n", "web/b.csv": "Event_Time,note\n"}
+    assert rows_of(exports.audit_export_fields(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))) == [
+        ("web", "web/a.csv", "price", 1, 1, 2, "inf"),
+        ("web", "web/a.csv", "user_id", 0, 3, 1, "guest"),
+        ("web", "web/b.csv", "timestamp", 0, 0, 0, None),
+    ]
+    assert written(tmp_path / "out" / "web" / "unreadable_records").values.tolist() == [
+        [" 1 ", "inf", "a", "", "web/a.csv", "price"],
+        ["guest", "free", "b", "", "web/a.csv", "user_id, price"],
+    ]
+    assert "Dataset web: column price has 2 unreadable" in logged.text
+
+
 def test_whole_analysis_of_an_export_without_valid_events(spark, tmp_path):
     export = write_files(tmp_path / "in", {"a.csv": "user_id,event_type,timestamp,price\n1,view,junk,1\n"})
-    assert set(run_analysis(spark, export, str(tmp_path / "out")).drop("n_clusters").first()) == {0}
+    assert set(run_analysis(spark, export, str(tmp_path / "out")).description.drop("n_clusters").first()) == {0}
 
 
 def test_command_line_explains_unusable_input(spark, tmp_path, capsys, configure):
