@@ -1,7 +1,8 @@
 """The stored log of clean events, which every other stored table follows.
 
-A repeat can arrive at any distance from its original, so no watermark could bound de-duplication state. The
-log itself is that memory: a batch is checked against the months of the log that it touches.
+A repeat can arrive at any distance from its original, so no watermark could bound de-duplication state. The log
+itself is that memory. Each event is stored with its fingerprint, and a batch is checked against those two narrow
+columns alone, in the stretches of time that it touches.
 """
 
 from __future__ import annotations
@@ -12,19 +13,24 @@ from functools import reduce
 from operator import or_
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from footfall.frames import MAX_BROADCAST_ROWS, stack
+from footfall.frames import stack
 from footfall.functions.columns import fingerprint, named
 from footfall.functions.timestamps import month_of, time_literal
-from footfall.incremental.tables import BATCH, BatchTable
+from footfall.incremental.monthly_table import MONTH, TARGET_FILE_BYTES, MonthlyTable
+from footfall.incremental.tables import BATCH
 from footfall.operators.cleaning import drop_invalid
 from footfall.sources.schema import nan_to_null, require_columns
 from footfall.workspace import scratch_table
 
-MONTH = "event_month"
+FINGERPRINT = ("_event_0", "_event_1")
+
+# A batch's Bloom filter has at most this many 64-bit words. That passes under 3% of other events up to 30 million rows.
+MAX_FILTER_WORDS = 2**22
+MAX_LOOSE_BATCHES = 16
 
 
 class View(Protocol):
@@ -38,55 +44,52 @@ class View(Protocol):
 
 
 class EventLog:
-    """Every distinct valid event, stored once under the first batch that brought it."""
+    """Every distinct valid event, stored once in ``table`` under the first batch that brought it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._schema = schema
-        self._table = BatchTable(spark, path, StructType([*schema, StructField(MONTH, DateType())]))
+        self.table = MonthlyTable(spark, path, StructType([*schema, *[StructField(name, LongType()) for name in FINGERPRINT]]))
 
     def read(self) -> DataFrame:
         """All events, each with its ``batch``."""
-        return self._table.read().drop(MONTH)
+        return self.table.read().drop(MONTH, *FINGERPRINT)
+
+    def fingerprinted(self, events: DataFrame, source: str) -> DataFrame:
+        """The valid events as the log would store them, with their ``FINGERPRINT``."""
+        require_columns(events, self._schema.names, source)
+        typed = events.select([named(field.name).cast(field.dataType) for field in self._schema])
+        return nan_to_null(drop_invalid(typed)).withColumns(fingerprint(self._schema.names, "_event"))
 
     def append(self, arrivals: Mapping[int, DataFrame]) -> None:
         """Store the unseen valid events of each numbered batch, in order. Stored batches are skipped.
 
         A backlog of several batches is checked against the log together, in a single scan of it.
         """
-        stored = self._table.batches()
+        stored = self.table.batches()
         pending = sorted(set(arrivals) - set(stored))
         if not pending:
             return
         if stored and pending[0] < stored[-1]:
             raise ValueError(f"Batch {pending[0]} comes too late: the log already holds batch {stored[-1]}")
 
-        arrived = stack(self._checked(arrivals[batch], batch) for batch in pending)
-        events = arrived.groupBy(*map(named, self._schema.names)).agg(F.min(BATCH).alias(BATCH))
+        arrived = stack(
+            self.fingerprinted(arrivals[batch], f"Batch {batch}").withColumn(BATCH, F.lit(batch).cast("bigint"))
+            for batch in pending
+        )
+        events = arrived.groupBy(*map(named, self._schema.names), *FINGERPRINT).agg(F.min(BATCH).alias(BATCH))
         with ExitStack() as scratch:
             if stored:
-                events = self._unseen(scratch.enter_context(scratch_table(events)))
+                events = self.unseen(scratch.enter_context(scratch_table(events)))
             if len(pending) > 1:
                 events = scratch.enter_context(scratch_table(events.sortWithinPartitions(BATCH)))
-            batches = {batch: _by_month(events.where(F.col(BATCH) == batch).drop(BATCH)) for batch in pending}
-            self._table.write_all(batches, partition_by=[MONTH])
-
-    def feed(self, view: View) -> None:
-        """Bring ``view`` up to date with every batch that it hasn't taken yet."""
-        behind = []
-        for batch in reversed(self._table.batches()):
-            if view.has_taken(batch):
-                break
-            behind.append(batch)
-        for batch in reversed(behind):
-            view.take(batch, self._table.read([batch]).drop(MONTH, BATCH))
+            self.table.write_all({batch: events.where(F.col(BATCH) == batch).drop(BATCH) for batch in pending})
 
-    def _checked(self, events: DataFrame, batch: int) -> DataFrame:
-        require_columns(events, self._schema.names, f"Batch {batch}")
-        typed = events.select([named(field.name).cast(field.dataType) for field in self._schema])
-        return nan_to_null(drop_invalid(typed)).withColumn(BATCH, F.lit(batch).cast("bigint"))
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The ``fingerprinted`` events that aren't stored yet.
 
-    def _unseen(self, events: DataFrame) -> DataFrame:
-        """The events that aren't stored yet. Only the stretch of each month that they span is read."""
+        The stored fingerprints are sifted where they lie by a Bloom filter of the new ones, so what is shuffled
+        follows the size of the batch and not that of the log.
+        """
         months = events.groupBy(month_of("timestamp"))
         spans = months.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).collect()
         if not spans:
@@ -95,15 +98,28 @@ class EventLog:
             (F.col(MONTH) == month) & F.col("timestamp").between(time_literal(first), time_literal(last))
             for month, first, last, _ in spans
         ]
-        hashes = fingerprint(self._schema.names, "_event")
-        arrived = events.withColumns(hashes)
-        stored = self._table.read().where(reduce(or_, overlaps)).withColumns(hashes)
-        if sum(count for *_, count in spans) <= MAX_BROADCAST_ROWS:
-            # An anti join can't broadcast its left side, but this spares the log its shuffle just as well.
-            stored = stored.join(F.broadcast(arrived.select(*hashes)), list(hashes), "left_semi")
-        return arrived.join(stored, ["user_id", *hashes], "left_anti").select(*map(named, events.columns))
-
-
-def _by_month(events: DataFrame) -> DataFrame:
-    # Rebalancing gives well-sized files, and splits a busy month over as many tasks as it needs.
-    return events.withColumn(MONTH, month_of("timestamp")).hint("rebalance", MONTH)
+        word = F.pmod(FINGERPRINT[0], F.lit(min(sum(count for *_, count in spans), MAX_FILTER_WORDS))).alias("_word")
+        bloom = events.groupBy(word).agg(F.bit_or(_filter_bits()).alias("_bits"))
+        stored = self.table.read().where(reduce(or_, overlaps)).select(*FINGERPRINT, word)
+        suspects = stored.join(F.broadcast(bloom), "_word").where(_filter_bits().bitwiseAND(F.bitwise_not("_bits")) == 0)
+        return events.join(suspects, list(FINGERPRINT), "left_anti").select(*map(named, events.columns))
+
+    def feed(self, view: View) -> None:
+        """Bring ``view`` up to date with every batch that it hasn't taken yet."""
+        behind = []
+        for batch in reversed(self.table.batches()):
+            if view.has_taken(batch):
+                break
+            behind.append(batch)
+        for batch in reversed(behind):
+            view.take(batch, self.table.read_batch(batch).drop(MONTH, BATCH, *FINGERPRINT))
+
+    def tidy(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Compact the log once ``MAX_LOOSE_BATCHES`` have piled up."""
+        if len(self.table.loose_batches()) >= MAX_LOOSE_BATCHES:
+            self.table.compact(target_file_bytes)
+
+
+def _filter_bits() -> Column:
+    """The four bits that an event sets in its word of a Bloom filter."""
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({FINGERPRINT[1]}, {6 * part}) & 63))" for part in range(4)))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.timestamps import months_through
+from footfall.functions.timestamps import month_of, months_through
 from footfall.incremental.tables import write_unmarked
 from footfall.operators.rfm import RFM_METRICS, monthly_running_totals, rfm_from_totals
 from footfall.session import run_together
@@ -34,15 +35,22 @@ class RfmSnapshots:
         return sorted(map(date.fromisoformat, self._store.complete_partitions(self._path, "snapshot_date")))
 
     def backfill(self, events: DataFrame, redo: tuple[date, ...] = ()) -> list[date]:
-        """Write the snapshots that are missing, and those in ``redo``. Returns the dates written."""
-        first, last = (F.add_months(edge("timestamp"), 1) for edge in (F.min, F.max))
-        due = events.agg(months_through(first, last)).first()[0] or []
-        complete = set(self.dates()) - set(redo)
-        missing = [day for day in due if day not in complete]
-        if missing:
+        """Write the snapshots that are missing or outdated, and those in ``redo``. Returns the dates written.
+
+        A snapshot is outdated if it counts another number of events than now precede its date, as when it was taken
+        in the middle of its month or late events have come since.
+        """
+        by_date = dict(events.groupBy(F.add_months(month_of("timestamp"), 1)).count().collect())
+        if not by_date:
+            return []
+        due = self._spark.range(1).select(months_through(F.lit(min(by_date)), F.lit(max(by_date)))).first()[0]
+        counted = dict(self.read().groupBy("snapshot_date").sum("frequency").collect()) if self.dates() else {}
+        preceding = accumulate(by_date.get(day, 0) for day in due)
+        stale = [day for day, total in zip(due, preceding) if day in redo or counted.get(day) != total]
+        if stale:
             running = materialize(monthly_running_totals(events))
-            run_together(self._spark, [partial(self._write, running, day) for day in missing])
-        return missing
+            run_together(self._spark, [partial(self._write, running, day) for day in stale])
+        return stale
 
     def read(self) -> DataFrame:
         """All complete snapshots."""

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current as the weekly deliveries arrive.
 
-Run one again with the same ``store_dir`` to take up new deliveries, or to finish after a stop. The jobs can
-take turns in one ``store_dir``, and then share its event log.
+Run one again with the same ``store_dir`` to take up new, late or grown deliveries, or to finish after a stop. The jobs
+can take turns in one ``store_dir``, and then share its event log.
 """
 
 from __future__ import annotations
@@ -9,52 +9,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.incremental.event_log import EventLog
+from footfall.frames import literal_frame
+from footfall.functions.timestamps import month_label
+from footfall.incremental.delivery_log import DeliveryLog
+from footfall.incremental.monthly_table import MONTH, TARGET_FILE_BYTES
 from footfall.incremental.tables import BATCH
 from footfall.incremental.views import RetentionView, SessionView, StoredView, UserRfmView
 from footfall.sources.schema import with_export_names
 from footfall.sources.tables import delivered_events, shop_events
 from footfall.workspace import new_folder
 
-# The history is the first batch. A delivery's batch number is its date, as yyyymmdd.
-HISTORY_BATCH = 0
-
 
 def merge_deliveries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored clean log after all deliveries, with the delivery that first brought each event."""
-    events = update_log(spark, data_dir, store_dir or new_folder(spark, "store")).read()
-    delivered_on = F.expr(f"make_date({BATCH} div 10000, {BATCH} div 100 % 100, {BATCH} % 100)")
-    first_delivered_on = F.when(F.col(BATCH) != HISTORY_BATCH, delivered_on)
-    return with_export_names(events).withColumn("first_delivered_on", first_delivered_on).drop(BATCH)
+    log = _updated_log(spark, data_dir, store_dir)
+    log.events.tidy()
+    return with_export_names(log.read())
+
+
+def compact_event_log(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the stored log's small files, and describe each month: its events, and its files before and after."""
+    table = _updated_log(spark, data_dir, store_dir).events.table
+    before = table.files_by_month()
+    table.compact(target_file_bytes)
+    counts = [(month, len(before[month]), len(sizes)) for month, sizes in table.files_by_month().items()]
+    months = table.read().groupBy(MONTH)
+    figures = months.agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct(BATCH).alias("batches"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.sum("price").alias("total_price"),
+    )
+    files = literal_frame(spark, counts, f"{MONTH} date, files_before bigint, files_after bigint")
+    return figures.join(files, MONTH).select(month_label(MONTH).alias("month"), "*").drop(MONTH)
 
 
 def upsert_user_rfm(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored per-user RFM after all deliveries, and whether they added, changed or left each user."""
-    return _refresh(spark, data_dir, store_dir, UserRfmView)
+    return _refresh(_updated_log(spark, data_dir, store_dir), spark, UserRfmView)
 
 
 def resessionize_late_events(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored sessions after all deliveries, and how many sessions of the history each contains."""
-    return _refresh(spark, data_dir, store_dir, SessionView)
+    return _refresh(_updated_log(spark, data_dir, store_dir), spark, SessionView)
 
 
 def retention_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored retention cells after all deliveries, beside their users by the history alone."""
-    return _refresh(spark, data_dir, store_dir, RetentionView)
+    return _refresh(_updated_log(spark, data_dir, store_dir), spark, RetentionView)
 
 
-def update_log(spark: SparkSession, data_dir: str, store_dir: str) -> EventLog:
-    """Store the history, then each delivery in date order, skipping what the log already has."""
-    history, delivered = shop_events(spark, data_dir), delivered_events(spark, data_dir)
-    log = EventLog(spark, f"{store_dir}/events", history.schema)
-    log.append({HISTORY_BATCH: history})
-    days = delivered.agg(F.collect_set("delivered_on")).first()[0]
-    log.append({int(f"{day:%Y%m%d}"): delivered.where(F.col("delivered_on") == day) for day in days})
+def _updated_log(spark: SparkSession, data_dir: str, store_dir: str | None) -> DeliveryLog:
+    log = DeliveryLog(shop_events(spark, data_dir), store_dir or new_folder(spark, "store"))
+    log.merge(delivered_events(spark, data_dir))
     return log
 
 
-def _refresh(spark: SparkSession, data_dir: str, store_dir: str | None, view_type: type[StoredView]) -> DataFrame:
-    store_dir = store_dir or new_folder(spark, "store")
-    view = view_type(spark, store_dir)
-    update_log(spark, data_dir, store_dir).feed(view)
+def _refresh(log: DeliveryLog, spark: SparkSession, view_type: type[StoredView]) -> DataFrame:
+    view = view_type(spark, log.folder)
+    log.events.feed(view)
+    log.events.tidy()
     return view.read()

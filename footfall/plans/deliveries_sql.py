@@ -9,6 +9,12 @@ MERGED_EVENTS = f"""
 SELECT * EXCLUDE (delivered_on), if(bool_or(delivered_on IS NULL), NULL, min(delivered_on)) AS first_delivered_on
 FROM (FROM shop_events UNION ALL BY NAME FROM event_deliveries) WHERE {VALID} GROUP BY ALL"""
 
+MONTHS_OF_MERGED_EVENTS = f"""
+SELECT strftime(event_time, '%Y-%m') AS month, count(*) AS events, count(DISTINCT user_id) AS users,
+       count(DISTINCT [first_delivered_on]) AS batches, min(event_time) AS first_time, max(event_time) AS last_time,
+       sum(price) AS total_price
+FROM ({MERGED_EVENTS}) GROUP BY month"""
+
 UPDATED_USER_RFM = f"""
 WITH {SHOP_AND_DELIVERIES}, {RFM},
 seen AS (SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen FROM log GROUP BY user_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,10 +101,12 @@ def segment_migration(spark: SparkSession, data_dir: str, split_at: datetime = M
     return moves.groupBy("segment_before", "segment_after").agg(F.count("*").alias("users"))
 
 
-def rfm_monthly_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Complete the month-end RFM history stored at ``path``, and return it."""
+def rfm_monthly_snapshots(
+    spark: SparkSession, data_dir: str, path: str | None = None, redo: tuple[date, ...] = ()
+) -> DataFrame:
+    """Bring the month-end RFM history stored at ``path`` up to date, and return it."""
     snapshots = RfmSnapshots(spark, path or new_folder(spark, "rfm-snapshots"))
-    snapshots.backfill(clean_shop_events(spark, data_dir, "price"))
+    snapshots.backfill(clean_shop_events(spark, data_dir, "price"), redo)
     return snapshots.read()
 
 

@@ -21,7 +21,7 @@ def follow_events(
 ) -> StreamingQuery:
     """Add the stream's unseen valid events to ``log``, and keep the ``views`` current with them.
 
-    A view that is added later first catches up with the log.
+    A view that is added later first catches up with the log. The log is compacted every few batches.
     """
 
     def feed_views() -> None:
@@ -31,6 +31,7 @@ def follow_events(
     def take(batch: int, events: DataFrame) -> None:
         log.append({batch: events})
         feed_views()
+        log.tidy()
 
     feed_views()
     return start_batches(drop_invalid(stream), take, folder, interval)

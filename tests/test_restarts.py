@@ -4,6 +4,7 @@ import itertools
 import shutil
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from footfall.incremental.event_log import EventLog
 from footfall.incremental.views import FraudView, FunnelView, VolumeView
 from footfall.plans import deliveries, streams
+from footfall.plans.deliveries_sql import MONTHS_OF_MERGED_EVENTS
 from footfall.sources.files import Store
 from footfall.sources.tables import event_stream
 from footfall.streaming.events import follow_events
@@ -108,7 +110,7 @@ def test_one_running_stream_keeps_several_views_current(spark, small_dir, tmp_pa
 
 
 def test_deliveries_survive_stops_and_repeats_in_a_shared_store(spark, awkward_dir, tmp_path, stop_in_every_write_of):
-    stopped = stop_in_every_write_of(20250122)
+    stopped = stop_in_every_write_of(2)
     for job in (
         deliveries.merge_deliveries,
         deliveries.upsert_user_rfm,
@@ -120,6 +122,48 @@ def test_deliveries_survive_stops_and_repeats_in_a_shared_store(spark, awkward_d
     assert len(stopped) == 5
 
 
+@pytest.mark.parametrize("first_seen", ["latest deliveries", "half of each delivery", "half of the history"])
+def test_late_and_grown_input_gives_the_tables_of_a_fresh_run(spark, small_dir, tmp_path, first_seen):
+    history, delivered = (pq.read_table(f"{small_dir}/{name}.parquet") for name in ("shop_events", "event_deliveries"))
+    if first_seen == "latest deliveries":
+        delivered = delivered.filter(pc.month(pc.field("delivered_on")) == 2)
+    elif first_seen == "half of each delivery":
+        delivered = delivered[::2]
+    else:
+        history = history[::2]
+    pq.write_table(history, tmp_path / "shop_events.parquet")
+    pq.write_table(delivered, tmp_path / "event_deliveries.parquet")
+    deliveries.merge_deliveries(spark, str(tmp_path), store := str(tmp_path / "store"))
+    for job in (deliveries.merge_deliveries, deliveries.upsert_user_rfm):
+        assert_matches_sql(job(spark, small_dir, store), JOBS_WITH_SQL[job], small_dir)
+
+
+def test_compaction_keeps_all_events_and_can_be_repeated(spark, data_dir, tmp_path):
+    months = deliveries.compact_event_log(spark, data_dir, str(tmp_path))
+    assert_matches_sql(months.drop("files_before", "files_after"), MONTHS_OF_MERGED_EVENTS, data_dir)
+    files = rows_of(months, "files_before", "files_after")
+    assert max(files)[0] > 1 and {after for _, after in files} == {1}
+    assert len(list(tmp_path.glob("*/events/**/event_month=*/*.parquet"))) == len(files)
+    assert set(rows_of(deliveries.compact_event_log(spark, data_dir, str(tmp_path)), "files_before")) == {(1,)}
+    merged = deliveries.merge_deliveries(spark, data_dir, str(tmp_path))
+    assert_matches_sql(merged, JOBS_WITH_SQL[deliveries.merge_deliveries], data_dir)
+
+
+@pytest.mark.parametrize("partition", ["delivered_on", "region"])
+def test_a_partitioned_table_streams_like_a_plain_one(spark, small_dir, tmp_path, partition):
+    delivered = spark.read.parquet(f"{small_dir}/event_deliveries.parquet").selectExpr("*", "day(delivered_on) AS region")
+    delivered.write.partitionBy(partition).parquet(str(tmp_path / "event_deliveries.parquet"))
+    assert_matches_sql(streams.stream_clean_events(spark, str(tmp_path)), JOBS_WITH_SQL[streams.stream_clean_events], small_dir)
+
+
+def test_watched_folder_takes_names_that_spark_would_hide(spark, tmp_path):
+    names = ["shop/_old/d.csv", "web/.c.csv", "web/_b.csv", "web/a.csv"]
+    for arriving in (names[3:], names[:3]):
+        folder = write_files(tmp_path / "in", dict.fromkeys(arriving, f"user_id,event_type,timestamp\n1,view,{at()}"))
+        ledger = streams.ingest_exports(spark, folder, str(tmp_path / "store"))
+    assert rows_of(ledger) == [(name, True, 1, 0) for name in names]
+
+
 def test_watched_folder_loads_each_file_once(spark, tmp_path, stop_in_every_write_of):
     # Made-up exports with deliberately unusable records.
     first = {
@@ -134,7 +178,7 @@ def test_watched_folder_loads_each_file_once(spark, tmp_path, stop_in_every_writ
     stopped, store = stop_in_every_write_of(1), tmp_path / "store"
     for files in (first, later, {}):
         ledger = until_done(streams.ingest_exports, spark, write_files(tmp_path / "in", files), str(store))
-    assert len(stopped) == 3
+    assert len(stopped) == 4
     assert rows_of(ledger) == [
         ("a b.csv", True, 1, 1),
         ("c.csv", False, 0, 1),

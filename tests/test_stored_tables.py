@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -8,9 +9,10 @@ from footfall.incremental import event_log, tables
 from footfall.incremental.event_log import EventLog
 from footfall.incremental.snapshots import RfmSnapshots
 from footfall.incremental.tables import BatchTable, KeyedTable
+from footfall.incremental.views import UserRfmView
 from footfall.sources.files import Store
 from footfall.sources.schema import MissingColumnsError
-from tests.support import PRICED_EVENTS, at, frame, rows_of
+from tests.support import PRICED_EVENTS, at, final_plan, frame, rows_of
 
 
 def pairs(spark, *rows):
@@ -54,9 +56,9 @@ def test_changes_are_compacted_and_only_own_old_versions_are_removed(spark, tmp_
     assert folders == ["changes/batch=5", "snapshots/batch=0", "snapshots/batch=4", "snapshots/batch=6"]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_log_stores_each_event_under_its_first_batch(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(event_log, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_log_stores_each_event_under_its_first_batch(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(event_log, "MAX_FILTER_WORDS", filter_words)
     old, late, twin, bad = [
         (1, "view", at(days=days), price) for days, price in [(0, 1.0), (-90, 1.0), (0, 2.0), (0, None)]
     ]
@@ -68,6 +70,60 @@ def test_log_stores_each_event_under_its_first_batch(spark, tmp_path, monkeypatc
     assert rows_of(log.read()) == [(*late, 1), (*old, 0), (*twin, 2)]
 
 
+def test_a_batch_is_checked_against_fingerprints_that_are_sifted_before_any_shuffle(spark, tmp_path, as_if_large):
+    events = frame(spark, [(user, "view", at(days=user), 1.0) for user in range(90)], PRICED_EVENTS)
+    log = EventLog(spark, str(tmp_path), events.schema)
+    log.append({0: events.where("user_id > 0")})
+    unseen = log.unseen(log.fingerprinted(events, "The test"))
+    above, scan = final_plan(unseen).split("FileScan")
+    assert "struct<timestamp:timestamp_ntz,_event_0:bigint,_event_1:bigint>" in scan
+    assert re.findall("Exchange|BroadcastHashJoin", above)[-1] == "BroadcastHashJoin"
+    assert rows_of(unseen, "user_id") == [(0,)]
+
+
+def test_a_compacted_log_goes_on_as_before_and_removes_only_its_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(event_log, "MAX_LOOSE_BATCHES", 2)
+    rows = [(user, "view", at(days=40 * (user % 2)), 1.0) for user in range(6)]
+    batches = [frame(spark, rows[: batch + 2], PRICED_EVENTS) for batch in range(5)]
+    EventLog(spark, str(tmp_path), batches[0].schema).append({0: batches[0]})
+    log = EventLog(spark, str(tmp_path), batches[0].schema)
+    for batch, events in enumerate(batches):
+        log.append({batch: events})
+        log.tidy()
+
+    reopened, view = EventLog(spark, str(tmp_path), batches[0].schema), UserRfmView(spark, str(tmp_path / "views"))
+    assert rows_of(reopened.read()) == [(*row, max(row[0] - 1, 0)) for row in rows]
+    assert sorted(map(len, reopened.table.files_by_month().values())) == [1, 2]
+    assert reopened.table.superseded() == [f"file:{tmp_path}/batch=0"]
+    reopened.feed(view)
+    assert rows_of(view.read(), "status") == [("new",)] * 4 + [("unchanged",)] * 2
+
+
+def test_a_stopped_compaction_changes_nothing_and_large_files_are_not_rewritten(spark, tmp_path, monkeypatch):
+    batches = [frame(spark, [(user, "view", at(), 1.0)], PRICED_EVENTS) for user in range(3)]
+    log = EventLog(spark, str(tmp_path), batches[0].schema)
+    log.append(dict(enumerate(batches[:2])))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Store, "mark_complete", lambda *_: 1 / 0)
+        log.table.compact()
+
+    log = EventLog(spark, str(tmp_path), batches[0].schema)
+    assert log.table.loose_batches() == [0, 1]
+    log.table.compact()
+    (merged,) = log.read().inputFiles()
+    log.append({2: batches[2]})
+    log.table.compact(target_file_bytes=1)
+    assert merged in log.read().inputFiles() and rows_of(log.read(), "user_id", "batch") == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_backfill_rewrites_the_snapshots_that_later_events_change(spark, tmp_path):
+    events = frame(spark, [(1, "view", at(days=day), 1.0) for day in (5, 35, 50, 100)], PRICED_EVENTS)
+    history, fresh = RfmSnapshots(spark, str(tmp_path / "grown")), RfmSnapshots(spark, str(tmp_path / "fresh"))
+    history.backfill(events.where("timestamp < '2024-02-10'"))
+    assert history.backfill(events) == fresh.backfill(events)[1:]
+    assert rows_of(history.read()) == rows_of(fresh.read())
+
+
 def test_log_refuses_incomplete_and_overtaken_batches(spark, tmp_path):
     events = frame(spark, [(1, "view", at(), 1.0)], PRICED_EVENTS)
     log = EventLog(spark, str(tmp_path), events.schema)
