@@ -56,6 +56,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    """A column with a single row, which lists the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def translate_bytes(texts: pa.Array, table: bytes) -> pa.Array:
     """The texts with every byte replaced as by ``bytes.translate``."""
     data, offsets = raw_bytes(texts)

@@ -4,7 +4,7 @@ Words are separated by ASCII white space, with A to Z in lower case. A document'
 too few words it is the whole sequence, and without words it is empty and linked with nothing. Shingles are compared
 by 64-bit hashes. No step can lose a link:
 
-1. A census sets aside the documents that share too few shingles with all others together. Copies collapse.
+1. A census finds each document's rarest shingles, and sets aside those that share too few. Copies collapse.
 2. Similar sets must share one of their rarest shingles, and so meet in at least one *block*.
 3. Blocks are cut into *tiles* of bounded size. A signature tree is built on each tile and walked against itself and
    against the trees of the block's other tiles.
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from footfall.frames import broadcast_if_small
 from footfall.llm.components import connected_components
-from footfall.llm.shingles import census, shingled
+from footfall.llm.shingle_census import rare_prefixes
+from footfall.llm.shingles import shingled
 from footfall.llm.signature_tree import lowest_linked, similar_sets
 from footfall.llm.text import digest, ids_and_texts, text_or_empty, unused_name
 from footfall.tasks import ship_with_tasks
@@ -37,8 +38,9 @@ TILE_SHINGLES = 400_000
 
 class _Candidates(NamedTuple):
     members: DataFrame  # doc_id, digest, n_shingles: every row of the corpus
-    sets: DataFrame  # set_id, digest, shingles: the distinct texts that may have a link
+    texts: DataFrame  # set_id, digest, n_shingles, first: the distinct texts that may have a copy or a link
     blocks: DataFrame  # block, set_id, load
+    sets: DataFrame  # set_id, shingles: the texts that are in a block
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -75,17 +77,16 @@ def similar_pairs(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIM
     A text is named by the smallest id that has it. A group of n near copies can have n * (n - 1) / 2 links; use
     ``near_duplicate_groups`` if the groups are all you need.
     """
-    members, sets, blocks = _candidates(docs, size, percent)
+    _, texts, blocks, sets = _candidates(docs, size, percent)
     tile_pairs = _tile_pairs(blocks.withColumn("settled", F.lit(False)))
     links = _walk_trees(tile_pairs, sets, percent, spanning=False).distinct()
-    texts = members.join(sets.drop("shingles"), "digest").groupBy("set_id", "n_shingles").agg(F.min("doc_id"))
     for side in ("left", "right"):
-        links = links.join(texts.toDF(side, f"{side}_size", f"{side}_id"), side)
+        links = links.join(texts.selectExpr(f"set_id AS {side}", f"struct(first, n_shingles) AS {side}_text"), side)
     return links.select(
-        F.when(F.col("right_id") < F.col("left_id"), F.col("right_id")).otherwise(F.col("left_id")).alias("left_id"),
-        F.when(F.col("right_id") < F.col("left_id"), F.col("left_id")).otherwise(F.col("right_id")).alias("right_id"),
+        F.least("left_text", "right_text").first.doc_id.alias("left_id"),
+        F.greatest("left_text", "right_text").first.doc_id.alias("right_id"),
         "overlap",
-        F.expr("overlap / (left_size + right_size - overlap)").alias("similarity"),
+        F.expr("overlap / (left_text.n_shingles + right_text.n_shingles - overlap)").alias("similarity"),
     )
 
 
@@ -97,12 +98,11 @@ def _identity(text_digest: Column) -> Column:
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """All members, with their ``component_id`` and, if they may have links, the identity of their group's ``keeper``."""
-    members, sets, blocks = _candidates(docs, size, percent)
-    roots = sets.join(_components(sets, blocks, percent), F.col("set_id") == F.col("node"), "left")
-    roots = roots.select("digest", F.coalesce("root", "set_id").alias("root"))
-    firsts = members.groupBy("digest").agg(F.min(_identity(F.col("digest"))).alias("first")).join(roots, "digest")
-    keepers = firsts.groupBy("root").agg(F.min("first").alias("keeper"))
-    labels = materialize(roots.join(keepers, "root").drop("root"))
+    members, texts, blocks, sets = _candidates(docs, size, percent)
+    roots = texts.join(_components(sets, blocks, percent), F.col("set_id") == F.col("node"), "left")
+    roots = materialize(roots.select("digest", "first", F.coalesce("root", "set_id").alias("root")))
+    keepers = materialize(roots.groupBy("root").agg(F.min("first").alias("keeper")))
+    labels = materialize(roots.join(keepers, "root").select("digest", "keeper"))
     labelled = members.join(broadcast_if_small(labels), "digest", "left")
     return labelled.withColumn("component_id", F.coalesce("keeper.doc_id", "doc_id"))
 
@@ -111,35 +111,31 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> _Candidates:
     if size < 1 or not 0 < percent <= 100:
         raise ValueError(f"Shingles need a word or more and a similarity up to 100 percent, not {size} and {percent}")
     docs = ids_and_texts(docs).withColumn("digest", digest(F.col("text")))
-    members = materialize(census(docs, size))
-    linkable = members.where(f"n_shingles > 0 AND 100 * n_shared >= {percent} * n_shingles").select("digest")
-    texts = docs.join(broadcast_if_small(materialize(linkable.distinct())), "digest", "left_semi")
-    sets = shingled(texts.select("digest", "text").dropDuplicates(["digest"]), size)
-    sets = materialize(sets.sortWithinPartitions("digest").withColumn("set_id", F.monotonically_increasing_id()))
-    return _Candidates(members.drop("n_shared"), sets, materialize(_blocks(sets, percent)))
+    members = materialize(rare_prefixes(docs, size, percent))
+    texts = (
+        members.where(F.size("prefix") > 0)
+        .groupBy("digest", "n_shingles", "head")
+        .agg(F.min(_identity(F.col("digest"))).alias("first"), F.first("prefix").alias("prefix"))
+    )
+    texts = materialize(texts.sortWithinPartitions("digest").withColumn("set_id", F.monotonically_increasing_id()))
+    blocks = materialize(_blocks(texts))
+    wanted = materialize(texts.join(blocks, "set_id", "left_semi").select("digest", "set_id"))
+    fetched = docs.join(broadcast_if_small(wanted), "digest").select("set_id", "text").dropDuplicates(["set_id"])
+    return _Candidates(members.drop("prefix", "head"), texts, blocks, materialize(shingled(fetched, size)))
 
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+def _blocks(texts: DataFrame) -> DataFrame:
     """Assign sets to blocks so that any two similar ones share at least one. ``load`` is a set's share of a tile.
 
-    Ordered by rarity, the first common shingle of two similar sets lies in the prefix of the larger and in the even
-    shorter *head* of the smaller. A shingle's block is that of the first set with it in its head, so the many shingles
-    that near copies have in common make one block and not one each.
+    A token's block is that of the first set with it in its head, so the many tokens that near copies have in common
+    make one block and not one each.
     """
-    postings = sets.select("set_id", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle"))).shingle
-    shared = postings.join(holders, "shingle").groupBy("set_id", "size").agg(by_rarity.alias("shared"))
-
-    # Shingles that only one set has come first in the order, and are left out of its prefix.
-    prefix = F.expr(f"size(shared) - ({percent} * size + 99) div 100 + 1")
-    head = F.expr(f"size(shared) - ({2 * percent} * size + {99 + percent}) div {100 + percent} + 1")
-    load = F.least(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_SETS)), F.lit(1.0)).cast("decimal(12,9)")
-    rarest = F.slice("shared", 1, F.greatest(prefix, F.lit(0)).cast("int"))
-    prefixes = shared.select("set_id", load.alias("load"), head.alias("head"), F.posexplode(rarest).alias("place", "shingle"))
-    prefixes = materialize(prefixes.select("set_id", "load", "shingle", F.expr("place < head").alias("in_head")))
-    leaders = prefixes.groupBy("shingle").agg(F.expr("min(set_id) FILTER (WHERE in_head)").alias("block"), F.count("*").alias("n"))
-    return prefixes.join(leaders.where("n > 1 AND block IS NOT NULL"), "shingle").select("block", "set_id", "load").distinct()
+    load = F.least(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS)), F.lit(1.0))
+    tokens = texts.select("set_id", "head", load.cast("decimal(12,9)").alias("load"), F.posexplode("prefix").alias("place", "token"))
+    leaders = tokens.groupBy("token").agg(F.expr("min(set_id) FILTER (WHERE place < head) AS block"), F.count("*").alias("n"))
+    # Against a stored table, adaptive execution is free to split the join of a token that very many sets have.
+    leaders = materialize(leaders.where("n > 1 AND block IS NOT NULL").drop("n"))
+    return tokens.join(leaders, "token").select("block", "set_id", "load").distinct()
 
 
 def _components(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +192,7 @@ def _walk_trees(tile_pairs: DataFrame, sets: DataFrame, percent: int, spanning:
 
     schema = "left bigint, right bigint" + ("" if spanning else ", overlap bigint")
     tasks = tile_pairs.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-    return tasks.join(sets.drop("digest"), "set_id").groupBy("block", "low", "high").applyInArrow(walk, schema)
+    return tasks.join(sets, "set_id").groupBy("block", "low", "high").applyInArrow(walk, schema)
 
 
 ship_with_tasks(__name__)

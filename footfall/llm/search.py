@@ -24,6 +24,7 @@ from footfall.llm.batches import (
     BATCH_ROWS,
     bounded_batches,
     hash_strings,
+    one_list,
     run_starts,
     split_words,
     translate_bytes,
@@ -143,10 +144,6 @@ def _shard(doc_ids: list[int | None], terms: np.ndarray, rows: np.ndarray, count
     by_term = np.argsort(terms)
     terms = terms[by_term]
     starts = np.flatnonzero(run_starts(terms))
-
-    def one_list(values) -> pa.Array:
-        return pa.ListArray.from_arrays([0, len(values)], values)
-
     return pa.record_batch(
         {
             "n_docs": [len(doc_ids)],

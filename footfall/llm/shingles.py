@@ -1,4 +1,4 @@
-"""Word shingles, and a census of how many of its shingles each document shares with any other."""
+"""Word shingles as 64-bit hashes."""
 
 from __future__ import annotations
 
@@ -8,39 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.batches import (
-    bounded_batches,
-    cut_bytes,
-    hash_strings,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    run_starts,
-    split_words,
-)
-from footfall.llm.text import text_bytes
+from footfall.llm.batches import bounded_batches, hash_strings, offsets_of, ranges, run_starts, split_words
 from footfall.tasks import ship_with_tasks
 
 MIXER = 0x9E3779B97F4A7C15
-TEXT_BYTES_PER_BUCKET = 4 << 20
-SEVERAL_OWNERS = 0xFFFF
-
-# A census message is either a document's figures or, with ``shingles`` and ``owners``, one batch's part of a bucket.
-MESSAGES = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "row": pa.int64(),
-        "doc_id": pa.int64(),
-        "digest": pa.binary(),
-        "n_shingles": pa.int64(),
-        "n_shared": pa.int64(),
-        "shingles": pa.binary(),
-        "owners": pa.binary(),
-    }
-)
 
 
 def hash_runs(rows: np.ndarray, hashes: np.ndarray, n_texts: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,82 +40,16 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingled(texts: DataFrame, size: int) -> DataFrame:
-    """For rows of ``digest`` and ``text``, the ``digest`` and the hashed ``shingles``."""
+    """For rows of ``set_id`` and ``text``, the ``set_id`` and the hashed ``shingles``."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             rows, hashes = shingle_sets(batch["text"], size)
             offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
             shingles = pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
-            yield pa.record_batch({"digest": batch["digest"], "shingles": shingles})
-
-    return texts.mapInArrow(convert, "digest binary, shingles array<bigint>")
-
-
-def census(docs: DataFrame, size: int) -> DataFrame:
-    """For each row of ``doc_id``, ``digest`` and ``text``: its ``n_shingles``, and ``n_shared`` that another row has too.
-
-    ``n_shared`` is never too low, and too high by a few in ten thousand: a shingle travels in six bytes, as 32 bits
-    of its hash and its owner's place in a batch. A batch sends each shingle once, so frequent ones crowd no bucket.
-    """
-    buckets = text_bytes(docs) // TEXT_BYTES_PER_BUCKET + 1
-
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            yield from _announce(batch, size, buckets)
-
-    # Sorted, a repeated task forms the same batches and row numbers as the one it replaces.
-    numbered = docs.sortWithinPartitions("digest", "doc_id").withColumn("row", F.monotonically_increasing_id())
-    schema = from_arrow_schema(MESSAGES)
-    figures = numbered.mapInArrow(announce, schema).groupBy("bucket").applyInArrow(_count_shared, schema)
-    known = [F.max(name).alias(name) for name in ("doc_id", "digest", "n_shingles")]
-    return figures.groupBy("row").agg(*known, F.sum("n_shared").alias("n_shared")).drop("row")
-
-
-def _announce(batch: pa.RecordBatch, size: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    rows, hashes = shingle_sets(batch["text"], size)
-    order = np.argsort(hashes)
-    rows, hashes = rows[order], hashes[order]
-    first = run_starts(hashes)
-    repeated = ~(first & np.roll(first, -1))
-    numbers = batch["row"].to_numpy()
-    yield _messages(
-        bucket=numbers % buckets,
-        row=numbers,
-        doc_id=batch["doc_id"],
-        digest=batch["digest"],
-        n_shingles=np.bincount(rows, minlength=len(batch)),
-        n_shared=np.bincount(rows[repeated], minlength=len(batch)),
-    )
-    hashes, owners = hashes[first], np.where(repeated, SEVERAL_OWNERS, rows)[first]
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    cuts = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
-    yield _messages(
-        bucket=bucket[cuts[:-1]],
-        row=np.full(len(cuts) - 1, numbers[0]),
-        shingles=cut_bytes(hashes.astype(np.uint32), cuts),
-        owners=cut_bytes(owners.astype(np.uint16), cuts),
-    )
-
-
-def _count_shared(messages: pa.Table) -> pa.Table:
-    """Pass the documents' figures on, and add for each row how many of its shingles other batches have sent too."""
-    is_part = pc.is_valid(messages["shingles"])
-    parts = messages.filter(is_part)
-    shingles, offsets = raw_bytes(parts["shingles"].combine_chunks())
-    shingles, owners = shingles.view(np.uint32), raw_bytes(parts["owners"].combine_chunks())[0].view(np.uint16)
-    order = np.argsort(shingles)
-    first = run_starts(shingles[order])
-    shared = order[~(first & np.roll(first, -1))]
-    shared = shared[owners[shared] != SEVERAL_OWNERS]
-    batch_starts = parts["row"].to_numpy()[np.searchsorted(offsets // shingles.itemsize, shared, "right") - 1]
-    rows, counts = np.unique(batch_starts + owners[shared], return_counts=True)
-    return pa.concat_tables([messages.filter(pc.invert(is_part)), pa.table(_messages(row=rows, n_shared=counts))])
-
+            yield pa.record_batch({"set_id": batch["set_id"], "shingles": shingles})
 
-def _messages(**columns) -> pa.RecordBatch:
-    absent = pa.nulls(len(columns["row"]))
-    return pa.record_batch({name: columns.get(name, absent) for name in MESSAGES.names}).cast(MESSAGES)
+    return texts.mapInArrow(convert, "set_id bigint, shingles array<bigint>")
 
 
 ship_with_tasks(__name__)

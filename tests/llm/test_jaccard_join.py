@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import jaccard_join, shingles, signature_tree
+from footfall.llm import jaccard_join, shingle_census, signature_tree
 from footfall.llm.components import connected_components
 from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, lower_ascii, prose, reworded, with_clashes
@@ -57,7 +57,7 @@ def tree_links(sets, percent, on_left=None):
 @pytest.fixture
 def small_tiles(as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 8)
-    monkeypatch.setattr(shingles, "TEXT_BYTES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(shingle_census, "TEXT_BYTES_PER_BUCKET", 20_000)
 
 
 @settings(deadline=None)
