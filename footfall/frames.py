@@ -35,9 +35,13 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.select(columns)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow, materialized table for broadcast if a count shows it is small; otherwise it is shuffled."""
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+def broadcast_if_small(lookup: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Mark a narrow, materialized table for broadcast if a count shows it is small; otherwise it is shuffled.
+
+    Where rows hold lists, ``entries`` tells how much each row counts for.
+    """
+    size = lookup.count() if entries is None else lookup.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,18 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({', '.join(arguments)})")
 
 
+def filter_bits(hashed: Column) -> Column:
+    """The four bits that a 64-bit hash sets in its word of a Bloom filter. They come from its upper half."""
+    one = F.lit(1).cast("bigint")
+    places = [F.shiftrightunsigned(hashed, 58 - 6 * part).bitwiseAND(63).cast("int") for part in range(4)]
+    return reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, place) for place in places])
+
+
+def passes_filter(hashed: Column, word: Column) -> Column:
+    """Whether a word of a Bloom filter has all the hash's ``filter_bits``."""
+    return filter_bits(hashed).bitwiseAND(F.bitwise_not(word)) == 0
+
+
 def fingerprint(names: Sequence[str], prefix: str = "_hash") -> dict[str, Column]:
     """Two columns that stand in for these when rows are compared: 128 bits, too many to collide by chance."""
     return {f"{prefix}_{seed}": row_hash(names, seed) for seed in (0, 1)}

@@ -42,7 +42,7 @@ class DeliveryLog:
         require_columns(delivered, ["delivered_on", *self._history.columns], "The deliveries")
         self.events.append({HISTORY_BATCH: self._history})
         days, stored = self._register(delivered), set(self.events.table.batches())
-        pending = {batch: delivered.where(F.col("delivered_on") == day) for batch, day in days.items() if batch not in stored}
+        pending = {batch: delivered.where(F.col("delivered_on") == days[batch]) for batch in days.keys() - stored}
         for (batch, day), latest in zip(days.items(), accumulate(days.values(), max)):
             # The log may have some of an overtaken delivery's events under a later date.
             if batch in pending and day < latest:
@@ -51,8 +51,8 @@ class DeliveryLog:
         self.events.append(pending)
 
     def read(self) -> DataFrame:
-        """All events, with the earliest delivery that brought each as ``first_delivered_on``; null for the history's."""
-        days = self._ledger.read().select(F.col("arrival").alias(BATCH), F.col("delivered_on").alias("first_delivered_on"))
+        """All events, with the earliest delivery that brought each as ``first_delivered_on`` (history: null)."""
+        days = self._ledger.read().select("arrival", "delivered_on").toDF(BATCH, "first_delivered_on")
         events = self.events.table.read().join(F.broadcast(days), BATCH, "left")
         if self._backdated.batches():
             earlier = self._backdated.read().groupBy(*FINGERPRINT).agg(F.min("delivered_on").alias("_earlier"))

@@ -13,12 +13,12 @@ from functools import reduce
 from operator import or_
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall.frames import stack
-from footfall.functions.columns import fingerprint, named
+from footfall.functions.columns import filter_bits, fingerprint, named, passes_filter
 from footfall.functions.timestamps import month_of, time_literal
 from footfall.incremental.monthly_table import MONTH, TARGET_FILE_BYTES, MonthlyTable
 from footfall.incremental.tables import BATCH
@@ -48,7 +48,8 @@ class EventLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._schema = schema
-        self.table = MonthlyTable(spark, path, StructType([*schema, *[StructField(name, LongType()) for name in FINGERPRINT]]))
+        hashes = [StructField(name, LongType()) for name in FINGERPRINT]
+        self.table = MonthlyTable(spark, path, StructType([*schema, *hashes]))
 
     def read(self) -> DataFrame:
         """All events, each with its ``batch``."""
@@ -99,9 +100,10 @@ class EventLog:
             for month, first, last, _ in spans
         ]
         word = F.pmod(FINGERPRINT[0], F.lit(min(sum(count for *_, count in spans), MAX_FILTER_WORDS))).alias("_word")
-        bloom = events.groupBy(word).agg(F.bit_or(_filter_bits()).alias("_bits"))
+        bloom = events.groupBy(word).agg(F.bit_or(filter_bits(F.col(FINGERPRINT[1]))).alias("_bits"))
         stored = self.table.read().where(reduce(or_, overlaps)).select(*FINGERPRINT, word)
-        suspects = stored.join(F.broadcast(bloom), "_word").where(_filter_bits().bitwiseAND(F.bitwise_not("_bits")) == 0)
+        sifted = stored.join(F.broadcast(bloom), "_word")
+        suspects = sifted.where(passes_filter(F.col(FINGERPRINT[1]), F.col("_bits")))
         return events.join(suspects, list(FINGERPRINT), "left_anti").select(*map(named, events.columns))
 
     def feed(self, view: View) -> None:
@@ -118,8 +120,3 @@ class EventLog:
         """Compact the log once ``MAX_LOOSE_BATCHES`` have piled up."""
         if len(self.table.loose_batches()) >= MAX_LOOSE_BATCHES:
             self.table.compact(target_file_bytes)
-
-
-def _filter_bits() -> Column:
-    """The four bits that an event sets in its word of a Bloom filter."""
-    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({FINGERPRINT[1]}, {6 * part}) & 63))" for part in range(4)))

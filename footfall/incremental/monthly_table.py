@@ -110,7 +110,8 @@ class MonthlyTable:
 
     def superseded(self) -> list[str]:
         """The folders that compactions have replaced or left unfinished, and that still exist."""
-        batches = [f"{self._path}/{BATCH}={batch}" for batch in self._loose.batches() if batch in self._catalogue.batches]
+        compacted = set(self._loose.batches()) & set(self._catalogue.batches)
+        batches = [f"{self._path}/{BATCH}={batch}" for batch in sorted(compacted)]
         current = {f"{self._path}/{segment}" for segment in self._catalogue.segments}
         return batches + sorted(set(self._store.matching(self._path, f"segments/*/{MONTH}=*")) - current)
 
@@ -125,7 +126,8 @@ class MonthlyTable:
             return loose
         schema = StructType([*self._schema, StructField(BATCH, LongType())]).add("merge", "string")
         reader = self._spark.read.option("basePath", f"{self._path}/segments").schema(schema)
-        return loose.unionByName(reader.parquet(*[escape_glob(f"{self._path}/{each}") for each in segments]).drop("merge"))
+        merged = reader.parquet(*[escape_glob(f"{self._path}/{segment}") for segment in segments])
+        return loose.unionByName(merged.drop("merge"))
 
     def _files(self, batches: Iterable[int], segments: Iterable[str]) -> dict[date, list[int]]:
         sizes = defaultdict(list)

@@ -76,9 +76,15 @@ def estimate_retention(events: DataFrame) -> DataFrame:
     masks = events.groupBy("user_id", (number - number % MONTHS_PER_MASK).alias("base")).agg(
         F.bit_or(bit).alias("mask"), F.min(number).alias("first")
     )
-    patterns = masks.withColumn("first", F.min("first").over(Window.partitionBy("user_id"))).groupBy("first", "base", "mask")
     months = F.expr(f"filter(sequence(base, base + {MONTHS_PER_MASK - 1}), month -> getbit(mask, month - base) = 1)")
-    activity = patterns.count().withColumn("month", F.explode(months)).groupBy("first", "month").agg(F.sum("count").alias("users"))
+    activity = (
+        masks.withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
+        .groupBy("first", "base", "mask")
+        .count()
+        .withColumn("month", F.explode(months))
+        .groupBy("first", "month")
+        .agg(F.sum("count").alias("users"))
+    )
     cohorts = activity.groupBy("first").agg(
         F.max("users").alias("cohort_size"),
         F.max("month").alias("last"),

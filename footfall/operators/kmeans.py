@@ -140,7 +140,11 @@ def _seed_starts(
 
     # Each candidate stands for its users at their mean, less the last digits, which vary with the order of summing.
     means, weights = (sums[:, 2:] / sums[:, :1]).round(9), sums[:, 0]
-    found = [_seed(means, weights, k, np.random.default_rng([seed, start, k])) for k in cluster_counts for start in range(starts)]
+    found = [
+        _seed(means, weights, k, np.random.default_rng([seed, start, k]))
+        for k in cluster_counts
+        for start in range(starts)
+    ]
     return [np.array(centres) for centres in sorted({tuple(sorted(map(tuple, each.round(12)))) for each in found})]
 
 
@@ -160,8 +164,9 @@ def _draw_far_points(points: DataFrame, scaling: Scaling, candidates: np.ndarray
 
     luck = (F.col("weight") / -F.log(uniform_hash(seed, *features))).alias("luck")
     scaled = points.select(*scaling.columns(), luck)
-    winners = scaled.mapInArrow(race, scaled.withColumnRenamed("luck", "speed").schema)
-    return np.array(winners.orderBy(F.desc("speed"), *features).limit(count).collect()).reshape(-1, len(features) + 1)[:, :-1]
+    runners = scaled.mapInArrow(race, scaled.withColumnRenamed("luck", "speed").schema)
+    winners = runners.orderBy(F.desc("speed"), *features).limit(count).select(*features)
+    return np.array(winners.collect()).reshape(-1, len(features))
 
 
 def _scaled(points: DataFrame, scaling: Scaling) -> DataFrame:

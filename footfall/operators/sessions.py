@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.functions.timestamps import SECONDS_PER_DAY, month_of, time_slot
-from footfall.operators.measures import Measure, Measures, count_of, first_time, last_time, merge_totals, totals
+from footfall.operators.measures import Measures, count_of, first_time, last_time, merge_totals, totals
 
 DEFAULT_GAP = timedelta(minutes=30)
 GAP_UNITS = ("seconds", "minutes", "hours")

@@ -34,7 +34,7 @@ def user_profiles(
 
 
 def user_overview(profiles: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
-    """From ``user_profiles``: each user's time span, counts, the last ``funnel_step`` reached, and ``recency`` in days."""
+    """From ``user_profiles``: each user's time span, counts, last ``funnel_step`` and ``recency`` in days."""
     return profiles.select(
         "user_id",
         "first_seen",

@@ -113,7 +113,8 @@ def audit_export_fields(spark: SparkSession, exports_dir: str, output_dir: str |
     output_dir = output_dir or new_folder(spark, "audit")
 
     def audit(dataset: Dataset) -> DataFrame | None:
-        present = [(path, name) for path, file in dataset.files.items() for name in AUDITED_COLUMNS if name in file.columns]
+        files = dataset.files.items()
+        present = [(path, name) for path, layout in files for name in AUDITED_COLUMNS if name in layout.columns]
         if not present:
             return None
         names = list(dict.fromkeys(name for _, name in present))
@@ -165,7 +166,7 @@ def cleaned_once(records: DataFrame, source: str) -> Iterator[DataFrame]:
         )
         warn_of_unreadable(source, dict(zip(counts, figures.unreadable)))
         if figures.raw_rows and not figures.kept:
-            log.warning("%s: none of its %d records is usable; check the forms of ids and times", source, figures.raw_rows)
+            log.warning("%s: none of its %d records is usable; check its ids and times", source, figures.raw_rows)
         yield drop_invalid(distinct).drop(COPIES, UNREADABLE)
 
 

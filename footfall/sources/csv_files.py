@@ -33,6 +33,16 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null")
 MIN_BLOCK_BYTES = 2**21
 BATCH_ROWS = 20_000
 
+INSPECTED_BLOCKS = pa.schema(
+    {
+        "path": pa.string(),
+        "stop": pa.int64(),
+        "quoting": pa.list_(pa.bool_()),
+        "header": pa.list_(pa.string()),
+        "data_start": pa.int64(),
+    }
+)
+
 # Quotes are escaped by doubling. Spark's defaults would trim text, drop NULs and cut times to milliseconds.
 WRITE_OPTIONS = {
     "header": "true",
@@ -89,10 +99,10 @@ def find_csv_files(spark: SparkSession, path: str) -> CsvListing:
 def inspect_files(
     spark: SparkSession, sizes: Mapping[str, int], options: CsvOptions = DEFAULT_OPTIONS
 ) -> dict[str, CsvLayout]:
-    """The layout of each file that has any text, by path. Tasks read each header, and how each block but the last ends."""
+    """The layout of each file that has any text, by path. Tasks read its header and how its blocks end."""
     encoding, block_bytes = options.encoding, _block_bytes(spark, sizes.values(), options)
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_input(block["path"]) as file:
                 text = CsvText(file, encoding)
@@ -100,19 +110,17 @@ def inspect_files(
                     block["header"], block["data_start"] = text.header()
                 last = block["stop"] >= file.size()
                 block["quoting"] = [False, False] if last else text.quoting_after(block["start"], block["stop"])
-            yield pa.RecordBatch.from_pylist([block], findings)
+            yield pa.RecordBatch.from_pylist([block], INSPECTED_BLOCKS)
 
-    offsets = dict.fromkeys(["stop", "data_start"], pa.int64())
-    findings = pa.schema({"path": pa.string(), **offsets, "header": pa.list_(pa.string()), "quoting": pa.list_(pa.bool_())})
     blocks = [
         {"path": path, "start": start, "stop": min(start + block_bytes, size)}
         for path, size in sizes.items()
         for start in range(0, size, block_bytes)
     ]
-    surveyed = _in_tasks(spark, blocks, block_bytes).mapInArrow(survey, from_arrow_schema(findings)).collect()
+    inspected = _in_tasks(spark, blocks, block_bytes).mapInArrow(inspect, from_arrow_schema(INSPECTED_BLOCKS))
 
     layouts = {}
-    for path, (first, *others) in groupby(sorted(surveyed), itemgetter("path")):
+    for path, (first, *others) in groupby(sorted(inspected.collect()), itemgetter("path")):
         names = [name or f"_c{position}" for position, name in enumerate(first.header)]
         columns = tuple(standard_names(names, options.aliases))
         if len(set(columns)) < len(columns):
@@ -138,13 +146,14 @@ def read_text_fields(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_input(block["path"]) as file:
-                offset, text = CsvText(file, encoding).block(*itemgetter("start", "stop", "quoted", "data_start")(block))
+                extent = block["start"], block["stop"], block["quoted"], block["data_start"]
+                offset, text = CsvText(file, encoding).block(*extent)
             fields = dict(zip(block["columns"], parse_records(text, len(block["columns"]))))
             count = len(fields[block["columns"][0]])
             if sources:
                 fields |= {SOURCE_FILE: pa.repeat(block["path"], count), SOURCE_ORDER: range(offset, offset + count)}
-            absent = pa.nulls(count, pa.string())
-            yield from pa.table([fields.get(name, absent) for name in schema.names], schema=schema).to_batches(BATCH_ROWS)
+            columns = [fields.get(name, pa.nulls(count, pa.string())) for name in schema.names]
+            yield from pa.table(columns, schema=schema).to_batches(BATCH_ROWS)
 
     blocks = [
         {

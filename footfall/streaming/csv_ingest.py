@@ -79,7 +79,8 @@ class CsvIngest:
         layouts = inspect_files(self._spark, sizes, self._options)
         lacking = [path for path in sizes if path not in layouts or missing_columns(layouts[path].columns)]
         valid = ~F.concat(F.lit(self._watched), "file_path").isin(lacking)
-        with scratch_table(self._judged(read_text_fields(self._spark, layouts, self._options, sources=True))) as records:
+        text = read_text_fields(self._spark, layouts, self._options, sources=True)
+        with scratch_table(self._judged(text)) as records:
             self.events.write(batch, records.where("record IS NULL").drop("record"))
             self.rejected.write(batch, records.where("record IS NOT NULL").select("file_path", "record"))
             counts = records.groupBy("file_path").agg(

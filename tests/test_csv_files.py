@@ -158,7 +158,8 @@ def test_blocks_of_any_size_give_the_records_of_a_plain_csv_reader(body, encodin
         patch.setattr(csv_blocks, "TAIL_BYTES", 20)
         for start in range(0, len(data), block_bytes):
             stop = min(start + block_bytes, len(data))
-            _, records = text.block(start, stop, (inside, inside := text.quoting_after(start, stop)[inside]), text.header()[1])
+            quoted = inside, (inside := text.quoting_after(start, stop)[inside])
+            _, records = text.block(start, stop, quoted, text.header()[1])
             found += zip(*[column.to_pylist() for column in parse_records(records, 3)])
     assert found == [(*row, "", "")[:3] for row in csv.reader(io.StringIO(body.rstrip("\r\n"), newline="")) if row]
 

@@ -57,7 +57,7 @@ def test_a_row_sample_is_drawn_on_fingerprints_and_fetches_only_its_winners(spar
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_many_funnels_never_shuffle_raw_events_by_type(spark, small_dir, as_if_large, monkeypatch, limit):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", limit)
-    above_the_log = re.split(r"FileScan parquet \[event_time", final_plan(funnels.funnels_from_specs(spark, small_dir)))[0]
+    above_the_log = final_plan(funnels.funnels_from_specs(spark, small_dir)).split("FileScan parquet [event_time")[0]
     assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_log)[-1] == "user_id"
 
 

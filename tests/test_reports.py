@@ -179,8 +179,9 @@ def test_command_line_runs_a_log_without_prices_on_a_checked_sample(spark, tmp_p
 
 def test_foreign_ids_and_times_are_reported_until_options_admit_them(spark, tmp_path, logged, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
-    lines = ["90071992547409931.0,view,2024-01-01", "90071992547409931,purchase,2024-01-01 00:10", "a-7,view,1704067200.5"]
-    export = write_files(tmp_path / "in", {"a.csv": "\n".join(["user_id,event_type,timestamp", *lines, "8,view,1e99"])})
+    lines = ["90071992547409931.0,view,2024-01-01", "90071992547409931,purchase,2024-01-01 00:10"]
+    lines += ["a-7,view,1704067200.5", "8,view,1e99"]
+    export = write_files(tmp_path / "in", {"a.csv": "\n".join(["user_id,event_type,timestamp", *lines])})
     assert main([export, str(tmp_path / "out")]) == 0
     assert "column user_id has 2 unreadable" in logged.text and "none of its 4 records is usable" in logged.text
 

@@ -14,7 +14,7 @@ from footfall.incremental.views import FraudView, FunnelView, VolumeView
 from footfall.plans import deliveries, streams
 from footfall.plans.deliveries_sql import MONTHS_OF_MERGED_EVENTS
 from footfall.sources.files import Store
-from footfall.sources.tables import event_stream
+from footfall.sources.tables import event_stream, read_table
 from footfall.streaming.events import follow_events
 from tests.jobs import JOBS_WITH_SQL
 from tests.support import assert_matches_sql, at, rows_of, write_files
@@ -151,9 +151,10 @@ def test_compaction_keeps_all_events_and_can_be_repeated(spark, data_dir, tmp_pa
 
 @pytest.mark.parametrize("partition", ["delivered_on", "region"])
 def test_a_partitioned_table_streams_like_a_plain_one(spark, small_dir, tmp_path, partition):
-    delivered = spark.read.parquet(f"{small_dir}/event_deliveries.parquet").selectExpr("*", "day(delivered_on) AS region")
+    delivered = read_table(spark, small_dir, "event_deliveries").selectExpr("*", "day(delivered_on) AS region")
     delivered.write.partitionBy(partition).parquet(str(tmp_path / "event_deliveries.parquet"))
-    assert_matches_sql(streams.stream_clean_events(spark, str(tmp_path)), JOBS_WITH_SQL[streams.stream_clean_events], small_dir)
+    streamed = streams.stream_clean_events(spark, str(tmp_path))
+    assert_matches_sql(streamed, JOBS_WITH_SQL[streams.stream_clean_events], small_dir)
 
 
 def test_watched_folder_takes_names_that_spark_would_hide(spark, tmp_path):
