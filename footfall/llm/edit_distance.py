@@ -7,6 +7,7 @@ operations, however long the strings are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -32,14 +33,35 @@ def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
         return F.array(*[F.array_remove(F.split(part, ""), "") for part in parts])
 
     def distance(sizes: Column) -> Column:
-        prefix = _longest(F.array_min(sizes), lambda n: F.startswith(left, F.left(right, n)))
-        within_band = F.abs(sizes[0] - sizes[1]) <= max_edits
-        return F.when(within_band, let(prefix, lambda cut: after_prefix(sizes, cut))).otherwise(max_edits + 1)
+        scanned = let(common_prefix(left, right), lambda prefix: after_prefix(sizes, prefix))
+        return F.when(F.abs(sizes[0] - sizes[1]) <= max_edits, scanned).otherwise(max_edits + 1)
 
     return let(F.array(F.length(left), F.length(right)), distance)
 
 
-def _longest(limit: Column, holds) -> Column:
+def common_prefix(left: Column, right: Column) -> Column:
+    """How many characters two texts have in common at their beginning."""
+    shorter = F.least(F.length(left), F.length(right))
+    return let(shorter, lambda limit: _longest(limit, lambda n: F.startswith(left, F.left(right, n))))
+
+
+def pair_parities(text: Column) -> Column:
+    """64 bits, of which each pair of adjacent characters flips one.
+
+    A substitution changes at most four of them and any other edit three, so they rule out most pairs of texts cheaply.
+    """
+
+    def flip_all(wide: Column) -> Column:
+        def flip(bits: Column, start: Column) -> Column:
+            bit = F.pmod(F.hash(wide.substr(start, F.lit(8))), F.lit(64))
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+        return F.aggregate(F.sequence(F.lit(1), F.length(wide), F.lit(4)), F.lit(0).cast("bigint"), flip)
+
+    return let(F.encode(text, "UTF-32"), flip_all)
+
+
+def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
     """By bisection, the largest length up to ``limit`` for which ``holds``."""
     steps = F.lit([1 << power for power in reversed(range(30))])
 

@@ -1,10 +1,7 @@
 """Removing lines that repeat an earlier line exactly or nearly, with Spark's own functions only.
 
-Near repeats are found by a partition-based edit join (Li, Deng, Wang and Feng, *Pass-Join*, 2011). A line is indexed
-by ``max_edits + 1`` separate segments, of which so many edits must leave one intact. Other lines look up only the few
-substrings that could be that segment, given their length, and every match is verified by its edit distance.
-
-Copies of a line collapse first and lines travel as hashes; only those that share a segment are fetched as text.
+Copies of a line collapse before the first shuffle, and lines travel as hashes. The distinct ones go through the edit
+join of ``footfall.llm.edit_join``.
 """
 
 from __future__ import annotations
@@ -12,18 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.frames import MAX_BROADCAST_ROWS, broadcast_if_small
-from footfall.llm.edit_distance import banded_distance
-from footfall.llm.text import digest, document_key, let, text_or_empty, unused_name
+from footfall.frames import broadcast_if_small
+from footfall.llm.edit_join import near_repeats, segment_keys
+from footfall.llm.text import computed_once, digest, document_key, let, text_or_empty, unused_name
 from footfall.workspace import materialize, scratch_table
 
 MAX_EDITS = 2
 MIN_CHARS = 20
 
-# Lines of one length class have equally wide segments, and each class widens them by this much.
-SEGMENT_STEP = 8
-TILE_LINES = 256
-
 
 def dedup_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, report_column: str | None = None
@@ -39,31 +32,28 @@ def dedup_lines(
     was an ``exact`` repeat.
     """
     key, removed = unused_name(docs, "document"), unused_name(docs, "removed_lines")
-    repeats = materialize(_repeats(docs, max_edits, min_chars))
-    listed = F.sort_array(F.collect_set(F.struct("line_no", "exact")))
-    per_document = repeats.groupBy(F.col("document").alias(key)).agg(listed.alias(removed))
-    if repeats.count() <= MAX_BROADCAST_ROWS:
-        per_document = F.broadcast(per_document)
+    listed = F.sort_array(F.collect_set(F.struct("line_no", "exact"))).alias(removed)
+    per_document = materialize(_repeats(docs, max_edits, min_chars).groupBy(F.col("document").alias(key)).agg(listed))
+    marked = docs.join(broadcast_if_small(per_document, F.size(removed)), document_key() == F.col(key), "left")
 
     shortened = _without_lines(F.col("text"), F.col(removed).line_no)
     changes = {"text": F.when(F.col(removed).isNull(), F.col("text")).otherwise(shortened)}
     if report_column:
         changes[report_column] = F.coalesce(removed, F.array())
-    marked = docs.join(per_document, document_key() == F.col(key), "left")
     return marked.withColumns(changes).drop(*{key, removed} - {report_column})
 
 
 def _repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The ``document`` and ``line_no`` of each line to remove, and whether it is an ``exact`` repeat."""
     if min_chars <= max_edits:
-        raise ValueError(f"min_chars must exceed max_edits ({max_edits}), or a segment would be empty")
+        raise ValueError(f"min_chars must exceed max_edits ({max_edits}), or any short line would repeat any other")
     lines = _lines(docs)
-    keyed = lines.withColumn("keys", _segment_keys(F.col("line"), F.col("length"), max_edits, min_chars))
+    keyed = lines.withColumn("keys", segment_keys(F.col("line"), F.col("length"), max_edits, min_chars))
     collapsed = keyed.groupBy("digest").agg(
         F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
     )
     with scratch_table(collapsed) as distinct:
-        near = _near_repeats(distinct, lines, max_edits).withColumn("near", F.lit(True))
+        near = near_repeats(distinct, lines, max_edits, min_chars).withColumn("near", F.lit(True))
         copied = distinct.where("copies > 1").select("digest", "first", F.lit(False).alias("near"))
         verdicts = materialize(copied.unionByName(near).groupBy("digest", "first").agg(F.max("near").alias("near")))
     judged = lines.join(broadcast_if_small(verdicts), "digest").withColumn("exact", F.col("place") != F.col("first"))
@@ -72,8 +62,7 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that aren't blank, each with its ``place`` in the corpus."""
-    # Behind a generator, the key is computed once per document and not again for each line.
-    once = F.inline(F.array(F.struct(document_key().alias("document"), text_or_empty().alias("text"))))
+    once = computed_once(document_key().alias("document"), text_or_empty().alias("text"))
     lines = docs.select(once).select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.btrim("line", F.lit(" \t\r")) != "").select(
         F.struct("document", "line_no").alias("place"),
@@ -83,92 +72,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _segment_keys(line: Column, length: Column, max_edits: int, min_chars: int) -> Column:
-    """The keys that a line looks up, of which the first ``max_edits + 1`` are its own segments. Null for short lines.
-
-    Some segment i survives with at most i edits before it and ``max_edits - i`` after it. So the first half of the
-    segments is placed from the line's start and the rest from its end, and each can have moved only as far as there
-    are segments on that side.
-    """
-    segments = max_edits + 1
-    class_size = SEGMENT_STEP * segments
-    reach = [min(segment, max_edits - segment) for segment in range(segments)]
-    lookups = [(shift, segment) for segment in range(segments) for shift in range(-reach[segment], reach[segment] + 1)]
-    lookups.sort(key=lambda lookup: lookup[0] != 0)
-
-    def width_for(size: Column) -> Column:
-        return (F.greatest(size - size % class_size, F.lit(min_chars)) / segments).cast("int")
-
-    def keys(width: Column) -> Column:
-        def start(segment: int) -> Column:
-            return segment * width if 2 * segment <= max_edits else length - (segments - segment) * width
-
-        return F.array(
-            *[F.xxhash64(F.lit(segment), line.substr(start(segment) + shift + 1, width)) for shift, segment in lookups]
-        )
-
-    own, narrower, wider = width_for(length), width_for(length - max_edits), width_for(length + max_edits)
-    neighbouring = F.when(narrower != wider, keys(narrower + wider - own)).otherwise(F.array())
-    return F.when(length >= min_chars, F.concat(keys(own), neighbouring))
-
-
-def _near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``digest`` and ``first`` place of each distinct line that is within ``max_edits`` of an earlier one."""
-    entries = distinct.select("digest", "first", F.posexplode("keys").alias("lookup", "key"))
-    entries = entries.select("digest", "first", "key", (F.col("lookup") <= max_edits).alias("indexed"))
-    sizes = entries.groupBy("key").agg(F.count("*").alias("probes"), F.count_if("indexed").alias("members"))
-    shared = materialize(sizes.where("probes > 1 AND members > 0"))
-    suspects = materialize(entries.join(broadcast_if_small(shared), "key"))
-
-    wanted = broadcast_if_small(suspects.select(F.col("first").alias("place")))
-    texts = lines.join(wanted, "place", "left_semi").select("digest", "line", "length")
-    texts = texts.withColumn("pairs", _pair_parities(F.col("line"))).dropDuplicates(["digest"])
-    with scratch_table(suspects.join(texts, "digest")) as candidates:
-        # Most lines under a crowded key find a partner in its first tile, and never meet the other tiles.
-        early = materialize(_matched(candidates, candidates, max_edits, first_tile=True))
-        crowded = candidates.where(F.col("members") > TILE_LINES)
-        unmatched = crowded.join(early, "digest", "left_anti")
-        return early.unionByName(materialize(_matched(unmatched, crowded, max_edits, first_tile=False)))
-
-
-def _matched(probing: DataFrame, indexed: DataFrame, max_edits: int, first_tile: bool) -> DataFrame:
-    """The probing lines that have an earlier partner in the first tile of one of their keys, or in the other tiles.
-
-    The lines indexed under a key are dealt into tiles and those that look it up into lanes, so no task gets more than
-    about ``TILE_LINES`` of either. The semi join stops at a line's first partner and never lists pairs.
-    """
-    tiles, lanes = (F.ceil(F.col(size) / TILE_LINES) for size in ("members", "probes"))
-    columns = ["key", "tile", "lane", "digest", "first", "length", "pairs", "line"]
-    visited = F.array(F.lit(0).cast("bigint")) if first_tile else F.sequence(F.lit(1), tiles - 1)
-    probes = probing.withColumn("lane", F.pmod(F.xxhash64("digest"), lanes)).withColumn("tile", F.explode(visited))
-    index = indexed.where("indexed").withColumn("tile", F.pmod(F.xxhash64("digest"), tiles))
-    index = index.where((F.col("tile") == 0) == first_tile).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    index = index.select([F.col(name).alias(f"other_{name}") for name in columns])
-
-    gap = F.abs(F.col("length") - F.col("other_length"))
-    conditions = [
-        *[F.col(name) == F.col(f"other_{name}") for name in ("key", "tile", "lane")],
-        gap <= max_edits,
-        F.bit_count(F.col("pairs").bitwiseXOR(F.col("other_pairs"))) <= 4 * max_edits - gap,
-        F.col("other_first") < F.col("first"),
-        banded_distance(F.col("line"), F.col("other_line"), max_edits) <= max_edits,
-    ]
-    return probes.select(columns).join(index, conditions, "left_semi").select("digest", "first")
-
-
-def _pair_parities(line: Column) -> Column:
-    """Each pair of adjacent characters flips one of 64 bits: a substitution flips at most four, any other edit three."""
-
-    def flip_all(wide: Column) -> Column:
-        def flip(bits: Column, start: Column) -> Column:
-            bit = F.pmod(F.hash(wide.substr(start, F.lit(8))), F.lit(64))
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-
-        return F.aggregate(F.sequence(F.lit(1), F.length(wide), F.lit(4)), F.lit(0).cast("bigint"), flip)
-
-    return let(F.encode(line, "UTF-32"), flip_all)
-
-
 def _without_lines(text: Column, numbers: Column) -> Column:
     def keep_others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

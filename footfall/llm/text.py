@@ -55,6 +55,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select named columns through a generator, so that Spark can't move their computation into later, busier steps."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside lambdas Spark would compute it again at every mention."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import frames
-from footfall.llm import jobs, line_dedup
+from footfall.llm import edit_join, jobs
 from footfall.llm.edit_distance import banded_distance
 from footfall.llm.line_dedup import dedup_lines
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
@@ -44,7 +44,8 @@ def plain_dedup(rows, max_edits, min_chars):
 def test_the_band_gives_the_levenshtein_distance(spark, max_edits):
     chance = random.Random(max_edits)
     texts = ["".join(chance.choices("ab😀", k=chance.randint(0, 90))) for _ in range(1500)]
-    pairs = frame(spark, [(text, edited(text, chance.randint(0, 2 * max_edits + 2), chance)) for text in texts], "a string, b string")
+    mistyped = [edited(text, chance.randint(0, 2 * max_edits + 2), chance) for text in texts]
+    pairs = frame(spark, zip(texts, mistyped), "a string, b string")
     distances = pairs.select(banded_distance(F.col("a"), F.col("b"), max_edits), F.levenshtein("a", "b")).collect()
     assert {found for found, _ in distances} == set(range(max_edits + 2))
     assert all(found == min(exact, max_edits + 1) for found, exact in distances)
@@ -52,9 +53,8 @@ def test_the_band_gives_the_levenshtein_distance(spark, max_edits):
 
 @pytest.mark.parametrize("max_edits, min_chars, tile_lines", [(2, 20, 3), (1, 2, 256), (3, 9, 256)])
 def test_removal_matches_brute_force(spark, as_if_large, monkeypatch, assert_native, max_edits, min_chars, tile_lines):
-    monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
-    for module in (frames, line_dedup):
-        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", tile_lines**3)
+    monkeypatch.setattr(edit_join, "TILE_LINES", tile_lines)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", tile_lines**3)
     chance = random.Random(max_edits)
     bases = [prose(size, 60)[:size] for size in [*range(1, 75), 95, 96, 97, 200]]
     lines = [edited(base, chance.randint(0, max_edits + 1), chance) for base in bases for _ in range(6)]
@@ -66,9 +66,30 @@ def test_removal_matches_brute_force(spark, as_if_large, monkeypatch, assert_nat
     assert_native(result)
 
 
+def test_lines_from_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    chance, compared, matched = random.Random(0), [], edit_join._matched
+
+    def counted(entries, max_edits, first_tile):
+        compared.append(0 if first_tile else entries.where("probing").agg(F.sum("members")).first()[0] or 0)
+        return matched(entries, max_edits, first_tile)
+
+    def name():
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(9, 12)))
+
+    monkeypatch.setattr(edit_join, "_matched", counted)
+    monkeypatch.setattr(edit_join, "TILE_LINES", 32)
+    lines = [f"{name()} has written a comment about the page of {name()}" for _ in range(250)]
+    lines += [f"Please send all your questions and complaints to {name()}" for _ in range(250)]
+    lines += [line[:-9] + edited(line[-9:], chance.randint(1, 3), chance) for line in lines[::5]]
+    rows = list(enumerate(chance.sample(lines, len(lines))))
+    assert rows_of(dedup_lines(documents(spark, rows))) == plain_dedup(rows, 2, 20)
+    assert len(compared) > 2 and sum(compared) < 250**2 / 10
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = prose(1, 20_000)
-    rows = [(None, "a\nb"), (1, "b\nc\nc"), (1, "b\nc\nc"), (2, long), (3, f"x{long[1:-1]}x\nd\n"), (4, f"yyy{long}"), (5, "a")]
+    rows = [(None, "a\nb"), (1, "b\nc\nc"), (1, "b\nc\nc"), (2, long)]
+    rows += [(3, f"x{long[1:-1]}x\nd\n"), (4, f"yyy{long}"), (5, "a")]
     result = dedup_lines(with_clashes(documents(spark, rows)), report_column="report")
     assert_clashes_survive(result)
     found = result.select("doc_id", "text", "report.line_no", "report.exact")
