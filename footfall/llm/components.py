@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
     edges = materialize(links.select(*ends).where("node != root").distinct())
     while not _only_stars(edges):
-        edges = materialize(_large_star(_small_star(edges)).distinct())
+        edges = materialize(_large_star(materialize(_small_star(edges))).distinct())
     return edges
 
 
@@ -32,7 +32,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one."""
-    onward = _lowest(edges).withColumnRenamed("node", "root")
+    # Against a stored table, adaptive execution is free to split the join of a root with very many nodes.
+    onward = materialize(_lowest(edges)).withColumnRenamed("node", "root")
     return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 

@@ -35,11 +35,14 @@ SIMILAR_PERCENT = 75
 TILE_SETS = 1024
 TILE_SHINGLES = 400_000
 
+# The bits of a set's kind within a block. Two sets whose kinds have a bit in common need not be compared.
+GUEST, SETTLED, KINDS = 1, 2, 4
+
 
 class _Candidates(NamedTuple):
     members: DataFrame  # doc_id, digest, n_shingles: every row of the corpus
     texts: DataFrame  # set_id, digest, n_shingles, first: the distinct texts that may have a copy or a link
-    blocks: DataFrame  # block, set_id, load
+    blocks: DataFrame  # block, set_id, load, kind
     sets: DataFrame  # set_id, shingles: the texts that are in a block
 
 
@@ -53,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Of each of the ``near_duplicate_groups``, one row of ``docs`` with the smallest id. Texts without words all stay."""
+    """One row of ``docs`` with the smallest id of each of the ``near_duplicate_groups``. Wordless texts all stay."""
     linked = _grouped(docs, size, percent).where("keeper IS NOT NULL")
     rows = linked.groupBy(_identity(F.col("digest")).alias("identity"), "keeper").count()
     special = materialize(rows.where("identity != keeper OR count > 1"))
@@ -78,7 +81,7 @@ def similar_pairs(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIM
     ``near_duplicate_groups`` if the groups are all you need.
     """
     _, texts, blocks, sets = _candidates(docs, size, percent)
-    tile_pairs = _tile_pairs(blocks.withColumn("settled", F.lit(False)))
+    tile_pairs = _tile_pairs(blocks)
     links = _walk_trees(tile_pairs, sets, percent, spanning=False).distinct()
     for side in ("left", "right"):
         links = links.join(texts.selectExpr(f"set_id AS {side}", f"struct(first, n_shingles) AS {side}_text"), side)
@@ -97,7 +100,7 @@ def _identity(text_digest: Column) -> Column:
 
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """All members, with their ``component_id`` and, if they may have links, the identity of their group's ``keeper``."""
+    """All members, with their ``component_id`` and, if they may have links, their group's ``keeper``."""
     members, texts, blocks, sets = _candidates(docs, size, percent)
     roots = texts.join(_components(sets, blocks, percent), F.col("set_id") == F.col("node"), "left")
     roots = materialize(roots.select("digest", "first", F.coalesce("root", "set_id").alias("root")))
@@ -128,52 +131,60 @@ def _blocks(texts: DataFrame) -> DataFrame:
     """Assign sets to blocks so that any two similar ones share at least one. ``load`` is a set's share of a tile.
 
     A token's block is that of the first set with it in its head, so the many tokens that near copies have in common
-    make one block and not one each.
+    make one block and not one each. A *guest* has none of the block's tokens in its head, and so can't be the smaller
+    set of a pair that is found here.
     """
     load = F.least(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS)), F.lit(1.0))
-    tokens = texts.select("set_id", "head", load.cast("decimal(12,9)").alias("load"), F.posexplode("prefix").alias("place", "token"))
-    leaders = tokens.groupBy("token").agg(F.expr("min(set_id) FILTER (WHERE place < head) AS block"), F.count("*").alias("n"))
+    tokens = texts.withColumn("load", load.cast("decimal(12,9)"))
+    tokens = tokens.select("set_id", "load", "head", F.posexplode("prefix").alias("place", "token"))
+    first_with_it = F.expr("min(IF(place < head, set_id, NULL))")
+    leaders = tokens.groupBy("token").agg(first_with_it.alias("block"), F.count("*").alias("n"))
     # Against a stored table, adaptive execution is free to split the join of a token that very many sets have.
     leaders = materialize(leaders.where("n > 1 AND block IS NOT NULL").drop("n"))
-    return tokens.join(leaders, "token").select("block", "set_id", "load").distinct()
+    kind = F.expr(f"min(IF(place < head, 0, {GUEST})) AS kind")
+    return tokens.join(leaders, "token").groupBy("block", "set_id", "load").agg(kind)
 
 
 def _components(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """``connected_components`` of all links, without comparing the tiles of a huge group of near copies pairwise.
 
-    A first pass links sets within their tiles, and ties the tiles together. Sets that end up in their block's main
-    component are *settled*: a link between two of them would add nothing, so only the others meet all tiles.
+    A first pass links sets within tiles. Each set lies in two tiles of a large block, which ties the tiles together.
+    Sets that end up in their block's main component are *settled*: a link between two of them would add nothing.
     """
-    sizes = materialize(blocks.groupBy("block").agg(F.ceil(F.sum("load")).cast("bigint").alias("tiles")))
-    # In two tiles of a large block, a set joins what it is linked with in the one to what it is linked with in the other.
+    sizes = materialize(blocks.groupBy("block").agg(_tiles_for(F.col("load")).alias("tiles")))
     own_tiles = F.array_distinct(F.array(*[F.pmod(F.xxhash64(F.lit(deal), "set_id"), "tiles") for deal in range(2)]))
     tiles = blocks.join(sizes, "block").select("block", "set_id", F.explode(own_tiles).alias("tile"))
-    components = connected_components(_walk_trees(tiles.withColumn("other", F.col("tile")), sets, percent, spanning=True))
+    links = _walk_trees(tiles.withColumn("other", F.col("tile")), sets, percent, spanning=True)
+    components = connected_components(links)
 
     large = sizes.where("tiles > 1")
     if not large.count():
         return components
     crowd = blocks.join(large, "block", "left_semi").join(components, F.col("set_id") == F.col("node"), "left")
-    crowd = materialize(crowd.select("block", "set_id", "load", F.coalesce("root", "set_id").alias("root")))
-    main = crowd.groupBy("block", "root").count().groupBy("block").agg(F.max(F.struct("count", "root")).root.alias("main"))
-    crowd = crowd.join(main, "block").withColumn("settled", F.col("root") == F.col("main"))
+    crowd = materialize(crowd.select(*blocks.columns, F.coalesce("root", "set_id").alias("root")))
+    main = crowd.groupBy("block", "root").count().groupBy("block").agg(F.expr("max(struct(count, root)).root AS main"))
+    crowd = crowd.join(materialize(main), "block").withColumn("kind", F.expr(f"kind + IF(root = main, {SETTLED}, 0)"))
     further = _walk_trees(_tile_pairs(crowd), sets, percent, spanning=True)
-    return connected_components(components.toDF("left", "right").union(further.select("left", "right")))
+    return connected_components(components.toDF("left", "right").union(further))
 
 
 def _tile_pairs(blocks: DataFrame) -> DataFrame:
-    """Each set with its ``tile`` and each ``other`` tile that it must meet. Settled sets have tiles of their own."""
+    """Each set with its ``tile`` and each ``other`` tile that it must meet. A tile holds sets of one kind."""
+    by_kind = F.array(*[_tiles_for(F.expr(f"IF(kind = {kind}, load, 0)")) for kind in range(KINDS)])
+    sizes = materialize(blocks.groupBy("block").agg(by_kind.alias("tiles")))
 
-    def tiles(condition: str) -> Column:
-        return F.expr(f"CAST(ceil(sum(if({condition}, load, 0))) AS BIGINT)")
+    def to_meet(kind: int) -> Column:
+        count = F.col("tiles")[kind]
+        tiles = F.sequence(F.lit(kind), KINDS * count - 1, F.lit(KINDS))
+        return F.when((F.col("kind").bitwiseAND(kind) == 0) & (count > 0), tiles).otherwise(F.array())
 
-    sizes = blocks.groupBy("block").agg(tiles("NOT settled").alias("open"), tiles("settled").alias("closed"))
-    return blocks.join(sizes.where("open > 0"), "block").select(
-        "block",
-        "set_id",
-        F.expr("if(settled, open + pmod(xxhash64(set_id), closed), pmod(xxhash64(set_id), open))").alias("tile"),
-        F.explode(F.expr("sequence(0, if(settled, open, open + closed) - 1)")).alias("other"),
-    )
+    partners = map(to_meet, range(KINDS))
+    tile = F.expr(f"kind + {KINDS} * pmod(xxhash64(set_id), tiles[kind]) AS tile")
+    return blocks.join(sizes, "block").select("block", "set_id", tile, F.explode(F.concat(*partners)).alias("other"))
+
+
+def _tiles_for(load: Column) -> Column:
+    return F.ceil(F.sum(load)).cast("bigint")
 
 
 def _walk_trees(tile_pairs: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
@@ -186,7 +197,8 @@ def _walk_trees(tile_pairs: DataFrame, sets: DataFrame, percent: int, spanning:
         on_left = None if tile[0] == other[0] else tile < other
         links = similar_sets(pc.list_flatten(rows["shingles"]).to_numpy(), sizes, percent, on_left)
         if not spanning:
-            return pa.table({"left": ids[np.minimum(*links[:2])], "right": ids[np.maximum(*links[:2])], "overlap": links.overlap})
+            left, right = np.sort([ids[links.left], ids[links.right]], axis=0)
+            return pa.table({"left": left, "right": right, "overlap": links.overlap})
         roots = ids[lowest_linked(len(ids), links)]
         return pa.table({"left": roots[roots != ids], "right": ids[roots != ids]})
 

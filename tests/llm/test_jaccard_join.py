@@ -61,7 +61,10 @@ def small_tiles(as_if_large, monkeypatch):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.booleans()), min_size=1, max_size=90), st.integers(1, 100))
+@given(
+    st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.booleans()), min_size=1, max_size=90),
+    st.integers(1, 100),
+)
 def test_trees_find_exactly_the_similar_sets(rows, percent):
     sets, sides = zip(*rows)
     expected = plain_links(sets, percent)
@@ -74,7 +77,7 @@ def test_trees_find_exactly_the_similar_sets(rows, percent):
 
 def test_trees_skip_most_pairs_of_unlike_sets(monkeypatch):
     compared, count_bits = [], signature_tree._count_bits
-    monkeypatch.setattr(signature_tree, "_count_bits", lambda bitmaps: compared.append(len(bitmaps)) or count_bits(bitmaps))
+    monkeypatch.setattr(signature_tree, "_count_bits", lambda pairs: compared.append(len(pairs)) or count_bits(pairs))
     monkeypatch.setattr(signature_tree, "WORDS_PER_STEP", 10_000)
     twins = [set(range(number // 2 * 20, number // 2 * 20 + 20)) for number in range(1000)]
     assert len(tree_links(twins, 75).left) == 500
@@ -98,6 +101,22 @@ def test_pairs_match_brute_force(spark, small_tiles):
     assert_same_rows(similar_pairs(documents(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("own_words", [2, 16], ids=["near copies", "pages around one passage"])
+def test_the_tiles_of_a_huge_group_do_not_meet_pairwise(spark, monkeypatch, own_words):
+    sent, walk = [], jaccard_join._walk_trees
+
+    def counted(tile_pairs, *arguments, **options):
+        sent.append(tile_pairs.count())
+        return walk(tile_pairs, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_walk_trees", counted)
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 16)
+    endings = ["", *["".join(f" own{page}x{word}" for word in range(own_words)) for page in range(799)]]
+    texts = [BOILERPLATE + ending for ending in endings]
+    assert set(rows_of(near_duplicate_groups(documents(spark, enumerate(texts))), "component_id")) == {(0,)}
+    assert sum(sent) < 4 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 80), prose(2, 80), prose(3, 80)
     kept = [(3, first), (None, second), (7, third), (7, "another text"), (8, None), (8, None), (9, "")]
