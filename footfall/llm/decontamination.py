@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.frames import MAX_BROADCAST_ROWS, broadcast_if_small
-from footfall.llm.text import SEPARATORS, document_key, let, text_or_empty, unused_name, words_of
+from footfall.frames import broadcast_if_small
+from footfall.functions.columns import filter_bits, passes_filter
+from footfall.llm.text import SEPARATORS, computed_once, document_key, let, text_or_empty, unused_name, words_of
 from footfall.workspace import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-MAX_BROADCAST_HASHES = 10_000_000
+# The hash set has at most this many slots. More windows than that share them, which only adds hits to verify.
+MAX_BROADCAST_HASHES = 1 << 22
 OPENER_BUCKETS = 1 << 16
 
 
@@ -42,16 +44,16 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_overlap`` doesn't call contaminated, repeats and empty texts included."""
     key = unused_name(docs, "document")
-    found = materialize(_overlap(docs, items, window, percent).where("contaminated").select(F.col("document").alias(key)))
+    found = materialize(_overlap(docs, items, window, percent).where("contaminated").select("document").toDF(key))
     return docs.join(broadcast_if_small(found), document_key() == F.col(key), "left_anti")
 
 
 def remove_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All rows of ``docs``, with every hit word and the punctuation and space after it cut out of ``text``."""
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
-    found = materialize(_overlap(docs, items, window, 0).where("n_hit > 0").select("document", "spans").toDF(key, spans))
-    small = (found.agg(F.sum(F.size(spans))).first()[0] or 0) <= MAX_BROADCAST_ROWS
-    marked = docs.join(F.broadcast(found) if small else found, document_key() == F.col(key), "left")
+    hit = _overlap(docs, items, window, 0).where("n_hit > 0")
+    found = materialize(hit.select("document", "spans").toDF(key, spans))
+    marked = docs.join(broadcast_if_small(found, F.size(spans)), document_key() == F.col(key), "left")
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(spans)))
     return marked.withColumn("text", text).drop(key, spans)
 
@@ -60,12 +62,10 @@ def _overlap(docs: DataFrame, items: DataFrame, window: int, percent: int) -> Da
     if window < 1:
         raise ValueError(f"A window has at least one word, not {window}")
     windows = materialize(_item_windows(items, window))
-    suspects = _scan(docs, windows)
-    # Rows that only announce a document get keys of their own, or they would all meet in one task.
-    suspects = suspects.withColumn("hash", F.coalesce("known_hash", F.xxhash64("document")))
     verified = F.col("run") == F.col("window")
     per_document = (
-        suspects.join(windows, "hash", "left")
+        _scan(docs, windows)
+        .join(windows, "hash", "left")
         .groupBy("document", "n_words")
         .agg(
             F.collect_set(F.when(verified, F.struct("start", F.size("run").alias("length")))).alias("hits"),
@@ -92,19 +92,18 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
 
 
 def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each ``run`` of words that has the hash of a window, and at least one row for every document."""
+    """Each ``run`` of words whose ``hash`` is in the set of the windows', and at least one row for every document."""
 
     def bucket(word: Column) -> Column:
         return F.pmod(F.xxhash64(word), F.lit(OPENER_BUCKETS)).alias("opener")
 
     # Which lengths are worth trying after a given first word: at most OPENER_BUCKETS rows for each length.
     openers = windows.select(bucket(F.col("window")[0]), F.size("window").alias("length")).distinct()
-    hashes = windows.select(F.col("hash").alias("known_hash")).distinct()
-    if windows.count() <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
+    hashed = F.col("hash")
+    slot = hashed if windows.count() <= MAX_BROADCAST_HASHES else F.pmod(hashed, F.lit(MAX_BROADCAST_HASHES))
+    hashes = windows.groupBy(slot.alias("slot")).agg(F.bit_or(filter_bits(hashed)).alias("bits"))
 
-    # Behind a generator, the key and the words are computed once per document and not again for each word.
-    once = F.inline(F.array(F.struct(document_key().alias("document"), words_of(text_or_empty()).alias("words"))))
+    once = computed_once(document_key().alias("document"), words_of(text_or_empty()).alias("words"))
     places = docs.select(once).select("*", F.posexplode_outer("words").alias("start", "word"))
     runs = (
         places.select("document", "words", "start", bucket(F.col("word")))
@@ -116,10 +115,11 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
             F.slice("words", F.col("start") + 1, "length").alias("run"),
         )
     )
-    probe = F.when(F.col("run").isNull(), F.xxhash64("document", "start")).otherwise(F.xxhash64("run"))
-    return runs.join(hashes, probe == F.col("known_hash"), "left").where(
-        "known_hash IS NOT NULL OR coalesce(start, 0) = 0"
-    )
+    # Rows that only announce their document get hashes of their own, or they would all meet in one task.
+    runs = runs.withColumn("hash", F.when(F.col("run").isNull(), F.xxhash64("document")).otherwise(F.xxhash64("run")))
+    in_set = F.col("bits").isNotNull() & passes_filter(hashed, F.col("bits"))
+    probed = runs.join(F.broadcast(hashes), slot == F.col("slot"), "left")
+    return probed.where(in_set | (F.coalesce("start", F.lit(0)) == 0)).drop("slot", "bits")
 
 
 def _runs(numbers: Column) -> Column:

@@ -36,7 +36,7 @@ def plain_overlap(text):
     return len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_HASHES, 0])
+@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_HASHES, 1])
 def test_overlap_matches_brute_force(spark, as_if_large, monkeypatch, assert_native, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", broadcast_limit)
     rows = [*enumerate(TEXTS), (None, "solo"), (None, "other"), (0, "solo again")]
