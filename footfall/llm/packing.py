@@ -101,7 +101,9 @@ def pack_sequences(
                 yield _sequence_rows(_arrange(documents, capacity), numbers, capacity, pad_id)
 
     dealt = docs.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)))
-    return dealt.repartition("group").sortWithinPartitions("group", "doc_id", "text").mapInArrow(pack, SEQUENCES)
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = dealt.repartitionById(tasks, (F.col("group") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("group", "doc_id", "text").mapInArrow(pack, SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

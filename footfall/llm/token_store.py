@@ -42,7 +42,7 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """Encode every text with the ``vocabulary`` file, append ``end_id``, and write a store into an unused folder.
 
     Every row is a document; a null or empty text is just the end id. Rows without an id come first, and rows that
-    share one are ordered by text. There is a shard for each shuffle partition.
+    share one are ordered by the CRC-32 of their texts. There is a shard for each shuffle partition.
     """
     spark = docs.sparkSession
     folder = unused_folder(spark, folder)
@@ -53,7 +53,8 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         if (first := next(batches, None)) is not None:
             yield _write_shard(chain([first], batches), folder, TaskContext.get().partitionId(), encoder.value)
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", F.crc32("text")
+    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order, "text")
     # This window sees one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     ordered.mapInArrow(write, SHARDS).withColumn("start", start).write.parquet(f"{folder}/manifest")

@@ -77,12 +77,13 @@ def test_a_store_returns_its_documents_in_id_order(spark, as_if_large, tmp_path)
     rows = [(None, "a"), (None, "b"), (-(2**63), "lowest"), *[(3 * n - 90, text) for n, text in enumerate(texts)]]
     rows += [(5000, "twice"), (5000, "twice"), (5000, "zed"), (2**63 - 1, "highest")]
     expected, start = [], 0
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode()))):
         ids = plain_ids(WORD_LEVEL, text, 1)
         expected.append((start, doc_id, len(ids), as_bytes(ids)))
         start += len(ids)
 
-    token_store.write_token_store(with_clashes(documents(spark, rows)), folder := str(tmp_path / "a 100% [store]"), WORD_LEVEL, 1)
+    folder = str(tmp_path / "a 100% [store]")
+    token_store.write_token_store(with_clashes(documents(spark, rows)), folder, WORD_LEVEL, 1)
     columns = "start", "doc_id", "n_tokens", "ids"
     assert len(list(Path(folder).glob("*.tokens"))) > 1
     assert rows_of(token_store.read_token_store(spark, folder), *columns) == expected
@@ -93,7 +94,8 @@ def test_a_store_returns_its_documents_in_id_order(spark, as_if_large, tmp_path)
 
 
 def test_large_ids_are_stored_in_32_bits(spark, tmp_path):
-    token_store.write_token_store(documents(spark, [(-(2**63), "a"), (2**63 - 1, None)]), str(tmp_path), WORD_LEVEL, 70_000)
+    docs = documents(spark, [(-(2**63), "a"), (2**63 - 1, None)])
+    token_store.write_token_store(docs, str(tmp_path), WORD_LEVEL, 70_000)
     stored = rows_of(token_store.read_token_store(spark, str(tmp_path)), "doc_id", "ids")
     assert stored == [(-(2**63), as_bytes(plain_ids(WORD_LEVEL, "a", 70_000))), (2**63 - 1, as_bytes([70_000]))]
 
@@ -115,10 +117,9 @@ def test_the_tournament_tree_chooses_the_first_bin_with_room(sizes):
 
 def test_sequences_hold_every_id_once_however_the_input_is_split(spark, as_if_large):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 20_000), *[prose(seed, seed % 50) for seed in range(400)]]), (None, "x")]
-    first, second = (
-        sorted(packing.pack_sequences(with_clashes(documents(spark, rows, parts)), BYTE_LEVEL, 0, 64, 9, 50_000).collect())
-        for parts in (1, 5)
-    )
+    splits = [with_clashes(documents(spark, rows, parts)) for parts in (1, 5)]
+    options = {"end_id": 0, "capacity": 64, "pad_id": 9, "group_bytes": 50_000}
+    first, second = (sorted(packing.pack_sequences(docs, BYTE_LEVEL, **options).collect()) for docs in splits)
     assert first == second and len({sequence.sequence_id for sequence in first}) == len(first)
     assert len({sequence.sequence_id >> 32 for sequence in first}) > 1
     found = {doc_id: {} for doc_id, _ in rows}
@@ -134,7 +135,8 @@ def test_sequences_hold_every_id_once_however_the_input_is_split(spark, as_if_la
 
 
 def test_many_copies_of_one_row_are_all_packed(spark):
-    sequences = packing.pack_sequences(documents(spark, [(1, "a b")] * 500), BYTE_LEVEL, 0, 6, group_bytes=100).collect()
+    copies = documents(spark, [(1, "a b")] * 500)
+    sequences = packing.pack_sequences(copies, BYTE_LEVEL, 0, 6, group_bytes=100).collect()
     assert sum(len(sequence.pieces) for sequence in sequences) == 500
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 
