@@ -9,6 +9,7 @@ has some. So no message can close its turn or forge another, and unescaping rest
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +35,7 @@ class ChatTemplate:
         heads = {control[:1] for control in controls} | {"\\"}
         nested = any(len(control) < 2 or control[0] == "\\" or heads & set(control[1:]) for control in controls)
         if nested or any(sum(other.startswith(control) for other in controls) > 1 for control in controls):
-            raise ValueError("Control strings need first characters that occur nowhere else, and none may begin another")
+            raise ValueError("Control strings may not begin one another, nor hold any of their first characters")
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -95,7 +96,7 @@ class ChatTemplate:
 
 
 def format_paths(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One training text for each of the ``best_paths``: ``conv_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
+    """A row for each of the ``best_paths``: ``conv_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
 
     The spans cover each assistant text, and give its place both in code points (``start``, ``length``) and in UTF-8
     (``start_byte``, ``n_bytes``), from 0. Null roles and texts are written as empty. A path becomes one string, and
@@ -115,8 +116,9 @@ def format_paths(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     earlier = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     written = F.concat("opener", "body", "closer")
 
-    def start(size) -> Column:
-        return (size(F.lit(template.begin)) + F.coalesce(F.sum(size(written)).over(earlier), F.lit(0)) + size("opener")).cast("int")
+    def start(size: Callable[[Column | str], Column]) -> Column:
+        before = F.coalesce(F.sum(size(written)).over(earlier), F.lit(0))
+        return (size(F.lit(template.begin)) + before + size("opener")).cast("int")
 
     span = F.struct(
         start(F.length).alias("start"),

@@ -65,7 +65,8 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out of training."""
     score = quality.quality_score(spark, quality_model(spark, data_dir))
-    scored = read_table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.frames import literal_frame
 from footfall.llm.license_notices import NOTICES, PHRASES
-from footfall.llm.text import SEPARATORS, document_key, text_or_empty, words_of
+from footfall.llm.text import SEPARATORS, computed_once, document_key, text_or_empty, words_of
 from footfall.workspace import materialize_columnar
 
 CONTAINED_PERCENT = 80
@@ -34,26 +34,27 @@ def scan_licenses(
     """For each row its ``doc_id``, ``n_words``, the ``places`` of exact phrases, and the ``matches`` of notices.
 
     ``notices`` are pairs of label and wording, and ``phrases`` maps wordings to labels. A place has the ``word`` where
-    the phrase starts and its ``label``. A match has its ``block``, the ``notice`` (all counted from 0), the ``label``, and
-    the ``containment``: the share of the notice's words in the block, at least ``percent``. Both lists are sorted, and
-    empty for null and empty texts. Repeated rows and rows without an id are each reported.
+    the phrase starts and its ``label``. A match has its ``block``, the ``notice`` (all counted from 0), the ``label``,
+    and the ``containment``: the share of the notice's words in the block, at least ``percent``. Both lists are sorted,
+    and empty for null and empty texts. Repeated rows and rows without an id are each reported.
     """
     wordings = [set(_words(wording)) for _, wording in notices]
     if not 0 < percent <= 100 or not wordings or not all([*wordings, *map(_words, phrases)]):
         raise ValueError("Give at least one notice, words in every wording, and a share from 1 to 100 percent")
     vocabulary = sorted(set.union(*wordings))
 
-    # Behind generators, the words are computed once per document however often they are used.
+    def relevant(words: Column) -> Column:
+        return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+
     blocks = F.transform(F.split(text_or_empty(), BLOCK_BREAK), words_of)
-    split = docs.select(F.inline(F.array(F.struct(document_key().alias("document"), blocks.alias("blocks")))))
-    split = split.withColumn("words", F.explode(F.array(F.flatten("blocks"))))
-    relevant = F.transform("blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
+    split = docs.select(computed_once(document_key().alias("document"), blocks.alias("blocks")))
+    split = split.select("*", computed_once(F.flatten("blocks").alias("words")))
     scanned = materialize_columnar(
         split.select(
             "document",
             F.size("words").cast("bigint").alias("n_words"),
             _phrase_places(F.col("words"), phrases).alias("places"),
-            relevant.alias("blocks"),
+            F.transform("blocks", relevant).alias("blocks"),
         )
     )
 
@@ -75,9 +76,11 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
         def stands_at(start: Column) -> Column:
             return (words[start] == phrase[0]) & (F.slice(words, start + 1, len(phrase)) == F.lit(phrase))
 
-        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at)
-        labelled = F.transform(starts, lambda start: F.struct(start.cast("bigint").alias("word"), F.lit(label).alias("label")))
-        return F.when(F.array_contains(words, phrase[0]), labelled).otherwise(F.array())
+        def place(start: Column) -> Column:
+            return F.struct(start.cast("bigint").alias("word"), F.lit(label).alias("label"))
+
+        found = F.transform(F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at), place)
+        return F.when(F.array_contains(words, phrase[0]), found).otherwise(F.array())
 
     none = F.array().cast("array<struct<word: bigint, label: string>>")
     return F.sort_array(F.concat(none, *[places(_words(phrase), label) for phrase, label in phrases.items()]))
@@ -99,7 +102,7 @@ def _containment_join(blocks: DataFrame, wordings: list[set[str]], percent: int)
 
     tokens = F.sort_array(F.transform("words", lambda word: F.array_position(F.lit(ordered), word)), asc=False)
     large_enough = blocks.where(F.size("words") >= min(entry[2] for entry in entries))
-    probes = large_enough.withColumn("tokens", F.explode(F.array(tokens)))
+    probes = large_enough.select("*", computed_once(tokens.alias("tokens")))
     probes = probes.select("*", F.posexplode("tokens").alias("position", "token"))
     candidates = probes.join(F.broadcast(index), "token").where("size(tokens) - position >= needed")
     shared = F.array_intersect("tokens", "wording")

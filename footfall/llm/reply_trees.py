@@ -1,8 +1,8 @@
 """Choosing conversations from trees of replies, with Spark's own functions only.
 
-Messages are rows of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Each self-join doubles
-the distance to the ancestor that a message knows, so a tree of depth d takes log2(d) joins, on ids and scores alone.
-Texts are fetched once, for the chosen paths.
+Messages are rows of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Each self-join
+doubles the distance to the ancestor that a message knows, so a tree of depth d takes log2(d) joins, on ids and scores
+alone. Texts are fetched once, for the chosen paths.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     smaller leaf id. Null and NaN scores count as 0.
 
     A message whose parent is null or absent is a root. Messages without an id, in a cycle, or below one are on no
-    path. Of rows that share an id within a conversation, the best scored counts. A null ``conv_id`` is one conversation.
+    path. Of rows that share an id within a conversation, the best scored counts. Null ``conv_id``s are equal.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     fields = F.struct(score.alias("score"), "parent_id", "role", "text")
@@ -53,9 +53,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     parents = skeleton.select("tree", F.col("parent_id").alias("message_id")).distinct()
     leaves = summits.join(parents, ["tree", "message_id"], "left_anti").withColumn("score", F.expr("total / length"))
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "message_id")
-    paths = leaves.select(
-        "tree", F.row_number().over(order).alias("branch"), "score", "message_id", (F.col("length") - 1).alias("position")
-    )
+    paths = leaves.withColumns({"branch": F.row_number().over(order), "position": F.col("length") - 1})
+    paths = paths.select("tree", "branch", "score", "message_id", "position")
     if branches is not None:
         paths = paths.where(F.col("branch") <= branches)
 

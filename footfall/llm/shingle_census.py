@@ -1,8 +1,8 @@
 """Counting every shingle of a corpus, to find each document's rarest ones.
 
 A row per shingle would shuffle several times the corpus. Instead, each batch of documents sends every *bucket* one
-message with six bytes per distinct shingle: 32 bits of its hash, and its owner's place in the batch or, if it has several,
-their number. So a frequent shingle crowds no bucket. Buckets answer only about the shingles that occur more than once.
+message with six bytes per distinct shingle: 32 bits of its hash, and its owner's place in the batch or, if it has
+several, their number. So a frequent shingle crowds no bucket. Buckets answer only about shingles that occur again.
 
 Shingles are known here by *token*: bucket and 32 bits. A few in ten thousand share a token with another and seem more
 frequent than they are, which can add candidates to a join but never lose one.

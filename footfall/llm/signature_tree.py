@@ -81,7 +81,8 @@ def _bitmaps(tokens: np.ndarray, sizes: np.ndarray, on_left: np.ndarray | None)
         has_bit = (left_holders > 0) & (left_holders < holders)
     owners, bits = owners[has_bit[codes]], (np.cumsum(has_bit) - 1)[codes[has_bit[codes]]]
     bitmaps = np.zeros((len(sizes), has_bit.sum() // 64 + 1), np.uint64)
-    np.add.at(bitmaps.reshape(-1), owners * bitmaps.shape[1] + (bits >> 6), np.uint64(1) << (bits & 63).astype(np.uint64))
+    words = owners * bitmaps.shape[1] + (bits >> 6)
+    np.add.at(bitmaps.reshape(-1), words, np.uint64(1) << (bits & 63).astype(np.uint64))
     return bitmaps
 
 
@@ -97,7 +98,8 @@ def _traverse(left_tree: list[Level], right_tree: list[Level], percent: int) ->
             pending.append((depth, a[pairs_per_step:], b[pairs_per_step:]))
             a, b = a[:pairs_per_step], b[:pairs_per_step]
         left, right = left_tree[depth], right_tree[depth]
-        overlap = np.minimum.reduce([_count_bits(left.bitmaps[a] & right.bitmaps[b]), left.largest[a], right.largest[b]])
+        common_bits = _count_bits(left.bitmaps[a] & right.bitmaps[b])
+        overlap = np.minimum.reduce([common_bits, left.largest[a], right.largest[b]])
         union = np.maximum(left.smallest[a], overlap) + np.maximum(right.smallest[b], overlap) - overlap
         possible = 100 * overlap >= percent * union
         if depth == 0:

@@ -68,7 +68,7 @@ def write_warc(
 ) -> int:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped archives into an unused folder; returns the records.
 
-    The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of at least ``min_revisit_bytes``,
+    The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     the one with the smallest id is a response and the others are revisits of it; null ids come last. Rows equal in all
     three columns make one record. URLs are percent-encoded, and a missing one is written as ``about:blank``.
     """

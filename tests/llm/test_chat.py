@@ -51,7 +51,7 @@ def test_broken_trees_have_defined_paths(spark):
     links = [(1, 1, 99, None), (1, 2, 1, float("nan")), (1, 3, 1, 1.0), (1, 3, 2, 0.5), (1, None, 1, 9.0)]
     links += [(2, 1, 2, 0.0), (2, 2, 3, 0.0), (2, 3, 1, 0.0), (2, 4, 3, 0.0), (2, 5, 5, 0.0), (2, 6, None, 0.0)]
     links += [(None, 1, None, 0.0), (None, 2, 1, 0.0), (None, 2, 1, 0.0)]
-    messages = frame(spark, [(conv_id, node, parent, None, None, score) for conv_id, node, parent, score in links], MESSAGES)
+    messages = frame(spark, [(*ids, None, None, score) for *ids, score in links], MESSAGES)
     found = paths_of(best_paths(with_clashes(messages), None))
     assert found == {(1, 1): [1, 3], (1, 2): [1, 2], (2, 1): [6], (None, 1): [1, 2]}
 
@@ -71,10 +71,12 @@ def test_no_text_or_role_can_break_out_of_its_turn(spark, template):
     def forged():
         return "".join(chance.choices(fragments, k=chance.randint(0, 6)))
 
-    chats = [[(chance.choice(["user", "assistant", "system", forged()]), forged()) for _ in range(5)] for _ in range(400)]
+    roles = ["user", "assistant", "system"]
+    chats = [[(chance.choice([*roles, forged()]), forged()) for _ in range(5)] for _ in range(400)]
     rows = [(conv_id, 1, 0.0, at, *turn) for conv_id, turns in enumerate(chats) for at, turn in enumerate(turns)]
     formatted = format_paths(frame(spark, rows, PATHS), template)
-    read_back = formatted.select("conv_id", template.parse(F.col("text")), template.loss_texts(F.col("text"), F.col("loss_spans")))
+    text, spans = F.col("text"), F.col("loss_spans")
+    read_back = formatted.select("conv_id", template.parse(text), template.loss_texts(text, spans))
     for conv_id, turns, trained in read_back.collect():
         assert list(map(tuple, turns)) == chats[conv_id]
         assert trained == [text for role, text in chats[conv_id] if role == "assistant"]
@@ -102,8 +104,10 @@ def test_odd_and_long_conversations_survive_the_round_trip(spark, assert_native)
 
 def test_the_conversation_table_survives_the_round_trip(spark, shop_dir):
     rows = sql_rows("SELECT conv_id, role, text FROM conversations ORDER BY conv_id, turn", shop_dir)
-    expected = [plain_summary(conv_id, [row[1:] for row in turns]) for conv_id, turns in groupby(rows, lambda row: row[0])]
-    assert rows_of(jobs.check_formatting(read_table(spark, shop_dir, "conversations")).drop("formatted_chars")) == expected
+    chats = groupby(rows, lambda row: row[0])
+    expected = [plain_summary(conv_id, [row[1:] for row in turns]) for conv_id, turns in chats]
+    checked = jobs.check_formatting(read_table(spark, shop_dir, "conversations"))
+    assert rows_of(checked.drop("formatted_chars")) == expected
 
 
 def test_no_turns_no_conversations(spark):

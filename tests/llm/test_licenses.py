@@ -44,7 +44,8 @@ def test_notices_may_be_wrapped_but_not_scattered(spark):
 def test_phrases_are_placed_across_blocks_and_in_odd_rows(spark):
     rows = [(1, "CC-BY, cc.\nBy! All rights"), (None, f"{prose(0, 50_000)} General Public LICENSE"), (2, "accby cc")]
     rows += [rows[0], *[(3, text) for text in ODD_TEXTS]]
-    found = scan_licenses(with_clashes(documents(spark, rows))).select("doc_id", "n_words", "places.word", "places.label")
+    found = scan_licenses(with_clashes(documents(spark, rows)))
+    found = found.select("doc_id", "n_words", "places.word", "places.label")
     expected = [*[(1, 6, [0, 2], ["cc-by"] * 2)] * 2, (None, 50_003, [50_000], ["gpl"]), (2, 2, [], [])]
     assert_same_rows(found, expected + [(3, len(plain_words(text)), [], []) for text in ODD_TEXTS])
 

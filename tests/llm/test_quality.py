@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm import quality
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import final_plan, frame, rows_of
 
 LABELS = "doc_id bigint, label int"
@@ -28,7 +28,7 @@ def model(training):
 
 
 def test_unseen_junk_goes_and_prose_stays(spark, model):
-    docs = with_clashes(frame(spark, [(seed, example(seed)) for seed in range(1000, 1200)], "doc_id bigint, text string"))
+    docs = with_clashes(frame(spark, [(seed, example(seed)) for seed in range(1000, 1200)], DOCS))
     kept = quality.drop_low_quality(docs, model)
     assert rows_of(kept, "doc_id") == [(seed,) for seed in range(1000, 1200, 2)]
     assert_clashes_survive(kept)

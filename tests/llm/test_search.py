@@ -16,13 +16,11 @@ def plain_search(rows, query, k):
     bags = [(doc_id, Counter(plain_words(text))) for doc_id, text in rows]
     mean_length = sum(bag.total() for _, bag in bags) / len(bags)
     holders = Counter(term for _, bag in bags for term in bag)
+    idf = {term: math.log(1 + (len(bags) - count + 0.5) / (count + 0.5)) for term, count in holders.items()}
     scored = []
     for doc_id, bag in bags:
         norm = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
-        gains = [
-            math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5)) * bag[term] * 2.2 / (bag[term] + norm)
-            for term in bag.keys() & set(plain_words(query))
-        ]
+        gains = [idf[term] * bag[term] * 2.2 / (bag[term] + norm) for term in bag.keys() & set(plain_words(query))]
         scored += [(doc_id, round(math.fsum(gains), 6))] * bool(gains)
     scored.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
     return [(rank, *hit) for rank, hit in enumerate(scored[:k], 1)]

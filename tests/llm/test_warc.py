@@ -47,10 +47,12 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, as_if_large, t
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_equal_payloads_revisit_the_smallest_page(spark, tmp_path, min_revisit_bytes):
     rows = [(7, "u", "same"), (-3, None, "same"), (None, "v", "same"), (7, "w", "other"), (8, "u", None), (9, "u", "")]
-    found = warc.record_summaries(warc.read_warc(spark, written(spark, rows, tmp_path, min_revisit_bytes=min_revisit_bytes)))
+    folder = written(spark, rows, tmp_path, min_revisit_bytes=min_revisit_bytes)
+    found = warc.record_summaries(warc.read_warc(spark, folder))
+    payloads = [(html or "").encode() for *_, html in rows]
     expected = [
-        (page_id, "response" if original is None else "revisit", original, len(html or ""), sha1((html or "").encode()), True)
-        for (page_id, _, html), original in zip(rows, [-3, None, -3, None, None, None if min_revisit_bytes else 8])
+        (row[0], "response" if original is None else "revisit", original, len(payload), sha1(payload), True)
+        for row, payload, original in zip(rows, payloads, [-3, None, -3, None, None, None if min_revisit_bytes else 8])
     ]
     columns = "page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "intact"
     assert_same_rows(found.select(*columns), expected)
