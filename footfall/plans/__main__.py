@@ -7,7 +7,8 @@ import importlib
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,27 +17,34 @@ from footfall.reporting import log_to_console
 from footfall.session import build_session
 
 INPUT_PARAMETERS = (["spark", "data_dir"], ["spark", "exports_dir"])
-DESTINATION_PARAMETERS = ("output_dir", "store_dir", "model_path", "path")
+DESTINATION_PARAMETERS = ("output_dir", "store_dir", "archive_dir", "model_path", "path")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of this package that make a DataFrame from just a session and a folder."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """The module's public functions that make a DataFrame from just a session and a folder."""
     jobs = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith(("_sql", ".inputs", ".__main__")):
-            continue
-        for name, job in vars(importlib.import_module(module.name)).items():
-            if inspect.isfunction(job) and job.__module__ == module.name and not name.startswith("_"):
-                parameters = inspect.signature(job).parameters.values()
-                if [each.name for each in parameters if each.default is each.empty] in INPUT_PARAMETERS:
-                    jobs[name] = job
+    for name, job in vars(module).items():
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(job)
+            required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+            if required in INPUT_PARAMETERS and signature.return_annotation == "DataFrame":
+                jobs[name] = job
     return jobs
 
 
-def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser("footfall.plans", description="Run one job over the shop's data.")
+def find_jobs() -> Jobs:
+    """The jobs of all modules in this package."""
+    names = [module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    modules = [importlib.import_module(name) for name in names if not name.endswith(("_sql", ".inputs", ".__main__"))]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def parse_arguments(argv: Sequence[str] | None, jobs: Jobs) -> argparse.Namespace:
+    parser = argparse.ArgumentParser("footfall", description="Run one ready-made job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -49,8 +57,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = parse_arguments(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
+    arguments = parse_arguments(argv, jobs or find_jobs())
     log_to_console()
     destination = {name: value for name, value in vars(arguments).items() if name in DESTINATION_PARAMETERS}
     result = arguments.job(build_session(arguments.master), arguments.folder, **destination)
