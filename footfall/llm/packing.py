@@ -21,7 +21,7 @@ from footfall.functions.columns import DEFAULT_SEED
 from footfall.llm.batches import bounded_batches, cut_bytes, offsets_of
 from footfall.llm.text import ids_and_texts, text_bytes
 from footfall.llm.tokenizer import Encoder
-from footfall.tasks import ship_with_tasks
+from footfall.tasks import broadcast_with_code, ship_with_tasks
 
 GROUP_BYTES = 8 << 20
 
@@ -92,7 +92,7 @@ def pack_sequences(
         raise ValueError(f"A sequence holds at least one token, not {capacity}")
     docs = ids_and_texts(docs)
     groups = text_bytes(docs) // group_bytes + 1
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary, end_id))
+    encoder = broadcast_with_code(docs.sparkSession, Encoder(vocabulary, end_id))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, members in groupby(_encoded(batches, encoder.value), itemgetter(0)):

@@ -31,7 +31,7 @@ from footfall.llm.batches import (
 )
 from footfall.llm.shingles import hash_runs
 from footfall.llm.text import ids_and_texts, text_or_empty
-from footfall.tasks import ship_with_tasks
+from footfall.tasks import broadcast_with_code, ship_with_tasks
 
 MAX_EXAMPLES = 10_000
 DIMENSIONS = 48
@@ -115,7 +115,7 @@ def fit_quality(
 
 def quality_score(spark: SparkSession, model: QualityModel) -> Column:
     """The score from 0 to 1 of the column ``text``. Null is scored as empty, and equal texts get equal scores."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_with_code(spark, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

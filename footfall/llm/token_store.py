@@ -28,7 +28,7 @@ from footfall.llm.text import ids_and_texts
 from footfall.llm.tokenizer import Encoder
 from footfall.sources.arrow_files import open_input
 from footfall.sources.files import Store, escape_glob
-from footfall.tasks import ship_with_tasks
+from footfall.tasks import broadcast_with_code, ship_with_tasks
 
 MAGIC = b"FFTOKEN1"
 TRAILER_FORMAT = "<QQQqB8s"  # bytes of parts 1, 2 and 3, first doc_id, bytes per token id, MAGIC
@@ -46,7 +46,7 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
     spark = docs.sparkSession
     folder = unused_folder(spark, folder)
-    encoder = spark.sparkContext.broadcast(Encoder(vocabulary, end_id))
+    encoder = broadcast_with_code(spark, Encoder(vocabulary, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = bounded_batches(batches)
