@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.columns import named
+from footfall.functions.columns import filter_bits, named, passes_filter
 
 EXPANSION_BLOCK = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A Bloom filter has at most this many 64-bit words. Up to 30 million keys, it passes under 3% of all others.
+MAX_FILTER_WORDS = 2**22
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; absent columns are null."""
@@ -44,6 +47,16 @@ def broadcast_if_small(lookup: DataFrame, entries: Column | None = None) -> Data
     return F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup
 
 
+def sift(large: DataFrame, small: DataFrame, hashed: Column) -> DataFrame:
+    """The rows of ``large`` whose 64-bit hash occurs in ``small``, and a few others, without shuffling ``large``.
+
+    What is broadcast is a Bloom filter of bounded size, however many rows ``small`` has.
+    """
+    word = F.pmod(hashed, F.lit(MAX_FILTER_WORDS))
+    bloom = small.groupBy(word.alias("_word")).agg(F.bit_or(filter_bits(hashed)).alias("_bits"))
+    return large.join(F.broadcast(bloom), (word == F.col("_word")) & passes_filter(hashed, F.col("_bits")), "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null keys match each other."""
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}

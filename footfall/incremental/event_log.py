@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from footfall.frames import stack
-from footfall.functions.columns import filter_bits, fingerprint, named, passes_filter
+from footfall.frames import sift, stack
+from footfall.functions.columns import fingerprint, named
 from footfall.functions.timestamps import month_of, time_literal
 from footfall.incremental.monthly_table import MONTH, TARGET_FILE_BYTES, MonthlyTable
 from footfall.incremental.tables import BATCH
@@ -27,9 +27,6 @@ from footfall.sources.schema import nan_to_null, require_columns
 from footfall.workspace import scratch_table
 
 FINGERPRINT = ("_event_0", "_event_1")
-
-# A batch's Bloom filter has at most this many 64-bit words. That passes under 3% of other events up to 30 million rows.
-MAX_FILTER_WORDS = 2**22
 MAX_LOOSE_BATCHES = 16
 
 
@@ -99,11 +96,8 @@ class EventLog:
             (F.col(MONTH) == month) & F.col("timestamp").between(time_literal(first), time_literal(last))
             for month, first, last, _ in spans
         ]
-        word = F.pmod(FINGERPRINT[0], F.lit(min(sum(count for *_, count in spans), MAX_FILTER_WORDS))).alias("_word")
-        bloom = events.groupBy(word).agg(F.bit_or(filter_bits(F.col(FINGERPRINT[1]))).alias("_bits"))
-        stored = self.table.read().where(reduce(or_, overlaps)).select(*FINGERPRINT, word)
-        sifted = stored.join(F.broadcast(bloom), "_word")
-        suspects = sifted.where(passes_filter(F.col(FINGERPRINT[1]), F.col("_bits")))
+        stored = self.table.read().where(reduce(or_, overlaps)).select(*FINGERPRINT)
+        suspects = sift(stored, events, F.col(FINGERPRINT[0]))
         return events.join(suspects, list(FINGERPRINT), "left_anti").select(*map(named, events.columns))
 
     def feed(self, view: View) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from footfall.frames import sift
 from footfall.session import run_together
 from footfall.sources.files import Store, escape_glob
 
@@ -103,11 +104,12 @@ class KeyedTable:
         return self._newest(changed).unionByName(rows.join(changed, self.key, "left_anti"))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
+        """The current rows whose key occurs in ``keys``. The others are passed over where they lie."""
         snapshot, changes = self._current_batches()
         versions = self._snapshots.read(snapshot)
         if changes:
             versions = versions.unionByName(self._changes.read(changes))
+        versions = sift(versions, keys, F.xxhash64(*[F.col(name).cast("string") for name in self.key]))
         return self._newest(versions.join(keys, self.key, "left_semi"))
 
     def upsert(self, batch: int, rows: DataFrame) -> None:

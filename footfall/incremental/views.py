@@ -23,8 +23,10 @@ from footfall.operators.fraud import (
     DEFAULT_LIMITS,
     FraudLimits,
     add_indicators,
+    breaks_a_rule,
     flag_users,
     fraud_measures,
+    price_limit,
     price_moments,
 )
 from footfall.operators.funnels import PURCHASE_FUNNEL, funnel_from_counts, reached, step_measures
@@ -35,6 +37,9 @@ from footfall.operators.sessions import DEFAULT_GAP, join_pieces, session_pieces
 from footfall.operators.volume import busy_buckets, gap_free, rolling_bands
 from footfall.workspace import scratch_table
 
+# Users whose highest price is over this share of the limit are kept at hand, in case the limit falls.
+FLOOR_SHARE = 0.9
+
 
 class StoredView:
     """A view whose result, and last table written, is ``table``."""
@@ -65,17 +70,15 @@ class UserRfmView(StoredView):
         return rfm_from_totals(self.table.read()).selectExpr("user_id", "first_seen", "last_seen", *RFM_METRICS, status)
 
 
-class ClusterView(StoredView):
-    """Every user's cluster under a fixed model. Time ages everyone, so each batch places all users anew."""
+class ClusterView(UserRfmView):
+    """Every user's cluster under a fixed model. Time ages everyone, so users are placed on reading."""
 
     def __init__(self, spark: SparkSession, folder: str, model: ClusterModel):
-        self.table = KeyedTable(spark, f"{folder}/user_clusters")
-        self._rfm = UserRfmView(spark, folder)
+        super().__init__(spark, f"{folder}/user_clusters")
         self._model = model
 
-    def take(self, batch: int, events: DataFrame) -> None:
-        self._rfm.take(batch, events)
-        self.table.replace(batch, assign(self._rfm.read(), self._model).select("user_id", *RFM_METRICS, "cluster"))
+    def read(self) -> DataFrame:
+        return assign(super().read(), self._model).select("user_id", *RFM_METRICS, "cluster")
 
 
 class SessionView(StoredView):
@@ -186,22 +189,40 @@ class VolumeView(StoredView):
 
 
 class FraudView(StoredView):
-    """The flagged users. Every batch shifts the price limit, so all users' stored totals are judged anew."""
+    """The flagged users. Every batch shifts the price limit, so the stored list also holds those a little below it.
+
+    A batch updates only its own users, unless the limit has fallen under the list's ``floor``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, limits: FraudLimits = DEFAULT_LIMITS):
-        self.table = KeyedTable(spark, f"{folder}/suspicious_users")
+        self.table = KeyedTable(spark, f"{folder}/suspicious_users", ["user_id"])
         self._totals = KeyedTable(spark, f"{folder}/fraud_totals", ["user_id"])
         self._prices = KeyedTable(spark, f"{folder}/price_moments")
         self._limits = limits
 
     def take(self, batch: int, events: DataFrame) -> None:
         _add_totals(self._totals, batch, events, fraud_measures(events.columns))
-        prices = price_moments(events)
+        self._prices.replace(batch, self._pooled_prices(events))
+        floor, lowered = self._prices.read().select("floor", "lowered").first()
+        if lowered:
+            self.table.replace(batch, self._totals.read().where(breaks_a_rule(floor, self._limits)))
+        else:
+            users = events.select("user_id").distinct()
+            listed = self.table.lookup(users).select("user_id", F.lit(True).alias("listed"))
+            touched = self._totals.lookup(users).join(listed, "user_id", "left")
+            self.table.upsert(batch, touched.where(F.col("listed") | breaks_a_rule(floor, self._limits)).drop("listed"))
+
+    def read(self) -> DataFrame:
+        return flag_users(add_indicators(self.table.read(), self._prices.read(), self._limits), self._limits)
+
+    def _pooled_prices(self, events: DataFrame) -> DataFrame:
+        prices, floor = price_moments(events), F.lit(None).cast("double")
         if self._prices.exists():
-            prices = pool_moments(self._prices.read(), prices)
-        self._prices.replace(batch, prices)
-        indicators = add_indicators(self._totals.read(), self._prices.read(), self._limits)
-        self.table.replace(batch, flag_users(indicators, self._limits))
+            prices = pool_moments(self._prices.read().select(prices.columns), prices)
+            floor = F.lit(self._prices.read().first().floor).cast("double")
+        limit = price_limit(self._limits)
+        lowered = F.coalesce(limit < floor, F.lit(True))
+        return prices.withColumns({"floor": F.when(lowered, limit * FLOOR_SHARE).otherwise(floor), "lowered": lowered})
 
 
 def _add_totals(table: KeyedTable, batch: int, events: DataFrame, measures: Measures) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.frames import attach
@@ -72,28 +72,41 @@ def price_moments(events: DataFrame) -> DataFrame:
     return moments(with_price(events), "price")
 
 
+def price_limit(limits: FraudLimits = DEFAULT_LIMITS) -> Column:
+    """The highest unsuspicious price, from a row of ``price_moments``."""
+    return F.col("mean") + F.col("std") * limits.price_sigmas
+
+
 def add_indicators(users: DataFrame, prices: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Add ``night_ratio`` and ``price_threshold`` to per-user ``fraud_measures``, given the ``price_moments``."""
-    threshold = (F.col("mean") + F.col("std") * limits.price_sigmas).alias("price_threshold")
     rated = users.withColumn("night_ratio", F.try_divide("night_events", "total_events"))
-    return attach(rated, prices.select(threshold))
+    return attach(rated, prices.select(price_limit(limits).alias("price_threshold")))
 
 
 def flag_users(users: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """``suspicious_users`` from the result of ``add_indicators``."""
-    events = F.col("total_events")
-    rules = {
-        "high_frequency": events > limits.events,
-        "low_diversity": (F.col("lowest_type") == F.col("highest_type")) & (events > limits.events_of_one_type),
-        "night_activity": F.col("night_ratio") > limits.night_ratio,
-        "high_value_transaction": F.col("max_price") > F.col("price_threshold"),
-    }
+    rules = _rules(F.col("price_threshold"), limits)
     flags = F.concat_ws(", ", *[F.when(broken, name) for name, broken in rules.items()])
     risk = sum(F.when(broken, 1).otherwise(0) for broken in rules.values())
     judged = users.select("user_id", flags.alias("flags"), "total_events", risk.alias("risk_score"))
     return judged.where("risk_score > 0")
 
 
+def breaks_a_rule(price_threshold: float | None, limits: FraudLimits = DEFAULT_LIMITS) -> Column:
+    """Whether a user with these ``fraud_measures`` would be flagged under a given price limit."""
+    return F.greatest(*_rules(F.lit(price_threshold), limits).values())
+
+
 def riskiest_first(flagged: DataFrame) -> DataFrame:
     """Order flagged users for review."""
     return flagged.orderBy(F.desc("risk_score"), "user_id")
+
+
+def _rules(price_threshold: Column, limits: FraudLimits) -> dict[str, Column]:
+    events = F.col("total_events")
+    return {
+        "high_frequency": events > limits.events,
+        "low_diversity": (F.col("lowest_type") == F.col("highest_type")) & (events > limits.events_of_one_type),
+        "night_activity": F.try_divide("night_events", events) > limits.night_ratio,
+        "high_value_transaction": F.col("max_price") > price_threshold,
+    }

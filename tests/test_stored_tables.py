@@ -5,11 +5,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from footfall import frames
 from footfall.incremental import event_log, tables
 from footfall.incremental.event_log import EventLog
 from footfall.incremental.snapshots import RfmSnapshots
 from footfall.incremental.tables import BatchTable, KeyedTable
-from footfall.incremental.views import UserRfmView
+from footfall.incremental.views import FraudView, UserRfmView
+from footfall.operators.fraud import suspicious_users
 from footfall.sources.files import Store
 from footfall.sources.schema import MissingColumnsError
 from tests.support import PRICED_EVENTS, at, final_plan, frame, rows_of
@@ -58,7 +60,7 @@ def test_changes_are_compacted_and_only_own_old_versions_are_removed(spark, tmp_
 
 @pytest.mark.parametrize("filter_words", [1, 1000])
 def test_log_stores_each_event_under_its_first_batch(spark, tmp_path, monkeypatch, filter_words):
-    monkeypatch.setattr(event_log, "MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(frames, "MAX_FILTER_WORDS", filter_words)
     old, late, twin, bad = [
         (1, "view", at(days=days), price) for days, price in [(0, 1.0), (-90, 1.0), (0, 2.0), (0, None)]
     ]
@@ -116,6 +118,21 @@ def test_a_stopped_compaction_changes_nothing_and_large_files_are_not_rewritten(
     assert merged in log.read().inputFiles() and rows_of(log.read(), "user_id", "batch") == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_flags_are_raised_and_withdrawn_as_the_price_limit_moves(spark, tmp_path):
+    def visits(first_user, count, price, hour=12):
+        return [(user, "view", at(hours=hour), price) for user in range(first_user, first_user + count)]
+
+    history = visits(1, 1, 100.0) + visits(2, 1, 52.0) + visits(3, 1, 30.0) + visits(4, 1, 1.0, 3) + visits(10, 80, 1.0)
+    view, seen, flagged = FraudView(spark, str(tmp_path)), [], []
+    for batch, rows in enumerate([history, visits(4, 6, 1.0), visits(100, 400, 1.0), visits(900, 200, 40.0)]):
+        view.take(batch, frame(spark, rows, PRICED_EVENTS))
+        seen += rows
+        flagged.append(rows_of(view.read()))
+        assert flagged[-1] == rows_of(suspicious_users(frame(spark, seen, PRICED_EVENTS)))
+    assert [[row[0] for row in rows] for rows in flagged] == [[1, 4], [1, 2], [1, 2, 3], [1]]
+    assert sorted(folder.name for folder in tmp_path.glob("suspicious_users/snapshots/*")) == ["batch=0", "batch=2"]
+
+
 def test_backfill_rewrites_the_snapshots_that_later_events_change(spark, tmp_path):
     events = frame(spark, [(1, "view", at(days=day), 1.0) for day in (5, 35, 50, 100)], PRICED_EVENTS)
     history, fresh = RfmSnapshots(spark, str(tmp_path / "grown")), RfmSnapshots(spark, str(tmp_path / "fresh"))
