@@ -79,7 +79,7 @@ def _overlap(docs: DataFrame, items: DataFrame, window: int, percent: int) -> Da
         "n_words",
         n_hit.alias("n_hit"),
         "item_ids",
-        _runs(F.col("hit_words")).alias("spans"),
+        let(F.col("hit_words"), _runs).alias("spans"),
         ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
     )
 
