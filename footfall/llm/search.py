@@ -37,7 +37,7 @@ from footfall.sources.files import Store, escape_glob
 from footfall.tasks import ship_with_tasks
 from footfall.workspace import materialize, new_folder
 
-SHARD_POSTINGS = 2_500_000
+SHARD_POSTINGS = 1_200_000
 SHARD_DOCS = (1 << 16) - BATCH_ROWS
 QUERIES_PER_BLOCK = 256
 WAVE_GROWTH = 8
@@ -178,13 +178,15 @@ def _weighted(queries: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFr
 
 
 def _search_shards(shards: DataFrame, query_folder: str, k: int, bm25: Bm25, mean_length: float) -> DataFrame:
+    def answer_all(shard: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
+        searcher = _open_shard(shard, bm25, mean_length)
+        for block in _query_blocks(query_folder):
+            yield _answer_block(searcher, shard["doc_ids"].values, block, k)
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                shard = {name: batch[name][row] for name in batch.schema.names}
-                searcher = _open_shard(shard, bm25, mean_length)
-                for block in _query_blocks(query_folder):
-                    yield _answer_block(searcher, shard["doc_ids"].values, block, k)
+                yield from answer_all({name: batch[name][row] for name in batch.schema.names})
 
     return shards.mapInArrow(answer, HITS)
 
