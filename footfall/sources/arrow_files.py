@@ -26,14 +26,18 @@ def open_input(address: str) -> pa.NativeFile:
 
 
 def file_sizes(address: str) -> dict[str, int]:
-    """The size of every file under a folder, by sorted address, from one recursive listing. A file lists as itself."""
+    """The size of every file under a folder, by sorted address, from one recursive listing. A file lists as itself.
+
+    Like Hadoop, this leaves out the checksums that Hadoop keeps beside local files.
+    """
     files, path = locate(address)
     top = files.get_file_info(path)
     if top.type == FileType.NotFound:
         raise FileNotFoundError(f"No such file or folder: {address}")
     found = [top] if top.is_file else files.get_file_info(FileSelector(path, recursive=True))
     prefix, known = address.rstrip("/"), len(path.rstrip("/"))
-    return dict(sorted((prefix + entry.path[known:], entry.size) for entry in found if entry.is_file))
+    listed = [entry for entry in found if entry.is_file and not re.fullmatch(r"\..*\.crc", entry.base_name)]
+    return dict(sorted((prefix + entry.path[known:], entry.size) for entry in listed))
 
 
 ship_with_tasks(__name__)

@@ -61,7 +61,7 @@ def test_subfolders_count_only_without_direct_files(spark, tmp_path):
     write_files(tmp_path, {"old/deep/a.csv": HEADER, "b.CSV": HEADER, "c.csv.tmp": HEADER, "d.csv/e.txt": ""})
     nested = find_csv_files(spark, str(tmp_path))
     assert ([path[-5:] for path in nested.sizes], nested.from_subfolders, nested.files_found) == (["a.csv"], True, 4)
-    direct = find_csv_files(spark, write_files(tmp_path, {"f.csv": HEADER}))
+    direct = find_csv_files(spark, write_files(tmp_path, {"f.csv": HEADER, ".f.csv.crc": ""}))
     assert ([path[-5:] for path in direct.sizes], direct.from_subfolders, direct.files_found) == (["f.csv"], False, 5)
 
 
