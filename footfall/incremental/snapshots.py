@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.timestamps import month_of, months_through
+from footfall.functions.timestamps import months_through
 from footfall.incremental.tables import write_unmarked
 from footfall.operators.rfm import RFM_METRICS, monthly_running_totals, rfm_from_totals
 from footfall.session import run_together
@@ -40,16 +40,16 @@ class RfmSnapshots:
         A snapshot is outdated if it counts another number of events than now precede its date, as when it was taken
         in the middle of its month or late events have come since.
         """
-        by_date = dict(events.groupBy(F.add_months(month_of("timestamp"), 1)).count().collect())
+        running = materialize(monthly_running_totals(events))
+        changes = running.selectExpr("stack(2, valid_from, frequency, valid_until, -frequency) AS (day, events)")
+        by_date = dict(changes.where("day IS NOT NULL").groupBy("day").sum("events").collect())
         if not by_date:
             return []
         due = self._spark.range(1).select(months_through(F.lit(min(by_date)), F.lit(max(by_date)))).first()[0]
         counted = dict(self.read().groupBy("snapshot_date").sum("frequency").collect()) if self.dates() else {}
         preceding = accumulate(by_date.get(day, 0) for day in due)
         stale = [day for day, total in zip(due, preceding) if day in redo or counted.get(day) != total]
-        if stale:
-            running = materialize(monthly_running_totals(events))
-            run_together(self._spark, [partial(self._write, running, day) for day in stale])
+        run_together(self._spark, [partial(self._write, running, day) for day in stale])
         return stale
 
     def read(self) -> DataFrame:
