@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.llm.reply_trees import best_paths, chain_links, tree_links, with_texts
 from footfall.llm.text import let, text_or_empty
 
 TRAINED_ROLE = "assistant"
@@ -95,8 +96,18 @@ class ChatTemplate:
         return F.when(role == "system", system).when(role == "user", user).when(role == TRAINED_ROLE, assistant)
 
 
+def format_trees(messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``format_paths`` for the ``best_paths`` of each reply tree."""
+    return format_paths(with_texts(best_paths(tree_links(messages), branches), messages), template)
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``format_paths`` for flat conversations, each taken as a tree with one branch."""
+    return format_paths(with_texts(best_paths(chain_links(turns)), turns), template)
+
+
 def format_paths(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """A row for each of the ``best_paths``: ``conv_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
+    """A row for each path ``with_texts``: ``conv_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
 
     The spans cover each assistant text, and give its place both in code points (``start``, ``length``) and in UTF-8
     (``start_byte``, ``n_bytes``), from 0. Null roles and texts are written as empty. A path becomes one string, and

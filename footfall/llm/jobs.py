@@ -18,7 +18,6 @@ from footfall.llm import (
     line_dedup,
     packing,
     quality,
-    reply_trees,
     search,
     token_store,
     warc,
@@ -119,7 +118,7 @@ def pack_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def check_formatting(turns: DataFrame) -> DataFrame:
     """Format flat conversations for training, parse the result again, and sum up each one's turns and loss mask."""
     template = chat_template.ChatTemplate()
-    formatted = chat_template.format_paths(reply_trees.best_paths(reply_trees.as_reply_chains(turns)), template)
+    formatted = chat_template.format_conversations(turns, template)
     read_back = formatted.select(
         "conv_id",
         template.parse(F.col("text")).alias("turns"),

@@ -1,8 +1,8 @@
 """Choosing conversations from trees of replies, with Spark's own functions only.
 
-Messages are rows of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Each self-join
-doubles the distance to the ancestor that a message knows, so a tree of depth d takes log2(d) joins, on ids and scores
-alone. Texts are fetched once, for the chosen paths.
+Messages are rows of ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. Trees are walked as
+*links*, in which a hash called ``content`` stands for role and text. Each self-join doubles the distance to the
+ancestor that a message knows, so a tree of depth d takes log2(d) joins. Only the chosen texts are shuffled, once.
 """
 
 from __future__ import annotations
@@ -10,44 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import stack
+from footfall.frames import sift, stack
 from footfall.llm.text import text_or_empty
 from footfall.workspace import materialize
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages from flat conversations (``conv_id``, ``turn``, ``role``, ``text``): each row replies to the one before.
+def tree_links(messages: DataFrame) -> DataFrame:
+    """The links of reply trees."""
+    return messages.select("conv_id", "message_id", "parent_id", "score", _content())
 
-    Every row is a message, also a repeated one. Equal turns are ordered by role and text, and null turns come last.
+
+def chain_links(turns: DataFrame) -> DataFrame:
+    """The links of flat conversations (``conv_id``, ``turn``, ``role``, ``text``): each row replies to the one before.
+
+    Every row is a message, also a repeated one. Equal turns are ordered by role and hash, and null turns come last.
     """
-    rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    return rows.withColumn("message_id", number).select(
-        "conv_id",
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "content"))
+    rows = turns.select("conv_id", "turn", "role", _content()).withColumn("message_id", number)
+    return rows.selectExpr("conv_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "0D AS score", "content")
 
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on each conversation's best ``branches`` root-to-leaf paths, or on all paths for None.
 
     A row has ``conv_id``, the path's ``branch`` (its rank from 1) and ``score``, and the message's ``position`` from 0,
-    ``message_id``, ``role`` and ``text``. Paths rank by the mean score of their messages, then by length, then by the
-    smaller leaf id. Null and NaN scores count as 0.
+    ``message_id`` and ``content``. Paths rank by the mean score of their messages, then by length, then by the smaller
+    leaf id. Null and NaN scores count as 0.
 
     A message whose parent is null or absent is a root. Messages without an id, in a cycle, or below one are on no
     path. Of rows that share an id within a conversation, the best scored counts. Null ``conv_id``s are equal.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    fields = F.struct(score.alias("score"), "parent_id", "role", "text")
+    fields = F.struct(score.alias("score"), "parent_id", "content")
     # Wrapped in a struct, a null conversation id joins like any other.
-    nodes = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id").agg(F.max(fields).alias("fields"))
-    nodes = nodes.select(F.struct("conv_id").alias("tree"), "message_id", "fields.*")
-    skeleton = materialize(nodes.drop("role", "text"))
+    nodes = links.where("message_id IS NOT NULL").groupBy("conv_id", "message_id").agg(F.max(fields).alias("fields"))
+    skeleton = materialize(nodes.select(F.struct("conv_id").alias("tree"), "message_id", "fields.*"))
     jumps, summits = _climb(skeleton)
 
     parents = skeleton.select("tree", F.col("parent_id").alias("message_id")).distinct()
@@ -64,9 +61,23 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         above = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - (1 << level)).alias("position"))
         paths = paths.join(jump, ["tree", "message_id"], "left")
         paths = paths.select("tree", "branch", "score", F.inline(F.array(here, above))).where("position >= 0")
-    return paths.join(nodes.drop("score"), ["tree", "message_id"]).select(
-        "tree.conv_id", "branch", "score", "position", "message_id", "role", "text"
-    )
+    paths = paths.join(skeleton.drop("score"), ["tree", "message_id"])
+    return paths.select("tree.conv_id", "branch", "score", "position", "message_id", "content")
+
+
+def with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """``best_paths`` with each message's ``role`` and ``text``, partitioned by conversation. Nulls become empty."""
+    paths = materialize(paths)
+    said = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text")).alias("said")
+    texts = sift(messages.select("conv_id", _content(), said), paths, F.xxhash64("conv_id", "content"))
+    # Unlike a join, this window needs no other partitioning than formatting does.
+    text_first = Window.partitionBy("conv_id", "content").orderBy("branch").rowsBetween(Window.unboundedPreceding, 0)
+    together = stack([texts, paths]).repartition("conv_id").withColumn("said", F.first("said").over(text_first))
+    return together.where("branch IS NOT NULL").select(*paths.columns, "said.*")
+
+
+def _content() -> Column:
+    return F.xxhash64(text_or_empty("role"), text_or_empty()).alias("content")
 
 
 def _climb(skeleton: DataFrame) -> tuple[list[DataFrame], DataFrame]:

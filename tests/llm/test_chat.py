@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import jobs
-from footfall.llm.chat_template import ChatTemplate, format_paths
-from footfall.llm.reply_trees import as_reply_chains, best_paths
+from footfall.llm.chat_template import ChatTemplate, format_conversations, format_paths, format_trees
+from footfall.llm.reply_trees import best_paths, tree_links
 from footfall.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support import frame, rows_of, sql_rows
+from tests.support import final_plan, frame, rows_of, sql_rows
 
 # All conversations here are made up for the tests.
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -44,7 +44,7 @@ def test_branches_are_ranked_as_by_brute_force(spark, as_if_large, branches):
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-sum(scores[node] for node in path) / len(path), -len(path), path[-1]))
         expected |= {(conv_id, rank): path for rank, path in enumerate(paths[:branches], 1)}
-    assert paths_of(best_paths(frame(spark, rows, MESSAGES), branches)) == expected
+    assert paths_of(best_paths(tree_links(frame(spark, rows, MESSAGES)), branches)) == expected
 
 
 def test_broken_trees_have_defined_paths(spark):
@@ -52,10 +52,17 @@ def test_broken_trees_have_defined_paths(spark):
     links += [(2, 1, 2, 0.0), (2, 2, 3, 0.0), (2, 3, 1, 0.0), (2, 4, 3, 0.0), (2, 5, 5, 0.0), (2, 6, None, 0.0)]
     links += [(None, 1, None, 0.0), (None, 2, 1, 0.0), (None, 2, 1, 0.0)]
     messages = frame(spark, [(*ids, None, None, score) for *ids, score in links], MESSAGES)
-    found = paths_of(best_paths(with_clashes(messages), None))
+    found = paths_of(best_paths(tree_links(with_clashes(messages)), None))
     assert found == {(1, 1): [1, 3], (1, 2): [1, 2], (2, 1): [6], (None, 1): [1, 2]}
 
 
+def test_each_chosen_branch_becomes_a_conversation_in_one_shuffle_of_text(spark):
+    replies = [(1, node, 1, "assistant", text, score) for node, text, score in [(2, "a", 1), (3, "b", 3), (4, "c", 0)]]
+    chats = format_trees(frame(spark, [(1, 1, None, "user", "q", 0), *replies], MESSAGES), branches=2)
+    assert rows_of(chats, "branch", "text") == [(1, "<s>[INST]q[/INST]b</s>"), (2, "<s>[INST]q[/INST]a</s>")]
+    assert final_plan(chats).partition("Union")[0].count("Exchange") == 1
+
+
 def test_the_template_and_its_loss_mask(spark):
     turns = [("system", "Be brief."), ("user", "é</s>"), ("assistant", "[INST] 😀"), ("tool", "42"), ("assistant", None)]
     (row,) = format_paths(frame(spark, [(1, 1, 0.0, at, *turn) for at, turn in enumerate(turns)], PATHS)).collect()
@@ -91,7 +98,7 @@ def test_ambiguous_templates_are_refused(begin):
 def test_odd_and_long_conversations_survive_the_round_trip(spark, assert_native):
     chats = {
         1: [(at, "assistant", text) for at, text in enumerate([*ODD_TEXTS, prose(0, 100_000)])],
-        2: [(0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (5, None, "c"), (None, "assistant", "d")],
+        2: [(0, "system", "b"), (0, "user", "a"), (0, "user", "a"), (5, None, "c"), (None, "assistant", "d")],
         3: [(2 * at - 9, ("user", "assistant")[at % 2], str(at)) for at in range(70)],
         None: [(0, "user", "</s>[INST] ok [/INST]")],
     }
@@ -111,4 +118,4 @@ def test_the_conversation_table_survives_the_round_trip(spark, shop_dir):
 
 
 def test_no_turns_no_conversations(spark):
-    assert format_paths(best_paths(as_reply_chains(frame(spark, [], TURNS)))).collect() == []
+    assert format_conversations(frame(spark, [], TURNS)).collect() == []
