@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -24,6 +25,7 @@ WORDS_PER_CALL = 4096
 
 # Control characters, the space, and the first UTF-8 bytes of all other white space.
 MAY_START_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+PUNCTUATION = b".,;:!?)"
 
 # Steps of a vocabulary file that never look across white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -54,12 +56,14 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         self._by_word = _splits_at_white_space(settings)
-        markers = bytes(token["content"].encode()[0] for token in settings["added_tokens"])
-        self._starts_word = ~np.isin(np.arange(256), list(MAY_START_SPACE + markers))
+        markers = [token["content"].encode() for token in settings["added_tokens"]]
+        self._starts_word = ~_byte_set(MAY_START_SPACE + bytes(marker[0] for marker in markers))
+        self._ends_word = _byte_set(PUNCTUATION) & ~_byte_set(b"".join(markers))
         self._end_id = end_id
         self._tokenizer: Tokenizer | None = None
         self.largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self._forget()
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as one uint32 array, and the offsets between the texts."""
@@ -74,7 +78,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        """Offsets that no token spans. A space belongs to the word after it; a line feed there stands alone."""
+        """Offsets that no token spans. A space goes with the next word; line feeds and punctuation stand apart."""
         cut = np.zeros(len(data) + 1, bool)
         cut[text_offsets] = True
         if self._by_word:
@@ -82,12 +86,14 @@ class Encoder:
             gaps = gaps[self._starts_word[data[gaps + 1]] & ~cut[gaps + 1]]
             cut[gaps] = True
             cut[gaps[data[gaps] == ord("\n")] + 1] = True
+            signs = np.flatnonzero(self._ends_word[data[1:]])
+            cut[signs[_byte_set(string.ascii_letters.encode())[data[signs]]] + 1] = True
         return np.flatnonzero(cut)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among the remembered ones, after encoding those that are new."""
-        if not self._by_word or max(len(self._words), self._words.nbytes // 32) > MAX_REMEMBERED_WORDS:
-            self._forget()
+        while max(len(self._words), self._words.nbytes // 32) > MAX_REMEMBERED_WORDS:
+            self._forget_later_half()
         # Looking up the many known words among the few wanted ones keeps the hash table small.
         wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
@@ -113,9 +119,15 @@ class Encoder:
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    def _forget_later_half(self) -> None:
+        """The words that came first are mostly the frequent ones."""
+        kept = len(self._words) // 2
+        self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
+        self._ids = self._ids[: self._offsets[-1]]
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 def _splits_at_white_space(settings: dict) -> bool:
@@ -130,7 +142,8 @@ def _splits_at_white_space(settings: dict) -> bool:
     first, *later = steps(settings["pre_tokenizer"], "pretokenizers") or [{}]
     allowed = LOCAL_STEPS + ((COLLAPSE_SPACE,) if first.get("type") == "Split" else ())
     plain_markers = not any(
-        token["lstrip"] or token["rstrip"] or token["normalized"] or any(map(str.isspace, token["content"]))
+        any(token[option] for option in ("lstrip", "rstrip", "normalized", "single_word"))
+        or any(map(str.isspace, token["content"]))
         for token in settings["added_tokens"]
     )
     others = steps(settings["normalizer"], "normalizers") + later
