@@ -39,7 +39,7 @@ class CsvText:
             self._codec += "-le" if opening.startswith(codecs.BOM_LE) else "-be"
         self._unit = np.dtype(f"u{len('\n'.encode(self._codec))}")
         self._line_ends = np.frombuffer("\r\n".encode(self._codec), self._unit)
-        mark = "﻿".encode(self._codec, "ignore")
+        mark = "\ufeff".encode(self._codec, "ignore")
         self._text_start = len(mark) * opening.startswith(mark)
 
     def header(self) -> tuple[list[str], int]:

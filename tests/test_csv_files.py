@@ -81,7 +81,7 @@ def test_unusual_file_names_are_read_once(spark, tmp_path):
 
 def test_unusual_headers(spark, tmp_path):
     files = {
-        "bom.csv": "﻿user_id,unit.price\r\n1,x\r\n",
+        "bom.csv": "\ufeffuser_id,unit.price\r\n1,x\r\n",
         "broken.csv": '"two\nlines",user_id\ny,2\n',
         "case.csv": "user_id,Price,price\n3,dear,4\n",
         "empty.csv": "",
