@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "",
     " \t\n\r\n ",
     "!!! ... ???",
-    "Ünïcödé É ß İ ΣΑΣ 日本語 😀 é    x ﻿",
+    "Ünïcödé É ß İ ΣΑΣ 日本語 😀 e\u0301 \u00a0 \u2003x \ufeff",
     "nul\x00 and \x1f control\x0b\x0c characters\x85",
     "it's <|endoftext|> we'll  <|endoftext|>\n <|startoftext|>x 'd 12 3,4",
 ]

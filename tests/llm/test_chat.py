@@ -73,7 +73,7 @@ def test_the_template_and_its_loss_mask(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate(begin="^bos", assistant_end="<|end|>")])
 def test_no_text_or_role_can_break_out_of_its_turn(spark, template):
     chance = random.Random(0)
-    fragments = [*template.controls, *"\\\\<[]/\n$é😀", "/s>", "s>", "INST]", "user", "﻿"]
+    fragments = [*template.controls, *"\\\\<[]/\n$é😀", "/s>", "s>", "INST]", "user", "\ufeff"]
 
     def forged():
         return "".join(chance.choices(fragments, k=chance.randint(0, 6)))

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of, sql_rows
 
 WORD_LEVEL, BYTE_LEVEL = vocabulary_file("word_bpe_49k.json"), vocabulary_file("byte_bpe_50k.json")
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́'sAΣé語1.,<", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301'sAΣé語1.,<", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
 
 library = cache(Tokenizer.from_file)
 encoder = cache(lambda path: Encoder(path, 1))
