@@ -40,6 +40,13 @@ def bounded_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         stop = min(max(fitting, start + 1), start + BATCH_ROWS)
         yield start, stop
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise stay at their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
