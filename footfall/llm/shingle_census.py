@@ -4,6 +4,10 @@ A row per shingle would shuffle several times the corpus. Instead, each batch of
 message with six bytes per distinct shingle: 32 bits of its hash, and its owner's place in the batch or, if it has
 several, their number. So a frequent shingle crowds no bucket. Buckets answer only about shingles that occur again.
 
+Buckets grow in number with the corpus, until a batch has only a shingle or two for each. Messages then go by way of
+*relays*, each of which serves a share of the batches and a run of buckets. With b buckets, no task writes to more than
+about the square root of b others, and messages still hold hundreds of shingles at 100 TB. The result is the same.
+
 Shingles are known here by *token*: bucket and 32 bits. A few in ten thousand share a token with another and seem more
 frequent than they are, which can add candidates to a join but never lose one.
 """
@@ -11,12 +15,13 @@ frequent than they are, which can add candidates to a join but never lose one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.batches import bounded_batches, cut_bytes, offsets_of, one_list, ranges, raw_bytes, run_starts
@@ -25,18 +30,21 @@ from footfall.llm.text import text_bytes
 from footfall.tasks import ship_with_tasks
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
+MAX_DIRECT_BUCKETS = 1 << 16
 
 # With this bit set, the other bits of an owner count the batch's documents that have the shingle.
 SEVERAL = 0x8000
 
+# What a message can hold for each shingle. Only relays need an address: whom it goes to next, or whom it came from.
+PACKED = {"tokens": np.uint32, "owners": np.uint16, "holders": np.float32, "addresses": np.int64}
+Shingles = dict[str, np.ndarray]
+
 # A batch also sends itself a *roster*: its documents, and the tokens and owners of the shingles that they share.
 MESSAGES = pa.schema(
     {
         "bucket": pa.int64(),
         "batch": pa.int64(),
-        "tokens": pa.binary(),
-        "owners": pa.binary(),
-        "holders": pa.binary(),
+        **dict.fromkeys(PACKED, pa.binary()),
         "roster": pa.list_(pa.struct({"doc_id": pa.int64(), "digest": pa.binary(), "n_shingles": pa.int64()})),
     }
 )
@@ -51,21 +59,33 @@ def rare_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     out, so the prefix of most documents is empty.
     """
     buckets = text_bytes(docs) // TEXT_BYTES_PER_BUCKET + 1
+    relayed = buckets > MAX_DIRECT_BUCKETS
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(bounded_batches(batches), TaskContext.get().partitionId() << 32):
-            yield from _ask(batch, number, size, buckets)
+            yield from _ask(batch, number, size, buckets, relayed)
 
     def conclude(messages: pa.Table) -> pa.Table:
         return _conclude(messages, percent)
 
     # Sorted, a repeated task forms the same batches as the one it replaces.
     questions = docs.sortWithinPartitions("digest", "doc_id").mapInArrow(ask, from_arrow_schema(MESSAGES))
-    answers = questions.groupBy("bucket").applyInArrow(_answer, questions.schema)
-    return answers.groupBy("batch").applyInArrow(conclude, PREFIXES)
+    answers = _deliver(questions, "batch", "bucket", relayed).applyInArrow(_answer, questions.schema)
+    return _deliver(answers, "bucket", "batch", relayed).applyInArrow(conclude, PREFIXES)
+
+
+def _deliver(messages: DataFrame, sender: str, receiver: str, relayed: bool) -> GroupedData:
+    """The messages of each receiver."""
 
+    def relay(received: pa.Table) -> pa.Table:
+        return _relay(received, sender, receiver)
 
-def _ask(batch: pa.RecordBatch, number: int, size: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    if relayed:
+        messages = messages.groupBy(receiver).applyInArrow(relay, messages.schema)
+    return messages.groupBy(receiver)
+
+
+def _ask(batch: pa.RecordBatch, number: int, size: int, buckets: int, relayed: bool) -> Iterator[pa.RecordBatch]:
     rows, hashes = shingle_sets(batch["text"], size)
     sizes, order = np.bincount(rows, minlength=len(batch)), np.argsort(hashes)
     rows, hashes = rows[order].astype(np.uint16), hashes[order]
@@ -83,29 +103,38 @@ def _ask(batch: pa.RecordBatch, number: int, size: int, buckets: int) -> Iterato
         roster=one_list(documents.to_struct_array()),
     )
     tokens, owners = tokens[firsts], np.where(counts > 1, SEVERAL | counts, rows[firsts])
-    cuts = np.append(np.flatnonzero(run_starts(tokens >> 32)), len(tokens))
-    yield _messages(
-        bucket=tokens[cuts[:-1]] >> 32,
-        batch=np.full(len(cuts) - 1, number),
-        tokens=cut_bytes(tokens.astype(np.uint32), cuts),
-        owners=cut_bytes(owners.astype(np.uint16), cuts),
-    )
+    receivers, shingles = tokens >> 32, {"tokens": tokens, "owners": owners}
+    if relayed:
+        run, shingles["addresses"] = isqrt(buckets), receivers
+        receivers = receivers - receivers % run + hash((number,)) % run
+    cuts = _cuts(receivers)
+    yield _messages(bucket=receivers[cuts[:-1]], batch=np.full(len(cuts) - 1, number), **_packed(shingles, cuts))
+
+
+def _relay(messages: pa.Table, sender: str, receiver: str) -> pa.Table:
+    """Send each shingle on to its address in the relay's own name, with its sender as the address for a reply."""
+    rosters, received = _apart(messages)
+    shingles, cuts = _unpacked(received)
+    order = np.argsort(shingles["addresses"], kind="stable")
+    receivers = shingles["addresses"][order]
+    shingles["addresses"] = np.repeat(received[sender].to_numpy(), np.diff(cuts))
+    cuts = _cuts(receivers)
+    ends = {receiver: receivers[cuts[:-1]], sender: np.full(len(cuts) - 1, messages[receiver][0].as_py())}
+    return pa.concat_tables([rosters, pa.table(_messages(**ends, **_packed(shingles, cuts, order)))])
 
 
 def _answer(messages: pa.Table) -> pa.Table:
     """Pass rosters on, and send each question back with only its shared tokens and how many ``holders`` they have."""
     rosters, questions = _apart(messages)
-    (tokens, cuts), (owners, _) = _numbers(questions, "tokens", np.uint32), _numbers(questions, "owners", np.uint16)
-    codes = np.unique(tokens, return_inverse=True)[1]
+    shingles, cuts = _unpacked(questions)
+    codes, owners = np.unique(shingles["tokens"], return_inverse=True)[1], shingles["owners"]
     holders = np.bincount(codes, np.where(owners & SEVERAL, owners ^ SEVERAL, 1)).astype(np.float32)[codes]
     shared = np.flatnonzero(holders > 1)
     cuts = np.searchsorted(shared, cuts)
     answers = _messages(
         bucket=questions["bucket"].combine_chunks(),
         batch=questions["batch"].combine_chunks(),
-        tokens=cut_bytes(tokens[shared], cuts),
-        owners=cut_bytes(owners[shared], cuts),
-        holders=cut_bytes(holders[shared], cuts),
+        **_packed(shingles | {"holders": holders}, cuts, shared),
     )
     return pa.concat_tables([rosters, pa.table(answers.filter(np.diff(cuts) > 0))])
 
@@ -114,9 +143,9 @@ def _conclude(messages: pa.Table, percent: int) -> pa.Table:
     """The prefixes of one batch, from its roster and the buckets' answers."""
     roster, answers = _apart(messages)
     documents = pa.Table.from_struct_array(roster["roster"][0].values)
-    tokens, cuts = _numbers(answers, "tokens", np.uint32)
-    tokens = np.repeat(answers["bucket"].to_numpy() << 32, np.diff(cuts)) | tokens
-    owners, holders = _numbers(answers, "owners", np.uint16)[0], _numbers(answers, "holders", np.float32)[0]
+    shingles, cuts = _unpacked(answers)
+    buckets = shingles.get("addresses", np.repeat(answers["bucket"].to_numpy(), np.diff(cuts)))
+    tokens, owners, holders = buckets << 32 | shingles["tokens"], shingles["owners"], shingles["holders"]
 
     by_token = np.argsort(tokens)
     of_several = by_token[np.searchsorted(tokens, _numbers(roster, "tokens", np.int64)[0], sorter=by_token)]
@@ -135,6 +164,21 @@ def _apart(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
     return messages.filter(pc.is_valid(messages["roster"])), messages.filter(pc.is_null(messages["roster"]))
 
 
+def _cuts(receivers: np.ndarray) -> np.ndarray:
+    """The offsets between the messages, for shingles that are sorted by receiver."""
+    return np.append(np.flatnonzero(run_starts(receivers)), len(receivers))
+
+
+def _packed(shingles: Shingles, cuts: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> dict[str, pa.Array]:
+    return {name: cut_bytes(values[chosen].astype(PACKED[name]), cuts) for name, values in shingles.items()}
+
+
+def _unpacked(messages: pa.Table) -> tuple[Shingles, np.ndarray]:
+    """Those ``PACKED`` columns that the messages have, and the offsets between the messages."""
+    held = {name: _numbers(messages, name, kind) for name, kind in PACKED.items() if not messages[name].null_count}
+    return {name: values for name, (values, _) in held.items()}, held["tokens"][1]
+
+
 def _numbers(messages: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers packed in a column, and the offsets between the messages."""
     data, offsets = raw_bytes(messages[column].combine_chunks())

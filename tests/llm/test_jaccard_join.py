@@ -3,13 +3,16 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from footfall.llm import jaccard_join, shingle_census, signature_tree
 from footfall.llm.components import connected_components
 from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from footfall.llm.text import digest, ids_and_texts
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, lower_ascii, prose, reworded, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -84,7 +87,24 @@ def test_trees_skip_most_pairs_of_unlike_sets(monkeypatch):
     assert sum(compared) < 1000 * 999 / 2 / 50
 
 
-def test_groups_match_brute_force(spark, small_tiles):
+@pytest.mark.parametrize("texts", [corpus(), [(1, ""), (2, None)]], ids=["linked", "wordless"])
+def test_relays_leave_the_census_unchanged(spark, small_tiles, monkeypatch, texts):
+    docs = ids_and_texts(documents(spark, texts, partitions=9)).withColumn("digest", digest(F.col("text")))
+    direct = rows_of(shingle_census.rare_prefixes(docs, 5, 75))
+    monkeypatch.setattr(shingle_census, "MAX_DIRECT_BUCKETS", 0)
+    assert rows_of(shingle_census.rare_prefixes(docs, 5, 75)) == direct
+
+
+def test_relayed_messages_stay_full_at_a_hundred_terabytes():
+    buckets = 10**14 // shingle_census.TEXT_BYTES_PER_BUCKET
+    batch = pa.record_batch({"doc_id": [1], "digest": [b""], "text": [prose(0, 700_000)]})
+    _, questions = shingle_census._ask(batch, 0, 5, buckets, relayed=True)
+    assert len(questions) < 700_000 / 150
+
+
+@pytest.mark.parametrize("direct_buckets", [1000, 0], ids=["direct", "relayed"])
+def test_groups_match_brute_force(spark, small_tiles, monkeypatch, direct_buckets):
+    monkeypatch.setattr(shingle_census, "MAX_DIRECT_BUCKETS", direct_buckets)
     rows = corpus()
     sets = [plain_set(text) for _, text in rows]
     roots = plain_roots(len(sets), plain_links(sets))
