@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import DEFAULT_SEED
 from footfall.llm.batches import bounded_batches, cut_bytes, offsets_of
-from footfall.llm.text import ids_and_texts, text_bytes
+from footfall.llm.copies import find_crowds
+from footfall.llm.text import ids_and_texts, row_bytes
 from footfall.llm.tokenizer import Encoder
 from footfall.tasks import broadcast_with_code, ship_with_tasks
 
@@ -90,8 +91,8 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError(f"A sequence holds at least one token, not {capacity}")
-    docs = ids_and_texts(docs)
-    groups = text_bytes(docs) // group_bytes + 1
+    crowds = find_crowds(ids_and_texts(docs), row_bytes(), group_bytes)
+    groups = crowds.n_bytes // group_bytes + 1
     encoder = broadcast_with_code(docs.sparkSession, Encoder(vocabulary, end_id))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +101,8 @@ def pack_sequences(
             for documents in _portions(map(itemgetter(1), members), group_bytes):
                 yield _sequence_rows(_arrange(documents, capacity), numbers, capacity, pad_id)
 
-    dealt = docs.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", "copy"), F.lit(groups))
+    dealt = crowds.numbered().select("doc_id", "text", group.alias("group"))
     tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = dealt.repartitionById(tasks, (F.col("group") % tasks).cast("int"))
     return dealt.sortWithinPartitions("group", "doc_id", "text").mapInArrow(pack, SEQUENCES)
@@ -121,7 +123,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tu
 
 
 def _portions(documents: Iterator[Document], max_tokens: int) -> Iterator[list[Document]]:
-    """A group in parts of bounded size. Only copies of one row can make a group so large that it has several."""
+    """A group in parts of bounded size. It takes very long texts or repeated rows for a group to have several."""
     portion, tokens = [], 0
     for document in documents:
         if tokens > max_tokens:

@@ -21,9 +21,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
+def row_bytes(name: str = "text") -> Column:
+    """The size of a text in UTF-8, plus one so that empty texts count too."""
+    return F.octet_length(text_or_empty(name)) + 1
+
+
 def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8, plus one for each row so that empty texts count too."""
-    return docs.agg(F.sum(F.octet_length(text_or_empty()) + 1)).first()[0] or 0
+    """The sum of all ``row_bytes``."""
+    return docs.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def lower_ascii(text: Column) -> Column:

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import BATCH_ROWS, bounded_batches, cut_bytes, offsets_of, run_starts
+from footfall.llm.copies import find_crowds
 from footfall.llm.elias_fano import EliasFano
 from footfall.llm.shared_files import atomic_output, unused_folder
-from footfall.llm.text import ids_and_texts
+from footfall.llm.text import ids_and_texts, row_bytes
 from footfall.llm.tokenizer import Encoder
 from footfall.sources.arrow_files import open_input
 from footfall.sources.files import Store, escape_glob
@@ -42,7 +43,8 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """Encode every text with the ``vocabulary`` file, append ``end_id``, and write a store into an unused folder.
 
     Every row is a document; a null or empty text is just the end id. Rows without an id come first, and rows that
-    share one are ordered by the CRC-32 of their texts. There is a shard for each shuffle partition.
+    share one are ordered by the CRC-32 of their texts. There is a shard for each shuffle partition, and the copies of
+    a much repeated row span several.
     """
     spark = docs.sparkSession
     folder = unused_folder(spark, folder)
@@ -54,7 +56,8 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             yield _write_shard(chain([first], batches), folder, TaskContext.get().partitionId(), encoder.value)
 
     order = "doc_id", F.crc32("text")
-    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order, "text")
+    rows = find_crowds(ids_and_texts(docs), row_bytes()).numbered()
+    ordered = rows.repartitionByRange(*order, "copy").sortWithinPartitions(*order, "text")
     # This window sees one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     ordered.mapInArrow(write, SHARDS).withColumn("start", start).write.parquet(f"{folder}/manifest")

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.frames import broadcast_if_small
+from footfall.llm.copies import find_crowds
 from footfall.llm.shared_files import BUFFER_BYTES, atomic_output, unused_folder
-from footfall.llm.text import text_or_empty
+from footfall.llm.text import row_bytes, text_or_empty
 from footfall.llm.warc_format import Chunk, base32, header_block, read_chunks, write_record
 from footfall.sources.arrow_files import open_input
 from footfall.sources.files import Store, escape_glob
@@ -136,7 +137,8 @@ def record_summaries(chunks: DataFrame) -> DataFrame:
 def _page_chunks(pages: DataFrame, min_revisit_bytes: int, chunk_bytes: int) -> DataFrame:
     """The chunk rows to write, partitioned by record. A revisit has one, without data and with its ``original``."""
     page_id = F.col("page_id").cast("bigint")
-    records = pages.select(page_id.alias("page_id"), "url", text_or_empty("html").cast("binary").alias("payload"))
+    pages = find_crowds(pages.select(page_id.alias("page_id"), "url", "html"), row_bytes("html")).collapsed()
+    records = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     records = records.withColumns({"sha1": F.unhex(F.sha1("payload")), "size": F.length("payload").cast("bigint")})
     records = records.withColumn("record_id", F.md5(F.to_json(F.struct("page_id", "url", "sha1"))))
 

@@ -1,5 +1,6 @@
 import json
 import zlib
+from collections import Counter
 from functools import cache
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from footfall.llm import jobs, packing, token_store, tokenizer
+from footfall.llm import copies, jobs, packing, token_store, tokenizer
 from footfall.llm.elias_fano import EliasFano
 from footfall.llm.tokenizer import Encoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -93,6 +94,15 @@ def test_a_store_returns_its_documents_in_id_order(spark, as_if_large, tmp_path)
         token_store.write_token_store(documents(spark, rows), folder, WORD_LEVEL, 1)
 
 
+def test_many_copies_of_one_row_are_spread_over_the_shards(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(copies, "CROWD_BYTES", 100)
+    rows = [(None, None)] * 200 + [(1, "c")] * 2 + [(2, "a b")] * 900 + [(3, "d")]
+    token_store.write_token_store(with_clashes(documents(spark, rows)), str(tmp_path), WORD_LEVEL, 1)
+    stored = rows_of(token_store.read_token_store(spark, str(tmp_path)), "start", "doc_id", "ids")
+    assert [row[1:] for row in stored] == [(doc_id, as_bytes(plain_ids(WORD_LEVEL, text, 1))) for doc_id, text in rows]
+    assert max(rows_of(spark.read.parquet(str(tmp_path / "manifest")), "n_docs")) < (len(rows) / 4,)
+
+
 def test_large_ids_are_stored_in_32_bits(spark, tmp_path):
     docs = documents(spark, [(-(2**63), "a"), (2**63 - 1, None)])
     token_store.write_token_store(docs, str(tmp_path), WORD_LEVEL, 70_000)
@@ -134,9 +144,11 @@ def test_sequences_hold_every_id_once_however_the_input_is_split(spark, as_if_la
         assert [token for _, ids in sorted(found[doc_id].items()) for token in ids] == plain_ids(BYTE_LEVEL, text, 0)
 
 
-def test_many_copies_of_one_row_are_all_packed(spark):
-    copies = documents(spark, [(1, "a b")] * 500)
-    sequences = packing.pack_sequences(copies, BYTE_LEVEL, 0, 6, group_bytes=100).collect()
+def test_many_copies_of_one_row_are_all_packed_and_spread_over_the_groups(spark):
+    docs = documents(spark, [(1, "a b")] * 500)
+    sequences = packing.pack_sequences(docs, BYTE_LEVEL, 0, 6, group_bytes=100).collect()
+    groups = Counter(sequence.sequence_id >> 32 for sequence in sequences for _ in sequence.pieces)
+    assert max(groups.values()) < 50
     assert sum(len(sequence.pieces) for sequence in sequences) == 500
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 

@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.errors import PythonException
 
-from footfall.llm import warc, warc_format
+from footfall.llm import copies, warc, warc_format
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -97,3 +97,11 @@ def test_a_damaged_file_is_named(spark, tmp_path):
 
 def test_no_pages_no_records(spark, tmp_path):
     assert warc.read_warc(spark, written(spark, [], tmp_path / "none")).collect() == []
+
+
+def test_many_copies_of_one_page_collapse_before_the_shuffle(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(copies, "CROWD_BYTES", 100)
+    rows = [(1, None, "same")] * 300 + [(2, None, "same"), (3, None, "other")]
+    assert warc._page_chunks(frame(spark, rows, PAGES), 0, warc.CHUNK_BYTES).count() == 3
+    records = warc.record_summaries(warc.read_warc(spark, written(spark, rows, tmp_path)))
+    assert rows_of(records, "page_id", "refers_to") == [(1, None), (2, 1), (3, None)]
