@@ -9,16 +9,19 @@ has some. So no message can close its turn or forge another, and unescaping rest
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.frames import stack
 from footfall.llm.reply_trees import best_paths, chain_links, tree_links, with_texts
 from footfall.llm.text import let, text_or_empty
 
 TRAINED_ROLE = "assistant"
+PART_TURNS = 50_000
 
 
 @dataclass(frozen=True)
@@ -96,27 +99,43 @@ class ChatTemplate:
         return F.when(role == "system", system).when(role == "user", user).when(role == TRAINED_ROLE, assistant)
 
 
-def format_trees(messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_trees(
+    messages: DataFrame,
+    branches: int | None = 1,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int | None = PART_TURNS,
+) -> DataFrame:
     """``format_paths`` for the ``best_paths`` of each reply tree."""
-    return format_paths(with_texts(best_paths(tree_links(messages), branches), messages), template)
+    tables = with_texts(best_paths(tree_links(messages), branches), messages)
+    return stack(format_paths(paths, template, part_turns) for paths in tables)
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = PART_TURNS
+) -> DataFrame:
     """``format_paths`` for flat conversations, each taken as a tree with one branch."""
-    return format_paths(with_texts(best_paths(chain_links(turns)), turns), template)
+    tables = with_texts(best_paths(chain_links(turns)), turns)
+    return stack(format_paths(paths, template, part_turns) for paths in tables)
 
 
-def format_paths(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """A row for each path ``with_texts``: ``conv_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
+def format_paths(
+    paths: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = PART_TURNS
+) -> DataFrame:
+    """A row for each path ``with_texts``: ``conv_id``, ``branch``, ``part``, ``score``, ``text`` and ``loss_spans``.
 
     The spans cover each assistant text, and give its place both in code points (``start``, ``length``) and in UTF-8
-    (``start_byte``, ``n_bytes``), from 0. Null roles and texts are written as empty. A path becomes one string, and
-    so must fit into a task's memory.
+    (``start_byte``, ``n_bytes``), from 0. Null roles and texts are written as empty.
+
+    A path of more than ``part_turns`` turns goes on in further rows, whose ``part`` counts up from 0. With None, every
+    path becomes one string, and must fit into a task's memory.
     """
+    if part_turns is not None and part_turns < 1:
+        raise ValueError(f"A part holds at least one turn, not {part_turns}")
     role, text = text_or_empty("role"), text_or_empty()
     turns = paths.select(
         "conv_id",
         "branch",
+        F.expr(f"position DIV {part_turns or sys.maxsize}").alias("part"),
         "score",
         "position",
         (role == TRAINED_ROLE).alias("trained"),
@@ -124,7 +143,8 @@ def format_paths(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         template.escape(text).alias("body"),
         template.closer(role).alias("closer"),
     )
-    earlier = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    part = "conv_id", "branch", "part"
+    earlier = Window.partitionBy(*part).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     written = F.concat("opener", "body", "closer")
 
     def start(size: Callable[[Column | str], Column]) -> Column:
@@ -140,7 +160,7 @@ def format_paths(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     in_order = F.sort_array(F.collect_list(F.struct("position", written.alias("written")))).written
     return (
         turns.withColumn("span", F.when(F.col("trained"), span))
-        .groupBy("conv_id", "branch", "score")
+        .groupBy(*part, "score")
         .agg(
             F.concat(F.lit(template.begin), F.array_join(in_order, "")).alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),

@@ -118,7 +118,8 @@ def pack_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def check_formatting(turns: DataFrame) -> DataFrame:
     """Format flat conversations for training, parse the result again, and sum up each one's turns and loss mask."""
     template = chat_template.ChatTemplate()
-    formatted = chat_template.format_conversations(turns, template)
+    # A digest can't be put together from those of parts.
+    formatted = chat_template.format_conversations(turns, template, part_turns=None)
     read_back = formatted.select(
         "conv_id",
         template.parse(F.col("text")).alias("turns"),

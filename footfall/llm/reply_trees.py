@@ -3,17 +3,22 @@
 Messages are rows of ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. Trees are walked as
 *links*, in which a hash called ``content`` stands for role and text. Each self-join doubles the distance to the
 ancestor that a message knows, so a tree of depth d takes log2(d) joins. Only the chosen texts are shuffled, once.
+
+A conversation with more than ``TASK_MESSAGES`` rows is *large*. It is numbered by ranges and gets its texts by a join,
+with the same result, so that no task sees all of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.frames import sift, stack
+from footfall.frames import broadcast_if_small, join_null_safe, sift, stack
 from footfall.llm.text import text_or_empty
 from footfall.workspace import materialize
 
+TASK_MESSAGES = 100_000
+
 
 def tree_links(messages: DataFrame) -> DataFrame:
     """The links of reply trees."""
@@ -25,8 +30,8 @@ def chain_links(turns: DataFrame) -> DataFrame:
 
     Every row is a message, also a repeated one. Equal turns are ordered by role and hash, and null turns come last.
     """
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "content"))
-    rows = turns.select("conv_id", "turn", "role", _content()).withColumn("message_id", number)
+    order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("content")]
+    rows = _numbered(turns.select("conv_id", "turn", "role", _content()), order, "message_id")
     return rows.selectExpr("conv_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "0D AS score", "content")
 
 
@@ -49,11 +54,14 @@ def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
 
     parents = skeleton.select("tree", F.col("parent_id").alias("message_id")).distinct()
     leaves = summits.join(parents, ["tree", "message_id"], "left_anti").withColumn("score", F.expr("total / length"))
-    order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "message_id")
-    paths = leaves.withColumns({"branch": F.row_number().over(order), "position": F.col("length") - 1})
-    paths = paths.select("tree", "branch", "score", "message_id", "position")
-    if branches is not None:
-        paths = paths.where(F.col("branch") <= branches)
+    order = [F.desc("score"), F.desc("length"), F.asc("message_id")]
+    if branches is None:
+        paths = _numbered(materialize(leaves).withColumn("conv_id", F.col("tree.conv_id")), order, "branch")
+    else:
+        # Spark applies this limit within each task too, before the shuffle.
+        rank = F.row_number().over(Window.partitionBy("tree").orderBy(*order))
+        paths = leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
+    paths = paths.selectExpr("tree", "bigint(branch) AS branch", "score", "message_id", "length - 1 AS position")
 
     # With the longest jumps first, most of a path's rows appear only in the last joins.
     for level, jump in reversed(list(enumerate(jumps))):
@@ -65,15 +73,54 @@ def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
     return paths.select("tree.conv_id", "branch", "score", "position", "message_id", "content")
 
 
-def with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
-    """``best_paths`` with each message's ``role`` and ``text``, partitioned by conversation. Nulls become empty."""
-    paths = materialize(paths)
+def with_texts(paths: DataFrame, messages: DataFrame) -> list[DataFrame]:
+    """``best_paths`` with each message's ``role`` and ``text``. Nulls become empty.
+
+    The first table is partitioned by conversation. Large conversations, if there are any, follow in a second.
+    """
+    ordinary, large = _apart(materialize(paths))
     said = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text")).alias("said")
-    texts = sift(messages.select("conv_id", _content(), said), paths, F.xxhash64("conv_id", "content"))
+
+    def texts_for(chosen: DataFrame) -> DataFrame:
+        return sift(messages.select("conv_id", _content(), said), chosen, F.xxhash64("conv_id", "content"))
+
     # Unlike a join, this window needs no other partitioning than formatting does.
     text_first = Window.partitionBy("conv_id", "content").orderBy("branch").rowsBetween(Window.unboundedPreceding, 0)
-    together = stack([texts, paths]).repartition("conv_id").withColumn("said", F.first("said").over(text_first))
-    return together.where("branch IS NOT NULL").select(*paths.columns, "said.*")
+    together = stack([texts_for(ordinary), ordinary]).repartition("conv_id")
+    tables = [together.withColumn("said", F.first("said").over(text_first)).where("branch IS NOT NULL")]
+    if large is not None:
+        # Against a stored table, adaptive execution is free to split the join of a message on very many paths.
+        texts = materialize(texts_for(large).dropDuplicates(["conv_id", "content"]))
+        tables.append(join_null_safe(large, texts, ["conv_id", "content"]))
+    return [table.select(*paths.columns, "said.*") for table in tables]
+
+
+def _apart(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary conversations, and those of the large ones if there are any."""
+    conversation = F.struct("conv_id")
+    sizes = rows.groupBy("conv_id").count()
+    large = materialize(sizes.where(F.col("count") > TASK_MESSAGES).select(conversation.alias("large")))
+    if not large.count():
+        return rows, None
+    large, listed = broadcast_if_small(large), conversation == F.col("large")
+    return rows.join(large, listed, "left_anti"), rows.join(large, listed, "left_semi")
+
+
+def _numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number each conversation's rows from 1, in column ``name``."""
+    ordinary, large = _apart(rows)
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    numbered = ordinary.withColumn(name, number.cast("bigint"))
+    if large is None:
+        return numbered
+    # A *run* is the part of a conversation in one range. Its places are consecutive, and need only be shifted.
+    marks = {"run": F.struct("conv_id", F.spark_partition_id().alias("range")), name: F.monotonically_increasing_id()}
+    placed = materialize(large.orderBy("conv_id", *order).withColumns(marks))
+    runs = placed.groupBy("run").agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.partitionBy("run.conv_id").orderBy("last")) - F.col("last")
+    shifts = broadcast_if_small(materialize(runs.select("run", shift.alias("shift"))))
+    shifted = placed.join(shifts, "run").withColumn(name, F.col(name) + F.col("shift"))
+    return numbered.union(shifted.select(numbered.columns))
 
 
 def _content() -> Column:

@@ -5,7 +5,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import jobs
+from footfall.llm import jobs, reply_trees
 from footfall.llm.chat_template import ChatTemplate, format_conversations, format_paths, format_trees
 from footfall.llm.reply_trees import best_paths, tree_links
 from footfall.sources.tables import read_table
@@ -109,6 +109,29 @@ def test_odd_and_long_conversations_survive_the_round_trip(spark, assert_native)
     assert_native(checked)
 
 
+def test_large_trees_are_spread_over_tasks_with_the_same_result(spark, as_if_large, monkeypatch, assert_native):
+    rows = [(1, 0, None, "user", "alone", 0.0)]
+    for conv_id in (2, None):
+        rows += [(conv_id, node, 0 if node else None, "assistant", str(node % 50), node % 7) for node in range(200)]
+    messages = with_clashes(frame(spark, rows, MESSAGES))
+    expected = rows_of(format_trees(messages, None))
+    monkeypatch.setattr(reply_trees, "TASK_MESSAGES", 20)
+    chats = format_trees(messages, None)
+    assert rows_of(chats) == expected
+    assert max(rows_of(chats.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")) < (100,)
+    assert_native(chats)
+
+
+def test_a_very_long_conversation_goes_on_in_parts(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(reply_trees, "TASK_MESSAGES", 5)
+    turns = [(None, turn, "assistant", f"{turn},") for turn in [*range(-3, 20), 19, None]] + [(1, 0, "user", "q")]
+    template = ChatTemplate()
+    chats = format_conversations(with_clashes(frame(spark, turns[::-1], TURNS)), template, part_turns=10)
+    trained = chats.select("conv_id", "part", template.loss_texts(F.col("text"), F.col("loss_spans")))
+    texts = [text for *_, text in turns[:-1]]
+    assert rows_of(trained) == [(1, 0, []), (None, 0, texts[:10]), (None, 1, texts[10:20]), (None, 2, texts[20:])]
+
+
 def test_the_conversation_table_survives_the_round_trip(spark, shop_dir):
     rows = sql_rows("SELECT conv_id, role, text FROM conversations ORDER BY conv_id, turn", shop_dir)
     chats = groupby(rows, lambda row: row[0])
