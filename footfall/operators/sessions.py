@@ -4,16 +4,20 @@ A window over each user's events would put a shared account's whole history into
 cut into slots no longer than the gap. A user's events in one slot must share a session, so an ordinary
 aggregate collapses them into one *piece*. Only pieces are ordered per user, and however many events a user
 has, they have at most one piece per slot: 17,520 a year at the default gap.
+
+Gaps under a minute have too many slots for that. Pieces are then ordered per user and hour, and each hour is handed
+a single row that sums up the hours before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.frames import stack
 from footfall.functions.columns import named
 from footfall.functions.timestamps import SECONDS_PER_DAY, month_of, time_slot
 from footfall.operators.measures import Measures, count_of, first_time, last_time, merge_totals, totals
@@ -21,6 +25,9 @@ from footfall.operators.measures import Measures, count_of, first_time, last_tim
 DEFAULT_GAP = timedelta(minutes=30)
 GAP_UNITS = ("seconds", "minutes", "hours")
 
+SHORT_GAP = timedelta(minutes=1)
+SECONDS_PER_HOUR = 3600
+
 
 def session_gap(threshold: float, unit: str = "minutes") -> timedelta:
     """The longest pause that still continues a session."""
@@ -81,7 +88,7 @@ def user_session_totals(
         parts = totals(events, ["user_id", session_column], measures)
         figures = [F.count(session_column).alias("total_sessions")]
     else:
-        parts = session_pieces(events, gap, measures).withColumn("_opens", _opens_session(gap))
+        parts = _mark_openers(session_pieces(events, gap, measures), gap)
         months = [F.collect_set(month_of(edge)) for edge in ("session_start", "session_end")]
         figures = [F.sum("_opens").alias("total_sessions"), F.array_union(*months).alias("active_months")]
     return parts.groupBy("user_id").agg(*[each.combine(name).alias(name) for name, each in measures.items()], *figures)
@@ -90,12 +97,7 @@ def user_session_totals(
 def compare_gaps(events: DataFrame, thresholds: Sequence[tuple[int, str]]) -> DataFrame:
     """Session counts and mean length under each ``(threshold, unit)``, from one pass over the events."""
     gaps = [session_gap(*threshold) for threshold in thresholds]
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
-    pieces = session_pieces(events, min(gaps)).select(
-        "events",
-        (F.col("session_start") - F.lag("session_end").over(in_order)).alias("pause_before"),
-        (F.lead("session_start").over(in_order) - F.col("session_end")).alias("pause_after"),
-    )
+    pieces = _with_pauses(session_pieces(events, min(gaps)), min(gaps))
 
     def outcome(threshold: int, unit: str, gap: timedelta) -> Column:
         opens, closes = _breaks(F.col("pause_before"), gap), _breaks(F.col("pause_after"), gap)
@@ -124,14 +126,54 @@ def _breaks(pause: Column, gap: timedelta) -> Column:
     return pause.isNull() | (pause > F.expr(f"INTERVAL '{gap.total_seconds():.6f}' SECOND"))
 
 
-def _opens_session(gap: timedelta) -> Column:
-    earlier = Window.partitionBy("user_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
-    return _breaks(F.col("session_start") - F.max("session_end").over(earlier), gap).cast("int")
+def _mark_openers(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    rows, in_order = _in_order(pieces, gap, F.max, "session_end")
+    pause = F.col("session_start") - F.max("session_end").over(_earlier(in_order))
+    return _only_pieces(rows.withColumn("_opens", _breaks(pause, gap).cast("int")))
 
 
 def _number_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    so_far = Window.partitionBy("user_id").orderBy("session_start")
-    return pieces.withColumn("_opens", _opens_session(gap)).withColumn("_session", F.sum("_opens").over(so_far))
+    rows, in_order = _in_order(_mark_openers(pieces, gap), gap, F.sum, "_opens")
+    return _only_pieces(rows.withColumn("_session", F.sum("_opens").over(in_order)))
+
+
+def _with_pauses(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Add the ``pause_before`` and ``pause_after`` each piece, for pieces that don't overlap."""
+    rows, in_order = _in_order(pieces, gap, F.max, "session_end")
+    next_start = F.lead("session_start").over(in_order)
+    if "_next_start" in rows.columns:
+        next_start = F.coalesce(next_start, F.first("_next_start").over(in_order))
+    pauses = {
+        "pause_before": F.col("session_start") - F.lag("session_end").over(in_order),
+        "pause_after": next_start - F.col("session_end"),
+    }
+    return _only_pieces(rows.withColumns(pauses))
+
+
+def _in_order(
+    pieces: DataFrame, gap: timedelta, total: Callable[[str], Column], column: str
+) -> tuple[DataFrame, WindowSpec]:
+    """Rows and a window of bounded size, in which a running ``total`` of ``column`` covers the user's whole past.
+
+    With a short gap, each hour is led by a row without a start. It holds the total of the hours before, and the
+    ``_next_start`` after the hour.
+    """
+    if gap >= SHORT_GAP:
+        return pieces, Window.partitionBy("user_id").orderBy("session_start")
+    pieces = pieces.withColumn("_hour", time_slot(F.col("session_start"), SECONDS_PER_HOUR))
+    hours = pieces.groupBy("user_id", "_hour").agg(total(column).alias(column), F.min("session_start").alias("_first"))
+    by_hour = Window.partitionBy("user_id").orderBy("_hour")
+    past, next_start = total(column).over(_earlier(by_hour)), F.lead("_first").over(by_hour)
+    leaders = hours.select("user_id", "_hour", past.alias(column), next_start.alias("_next_start"))
+    return stack([pieces, leaders]), Window.partitionBy("user_id", "_hour").orderBy("session_start")
+
+
+def _only_pieces(rows: DataFrame) -> DataFrame:
+    return rows.where("session_start IS NOT NULL").drop("_hour", "_next_start")
+
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _session_id() -> Column:

@@ -1,12 +1,15 @@
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 
+from footfall.frames import stack
+from footfall.operators import sessions
 from footfall.operators.activity import user_features
 from footfall.operators.sessions import session_gap, session_pieces, session_table, sessionize
-from tests.support import PRICED_EVENTS, assert_same_rows, at, frame, rows_of
+from tests.support import PRICED_EVENTS, assert_same_rows, at, final_plan, frame, rows_of
 
 
 def session_ids(spark, times):
@@ -40,6 +43,26 @@ def test_slots_give_the_same_sessions_as_a_walk_through_the_events(spark, as_if_
     )
 
 
+def test_short_gaps_order_one_hour_at_a_time_with_the_same_result(spark, as_if_large, monkeypatch):
+    pick, gap = random.Random(4), timedelta(seconds=50)
+    rows = [(1, "view", at(seconds=second)) for second in range(0, 12_000, 50)]
+    rows += [(pick.choice([1, 2]), "view", at(seconds=pick.randint(-9_000, 20_000))) for _ in range(700)]
+    rows += [(2, "view", at(days=days)) for days in (-3, 2)]
+    events, early, late = (frame(spark, part) for part in (rows, rows[:400], rows[400:]))
+
+    def results():
+        merged = sessions.join_pieces(stack([session_table(early, gap), session_pieces(late, gap)]), gap)
+        sweep = sessions.compare_gaps(events, [(0, "seconds"), (50, "seconds"), (2, "hours")])
+        return [merged, sweep, sessions.user_session_totals(events, gap).drop("active_months")]
+
+    by_hour = results()
+    monkeypatch.setattr(sessions, "SHORT_GAP", timedelta(0))
+    for found, expected in zip(by_hour, results()):
+        assert rows_of(found) == rows_of(expected)
+        whole_user = re.compile(r"windowspecdefinition\(user_id#\w+, session_start")
+        assert whole_user.search(final_plan(expected)) and not whole_user.search(final_plan(found))
+
+
 def test_a_heavy_user_collapses_to_one_piece_per_slot(spark):
     events = spark.range(86_400).selectExpr(
         "1 AS user_id", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '1' SECOND * id AS timestamp"
