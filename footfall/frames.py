@@ -38,23 +38,30 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.select(columns)
 
 
-def broadcast_if_small(lookup: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Mark a narrow, materialized table for broadcast if a count shows it is small; otherwise it is shuffled.
+def is_small(lookup: DataFrame, entries: Column | None = None) -> bool:
+    """Whether a count shows that a narrow, materialized table may be broadcast.
 
     Where rows hold lists, ``entries`` tells how much each row counts for.
     """
     size = lookup.count() if entries is None else lookup.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup
+    return size <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``; otherwise it is shuffled."""
+    return F.broadcast(lookup) if is_small(lookup, entries) else lookup
 
 
-def sift(large: DataFrame, small: DataFrame, hashed: Column) -> DataFrame:
+def sift(large: DataFrame, small: DataFrame, hashed: Column, passing: bool = True) -> DataFrame:
     """The rows of ``large`` whose 64-bit hash occurs in ``small``, and a few others, without shuffling ``large``.
 
-    What is broadcast is a Bloom filter of bounded size, however many rows ``small`` has.
+    What is broadcast is a Bloom filter of bounded size, however many rows ``small`` has. Without ``passing``, the result
+    is all remaining rows, none of which has a match.
     """
     word = F.pmod(hashed, F.lit(MAX_FILTER_WORDS))
     bloom = small.groupBy(word.alias("_word")).agg(F.bit_or(filter_bits(hashed)).alias("_bits"))
-    return large.join(F.broadcast(bloom), (word == F.col("_word")) & passes_filter(hashed, F.col("_bits")), "left_semi")
+    passes = (word == bloom["_word"]) & passes_filter(hashed, bloom["_bits"])
+    return large.join(F.broadcast(bloom), passes, "left_semi" if passing else "left_anti")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
