@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.frames import broadcast_if_small, explode_range
+from footfall.frames import explode_range
+from footfall.llm.lookups import look_up
 from footfall.workspace import materialize
 
 CROWD_BYTES = 8 << 20
@@ -46,6 +47,6 @@ def find_crowds(rows: DataFrame, row_bytes: Column, crowd_bytes: int | None = No
     n_crowds, n_bytes = sizes.agg(F.count("crowd"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     if not n_crowds:
         return Crowds(None, rows, n_bytes)
-    crowds, listed = broadcast_if_small(sizes.select("crowd")), row == F.col("crowd")
-    counted = materialize(rows.join(crowds, listed, "left_semi").groupBy(rows.columns).count())
-    return Crowds(counted, rows.join(crowds, listed, "left_anti"), n_bytes)
+    crowds = sizes.select("crowd")
+    counted = materialize(look_up(rows, row, crowds, "left_semi").groupBy(rows.columns).count())
+    return Crowds(counted, look_up(rows, row, crowds, "left_anti"), n_bytes)

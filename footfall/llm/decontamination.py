@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.frames import broadcast_if_small
 from footfall.functions.columns import filter_bits, passes_filter
+from footfall.llm.lookups import look_up
 from footfall.llm.text import SEPARATORS, computed_once, document_key, let, text_or_empty, unused_name, words_of
 from footfall.workspace import materialize
 
@@ -43,19 +43,18 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_overlap`` doesn't call contaminated, repeats and empty texts included."""
-    key = unused_name(docs, "document")
-    found = materialize(_overlap(docs, items, window, percent).where("contaminated").select("document").toDF(key))
-    return docs.join(broadcast_if_small(found), document_key() == F.col(key), "left_anti")
+    found = materialize(_overlap(docs, items, window, percent).where("contaminated").select("document"))
+    return look_up(docs, document_key(), found, "left_anti")
 
 
 def remove_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All rows of ``docs``, with every hit word and the punctuation and space after it cut out of ``text``."""
-    key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
+    spans = unused_name(docs, "spans")
     hit = _overlap(docs, items, window, 0).where("n_hit > 0")
-    found = materialize(hit.select("document", "spans").toDF(key, spans))
-    marked = docs.join(broadcast_if_small(found, F.size(spans)), document_key() == F.col(key), "left")
+    found = materialize(hit.select("document", F.col("spans").alias(spans)))
+    marked = look_up(docs, document_key(), found, "left", F.size(spans))
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(spans)))
-    return marked.withColumn("text", text).drop(key, spans)
+    return marked.withColumn("text", text).drop(spans)
 
 
 def _overlap(docs: DataFrame, items: DataFrame, window: int, percent: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.frames import broadcast_if_small, stack
 from footfall.llm.edit_distance import banded_distance, common_prefix, pair_parities
+from footfall.llm.lookups import look_up
 from footfall.llm.text import computed_once
 from footfall.workspace import materialize, scratch_table
 
@@ -41,12 +42,12 @@ def near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, min_char
     shared = _shared_keys(entries.withColumns({"indexed": F.col("lookup") <= max_edits, "probing": F.lit(True)}))
     wanted = materialize(entries.join(shared, "key", "left_semi").select(F.col("first").alias("place")).distinct())
 
-    texts = lines.join(broadcast_if_small(wanted), "place", "left_semi").dropDuplicates(["digest"])
+    texts = look_up(lines, F.col("place"), wanted, "left_semi").dropDuplicates(["digest"])
     described = computed_once(F.length("line").alias("length"), pair_parities(F.col("line")).alias("pairs"))
     texts = texts.select("digest", F.col("place").alias("first"), "line", described)
     lookups = _lookups(F.col("line"), F.col("length"), max_edits, min_chars, SEGMENT_STEP)
     entries = texts.select("*", F.inline(lookups), F.lit(True).alias("probing"))
-    with scratch_table(entries.join(shared, "key")) as candidates:
+    with scratch_table(look_up(entries, F.col("key"), shared, "inner")) as candidates:
         return _search(candidates.withColumn("rest", F.col("line")), max_edits)
 
 

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from footfall.frames import broadcast_if_small
 from footfall.llm.components import connected_components
+from footfall.llm.lookups import look_up
 from footfall.llm.shingle_census import rare_prefixes
 from footfall.llm.shingles import shingled
 from footfall.llm.signature_tree import lowest_linked, similar_sets
-from footfall.llm.text import digest, ids_and_texts, text_or_empty, unused_name
+from footfall.llm.text import digest, ids_and_texts, text_or_empty
 from footfall.tasks import ship_with_tasks
 from footfall.workspace import materialize
 
@@ -61,17 +62,12 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: in
     rows = linked.groupBy(_identity(F.col("digest")).alias("identity"), "keeper").count()
     special = materialize(rows.where("identity != keeper OR count > 1"))
 
-    name = unused_name(docs, "identity")
-    listed = _identity(digest(text_or_empty())) == F.col(name)
-
-    def identities(rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows.select(F.col("identity").alias(name)))
-
-    kept = docs.join(identities(special), listed, "left_anti")
-    repeated_keepers = special.where("identity = keeper")
+    identity = _identity(digest(text_or_empty()))
+    kept = look_up(docs, identity, special.select("identity"), "left_anti")
+    repeated_keepers = special.where("identity = keeper").select("identity")
     if not repeated_keepers.count():
         return kept
-    return kept.union(docs.join(identities(repeated_keepers), listed, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.union(look_up(docs, identity, repeated_keepers, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_pairs(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -122,9 +118,11 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> _Candidates:
     )
     texts = materialize(texts.sortWithinPartitions("digest").withColumn("set_id", F.monotonically_increasing_id()))
     blocks = materialize(_blocks(texts))
-    wanted = materialize(texts.join(blocks, "set_id", "left_semi").select("digest", "set_id"))
-    fetched = docs.join(broadcast_if_small(wanted), "digest").select("set_id", "text").dropDuplicates(["set_id"])
-    return _Candidates(members.drop("prefix", "head"), texts, blocks, materialize(shingled(fetched, size)))
+    # A text is fetched from its first document alone, so its copies never meet in one task.
+    wanted = materialize(texts.join(blocks, "set_id", "left_semi").select("first", "set_id"))
+    fetched = look_up(docs, _identity(F.col("digest")), wanted, "inner").select("set_id", "text")
+    sets = materialize(shingled(fetched.dropDuplicates(["set_id"]), size))
+    return _Candidates(members.drop("prefix", "head"), texts, blocks, sets)
 
 
 def _blocks(texts: DataFrame) -> DataFrame:

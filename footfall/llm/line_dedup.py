@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.frames import broadcast_if_small
 from footfall.llm.edit_join import near_repeats, segment_keys
+from footfall.llm.lookups import look_up
 from footfall.llm.text import computed_once, digest, document_key, let, text_or_empty, unused_name
 from footfall.workspace import materialize, scratch_table
 
@@ -31,16 +32,16 @@ def dedup_lines(
     ``report_column`` adds or replaces a column that lists the removed lines: ``line_no`` from 0, and whether the line
     was an ``exact`` repeat.
     """
-    key, removed = unused_name(docs, "document"), unused_name(docs, "removed_lines")
+    removed = unused_name(docs, "removed_lines")
     listed = F.sort_array(F.collect_set(F.struct("line_no", "exact"))).alias(removed)
-    per_document = materialize(_repeats(docs, max_edits, min_chars).groupBy(F.col("document").alias(key)).agg(listed))
-    marked = docs.join(broadcast_if_small(per_document, F.size(removed)), document_key() == F.col(key), "left")
+    per_document = materialize(_repeats(docs, max_edits, min_chars).groupBy("document").agg(listed))
+    marked = look_up(docs, document_key(), per_document, "left", F.size(removed))
 
     shortened = _without_lines(F.col("text"), F.col(removed).line_no)
     changes = {"text": F.when(F.col(removed).isNull(), F.col("text")).otherwise(shortened)}
     if report_column:
         changes[report_column] = F.coalesce(removed, F.array())
-    return marked.withColumns(changes).drop(*{key, removed} - {report_column})
+    return marked.withColumns(changes).drop(*{removed} - {report_column})
 
 
 def _repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.frames import broadcast_if_small
 from footfall.llm.copies import find_crowds
+from footfall.llm.lookups import look_up
 from footfall.llm.shared_files import BUFFER_BYTES, atomic_output, unused_folder
 from footfall.llm.text import row_bytes, text_or_empty
 from footfall.llm.warc_format import Chunk, base32, header_block, read_chunks, write_record
@@ -145,14 +145,16 @@ def _page_chunks(pages: DataFrame, min_revisit_bytes: int, chunk_bytes: int) ->
     first = F.min(F.struct(page_id.isNull().alias("unnamed"), "page_id", "record_id")).alias("original")
     payloads = records.where(F.col("size") >= min_revisit_bytes).groupBy("sha1").agg(first, F.count("*").alias("pages"))
     repeated = materialize(payloads.where("pages > 1").drop("pages"))
-    records = records.join(broadcast_if_small(repeated), "sha1", "left")
 
-    revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
+    # Payloads are cut before they meet their originals, since that join may have to shuffle them.
     starts = F.sequence(F.lit(0), F.greatest(F.length("payload") - 1, F.lit(0)), F.lit(chunk_bytes))
     parts = F.transform(starts, lambda start: F.substring("payload", start + 1, F.lit(chunk_bytes)))
-    chunks = F.posexplode(F.when(revisit, F.array(F.lit(b""))).otherwise(parts)).alias("chunk_no", "data")
-    original = F.when(revisit, F.col("original")).alias("original")
-    return records.select("record_id", "page_id", "url", "sha1", "size", original, chunks).repartition("record_id")
+    chunks = records.select("*", F.posexplode(parts).alias("chunk_no", "data")).drop("payload")
+
+    revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
+    chunks = look_up(chunks, F.col("sha1"), repeated, "left").where(~revisit | (F.col("chunk_no") == 0))
+    changes = {"original": F.when(revisit, F.col("original")), "data": F.when(revisit, b"").otherwise(F.col("data"))}
+    return chunks.withColumns(changes).repartition("record_id")
 
 
 def _write_page(file: pa.NativeFile, chunks: Iterator[dict], date: str) -> None:

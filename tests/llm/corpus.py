@@ -16,7 +16,7 @@ DOCS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "document _document identity digest removed removed_lines spans words line key score group row label "
-    "sha1 size original tree position branch count copy crowd large part run"
+    "sha1 size original tree position branch count copy crowd large part run lookup_key _word _bits"
 ).split()
 
 ODD_TEXTS = [
