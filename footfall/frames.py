@@ -47,9 +47,9 @@ def is_small(lookup: DataFrame, entries: Column | None = None) -> bool:
     return size <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(lookup: DataFrame, entries: Column | None = None) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it ``is_small``; otherwise it is shuffled."""
-    return F.broadcast(lookup) if is_small(lookup, entries) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def sift(large: DataFrame, small: DataFrame, hashed: Column, passing: bool = True) -> DataFrame:
