@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from footfall.frames import sift
+from footfall.frames import sift, stack
 from footfall.session import run_together
 from footfall.sources.files import Store, escape_glob
 
 BATCH = "batch"
+REMOVED = "_removed"
 
 # A keyed table is rewritten whole once this many batches of changes have piled up.
 MAX_CHANGE_BATCHES = 16
@@ -77,7 +78,7 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table in which a batch replaces the rows of some keys (``upsert``) or all rows (``replace``).
+    """A table in which a batch changes the rows of some keys (``upsert``, ``update``) or all rows (``replace``).
 
     An upsert writes only the rows it changes; reading lays them over the latest snapshot. A key may have
     several rows, which are replaced together.
@@ -103,26 +104,29 @@ class KeyedTable:
         changed = self._changes.read(changes)
         return self._newest(changed).unionByName(rows.join(changed, self.key, "left_anti"))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``. The others are passed over where they lie."""
+    def lookup(self, keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The current rows whose key, or its part ``by``, occurs in ``keys``. Others are passed over where they lie."""
+        by = list(by or self.key)
         snapshot, changes = self._current_batches()
         versions = self._snapshots.read(snapshot)
         if changes:
-            versions = versions.unionByName(self._changes.read(changes))
-        versions = sift(versions, keys, F.xxhash64(*[F.col(name).cast("string") for name in self.key]))
-        return self._newest(versions.join(keys, self.key, "left_semi"))
+            versions = stack([versions, self._changes.read(changes)])
+        versions = sift(versions, keys, F.xxhash64(*[F.col(name).cast("string") for name in by]))
+        return self._newest(versions.join(keys, by, "left_semi"))
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys. Does nothing for a batch that the table has taken."""
-        if self.has_taken(batch):
-            return
-        snapshot, changes = self._current_batches()
-        if not snapshot:
-            self.replace(batch, rows)
-        elif len(changes) < MAX_CHANGE_BATCHES:
-            self._changes.write(batch, rows)
-        else:
-            self.replace(batch, rows.unionByName(self.read().join(rows, self.key, "left_anti")))
+        self._change(batch, rows.withColumn(REMOVED, F.lit(False)))
+
+    def update(self, batch: int, before: DataFrame, after: DataFrame) -> None:
+        """Turn the stored rows ``before`` into ``after``, in a table with one row per key.
+
+        Only rows that are new or differ are written, and a mark for each key that is gone.
+        """
+        row = F.struct(*after.columns)
+        both = after.withColumn("_after", row).join(before.select(*self.key, row.alias("_before")), self.key, "full")
+        differing = both.where("_after IS DISTINCT FROM _before")
+        self._change(batch, differing.select(*after.columns, F.isnull("_after").alias(REMOVED)))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Does nothing for a batch that the table has taken."""
@@ -134,9 +138,20 @@ class KeyedTable:
         for table in (self._changes, self._snapshots):
             table.discard_own_batches(before=max(previous, default=batch))
 
+    def _change(self, batch: int, rows: DataFrame) -> None:
+        if self.has_taken(batch):
+            return
+        snapshot, changes = self._current_batches()
+        if not snapshot:
+            self.replace(batch, _remaining(rows))
+        elif len(changes) < MAX_CHANGE_BATCHES:
+            self._changes.write(batch, rows)
+        else:
+            self.replace(batch, _remaining(rows).unionByName(self.read().join(rows, self.key, "left_anti")))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         is_newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
-        return versions.withColumn("_newest", is_newest).where("_newest").drop("_newest", BATCH)
+        return _remaining(versions.withColumn("_newest", is_newest).where("_newest").drop("_newest", BATCH))
 
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
@@ -148,3 +163,8 @@ def write_unmarked(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
     """Replace all of ``folder`` by ``rows``, and leave marking it complete to the caller."""
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     rows.write.options(**options).mode("overwrite").parquet(folder, partitionBy=list(partition_by))
+
+
+def _remaining(rows: DataFrame) -> DataFrame:
+    """The rows that aren't marks of removed keys. Snapshots hold no such marks."""
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows

@@ -82,23 +82,25 @@ class ClusterView(UserRfmView):
 
 
 class SessionView(StoredView):
-    """The session table. Late events extend, bridge or precede sessions, and the user's sessions are renumbered.
+    """The session table. Late events extend, bridge or precede sessions, and the user's later ones are renumbered.
 
+    A batch writes only the sessions that it adds, changes or removes, however long their users' histories are.
     ``earlier_sessions`` counts the sessions of the first batch that a session contains.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = DEFAULT_GAP):
-        self.table = KeyedTable(spark, f"{folder}/sessions", ["user_id"])
+        self.table = KeyedTable(spark, f"{folder}/sessions_by_id", ["user_id", "session_id"])
         self._gap = gap
 
     def take(self, batch: int, events: DataFrame) -> None:
         measures = {"earlier_sessions": Measure(F.lit(0), F.sum)}
         pieces = session_pieces(events, self._gap, measures)
         if self.table.exists():
-            sessions = join_pieces(stack([self.table.lookup(pieces), pieces]), self._gap, measures)
+            stored = self.table.lookup(pieces, by=["user_id"])
+            self.table.update(batch, stored, join_pieces(stack([stored, pieces]), self._gap, measures))
         else:
-            sessions = join_pieces(pieces, self._gap).withColumn("earlier_sessions", F.lit(1).cast("bigint"))
-        self.table.upsert(batch, sessions)
+            sessions = join_pieces(pieces, self._gap)
+            self.table.replace(batch, sessions.withColumn("earlier_sessions", F.lit(1).cast("bigint")))
 
 
 class RetentionView(StoredView):

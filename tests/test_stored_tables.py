@@ -10,8 +10,9 @@ from footfall.incremental import event_log, tables
 from footfall.incremental.event_log import EventLog
 from footfall.incremental.snapshots import RfmSnapshots
 from footfall.incremental.tables import BatchTable, KeyedTable
-from footfall.incremental.views import FraudView, UserRfmView
+from footfall.incremental.views import FraudView, SessionView, UserRfmView
 from footfall.operators.fraud import suspicious_users
+from footfall.operators.sessions import session_table
 from footfall.sources.files import Store
 from footfall.sources.schema import MissingColumnsError
 from tests.support import PRICED_EVENTS, at, final_plan, frame, rows_of
@@ -58,6 +59,30 @@ def test_changes_are_compacted_and_only_own_old_versions_are_removed(spark, tmp_
     assert folders == ["changes/batch=5", "snapshots/batch=0", "snapshots/batch=4", "snapshots/batch=6"]
 
 
+@pytest.mark.parametrize("change_batches", [0, 1, 16])
+def test_an_update_removes_keys_until_they_come_back(spark, tmp_path, monkeypatch, change_batches):
+    monkeypatch.setattr(tables, "MAX_CHANGE_BATCHES", change_batches)
+    table, touched = KeyedTable(spark, str(tmp_path), ["key"]), pairs(spark, (1, None), (2, None))
+    table.replace(0, pairs(spark, (1, "a"), (2, "b"), (7, "kept")))
+    for batch, rows in enumerate([[(1, None)], [(1, None)], [(2, "b")]], 1):
+        table.update(batch, table.lookup(touched), pairs(spark, *rows))
+        assert rows_of(table.read()) == [*rows, (7, "kept")]
+
+
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path):
+    history = [at(days=day) for day in range(50)] + [at(days=49, minutes=50)]
+    new_visit, bridge, early_visit = at(days=60), at(days=49, minutes=25), at(days=48, hours=5)
+    view, seen = SessionView(spark, str(tmp_path)), []
+    for batch, times in enumerate([history, [new_visit], [bridge], [early_visit]]):
+        rows = [(1, "view", time) for time in times]
+        view.take(batch, frame(spark, rows))
+        seen += rows
+        assert rows_of(view.read().drop("earlier_sessions")) == rows_of(session_table(frame(spark, seen)))
+    written = spark.read.parquet(str(tmp_path / "sessions_by_id" / "changes"))
+    assert rows_of(written.groupBy("batch").count()) == [(1, 1), (2, 3), (3, 3)]
+    assert rows_of(written.where(tables.REMOVED), "batch", "session_id") == [(2, "1_52")]
+
+
 @pytest.mark.parametrize("filter_words", [1, 1000])
 def test_log_stores_each_event_under_its_first_batch(spark, tmp_path, monkeypatch, filter_words):
     monkeypatch.setattr(frames, "MAX_FILTER_WORDS", filter_words)
