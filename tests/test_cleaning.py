@@ -1,9 +1,15 @@
 import math
+import re
 from datetime import date, datetime
 
+import pytest
+
+from footfall import frames
 from footfall.frames import EXPANSION_BLOCK
-from footfall.operators.cleaning import add_calendar, clean, cleaning_balance, removed_rows
+from footfall.operators.cleaning import add_calendar, clean, cleaning_balance, drop_repeats_in_place, removed_rows
+from footfall.plans.exports import cleaned_once
 from footfall.plans.preparation import cleaning_audit
+from footfall.sources.csv_fields import parse_fields
 from tests.support import PRICED_EVENTS, assert_same_rows, at, frame, rows_of
 
 WITH_QUANTITY = f"{PRICED_EVENTS}, quantity bigint"
@@ -73,3 +79,22 @@ def test_calendar_counts_weekdays_from_monday_and_weeks_by_iso(spark):
         (date(2023, 1, 1), 23, 6, 52, 1),
         (date(2024, 12, 30), 10, 0, 1, 12),
     ]
+
+
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_repeats_are_dropped_in_place_however_full_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(frames, "MAX_FILTER_WORDS", filter_words)
+    plain = [(user, 1.0) for user in range(3, 200)]
+    odd = [(0, 0.0), (0, -0.0), (1, -0.0), (2, math.nan), (2, None), (None, None), (None, None)]
+    kept = rows_of(drop_repeats_in_place(frame(spark, [*odd, *plain, *plain[::2]], "user_id bigint, price double")))
+    assert repr(kept) == repr([(0, 0.0), (1, 0.0), (2, None), *plain, (None, None)])
+
+
+def test_cleaning_an_export_shuffles_only_the_records_that_may_repeat(spark, stored_plans, logged):
+    rows = [(user, "view", "2024-01-01 00:00:00") for user in ("1", "1", "2", "junk", "junk")]
+    text = frame(spark, rows, "user_id string, event_type string, timestamp string")
+    with cleaned_once(parse_fields(text), "The export") as events:
+        assert rows_of(events) == [(1, "view", at()), (2, "view", at())]
+    _, below = re.split(r"Exchange hashpartitioning\(user_id", "".join(stored_plans))
+    assert "LeftSemi" in below.split("Scan")[0]
+    assert all(part in logged.text for part in ("5 records", "2 events after cleaning", "user_id has 2 unreadable"))

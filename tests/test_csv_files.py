@@ -1,6 +1,7 @@
 """The CSV texts here are made up, and several are malformed on purpose."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import datetime
@@ -192,3 +193,18 @@ def test_odd_files_load_alike_in_one_block_or_many(spark, tmp_path, block_bytes)
     items = ['5" disk', "cable", '8" disk', "non\uffffcharacter", "x\ry"]
     assert rows_of(events, "user_id", "item") == list(enumerate(items, 1))
     assert "Exchange" not in final_plan(events).partition("MapInArrow")[0]
+
+
+@pytest.mark.parametrize(("encoding", "block_bytes"), [("utf-8-sig", 7), ("utf-16", 1000)])
+def test_gzip_files_load_like_plain_ones(spark, tmp_path, encoding, block_bytes):
+    text = f'\n{HEADER}1,"two\r\nlong ""quoted""\nlines",2024-01-01 10:00:00\r\n2,огляд\r\r3,5" nail,junk,extra'
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode(encoding)))
+    plain = load_csv(spark, write_files(tmp_path, {"a.csv": text}, encoding), CsvOptions(encoding))
+    packed = load_csv(spark, str(tmp_path), CsvOptions(encoding, block_bytes=block_bytes, gzip=True))
+    assert rows_of(packed) == rows_of(plain) and plain.count() == 3
+
+
+def test_gzip_output_loads_back_unchanged(spark, tmp_path):
+    rows = [(user, 'a "b",\nc', at(microseconds=user)) for user in range(3)]
+    write_csv(frame(spark, rows), str(tmp_path), gzip=True)
+    assert rows_of(load_csv(spark, str(tmp_path), CsvOptions(gzip=True))) == rows
