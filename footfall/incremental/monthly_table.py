@@ -11,8 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import cached_property
-from itertools import accumulate
+from functools import cached_property, partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -20,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from footfall.frames import literal_frame
 from footfall.functions.columns import row_hash
 from footfall.functions.timestamps import month_of
 from footfall.incremental.tables import BATCH, BatchTable
+from footfall.session import run_together
 from footfall.sources.arrow_files import file_sizes
 from footfall.sources.files import Store, escape_glob
+from footfall.workspace import DENSE_CODEC
 
 log = logging.getLogger(__name__)
 
@@ -138,18 +138,21 @@ class MonthlyTable:
         return dict(sizes)
 
     def _merge(self, rows: DataFrame, files: Mapping[date, list[int]], target_file_bytes: int) -> list[str]:
-        """Write ``rows`` as one segment per month, in no more files than they had, and verify them."""
+        """Write ``rows`` as one segment per month, in no more files than they had, and verify them.
+
+        The rows lie by month already, so each task strings some files together, and nothing is shuffled or sorted.
+        """
         if not files:
             return []
-        counts = [min(len(sizes), -(-sum(sizes) // target_file_bytes)) for sizes in files.values()]
-        plan = literal_frame(self._spark, zip(files, counts, accumulate(counts)), f"{MONTH} date, _files int, _end int")
-        digest = row_hash([*self._schema.names, BATCH])
-        file = (F.col("_end") - 1 - F.pmod(digest, "_files")).cast("int")
-        dealt = rows.join(F.broadcast(plan), MONTH).repartitionById(sum(counts), file).drop("_files", "_end")
         folder = f"segments/merge={uuid4().hex}"
-        writer = dealt.sortWithinPartitions(MONTH, "timestamp").write.option("maxRecordsPerFile", 0)
-        writer.parquet(f"{self._path}/{folder}", partitionBy=MONTH)
 
+        def write(month: date) -> None:
+            count = min(len(files[month]), -(-sum(files[month]) // target_file_bytes))
+            writer = rows.where(F.col(MONTH) == month).drop(MONTH).coalesce(count).write.option("maxRecordsPerFile", 0)
+            writer.parquet(f"{self._path}/{folder}/{MONTH}={month}", compression=DENSE_CODEC)
+
+        run_together(self._spark, [partial(write, month) for month in files])
+        digest = row_hash([*self._schema.names, BATCH])
         segments = [f"{folder}/{MONTH}={month}" for month in files]
         before, after = (each.agg(F.count("*"), F.bit_xor(digest)).first() for each in (rows, self._read([], segments)))
         if before != after:

@@ -201,3 +201,16 @@ def test_backfill_resumes_after_a_stop_and_can_redo_one_snapshot(spark, tmp_path
         (april, 1, 31, 2, 3),
         (april, 2, 60, 1, 4),
     ]
+
+
+def test_compaction_neither_shuffles_nor_sorts(spark, tmp_path, stored_plans):
+    rows = [(user, "view", at(days=40 * (user % 2)), 1.0) for user in range(4)]
+    batches = [frame(spark, part, PRICED_EVENTS) for part in (rows[:2], rows[2:])]
+    log = EventLog(spark, str(tmp_path), batches[0].schema)
+    log.append(dict(enumerate(batches)))
+    stored_plans.clear()
+    log.table.compact()
+    merges = [plan for plan in stored_plans if "FileScan" in plan]
+    assert merges and not re.search("Exchange|Sort ", "".join(merges))
+    assert list(map(len, log.table.files_by_month().values())) == [1, 1]
+    assert rows_of(log.read()) == [(*row, row[0] // 2) for row in rows]
