@@ -22,7 +22,7 @@ from footfall.functions.columns import fingerprint, named
 from footfall.functions.timestamps import month_of, time_literal
 from footfall.incremental.monthly_table import MONTH, TARGET_FILE_BYTES, MonthlyTable
 from footfall.incremental.tables import BATCH
-from footfall.operators.cleaning import drop_invalid
+from footfall.operators.cleaning import drop_invalid, drop_repeats_in_place
 from footfall.sources.schema import nan_to_null, require_columns
 from footfall.workspace import scratch_table
 
@@ -70,6 +70,13 @@ class EventLog:
         if stored and pending[0] < stored[-1]:
             raise ValueError(f"Batch {pending[0]} comes too late: the log already holds batch {stored[-1]}")
 
+        hashes = fingerprint(self._schema.names, "_event")
+        if not stored and len(pending) == 1:
+            # A first batch is often a whole history, and has only its own repeats to lose.
+            events = self.fingerprinted(arrivals[pending[0]], f"Batch {pending[0]}").drop(*FINGERPRINT)
+            self.table.write_all({pending[0]: drop_repeats_in_place(events).withColumns(hashes)})
+            return
+
         arrived = stack(
             self.fingerprinted(arrivals[batch], f"Batch {batch}").withColumn(BATCH, F.lit(batch).cast("bigint"))
             for batch in pending

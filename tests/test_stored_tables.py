@@ -214,3 +214,14 @@ def test_compaction_neither_shuffles_nor_sorts(spark, tmp_path, stored_plans):
     assert merges and not re.search("Exchange|Sort ", "".join(merges))
     assert list(map(len, log.table.files_by_month().values())) == [1, 1]
     assert rows_of(log.read()) == [(*row, row[0] // 2) for row in rows]
+
+
+def test_a_history_is_compared_in_full_only_where_it_may_repeat(spark, tmp_path, stored_plans):
+    rows = [(user, "view", at(), -0.0) for user in range(3)]
+    history = frame(spark, [*rows, rows[0]], PRICED_EVENTS)
+    log = EventLog(spark, str(tmp_path), history.schema)
+    log.append({0: history})
+    _, below = re.split(r"Exchange hashpartitioning\(user_id", "".join(stored_plans))
+    assert "LeftSemi" in below.split("Scan")[0]
+    log.append({1: history})
+    assert rows_of(log.read()) == [(*row, 0) for row in rows]
