@@ -24,7 +24,7 @@ from footfall.incremental.monthly_table import MONTH, TARGET_FILE_BYTES, Monthly
 from footfall.incremental.tables import BATCH
 from footfall.operators.cleaning import drop_invalid, drop_repeats_in_place
 from footfall.sources.schema import nan_to_null, require_columns
-from footfall.workspace import scratch_table
+from footfall.workspace import DENSE_CODEC, scratch_table
 
 FINGERPRINT = ("_event_0", "_event_1")
 MAX_LOOSE_BATCHES = 16
@@ -74,20 +74,21 @@ class EventLog:
         if not stored and len(pending) == 1:
             # A first batch is often a whole history, and has only its own repeats to lose.
             events = self.fingerprinted(arrivals[pending[0]], f"Batch {pending[0]}").drop(*FINGERPRINT)
-            self.table.write_all({pending[0]: drop_repeats_in_place(events).withColumns(hashes)})
+            self.table.write_all({pending[0]: drop_repeats_in_place(events)}, hashes)
             return
 
         arrived = stack(
             self.fingerprinted(arrivals[batch], f"Batch {batch}").withColumn(BATCH, F.lit(batch).cast("bigint"))
             for batch in pending
         )
-        events = arrived.groupBy(*map(named, self._schema.names), *FINGERPRINT).agg(F.min(BATCH).alias(BATCH))
+        events = arrived.groupBy(*map(named, self._schema.names)).agg(F.min(BATCH).alias(BATCH))
         with ExitStack() as scratch:
             if stored:
-                events = self.unseen(scratch.enter_context(scratch_table(events)))
+                events = self.unseen(scratch.enter_context(scratch_table(events, DENSE_CODEC)).withColumns(hashes))
             if len(pending) > 1:
-                events = scratch.enter_context(scratch_table(events.sortWithinPartitions(BATCH)))
-            self.table.write_all({batch: events.where(F.col(BATCH) == batch).drop(BATCH) for batch in pending})
+                by_batch = events.drop(*FINGERPRINT).sortWithinPartitions(BATCH, "timestamp")
+                events = scratch.enter_context(scratch_table(by_batch, DENSE_CODEC))
+            self.table.write_all({batch: events.where(F.col(BATCH) == batch).drop(BATCH) for batch in pending}, hashes)
 
     def unseen(self, events: DataFrame) -> DataFrame:
         """The ``fingerprinted`` events that aren't stored yet.

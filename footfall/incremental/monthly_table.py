@@ -15,7 +15,7 @@ from functools import cached_property, partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
@@ -61,10 +61,14 @@ class MonthlyTable:
     def loose_batches(self) -> list[int]:
         return sorted(set(self._loose.batches()) - set(self._catalogue.batches))
 
-    def write_all(self, batches: Mapping[int, DataFrame]) -> None:
-        """Store new batches. Rebalancing gives well-sized files, and splits a busy month over many tasks."""
+    def write_all(self, batches: Mapping[int, DataFrame], derived: Mapping[str, Column] | None = None) -> None:
+        """Store new batches. Rebalancing gives well-sized files, and splits a busy month over many tasks.
+
+        The ``derived`` columns are added afterwards, so that they aren't shuffled.
+        """
         dated = {batch: rows.withColumn(MONTH, month_of("timestamp")) for batch, rows in batches.items()}
-        self._loose.write_all({batch: rows.hint("rebalance", MONTH) for batch, rows in dated.items()}, [MONTH])
+        dealt = {batch: rows.hint("rebalance", MONTH).withColumns(dict(derived or {})) for batch, rows in dated.items()}
+        self._loose.write_all(dealt, [MONTH])
 
     def read(self) -> DataFrame:
         """All rows. The result is good until the next compaction."""

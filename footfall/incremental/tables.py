@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from footfall.frames import sift, stack
 from footfall.session import run_together
 from footfall.sources.files import Store, escape_glob
+from footfall.workspace import DENSE_CODEC
 
 BATCH = "batch"
 REMOVED = "_removed"
@@ -162,7 +163,7 @@ class KeyedTable:
 def write_unmarked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace all of ``folder`` by ``rows``, and leave marking it complete to the caller."""
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    rows.write.options(**options).mode("overwrite").parquet(folder, partitionBy=list(partition_by))
+    rows.write.options(**options).parquet(folder, "overwrite", partitionBy=list(partition_by), compression=DENSE_CODEC)
 
 
 def _remaining(rows: DataFrame) -> DataFrame:

@@ -225,3 +225,12 @@ def test_a_history_is_compared_in_full_only_where_it_may_repeat(spark, tmp_path,
     assert "LeftSemi" in below.split("Scan")[0]
     log.append({1: history})
     assert rows_of(log.read()) == [(*row, 0) for row in rows]
+
+
+def test_events_get_their_fingerprints_after_the_shuffle_and_are_stored_densely(spark, tmp_path, stored_plans):
+    batches = [frame(spark, [(user, "view", at(), 1.0)], PRICED_EVENTS) for user in range(2)]
+    log = EventLog(spark, str(tmp_path), batches[0].schema)
+    for batch, events in enumerate(batches):
+        log.append({batch: events})
+        assert "AS _event_0" in stored_plans[-1].split("Exchange")[0]
+    assert [path.endswith(".zstd.parquet") for path in log.read().inputFiles()] == [True, True]
